@@ -56,12 +56,15 @@ def apply_chain(text: str, chain: Sequence[Pattern | None]) -> str:
     return finds
 
 
-def decode_entities(text: str) -> str:
-    """The text with its named, decimal and hexadecimal HTML5 entities replaced."""
+def decode_entities(text: str, ascii_only: bool = False) -> str:
+    """The text with its named, decimal and hexadecimal HTML5 entities replaced.
+
+    ``ascii_only`` leaves the two thousand names of other characters alone, and their table out of the plan.
+    """
     pieces = f"regexp_extract_all({text}, {literal(_ENTITY_OR_TEXT)}, 0)"
     decoded = f"""CASE
         WHEN startswith(piece, '&#') THEN {_numeric_entity("piece")}
-        WHEN startswith(piece, '&') THEN {_named_entity("piece")}
+        WHEN startswith(piece, '&') THEN {_named_entity("piece", _entity_table(ascii_only))}
         ELSE piece END"""
     return f"if(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"
 
@@ -81,9 +84,9 @@ def _numeric_entity(piece: str) -> str:
     return let("code", code, character)
 
 
-def _named_entity(piece: str) -> str:
+def _named_entity(piece: str, table: str) -> str:
     """Replace the longest entity name that the piece starts with; some names need no semicolon."""
-    replaced = f"concat(try_element_at({_entity_table()}, left({piece}, n)), substring({piece}, n + 1))"
+    replaced = f"concat(try_element_at({table}, left({piece}, n)), substring({piece}, n + 1))"
     return f"""aggregate(
         sequence(length({piece}), 1, -1), CAST(NULL AS string),
         (found, n) -> coalesce(found, {replaced}),
@@ -91,7 +94,8 @@ def _named_entity(piece: str) -> str:
 
 
 @cache
-def _entity_table() -> str:
+def _entity_table(ascii_only: bool) -> str:
     # Spark searches a map from its start, so the entities for ASCII, which hosts use, come first.
-    table = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
+    names = sorted((name for name, text in html5.items() if text.isascii() or not ascii_only), key=html5.get)
+    table = {f"&{name}": html5[name] for name in names}
     return f"from_json({literal(json.dumps(table, ensure_ascii=False))}, 'map<string, string>')"

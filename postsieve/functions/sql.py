@@ -1,6 +1,7 @@
 """Building blocks for SQL expression text."""
 
 from collections.abc import Iterable
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def fill_in(template: str, **values: str) -> str:
+    """A text template whose ``{name}`` fields are filled with the values of expressions."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(template):
+        pieces += [literal(text), values[name]] if name else [literal(text)]
+    return f"concat({', '.join(pieces)})"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Columns for methods that take no expression text, such as ``agg``."""
     return [F.expr(expression) for expression in expressions]

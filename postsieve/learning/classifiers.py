@@ -50,16 +50,16 @@ def behaviour_examples(signups: DataFrame, release: Release, mx_verdicts: DataFr
             f"{mailbox} RLIKE '[0-9]' AS numbered",
             f"contains({mailbox}, '.') AS dotted",
         )
+        .where("host IS NOT NULL")
         .groupBy("host")
         .agg(
             *exprs(
-                "count(host) AS signups",
+                "count(*) AS signups",
                 "min(site_id) = max(site_id) AS one_site",
                 "(unix_seconds(max(signed_up_at)) - unix_seconds(min(signed_up_at))) / 3600 AS hours",
                 *(f"int(round(avg(int({flag})) * 4)) AS {flag}" for flag in ("anonymous", "numbered", "dotted")),
             )
         )
-        .where("signups > 0")
     )
     hosts = pin(
         usage.join(release.listed(), "host", "left")
@@ -97,15 +97,16 @@ def _company(hosts: DataFrame) -> DataFrame:
     return lookup(links, totals, "server").groupBy("host").agg(F.expr(company))
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a model to the examples that are not held out."""
+def train(examples: DataFrame, path: str) -> PipelineModel:
+    """Fit a model to the examples that are not held out, save it, and return it as loaded from there."""
     # One blank example of each label acts as a prior, and keeps the fit defined when a label is absent.
     prior = examples.sparkSession.sql(f"SELECT explode(array(0, 1)) AS label, {NO_STRINGS} AS tokens")
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(maxIter=15, regParam=0.05),
     ]
-    return Pipeline(stages=stages).fit(examples.where("NOT held_out").select("label", "tokens").union(prior))
+    Pipeline(stages=stages).fit(examples.where("NOT held_out").select("label", "tokens").union(prior)).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

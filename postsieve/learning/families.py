@@ -15,7 +15,9 @@ WORD_LENGTHS = range(3, 13)
 # A word must open or close this many names, and this share of them. The share also bounds the candidates.
 MIN_NAMES = 4
 MIN_SHARE = 0.002
+# It must do so this many times as often as chance would, and with this log-likelihood ratio over chance.
 MIN_SURPRISE = 5
+MIN_EVIDENCE = 20
 
 
 def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10) -> DataFrame:
@@ -60,7 +62,8 @@ def leading_words(names: DataFrame) -> list[str]:
     evidence = {word: counts[word] * log(ratio) for word, ratio in surprise.items() if ratio >= MIN_SURPRISE}
     words = []
     for word in sorted(evidence, key=lambda word: (-evidence[word], word)):
-        if not any(word.startswith(kept) or kept.startswith(word) for kept in words):
+        nested = any(word.startswith(kept) or kept.startswith(word) for kept in words)
+        if evidence[word] >= MIN_EVIDENCE and not nested:
             words.append(word)
     return words
 

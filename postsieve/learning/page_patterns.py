@@ -8,7 +8,7 @@ from postsieve.functions.sql import exprs, literal
 from postsieve.operators.payloads import parse
 from postsieve.scale.joins import join_side, lookup
 from postsieve.scale.ordering import first_rows
-from postsieve.scale.stages import stage
+from postsieve.scale.stages import pin
 from postsieve.sources.fetches import Fetches
 from postsieve.sources.suffixes import SuffixRules
 
@@ -57,11 +57,10 @@ def learn_patterns(
 
 
 def _broken_pages(fetches: Fetches) -> DataFrame:
-    pages = stage(
+    pages = pin(
         parse(fetches).selectExpr(
             "feed_id", "payload_id", "fetched_at", "array_size(entries) > 0 AS works", "if(NOT works, text, NULL) AS text"
-        ),
-        "pages",
+        )
     )
     last_working = pages.where("works").groupBy("feed_id").agg(F.expr("max(fetched_at) AS last_worked_at"))
     return (

@@ -11,6 +11,10 @@ from postsieve.sources.releases import Release
 # What a service may be, and what it may ask of someone who signs up.
 SERVICE_TYPES = ("free", "paid", "forwarding")
 VERIFICATIONS = ("none", "email", "mobile", "payment", "other")
+# What is wrong with the two single values of a service or an edit. An empty value counts as not given.
+VALUE_ERRORS = f"""array_compact(array(
+    if(NOT {one_of("service_type", ("", *SERVICE_TYPES))}, 'unknown_type', NULL),
+    if(NOT {one_of("signup_verification", ("", *VERIFICATIONS))}, 'unknown_verification', NULL)))"""
 
 CATALOGUE_COLUMNS = ["service", "hosts", "mx_hosts", "service_type", "signup_verification", "edits"]
 _STAMP = "struct<edited_at: timestamp, edit_id: bigint>"
@@ -55,11 +59,8 @@ def list_conflicts(services: DataFrame, release: Release) -> DataFrame:
 
 
 def check_edits(edits: DataFrame) -> DataFrame:
-    """Each edit once, with the ``reason`` for rejecting it, or null. An empty value counts as not given."""
-    reason = f"""CASE
-        WHEN NOT {one_of("service_type", ("", *SERVICE_TYPES))} THEN 'unknown_type'
-        WHEN NOT {one_of("signup_verification", ("", *VERIFICATIONS))} THEN 'unknown_verification' END"""
-    return edits.distinct().selectExpr("*", f"{reason} AS reason")
+    """Each edit once, with the ``reason`` for rejecting it, or null."""
+    return edits.distinct().selectExpr("*", f"get({VALUE_ERRORS}, 0) AS reason")
 
 
 def entries_of_services(services: DataFrame) -> DataFrame:

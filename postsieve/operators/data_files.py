@@ -8,8 +8,10 @@ from postsieve.functions import json_values as js
 from postsieve.functions.hosts import is_hand_kept_name
 from postsieve.functions.parsers import line_entries
 from postsieve.functions.sql import exprs, one_of
-from postsieve.operators.catalogue import SERVICE_TYPES, VERIFICATIONS
+from postsieve.operators.catalogue import SERVICE_TYPES, VALUE_ERRORS, VERIFICATIONS
 from postsieve.operators.payloads import UNREADABLE, decode
+from postsieve.scale.joins import lookup, union_all
+from postsieve.scale.stages import spread
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
 
@@ -33,7 +35,8 @@ def document_members(files: DataFrame) -> DataFrame:
     """
     file_error = f"CASE WHEN document IS NULL THEN 'bad_json' WHEN NOT {js.is_object('document')} THEN 'not_object' END"
     return (
-        files.selectExpr("file_id", f"{js.parse('body')} AS document")
+        spread(files)
+        .selectExpr("file_id", f"{js.parse('body')} AS document")
         .selectExpr("file_id", f"{file_error} AS file_error", f"{js.members('document')} AS members")
         .selectExpr("file_id", "file_error", "posexplode_outer(members)")
         .groupBy("file_id", "file_error", F.expr("col.key AS service"))
@@ -99,6 +102,26 @@ def catalogue_errors(members: DataFrame) -> DataFrame:
     )
 
 
+def table_errors(services: DataFrame) -> DataFrame:
+    """The checks of ``catalogue_errors`` on a catalogue held as a table, taking services in name order.
+
+    Any number of services may share a name here, so its first use is aggregated and not found by a window.
+    """
+    names = services.selectExpr("service", "stack(2, 'hosts', hosts, 'mx_hosts', mx_hosts) AS (field, names)").selectExpr(
+        "service", "field", "posexplode(names) AS (index, name)"
+    )
+    first_uses = names.groupBy("field", "name").agg(*exprs("min(struct(service, index)) AS first", "count(*) AS uses"))
+    error = f"""CASE
+        WHEN name IS NULL THEN 'not_string'
+        WHEN NOT {is_hand_kept_name("name")} THEN 'bad_name'
+        WHEN struct(service, index) > first THEN 'duplicate' END"""
+    of_names = lookup(names, first_uses.where("uses > 1"), ["field", "name"]).selectExpr(
+        "service", f"{error} AS error", "field", "index + 1 AS pos"
+    )
+    of_values = services.selectExpr("service", f"explode({VALUE_ERRORS}) AS error")
+    return union_all(of_names.where("error IS NOT NULL"), of_values)
+
+
 def host_file_errors(fetches: Fetches) -> DataFrame:
     """One row per ``error`` in host lists: a ``bad_name`` with its line, or the status of an unreadable file."""
     bad_lines = f"""filter(

@@ -57,8 +57,8 @@ def health(fetches: Fetches) -> DataFrame:
     feeds = fetches.feeds
     sockets = feeds.of_type("ws")
     skipped = feeds.of_type("file", "whitelist", "whitelist_file", "greylist_file")
-    checked = feeds.of_type("list", "greylist", "json", "html", "sha1")
-    parsed = feeds.where(lambda feed: feed in sockets.members + checked.members)
+    checked_types = ("list", "greylist", "json", "html", "sha1")
+    checked, parsed = feeds.of_type(*checked_types), feeds.of_type(*checked_types, "ws")
     lenient = replace(fetches, feeds=parsed.register("html", partial(page_parser, always_decode=True)))
     payloads = extract_hosts(lenient, lambda host: f"({has_host_syntax(host)} AND NOT {has_empty_label(host)})")
     failure = f"""CASE

@@ -9,7 +9,7 @@ from postsieve.functions.sql import exprs
 from postsieve.operators.payloads import extract_hosts, quarantine
 from postsieve.operators.scrape import POLL, mark_stops
 from postsieve.scale.ordering import first_rows
-from postsieve.scale.stages import stage
+from postsieve.scale.stages import pin
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches, Pick, read_with_suffixes
 from postsieve.sources.suffixes import SuffixRules
@@ -20,7 +20,7 @@ _COUNTED_COLUMNS = ["feed_id", "poll_id", "round_no", "payload_id", "fetched_at"
 
 @dataclass(frozen=True)
 class Harvest:
-    """The result of ``extract_hosts``, staged in the shared folder, and the views that jobs take of it."""
+    """The result of ``extract_hosts``, checkpointed, and the views that jobs take of it."""
 
     feeds: Feeds
     payloads: DataFrame
@@ -29,7 +29,7 @@ class Harvest:
 
     @classmethod
     def of(cls, fetches: Fetches, suffixes: SuffixRules, scrape: bool = True) -> "Harvest":
-        return cls(fetches.feeds, stage(extract_hosts(fetches, suffixes.is_valid_host), "harvest"), scrape)
+        return cls(fetches.feeds, pin(extract_hosts(fetches, suffixes.is_valid_host)), scrape)
 
     @classmethod
     def read(cls, tables: Tables, pick: Pick | None = None) -> "Harvest":

@@ -5,6 +5,7 @@ Repeated rows therefore pass through: callers drop them once the rows are small,
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,25 +64,22 @@ def extract_hosts(fetches: Fetches, is_valid: Callable[[str], str]) -> DataFrame
     instead, and ``via`` is ``fallback``; ``usable`` is false where not even that is done. ``hashes`` are the
     lines of hash feeds. ``body`` is kept only for unreadable payloads.
     """
-
-    def valid_among(entries: str) -> str:
-        return f"filter(transform({entries}, entry -> {normalise('entry')}), host -> {is_valid('host')})"
-
-    search = "entries IS NOT NULL AND size(parsed) = 0"
+    candidates = f"if(via = 'parser', entries, {search_hosts('text')})"
+    valid = f"filter(transform({candidates}, entry -> {normalise('entry')}), host -> {is_valid('host')})"
+    # Trying both ways in a fold puts the test of a host, with all its suffix rules, into the plan only once.
+    first_that_finds = f"""aggregate(
+        array('parser', 'fallback'),
+        struct('parser' AS via, {NO_STRINGS} AS hosts),
+        (found, via) -> if(entries IS NULL OR size(found.hosts) > 0, found, struct(via AS via, {valid} AS hosts)))"""
     has_hashes = f"{fetches.feeds.with_role('hashes').condition} AND status = 'ok'"
-    return (
-        parse(fetches)
-        .selectExpr("*", f"coalesce({valid_among('entries')}, {NO_STRINGS}) AS parsed")
-        .selectExpr(
-            "* EXCEPT (body, text, entries, parsed)",
-            "coalesce(octet_length(body), 0) AS bytes",
-            "entries IS NOT NULL AS usable",
-            f"if({search}, 'fallback', 'parser') AS via",
-            f"if({search}, {valid_among(search_hosts('text'))}, parsed) AS hosts",
-            f"if({has_hashes}, {hash_lines('text')}, {NO_STRINGS}) AS hashes",
-            f"if({UNREADABLE}, body, NULL) AS body",
-        )
-    )
+    return parse(replace(fetches, feeds=replace(fetches.feeds, ascii_only=True))).selectExpr(
+        "* EXCEPT (body, text, entries)",
+        "coalesce(octet_length(body), 0) AS bytes",
+        "entries IS NOT NULL AS usable",
+        f"if({has_hashes}, {hash_lines('text')}, {NO_STRINGS}) AS hashes",
+        f"if({UNREADABLE}, body, NULL) AS body",
+        f"{first_that_finds} AS found",
+    ).selectExpr("* EXCEPT (found)", "found.*")
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -91,12 +89,14 @@ def quarantine(payloads: DataFrame) -> DataFrame:
 
 def numbered_entries(fetches: Fetches, number: str) -> DataFrame:
     """One row per entry of each payload, with its place, from 1, in the column named ``number``."""
+    # A plain explode would push a test for empty arrays down to the scan, and so parse each payload twice.
     return (
-        decode(fetches)
-        .selectExpr("payload_id", f"posexplode(if(status = 'ok', {fetches.feeds.entries('text')}, NULL))")
+        parse(fetches)
+        .select("payload_id", "entries")
+        .distinct()
+        .selectExpr("payload_id", "posexplode_outer(entries)")
         .where("col IS NOT NULL")
         .selectExpr("payload_id", f"pos + 1 AS {number}", "col AS entry")
-        .distinct()
     )
 
 

@@ -59,8 +59,7 @@ def audit(release: Release) -> DataFrame:
         release.listed()
         .where(f"NOT {has_empty_label('host')}")
         .selectExpr("host", "sha1(host) AS sha1")
-        .join(release.hashes().selectExpr("sha1", "true AS hashed"), "sha1", "left")
-        .where("hashed IS NULL")
+        .join(release.hashes(), "sha1", "left_anti")
     )
     return between_host_files.union(unhashed.selectExpr("host", "'no_hash'"))
 

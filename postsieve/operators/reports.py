@@ -5,30 +5,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import NO_STRINGS, exprs, let, literal, one_of
+from postsieve.functions.sql import NO_STRINGS, exprs, fill_in, let, literal, one_of
 from postsieve.functions.text import markdown_section
 from postsieve.operators.signups import with_signups
-from postsieve.scale.joins import lookup, union_all
+from postsieve.scale.joins import lookup
 from postsieve.scale.ordering import number_rows
+from postsieve.scale.stages import pin
 from postsieve.sources.feeds import Feeds
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import LIST_FILE, SOURCE_MAP_FILE, Release
 
-# Arguments: 1 the domain, 2 the list of its sources, 3 the source that the reporter named.
-REPLY_TEMPLATES = {
+REPLIES = {
     "not_listed": (
-        "We looked up **%1$s**: it is not listed in the current release, so there is nothing to remove.\n\n"
+        "We looked up **{domain}**: it is not listed in the current release, so there is nothing to remove.\n\n"
         "If a site still refuses the domain, that site uses an older copy of the list or a different one."
     ),
     "external_only": (
-        "**%1$s** is listed because these outside sources name it:\n\n%2$s\n\n"
+        "**{domain}** is listed because these outside sources name it:\n\n{sources}\n\n"
         "We do not edit them. Please ask each of these sources to drop the domain; "
         "it leaves our list with the first release after they all have."
     ),
     "managed": (
-        "**%1$s** is listed, and one of its sources is ours, so a keeper will review the entry.\n\n"
-        "Source named in the report: %3$s\n\nSources that list the domain:\n\n%2$s"
+        "**{domain}** is listed, and one of its sources is ours, so a keeper will review the entry.\n\n"
+        "Source named in the report: {claimed}\n\nSources that list the domain:\n\n{sources}"
     ),
 }
+# How a reply shows a file on the forge, any other source, no source at all, and no claimed source.
+FORGE_LINK = (
+    "- [{user}/{repository}/{path}](https://{site}/{user}/{repository}/blob/{branch}/{path}) "
+    "([report false positive to source](https://{site}/{user}/{repository}/issues/new))"
+)
+PLAIN_LINK = "- [{src}]({src})"
+NO_SOURCES = "_No sources found._"
+NO_CLAIM = "(not provided)"
 
 
 @dataclass(frozen=True)
@@ -49,75 +57,69 @@ def read_sections(reports: DataFrame, *columns: str) -> DataFrame:
     ).distinct()
 
 
-def listed_domains(release: Release, feeds: Feeds) -> DataFrame:
-    """Each listed ``domain`` with its ``sources``, once per line of the source map, and its ``verdict``.
+def triage(sections: DataFrame, release: Release, feeds: Feeds, forge: Forge = Forge()) -> DataFrame:
+    """Add each report's ``verdict``, the ``sources`` that list its domain, and those as a Markdown ``sources_block``.
 
-    It is ``managed`` if the keepers run one of those sources themselves, else ``external_only``.
+    The domain is taken exactly as written, and a report without one is ``skipped``. A listed domain is
+    ``managed`` if the keepers run one of its sources themselves, else ``external_only``.
     """
-    managed = one_of("src", (feed.src for feed in feeds if feed.is_external is False))
-    claims = "sort_array(collect_list(struct(src, copies)) FILTER (WHERE src IS NOT NULL))"
-    return (
-        union_all(release.listed(), release.claims())
-        .groupBy("host")
-        .agg(*exprs("max(listed) AS listed", f"max({managed}) AS managed", f"{claims} AS claims"))
-        .where("listed")
-        .selectExpr(
-            "host AS domain",
-            "if(managed, 'managed', 'external_only') AS verdict",
-            "flatten(transform(claims, claim -> array_repeat(claim.src, int(claim.copies)))) AS sources",
-        )
+    sections = pin(sections)
+    links = rf"array_join(transform(sources, src -> {_source_link('src', forge)}), '\n') AS links"
+    listed = _listed_among(sections.select("domain").distinct(), release, feeds).selectExpr("*", links)
+    return lookup(sections, listed, "domain").selectExpr(
+        *sections.columns,
+        "if(domain = '', 'skipped', coalesce(verdict, 'not_listed')) AS verdict",
+        f"coalesce(sources, {NO_STRINGS}) AS sources",
+        f"if(links != '', links, {literal(NO_SOURCES)}) AS sources_block",
     )
 
 
-def triage(sections: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add each report's ``verdict`` and the domain's other columns. See ``listed_domains``.
-
-    The domain is taken exactly as written. A report without one is ``skipped``.
-    """
-    verdict = "if(domain = '', 'skipped', coalesce(verdict, 'not_listed')) AS verdict"
-    sources = [f"coalesce(sources, {NO_STRINGS}) AS sources"] if "sources" in listed.columns else []
-    return lookup(sections, listed, "domain").selectExpr(*sections.columns, verdict, *sources)
-
-
-def draft_replies(triaged: DataFrame, forge: Forge = Forge()) -> DataFrame:
-    """A Markdown ``reply`` to each report that names a domain."""
-    links = f"transform(sources, src -> {_source_link('src', forge)})"
-    template = " ".join(f"WHEN '{verdict}' THEN {literal(text)}" for verdict, text in REPLY_TEMPLATES.items())
-    claimed = "if(claimed_source = '', '(not provided)', claimed_source)"
+def _listed_among(domains: DataFrame, release: Release, feeds: Feeds) -> DataFrame:
+    """Those of the domains that are listed, with their ``verdict`` and one source per line of the source map."""
+    entries = release.entries(LIST_FILE, SOURCE_MAP_FILE).selectExpr("entry AS domain", "src")
+    managed = one_of("src", (feed.src for feed in feeds if feed.is_external is False))
+    claims = "sort_array(collect_list(struct(src, count)) FILTER (WHERE src IS NOT NULL))"
     return (
-        triaged.where("verdict != 'skipped'")
-        .selectExpr("*", rf"if(size(sources) = 0, '_No sources found._', array_join({links}, '\n')) AS sources_block")
+        lookup(entries, domains, "domain", "left_semi")
+        .groupBy("domain", "src")
+        .count()
+        .groupBy("domain")
+        .agg(*exprs("max(src IS NULL) AS listed", f"max({managed}) AS managed", f"{claims} AS claims"))
+        .where("listed")
         .selectExpr(
-            "report_id",
-            "verdict",
-            "sources_block",
-            f"format_string(CASE verdict {template} END, domain, sources_block, {claimed}) AS reply",
+            "domain",
+            "if(managed, 'managed', 'external_only') AS verdict",
+            "flatten(transform(claims, claim -> array_repeat(claim.src, int(claim.count)))) AS sources",
         )
     )
 
 
 def _source_link(src: str, forge: Forge) -> str:
-    """A list item that links to the source, and for a file on the forge also to its issue tracker."""
     raw_root = f"https://{forge.raw_site}/"
-    # Arguments: 1 the site, 2 the user, 3 the repository, 4 the branch, 5 the path.
-    on_forge = (
-        "- [%2$s/%3$s/%5$s](https://%1$s/%2$s/%3$s/blob/%4$s/%5$s) "
-        "([report false positive to source](https://%1$s/%2$s/%3$s/issues/new))"
-    )
+    parts = {name: f"part[{n}]" for n, name in enumerate(["user", "repository", "branch", "path"])}
     link = f"""if(
         startswith({src}, {literal(raw_root)}) AND size(part) = 4,
-        format_string({literal(on_forge)}, {literal(forge.web_site)}, part[0], part[1], part[2], part[3]),
-        concat('- [', {src}, '](', {src}, ')'))"""
+        {fill_in(FORGE_LINK, site=literal(forge.web_site), **parts)},
+        {fill_in(PLAIN_LINK, src=src)})"""
     return let("part", f"split(substring({src}, {len(raw_root) + 1}), '/', 4)", link)
 
 
-def review_queue(reports: DataFrame, listed: DataFrame, signups: DataFrame) -> DataFrame:
-    """The reported, listed domains, ranked by whether the keepers can act, by reporters and by sign-ups."""
-    complaints = (
-        read_sections(reports, "reporter_id", "opened_at")
-        .groupBy("domain")
-        .agg(*exprs("count(*) AS reports", "count(DISTINCT reporter_id) AS reporters", "min(opened_at) AS first_opened_at"))
+def draft_replies(triaged: DataFrame) -> DataFrame:
+    """A Markdown ``reply`` to each report that names a domain."""
+    claimed = f"if(claimed_source = '', {literal(NO_CLAIM)}, claimed_source)"
+    replies = " ".join(
+        f"WHEN '{verdict}' THEN {fill_in(text, domain='domain', sources='sources_block', claimed=claimed)}"
+        for verdict, text in REPLIES.items()
     )
-    domains = listed.select("domain", "verdict").join(complaints, "domain").withColumnRenamed("domain", "host")
+    answerable = triaged.where("verdict != 'skipped'")
+    return answerable.selectExpr("report_id", "verdict", "sources_block", f"CASE verdict {replies} END AS reply")
+
+
+def review_queue(reports: DataFrame, release: Release, feeds: Feeds, signups: DataFrame) -> DataFrame:
+    """The reported, listed domains, ranked by whether the keepers can act, by reporters and by sign-ups."""
+    counts = exprs("count(*) AS reports", "count(DISTINCT reporter_id) AS reporters", "min(opened_at) AS first_opened_at")
+    complaints = pin(read_sections(reports, "reporter_id", "opened_at").groupBy("domain").agg(*counts))
+    listed = _listed_among(complaints.select("domain"), release, feeds).drop("sources").join(complaints, "domain")
     order = F.expr("verdict != 'managed'"), F.desc("reporters"), F.desc("signups"), "host"
-    return number_rows(with_signups(domains, signups), *order).rows.withColumnsRenamed({"host": "domain", "position": "rank"})
+    ranked = number_rows(with_signups(listed.withColumnRenamed("domain", "host"), signups), *order)
+    return ranked.rows.withColumnsRenamed({"host": "domain", "position": "rank"})

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from postsieve.functions.sql import exprs
 from postsieve.operators.catalogue import service_hosts, service_servers
 from postsieve.operators.signups import distinct_hosts, signups_per_host, with_host
-from postsieve.scale.joins import join_side, lookup, union_all
+from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.near_matches import one_edit_apart
-from postsieve.scale.stages import pin, pin_measured, together
+from postsieve.scale.stages import pin, pin_measured
 from postsieve.sources.releases import Release
 from postsieve.sources.suffixes import SuffixRules
 
@@ -82,9 +82,9 @@ def heavy_unknown_hosts(signups: DataFrame, services: DataFrame, release: Releas
     Counts are exact. Known hosts, which hold most rows, are dropped before anything is shuffled.
     """
     known = release.verdicts().select("host").union(service_hosts(services).select("host")).distinct()
-    unknown = lookup(with_host(signups, "signup_id"), known, "host", "left_anti")
+    unknown = lookup(with_host(signups, "signup_id").where("host IS NOT NULL"), known, "host", "left_anti")
     counts, measured = pin_measured(
-        unknown.distinct().groupBy("host").agg(F.expr("count(host) AS signups")), total="sum(signups)"
+        unknown.distinct().groupBy("host").agg(F.expr("count(*) AS signups")), total="sum(signups)"
     )
     total = measured["total"] or 0
-    return counts.where(f"signups > 0 AND signups * {one_in} >= {total}").selectExpr("*", f"{total}L AS total")
+    return counts.where(f"signups * {one_in} >= {total}").selectExpr("*", f"{total}L AS total")

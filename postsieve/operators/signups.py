@@ -24,7 +24,9 @@ _SIGNUP_ORDER = "struct(signed_up_at, signup_id)"
 
 def with_host(signups: DataFrame, *columns: str) -> DataFrame:
     """The given columns and the ``host`` of the address, which is null if the address is malformed."""
-    return signups.selectExpr(*columns, f"{address_host('email')} AS host")
+    # As the output of a generator the host is computed once. As a plain column, Spark would compute it
+    # again in every filter and join condition that it pushes down.
+    return signups.selectExpr(*columns, f"explode(array({address_host('email')})) AS host")
 
 
 def each_once(signups: DataFrame, *columns: str) -> DataFrame:
@@ -33,13 +35,12 @@ def each_once(signups: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_hosts(signups: DataFrame) -> DataFrame:
-    # Filtering on the count keeps Spark from computing the host a second time for a pushed-down null test.
-    return with_host(signups).groupBy("host").agg(F.expr("count(host) AS seen")).where("seen > 0").select("host")
+    return with_host(signups).where("host IS NOT NULL").distinct()
 
 
 def signups_per_host(signups: DataFrame) -> DataFrame:
     """One row per ``host`` with the number of its distinct ``signups``."""
-    return each_once(signups).groupBy("host").agg(F.expr("count(host) AS signups")).where("signups > 0")
+    return each_once(signups).where("host IS NOT NULL").groupBy("host").agg(F.expr("count(*) AS signups"))
 
 
 def with_signups(hosts: DataFrame, signups: DataFrame) -> DataFrame:
@@ -187,23 +188,21 @@ def deliverability(signups: DataFrame, release: Release, mx_verdicts: DataFrame)
     )
     return (
         lookup(each_once(signups, "site_id"), known, "host")
-        .where("listed IS NULL")
+        .where("host IS NOT NULL AND listed IS NULL")
         .groupBy("site_id", F.expr("coalesce(reason, 'not_looked_up') AS reason"))
-        .agg(*exprs("count(host) AS signups", "count(DISTINCT host) AS hosts"))
-        .where("signups > 0")
+        .agg(*exprs("count(*) AS signups", "count(DISTINCT host) AS hosts"))
         .selectExpr("*", "signups / sum(signups) OVER (PARTITION BY site_id) AS share")
     )
 
 
 def clean_addresses(signups: DataFrame, release: Release) -> DataFrame:
     """Each site's distinct addresses that are well-formed and on no list."""
-    mailbox = f"trim({address_mailbox('email')}) AS mailbox"
-    addresses = with_host(signups, "signup_id", "site_id", "signed_up_at", mailbox)
+    addresses = with_host(signups, "signup_id", "site_id", "signed_up_at", "email")
     return (
         lookup(addresses, release.verdicts().select("host"), "host", "left_anti")
-        .groupBy("site_id", F.expr("concat(nullif(mailbox, ''), '@', host) AS address"))
+        .where("host IS NOT NULL AND NOT startswith(ltrim(email), '@')")
+        .groupBy("site_id", F.expr(f"concat(trim({address_mailbox('email')}), '@', host) AS address"))
         .agg(*exprs("min(signed_up_at) AS first_signed_up_at", "count(DISTINCT signup_id) AS signups"))
-        .where("address IS NOT NULL")
     )
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators import catalogue, data_files
 from postsieve.scale.joins import union_all
+from postsieve.scale.ordering import number_rows
 from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.fetches import Fetches
 from postsieve.sources.releases import Release
 from postsieve.sources.tables import Tables
-from postsieve.storage.folders import Folder
+from postsieve.storage.folders import Folder, Versions
 from postsieve.storage.tables import save_table
+from postsieve.storage.text_files import write_json_object
 from postsieve.streaming.catalogue import EditCatalogue
 
 
@@ -86,6 +88,20 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return services
 
 
+def catalogue_table_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad and repeated names and the unknown values in the current catalogue, however large it is."""
+    return data_files.table_errors(Tables(spark, data_dir)["services"])
+
+
+def catalogue_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as the one document ``catalogue.json``, in the form that people edit and hand in."""
+    ordered = number_rows(Tables(spark, data_dir)["services"], "service")
+    entry = "struct(hosts, mx_hosts, service_type AS type, signup_verification)"
+    with Versions(Folder.for_job(spark, "catalogue-document", out_dir)).writing() as folder:
+        write_json_object(ordered, "service", entry, folder / "catalogue.json")
+    return ordered.rows.selectExpr("service", "position", f"to_json({entry}) AS entry")
+
+
 def catalogue_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular providers that are listed, and anonymous services that the strict list lacks."""
     tables = Tables(spark, data_dir)

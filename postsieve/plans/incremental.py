@@ -13,7 +13,7 @@ from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import POLL
 from postsieve.plans.build import write_file_set
 from postsieve.scale.joins import lookup
-from postsieve.scale.stages import pin, stage, together
+from postsieve.scale.stages import pin, together
 from postsieve.sources.fetches import Fetches, read_with_suffixes
 from postsieve.sources.suffixes import SuffixRules
 from postsieve.sources.tables import Tables
@@ -52,7 +52,7 @@ class HostStore:
             in_span = fetches.payloads.where(f"fetched_at >= {began} AND fetched_at <= {ended}")
             due = polls.where(one_of("unix_date(day)", (day.day for day in batch)))
             parsed = extract_hosts(Fetches(fetches.feeds, in_span), suffixes.is_valid_host)
-            self._merge(Harvest(fetches.feeds, stage(lookup(parsed, due.select(POLL), POLL, "left_semi"), "harvest")), due)
+            self._merge(Harvest(fetches.feeds, pin(lookup(parsed, due.select(POLL), POLL, "left_semi"))), due)
         return len(plan)
 
     def _merge(self, harvest: Harvest, polls: DataFrame) -> None:

@@ -1,6 +1,5 @@
 """Jobs that learn from the lists."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.learning import classifiers
@@ -20,8 +19,8 @@ def _train_and_score(examples: DataFrame, out: Folder) -> DataFrame:
     """Save a new ``model``, score all examples with the saved one, and write its held-out ``quality``."""
     examples = pin(examples)
     with Versions(out / "model").writing() as saved:
-        classifiers.train(examples).save(saved.path)
-    scored = classifiers.score(PipelineModel.load(saved.path), examples)
+        model = classifiers.train(examples, saved.path)
+    scored = pin(classifiers.score(model, examples))
     save_table(classifiers.held_out_quality(scored), out / "quality")
     return scored
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.functions.sql import exprs
+from postsieve.functions.times import instant_literal
 from postsieve.operators import lists, releases
 from postsieve.operators.harvest import Harvest
+from postsieve.plans.build import BuildOptions, build_lists
 from postsieve.scale.stages import pin, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.releases import Release
@@ -29,6 +31,28 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.compare(lists.list_values(release.listed(), release.hashes()), new).where("change != 'kept'")
 
 
+def release_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a release with all its files, and append it to the table ``published_lines`` in ``out_dir``.
+
+    That table is what screening and triage read. The release is dated by the newest payload, and is
+    not appended if the table has that date already.
+    """
+    out = Folder.for_job(spark, "archive", out_dir)
+    archive = Tables(spark, out.path)
+    (newest,) = Tables(spark, data_dir)["payloads"].selectExpr("unix_micros(max(fetched_at))").first()
+    released_at = instant_literal(newest)
+
+    def archived() -> DataFrame:
+        return archive.or_empty("published_lines").where(f"released_at = {released_at}")
+
+    if archived().isEmpty():
+        options = BuildOptions(add_grey=True, verify_mx=True, source_map=True, quiet=True)
+        files = Release.from_folder(build_lists(spark, data_dir, (out / "lists").path, options).folder)
+        lines = files.raw_lines.selectExpr(f"{released_at} AS released_at", "*")
+        lines.write.mode("append").parquet(archive.path("published_lines"))
+    return archived()
+
+
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the files of the current release disagree with each other; a sound release gives no rows."""
     return releases.audit(Release.read(Tables(spark, data_dir)))

@@ -12,12 +12,12 @@ from postsieve.storage.folders import Folder
 from postsieve.storage.tables import save_table
 
 
-def _listed(tables: Tables) -> DataFrame:
-    return reports.listed_domains(*together(lambda: Release.read(tables), lambda: Feeds.load(tables["feeds"])))
+def _release_and_feeds(tables: Tables) -> list:
+    return together(lambda: Release.read(tables), lambda: Feeds.load(tables["feeds"]))
 
 
-def _triaged(tables: Tables) -> DataFrame:
-    return reports.triage(reports.read_sections(tables["reports"]), _listed(tables))
+def _triaged(tables: Tables, forge: Forge = Forge()) -> DataFrame:
+    return reports.triage(reports.read_sections(tables["reports"]), *_release_and_feeds(tables), forge)
 
 
 def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write to ``verdicts`` whether each report's domain is listed, by whom, and whether the keepers can act."""
-    return save_table(_triaged(Tables(spark, data_dir)), Folder.for_job(spark, "triage", out_dir) / "verdicts")
+    verdicts = _triaged(Tables(spark, data_dir)).drop("sources_block")
+    return save_table(verdicts, Folder.for_job(spark, "triage", out_dir) / "verdicts")
 
 
 def report_replies(
@@ -38,11 +39,11 @@ def report_replies(
     web_site: str = Forge.web_site,
 ) -> DataFrame:
     """Draft the answer to each report into the ``outbox`` table. Nothing is posted."""
-    replies = reports.draft_replies(_triaged(Tables(spark, data_dir)), Forge(raw_site, web_site))
+    replies = reports.draft_replies(_triaged(Tables(spark, data_dir), Forge(raw_site, web_site)))
     return save_table(replies, Folder.for_job(spark, "replies", out_dir) / "outbox")
 
 
 def report_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported, listed domains in the order in which the keepers should look at them."""
     tables = Tables(spark, data_dir)
-    return reports.review_queue(tables["reports"], _listed(tables), tables["signups"])
+    return reports.review_queue(tables["reports"], *_release_and_feeds(tables), tables["signups"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.scale.joins import join_side
-from postsieve.scale.stages import pin_measured
+from postsieve.scale.stages import write_out
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -17,26 +17,30 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     passes grow with the logarithm of a component's size and not with its diameter. Neighbours are only
     ever aggregated, never gathered, so a hub is harmless.
     """
+    passes = []
     for seed in count():
-        edges, measured = pin_measured(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), edges="count(*)"
-        )
-        if not measured["edges"]:
-            return rows
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges = write_out(edges, "edges")
+        if edges.isEmpty():
+            break
+        lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS low"
         merges = join_side(
-            edges.selectExpr("explode(array(a, b)) AS _node", f"if({_rank('a', seed)} < {_rank('b', seed)}, a, b) AS low")
+            edges.selectExpr("explode(array(a, b)) AS _node", lower_end)
             .groupBy("_node")
-            .agg(F.expr(f"min_by(low, {_rank('low', seed)}) AS _into"))
-            .where("_node != _into")
+            .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS _into"))
         )
+        passes.append(merges)
         edges = _merged(_merged(edges, "a", merges), "b", merges)
-        rows = _merged(rows, node, merges)
-
+    if not passes:
+        return rows
 
-def _rank(node: str, seed: int) -> str:
-    return f"xxhash64({seed}, {node})"
+    # Composing the passes from the last and smallest one backwards touches the rows only once.
+    labels = passes.pop()
+    for merges in reversed(passes):
+        labels = join_side(_merged(merges, "_into", labels))
+    return _merged(rows, node, labels)
 
 
 def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("_node", column), column, "left")
-    return joined.selectExpr(*(f"coalesce(_into, {name}) AS {name}" if name == column else name for name in rows.columns))
+    columns = (f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
+    return rows.join(merges.toDF(column, "_label"), column, "left").selectExpr(*columns)

@@ -1,40 +1,53 @@
 """An exact join on "one typing step apart" that compares no pairs which are not results."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postsieve.scale.joins import join_side
-from postsieve.scale.stages import together
+from postsieve.scale.joins import join_side, lookup
+from postsieve.scale.stages import pin, together
+
+PARTS = 4
 
 
 def one_edit_apart(rows: DataFrame, text: str, targets: DataFrame, target: str) -> DataFrame:
     """Join distinct rows to the targets that differ by one inserted, deleted or replaced code point.
 
     Two texts are that close exactly if they agree once a character is dropped from one of them, or from
-    both at the same place. That takes two keys per character, so a cheaper test thins the rows first:
-    one edit leaves either the first or the second half of the target intact.
+    both at the same place. That takes two keys per character, so a cheaper test thins both sides first:
+    an edit lies within one part of the target, and leaves the text before and after that part intact.
     """
-    halves, variants = together(
-        lambda: join_side(targets.selectExpr(f"explode({_halves(target, f'length({target})')}) AS _key").distinct()),
-        lambda: join_side(targets.selectExpr("*", f"explode({_variants(target, own=1, other=0)}) AS _key")),
+    rows, targets = together(lambda: pin(rows), lambda: pin(targets))
+    near_lengths = ", ".join(_outlines(text, f"(length({text}) + {change})") for change in (-1, 0, 1))
+    rows = rows.selectExpr("*", f"explode(array({near_lengths})) AS _key")
+    targets = targets.selectExpr("*", f"explode(array({_outlines(target, f'length({target})')})) AS _key")
+    on_both_sides = join_side(
+        rows.selectExpr("_key", "1 AS side")
+        .union(targets.selectExpr("_key", "2"))
+        .groupBy("_key")
+        .agg(F.expr("bit_or(side) AS sides"))
+        .where("sides = 3")
     )
-    possible_halves = ", ".join(_halves(text, f"(length({text}) + {change})") for change in (-1, 0, 1))
-    return (
-        rows.selectExpr("*", f"explode(concat({possible_halves})) AS _key")
-        .join(halves, "_key", "left_semi")
-        .drop("_key")
-        .distinct()
-        .selectExpr("*", f"explode({_variants(text, own=0, other=1)}) AS _key")
-        .join(variants, "_key")
-        .where(f"levenshtein({text}, {target}, 1) = 1")
-        .drop("_key")
-        .distinct()
+
+    def with_variants(outlined: DataFrame, variants: str) -> DataFrame:
+        likely = outlined.join(on_both_sides, "_key", "left_semi").drop("_key").distinct()
+        return likely.selectExpr("*", f"explode({variants}) AS _key")
+
+    pairs = lookup(
+        with_variants(rows, _variants(text, own=0, other=1)),
+        with_variants(targets, _variants(target, own=1, other=0)),
+        "_key",
+        "inner",
     )
+    return pairs.where(f"levenshtein({text}, {target}, 1) = 1").drop("_key").distinct()
 
 
-def _halves(text: str, length: str) -> str:
-    """Keys for the start and the end of the text, cut as the halves of a target of that length would be."""
-    first = f"int({length} DIV 2)"
-    return f"array(xxhash64({length}, 0, left({text}, {first})), xxhash64({length}, 1, right({text}, {length} - {first})))"
+def _outlines(text: str, length: str) -> str:
+    """One key per part of a target of that length: the start and the end of the text around that part."""
+    cuts = [f"int({length} * {n} DIV {PARTS})" for n in range(PARTS + 1)]
+    return ", ".join(
+        f"xxhash64({length}, {n}, left({text}, {cuts[n]}), right({text}, {length} - {cuts[n + 1]}))"
+        for n in range(PARTS)
+    )
 
 
 def _variants(text: str, own: int, other: int) -> str:

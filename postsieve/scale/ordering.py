@@ -67,7 +67,7 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], a
 def first_rows(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first rows of each group, with their ``rank``.
 
-    For limits up to 1,000, Spark applies the limit in each task ahead of the shuffle, so a hot group is safe.
+    For limits below 1,000, Spark applies the limit in each task ahead of the shuffle, so a hot group is safe.
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS rank"
     return rows.selectExpr("*", rank).where(f"rank <= {limit}")

@@ -9,8 +9,8 @@ from postsieve.functions.sql import literal
 from postsieve.scale.joins import join_side
 from postsieve.scale.ordering import first_rows
 
-# Sets up to this size are kept whole; beyond it a similarity has a standard error of at most 0.016.
-SIGNATURE_SIZE = 1000
+# Sets up to this size are kept whole; beyond it a similarity has a standard error of at most 0.017.
+SIGNATURE_SIZE = 960
 
 
 def memberships(pairs: DataFrame, owner: str, item: str) -> DataFrame:

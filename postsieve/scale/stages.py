@@ -24,8 +24,12 @@ def pin_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str,
     return pin(rows.observe(observation, *named)), observation.get
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Like ``pin``, but as Parquet: for wide results of which each reader needs only a part."""
+def write_out(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``pin``, but through a Parquet table, for loops that join a result with itself.
+
+    A checkpoint inherits the size estimate of its plan. Such a loop would raise that to a power in every
+    pass, until the planner spent its time on the arithmetic. A table starts again from its true size.
+    """
     folder = Folder.for_job(rows.sparkSession, name)
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

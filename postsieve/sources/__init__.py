@@ -1 +1 @@
-"""Inputs: the raw tables, the feed catalogue, suffix rules, the user's own files and live collection."""
+"""Inputs: the raw tables, the feed catalogue, suffix rules, releases and the user's own files."""

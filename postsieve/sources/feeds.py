@@ -5,7 +5,7 @@ Parquet scan, so payloads are routed to their parser without a join and unwanted
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from types import MappingProxyType
 
@@ -65,7 +65,7 @@ def page_parser(text: str, feeds: "Feeds", always_decode: bool = False) -> str:
     """Apply each feed's own chain of patterns. Entities are decoded if the last one has several groups."""
     decoding = feeds.where(lambda feed: always_decode or (feed.chain[-1] is not None and feed.chain[-1].groups > 1))
     finds = feeds.choose(lambda feed: apply_chain(text, feed.chain))
-    return f"transform({finds}, find -> if({decoding.condition}, {decode_entities('find')}, find))"
+    return f"transform({finds}, find -> if({decoding.condition}, {decode_entities('find', feeds.ascii_only)}, find))"
 
 
 _LINES = text_parser(parsers.line_entries)
@@ -96,6 +96,8 @@ class Feeds:
 
     members: tuple[Feed, ...]
     types: Mapping[str, FeedType] = field(default_factory=lambda: BUILT_IN_TYPES)
+    ascii_only: bool = False
+    """Tells parsers that the job wants hosts, so that entries which cannot come out as ASCII do not matter."""
 
     @classmethod
     def load(cls, feeds: DataFrame) -> "Feeds":
@@ -123,6 +125,10 @@ class Feeds:
     def where(self, keep: Callable[[Feed], object]) -> "Feeds":
         return replace(self, members=tuple(filter(keep, self.members)))
 
+    def with_ids(self, feed_ids: Iterable[int]) -> "Feeds":
+        wanted = set(feed_ids)
+        return self.where(lambda feed: feed.feed_id in wanted)
+
     def of_type(self, *feed_types: str) -> "Feeds":
         return self.where(lambda feed: feed.feed_type in feed_types)
 

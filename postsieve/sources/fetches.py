@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.scale.ordering import first_rows
-from postsieve.scale.stages import spread, together
+from postsieve.scale.stages import pin, spread, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.suffixes import SuffixRules
 from postsieve.sources.tables import Tables
@@ -25,14 +25,14 @@ class Fetches:
     payloads: DataFrame
 
     @classmethod
-    def of(cls, feeds: Feeds, payloads: DataFrame, frames: Callable[[], DataFrame]) -> "Fetches":
-        """Prepare a scan of payloads. The frames are asked for only if there are socket feeds."""
+    def of(cls, feeds: Feeds, payloads: DataFrame, frames: DataFrame | None) -> "Fetches":
+        """Prepare a scan of payloads. Frames are needed only if there are socket feeds."""
         sockets = feeds.of_type("ws")
-        if not sockets:
-            return cls(feeds, spread(payloads))
-        of_sockets = payloads.where(sockets.condition).drop("body").distinct()
-        with_bodies = of_sockets.join(_opening_messages(frames()), "payload_id", "left")
-        return cls(feeds, spread(payloads).where(f"NOT {sockets.condition}").unionByName(with_bodies))
+        if sockets:
+            of_sockets = payloads.where(sockets.condition).drop("body").dropDuplicates(["payload_id"])
+            with_bodies = pin(of_sockets.join(_opening_messages(frames).hint("merge"), "payload_id", "left"))
+            payloads = payloads.where(f"NOT {sockets.condition}").unionByName(with_bodies)
+        return cls(feeds, spread(payloads))
 
     @classmethod
     def read(cls, tables: Tables, pick: Pick | None = None) -> "Fetches":
@@ -41,7 +41,7 @@ class Fetches:
         if pick is not None:
             feeds = pick(feeds)
             payloads = payloads.where(feeds.condition)
-        return cls.of(feeds, payloads, lambda: tables["socket_frames"])
+        return cls.of(feeds, payloads, tables["socket_frames"] if feeds.of_type("ws") else None)
 
     def without(self, dropped: Feeds) -> "Fetches":
         ids = {feed.feed_id for feed in dropped}

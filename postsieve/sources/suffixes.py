@@ -1,7 +1,8 @@
 """Public-suffix rules: where the part of a host begins that someone can register."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +16,24 @@ from postsieve.sources.tables import collect_settings
 MAX_RULES = 200_000
 PRIVATE_SECTION = "===BEGIN PRIVATE DOMAINS==="
 
+_OPENS_PRIVATE = f"contains(line, {literal(PRIVATE_SECTION)})"
+_FIRST_WORD = f"lower(regexp_extract(line, {literal(f'[^{SPACE}]+')}, 0))"
+_RULE = rf"regexp_replace({_FIRST_WORD}, r'\A(!|\*\.)', '') AS rule"
+_KIND = f"""CASE
+    WHEN {_FIRST_WORD} = '' OR startswith({_FIRST_WORD}, '//') THEN NULL
+    WHEN startswith({_FIRST_WORD}, '!') THEN 'exception'
+    WHEN startswith({_FIRST_WORD}, '*.') THEN 'wildcard'
+    ELSE 'normal' END AS kind"""
+
 
 def parse_rules(lines: DataFrame) -> DataFrame:
     """The distinct ``rule``, ``kind`` and ``section`` of the numbered lines of a public-suffix file."""
-    return _rules_by_line(lines).distinct()
-
-
-def _rules_by_line(lines: DataFrame) -> DataFrame:
-    marker = lines.where(f"contains(line, {literal(PRIVATE_SECTION)})").select("line_no").orderBy("line_no").limit(1)
-    first_word = f"regexp_extract(line, {literal(f'[^{SPACE}]+')}, 0)"
+    marker = lines.where(_OPENS_PRIVATE).agg(F.min("line_no")).scalar()
     return (
-        lines.withColumn("marker", marker.scalar())
-        .selectExpr(f"lower({first_word}) AS word", "if(line_no > marker, 'private', 'public') AS section")
-        .where("word != '' AND NOT startswith(word, '//')")
-        .selectExpr(
-            r"regexp_replace(word, r'\A(!|\*\.)', '') AS rule",
-            """CASE WHEN startswith(word, '!') THEN 'exception'
-                    WHEN startswith(word, '*.') THEN 'wildcard'
-                    ELSE 'normal' END AS kind""",
-            "section",
-        )
+        lines.withColumn("marker", marker)
+        .selectExpr(_RULE, _KIND, "if(line_no > marker, 'private', 'public') AS section")
+        .where("kind IS NOT NULL")
+        .distinct()
     )
 
 
@@ -46,14 +45,23 @@ class SuffixRules:
     """
 
     def __init__(self, rules: Iterable[tuple[str, str]]):
+        rules = sorted(set(rules))
+        rules_under = Counter(rule.rpartition(".")[2] for rule, _ in rules)
+        # Most hosts lie under a top-level domain that is its own only rule, and need just one test.
+        self._plain_top_levels = []
         self._rules = defaultdict(list)
-        for rule, kind in sorted(set(rules)):
-            self._rules[kind, rule.count(".") + 1].append(rule)
+        for rule, kind in rules:
+            if kind == "normal" and rules_under[rule] == 1:
+                self._plain_top_levels.append(rule)
+            else:
+                self._rules[kind, rule.count(".") + 1].append(rule)
 
     @classmethod
     def load(cls, lines: DataFrame) -> "SuffixRules":
-        public = _rules_by_line(lines).where("section = 'public'").select("rule", "kind")
-        return cls(map(tuple, collect_settings(public, MAX_RULES, "suffix rules")))
+        typed = lines.selectExpr("line_no", _RULE, _KIND, f"{_OPENS_PRIVATE} AS opens_private")
+        rows = collect_settings(typed, MAX_RULES, "lines of suffix rules")
+        last_public = min((row.line_no for row in rows if row.opens_private), default=inf)
+        return cls((row.rule, row.kind) for row in rows if row.kind and row.line_no <= last_public)
 
     def suffix_labels(self, host: str) -> str:
         """How many labels the host's public suffix has; null if no rule matches.
@@ -66,8 +74,9 @@ class SuffixRules:
             matches = one_of(tail, rules) + (f" AND {tail} != {host}" if kind == "wildcard" else "")
             length = labels + {"exception": -1, "normal": 0, "wildcard": 1}[kind]
             tests.append((kind == "exception", length, matches))
+        plain = one_of(f"substring_index({host}, '.', -1)", self._plain_top_levels)
         branches = " ".join(f"WHEN {matches} THEN {length}" for _, length, matches in sorted(tests, reverse=True))
-        return f"CASE {branches} END" if branches else "CAST(NULL AS int)"
+        return f"CASE WHEN {plain} THEN 1 {branches} END"
 
     def is_registrable(self, host: str) -> str:
         """Whether the host is a registrable domain or lies below one."""

@@ -28,11 +28,11 @@ class _PayloadJob:
         )
 
     def _fetches(self, feeds: Feeds, batch: DataFrame) -> Fetches:
-        def frames_of_batch() -> DataFrame:
-            sockets = batch.where(feeds.of_type("ws").condition).select("payload_id").distinct()
-            return lookup(self.tables["socket_frames"], sockets, "payload_id", "left_semi")
-
-        return Fetches.of(feeds, batch, frames_of_batch)
+        sockets = feeds.of_type("ws")
+        if not sockets:
+            return Fetches.of(feeds, batch, None)
+        of_batch = batch.where(sockets.condition).select("payload_id").distinct()
+        return Fetches.of(feeds, batch, lookup(self.tables["socket_frames"], of_batch, "payload_id", "left_semi"))
 
 
 class DecideScrapeStops(_PayloadJob):

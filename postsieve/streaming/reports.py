@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postsieve.operators.reports import listed_domains, read_sections, triage
+from postsieve.operators.reports import read_sections, triage
 from postsieve.scale.joins import lookup
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.releases import Release
@@ -29,9 +29,9 @@ class TriageReports:
         self.firsts = KeyedTable(folder / "first_reports", report, ["domain"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listed = listed_domains(Release.current(self.tables["published_lines"]), self.feeds).drop("sources")
         unseen = read_sections(batch, "opened_at").join(self.verdicts.read(before=batch_id), "report_id", "left_anti")
-        new = self.verdicts.append(triage(unseen, listed).where("verdict != 'skipped'"), batch_id)
+        triaged = triage(unseen, Release.read(self.tables), self.feeds)
+        new = self.verdicts.append(triaged.where("verdict != 'skipped'"), batch_id)
         self.firsts.keep_best(new, "min", "opened_at, report_id", batch_id)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from postsieve.functions.sql import exprs
 from postsieve.functions.times import period_start, utc_day
 from postsieve.operators.bursts import MAX_PAUSE_S, MIN_SIGNUPS, find_bursts
 from postsieve.operators.signups import screen, throwaway_only, with_host
-from postsieve.scale.joins import join_side, lookup, union_all
+from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.stages import pin, pin_measured
 from postsieve.sources.releases import Release
 from postsieve.storage.folders import Folder
@@ -28,14 +28,15 @@ class SignupLog:
     def __init__(self, folder: Folder, columns: str):
         self.table = LogTable(folder, f"signup_id bigint, site_id bigint, signed_up_at timestamp, {columns}, day date")
 
-    def admit(self, signups: DataFrame, batch_id: int) -> DataFrame:
-        """Append the sign-ups that are new, and return those."""
-        signups = signups.selectExpr("*", f"{utc_day('signed_up_at')} AS day").distinct()
+    def admit(self, signups: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append those of the sign-ups, made from a batch, that are new, and return them."""
+        day = f"{utc_day('signed_up_at')} AS day"
+        signups = signups.distinct()
         if self.table.versions.committed(before=batch_id):
-            signups, measured = pin_measured(signups, days="collect_set(day)")
-            earlier = self.table.read(before=batch_id).where(F.col("day").isin(list(measured["days"])))
+            days = [row.day for row in batch.selectExpr(day).distinct().collect()]
+            earlier = self.table.read(before=batch_id).where(F.col("day").isin(days))
             signups = signups.join(earlier, "signup_id", "left_anti")
-        return self.table.append(signups.sortWithinPartitions("day"), batch_id)
+        return self.table.append(signups.selectExpr("*", day).sortWithinPartitions("day"), batch_id)
 
 
 class ScreenSignups:
@@ -54,7 +55,7 @@ class ScreenSignups:
     def screen_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         release = self.newest_release()
         screened = screen(with_host(batch, "signup_id", "site_id", "signed_up_at"), release)
-        return self.log.admit(screened.selectExpr("*", f"{release.released_at} AS released_at"), batch_id)
+        return self.log.admit(screened.selectExpr("*", f"{release.released_at} AS released_at"), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.table.read().drop("day")
@@ -105,7 +106,7 @@ class DetectBursts:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         candidates = with_host(batch.where("client_ip IS NOT NULL"), "signup_id", "site_id", "signed_up_at", "client_ip")
-        new = self.log.admit(throwaway_only(candidates, self.newest_release()), batch_id)
+        new = self.log.admit(throwaway_only(candidates, self.newest_release()), batch, batch_id)
         reach = exprs(f"min(signed_up_at) - {self._REACH} AS since", f"max(signed_up_at) + {self._REACH} AS until")
         near_new = new.groupBy("client_ip").agg(*reach)
         affected = pin(

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from postsieve.session import session_builder
 from tests.support import awkward
 from tests.support.rows import write_tables
 
@@ -26,12 +26,13 @@ def spark():
     # Python workers must find the package and the tests' stand-in clients.
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.getenv("PYTHONPATH")]))
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
+        # Small tables spend their time in planning, where the optimising JIT compiler costs more than it gains.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Days and hours are in UTC whatever the session's zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -136,6 +136,7 @@ class Inputs:
     def __init__(self, folder: str):
         self.folder = folder
         self.duck = duckdb.connect()
+        self.duck.execute("SET GLOBAL TimeZone = 'UTC'")
         for name in SCHEMAS:
             self.duck.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
