@@ -62,7 +62,7 @@ def test_running_totals_cross_slices(as_if_large, rng):
 
 
 def test_signatures_are_cut_before_the_shuffle(spark):
-    assert "Partial" in plan_of(signatures(spark.range(9).selectExpr("id", "id % 2 AS owner"), "owner", "id"))
+    assert "Partial" in plan_of(signatures(spark.range(10**6).selectExpr("id", "id % 2 AS owner"), "owner", "id"))
 
 
 def test_a_small_side_is_broadcast_and_a_large_one_gets_its_hot_key_split(spark, settings):
