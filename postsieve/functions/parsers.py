@@ -73,4 +73,5 @@ def _csv_fields(line: str) -> str:
         startswith(field, '"'),
         concat(replace(regexp_extract(field, {parts}, 1), '""', '"'), regexp_extract(field, {parts}, 2)),
         field)"""
-    return let("written", written, f"if(array_join(written, ',') = {line}, transform(written, field -> {unquoted}), NULL)")
+    complete = f"array_join(written, ',') = {line}"
+    return let("written", written, f"if({complete}, transform(written, field -> {unquoted}), NULL)")

@@ -18,6 +18,10 @@ def literal(value: str | int) -> str:
     return f"'{escaped}'"
 
 
+def string_array(values: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
+
+
 def one_of(value: str, choices: Iterable[str | int]) -> str:
     """Whether the value is among the choices. Spark evaluates a long list as a hash set."""
     listed = ", ".join(map(literal, choices))

@@ -1,12 +1,19 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 
 def utc_day(instant: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS int))"
 
 
-def day_start(day: str) -> str:
-    return f"timestamp_seconds(unix_date({day}) * 86400L)"
+def on_days(instant: str, days: Iterable[date]) -> str:
+    """Whether the instant falls on one of the days, as plain comparisons that a scan can use."""
+    return " OR ".join(
+        f"({instant} >= TIMESTAMP '{day}T00:00:00Z' AND {instant} < TIMESTAMP '{day + timedelta(1)}T00:00:00Z')"
+        for day in days
+    )
 
 
 def period_start(instant: str, seconds: int) -> str:

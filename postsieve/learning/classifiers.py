@@ -34,7 +34,8 @@ def name_tokens(host: str) -> str:
 def name_examples(release: Release, services: DataFrame) -> DataFrame:
     """Listed hosts against the hosts of catalogued services, by name alone. A host in both is a service's."""
     listed = release.listed().selectExpr("lower(host) AS host", "1 AS label")
-    labelled = listed.union(service_hosts(services).selectExpr("host", "0")).groupBy("host").agg(F.expr("min(label) AS label"))
+    regular = service_hosts(services).selectExpr("host", "0 AS label")
+    labelled = listed.union(regular).groupBy("host").agg(F.expr("min(label) AS label"))
     return labelled.selectExpr("*", f"{HELD_OUT} AS held_out", f"{name_tokens('host')} AS tokens")
 
 

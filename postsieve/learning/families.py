@@ -1,12 +1,12 @@
 """Families of hosts that follow one naming scheme, the trace that bulk registrations leave."""
 
+from collections.abc import Iterable
 from itertools import pairwise
 from math import log, prod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postsieve.functions.sql import literal
+from postsieve.functions.sql import exprs, literal
 from postsieve.scale.joins import lookup
 from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.suffixes import SuffixRules
@@ -27,7 +27,8 @@ def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10)
     ``snap*#.co.zz``. It keeps the public suffix and the words that many names begin or end with. For a
     subdomain it keeps everything but the first label. Families of ``bulk_hosts`` or more are ``bulk``.
     """
-    split = pin(suffixes.split(hosts).selectExpr("*", "substring_index(registrable, '.', 1) AS name")).where("name != ''")
+    split = pin(suffixes.split(hosts)).where("registrable IS NOT NULL")
+    split = split.selectExpr("*", "substring_index(registrable, '.', 1) AS name")
     names = split.select("registrable", "name").distinct()
     openers, closers = together(
         lambda: leading_words(names.selectExpr("name")),
@@ -39,8 +40,8 @@ def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10)
     first_label = "substring_index(host, '.', 1)"
     of_subdomain = f"concat({_shape(first_label)}, substring(host, instr(host, '.')))"
     members = pin(split.selectExpr("host", f"if(host = registrable, {of_domain}, {of_subdomain}) AS family"))
-    sizes = members.groupBy("family").agg(F.expr("count(*) AS family_hosts"))
-    return lookup(members, sizes, "family").selectExpr("host", "family", "family_hosts", f"family_hosts >= {bulk_hosts} AS bulk")
+    sizes = members.groupBy("family").agg(*exprs("count(*) AS family_hosts", f"count(*) >= {bulk_hosts} AS bulk"))
+    return lookup(members, sizes, "family").select("host", "family", "family_hosts", "bulk")
 
 
 def leading_words(names: DataFrame) -> list[str]:
@@ -50,7 +51,8 @@ def leading_words(names: DataFrame) -> list[str]:
     "sna", "snap" and "snapb", the one with the most evidence wins. Only counts of letter pairs and of
     frequent openings are collected.
     """
-    runs, measured = pin_measured(names.selectExpr("concat('^', regexp_extract(name, '^[a-z]*', 0)) AS run"), names="count(*)")
+    leading_letters = "concat('^', regexp_extract(name, '^[a-z]*', 0)) AS run"
+    runs, measured = pin_measured(names.selectExpr(leading_letters), names="count(*)")
     total = measured["names"]
     openings = f"transform(filter(array{tuple(WORD_LENGTHS)}, n -> n < length(run)), n -> substring(run, 2, n))"
     frequent = runs.selectExpr(f"explode({openings})").groupBy("col").count()
@@ -68,7 +70,7 @@ def leading_words(names: DataFrame) -> list[str]:
     return words
 
 
-def _any_of(words) -> str:
+def _any_of(words: Iterable[str]) -> str:
     return "|".join(words) or "(?!)"
 
 

@@ -39,9 +39,10 @@ def learn_patterns(
     )
     best = first_rows(proposals, ["feed_id"], "known DESC, found, pattern", 1).select("feed_id", "pattern")
     finds = f"transform(regexp_extract_all(text, pattern, 1), find -> {normalise('find')})"
+    valid = f"filter({finds}, host -> {suffixes.is_valid_host('host')})"
     return (
         lookup(broken, best, "feed_id", "inner")
-        .selectExpr("* EXCEPT (text)", f"explode_outer(filter({finds}, host -> {suffixes.is_valid_host('host')})) AS host")
+        .selectExpr("* EXCEPT (text)", f"explode_outer({valid}) AS host")
         .join(known, "host", "left")
         .groupBy("feed_id", "pattern")
         .agg(
@@ -57,11 +58,8 @@ def learn_patterns(
 
 
 def _broken_pages(fetches: Fetches) -> DataFrame:
-    pages = pin(
-        parse(fetches).selectExpr(
-            "feed_id", "payload_id", "fetched_at", "array_size(entries) > 0 AS works", "if(NOT works, text, NULL) AS text"
-        )
-    )
+    parsed = parse(fetches).selectExpr("*", "array_size(entries) > 0 AS works")
+    pages = pin(parsed.selectExpr("feed_id", "payload_id", "fetched_at", "works", "if(works, NULL, text) AS text"))
     last_working = pages.where("works").groupBy("feed_id").agg(F.expr("max(fetched_at) AS last_worked_at"))
     return (
         lookup(pages.where("NOT works"), last_working, "feed_id")
@@ -74,7 +72,8 @@ def _spots(pages: DataFrame) -> DataFrame:
     """One row per ``host`` in the pages, with the ``pattern`` that its surroundings suggest."""
     before, host, after = (f"regexp_extract_all(text, {literal(_SPOT)}, {group})" for group in (1, 2, 3))
     middle = literal(rf"\s*@?{HOST_GROUP}(?=")
-    return pages.selectExpr("feed_id", f"inline(arrays_zip({before}, {host}, {after})) AS (before, find, after)").selectExpr(
+    spots = pages.selectExpr("feed_id", f"inline(arrays_zip({before}, {host}, {after})) AS (before, find, after)")
+    return spots.selectExpr(
         "feed_id",
         f"concat('(?i)', {_as_pattern('before')}, {middle}, {_as_pattern('after')}, ')') AS pattern",
         f"{normalise('find')} AS host",

@@ -49,7 +49,8 @@ def poll_feeds(feeds: Feeds, suffixes: SuffixRules, client: Client, landing: Tab
 
         due = due.scraped()
         fetches = Fetches.of(due, payloads.where(due.condition), frames)
-        progress.append(pin(extract_hosts(fetches, suffixes.is_valid_host).select(*POLL, "round_no", "payload_id", "hosts")))
+        parsed = extract_hosts(fetches, suffixes.is_valid_host)
+        progress.append(pin(parsed.select(*POLL, "round_no", "payload_id", "hosts")))
         still_open = mark_stops(union_all(*progress)).where("stop_reason = 'open'").select("feed_id").distinct()
         due = due.with_ids(row.feed_id for row in still_open.collect())
         if not due or round_no == pacing.max_fetches:

@@ -8,6 +8,7 @@ from postsieve.scale.joins import lookup
 
 MAX_PAUSE_S = 600
 MIN_SIGNUPS = 5
+BURST_SCHEMA = "client_ip string, started_at timestamp, ended_at timestamp, signups bigint, hosts bigint, sites bigint"
 
 
 def find_bursts(signups: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def find_bursts(signups: DataFrame) -> DataFrame:
     Sign-ups are first summed per time slot as long as that pause. A slot cannot hold a break, so bursts are
     found on slots, and the window of even the busiest client has one row per slot, not one per sign-up.
     """
-    slotted = signups.selectExpr("client_ip", "signed_up_at", "host", "site_id", f"{period_start('signed_up_at', MAX_PAUSE_S)} AS slot")
+    slotted = signups.selectExpr("*", f"{period_start('signed_up_at', MAX_PAUSE_S)} AS slot")
     in_time = "PARTITION BY client_ip ORDER BY slot"
     slots = (
         slotted.groupBy("client_ip", "slot")

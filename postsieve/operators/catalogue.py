@@ -1,7 +1,6 @@
 """The catalogue of regular mail services: its hosts, edits to it and its conflicts with the lists."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postsieve.functions.sql import NO_STRINGS, exprs, one_of
 from postsieve.functions.text import split_lines, strip

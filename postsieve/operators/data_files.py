@@ -11,7 +11,6 @@ from postsieve.functions.sql import exprs, one_of
 from postsieve.operators.catalogue import SERVICE_TYPES, VALUE_ERRORS, VERIFICATIONS
 from postsieve.operators.payloads import UNREADABLE, decode
 from postsieve.scale.joins import lookup, union_all
-from postsieve.scale.stages import spread
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
 
@@ -31,15 +30,17 @@ def document_members(files: DataFrame) -> DataFrame:
     """One row per ``service`` of each catalogue file, with its ``place`` and the JSON values of its fields.
 
     A repeated service keeps its first place and its last value. A file without services has one row with
-    a null service, and a ``file_error`` if it is no JSON object.
+    a null service, and a ``file_error`` and its ``rejected_body`` if it is no JSON object.
     """
-    file_error = f"CASE WHEN document IS NULL THEN 'bad_json' WHEN NOT {js.is_object('document')} THEN 'not_object' END"
+    file_error = f"""CASE
+        WHEN document IS NULL THEN 'bad_json'
+        WHEN NOT {js.is_object("document")} THEN 'not_object' END"""
+    rejected_body = "if(file_error IS NULL, NULL, body) AS rejected_body"
     return (
-        spread(files)
-        .selectExpr("file_id", f"{js.parse('body')} AS document")
-        .selectExpr("file_id", f"{file_error} AS file_error", f"{js.members('document')} AS members")
-        .selectExpr("file_id", "file_error", "posexplode_outer(members)")
-        .groupBy("file_id", "file_error", F.expr("col.key AS service"))
+        files.selectExpr("file_id", "body", f"{js.parse('body')} AS document")
+        .selectExpr("file_id", "body", f"{file_error} AS file_error", f"{js.members('document')} AS members")
+        .selectExpr("file_id", "file_error", rejected_body, "posexplode_outer(members)")
+        .groupBy("file_id", "file_error", "rejected_body", F.expr("col.key AS service"))
         .agg(*exprs("min(pos) AS place", "max_by(col.value, pos) AS value"))
         .selectExpr("* EXCEPT (value)", f"{js.members('value')} AS members")
         .selectExpr(
@@ -90,14 +91,14 @@ def catalogue_errors(members: DataFrame) -> DataFrame:
         checked = f"if({js.is_array('hosts')}, {js.elements(field)}, NULL)"
         return f"coalesce(transform({checked}, (element, n) -> {finding}), array())"
 
+    findings = f"concat({of_service}, {of_elements('hosts')}, {of_elements('mx_hosts')})"
     # This window never holds more than the elements of one document, which came in as one row.
-    seen_before = "row_number() OVER (PARTITION BY file_id, field, element ORDER BY place, pos) > 1"
+    use = "row_number() OVER (PARTITION BY file_id, field, element ORDER BY place, pos)"
+    duplicate = f"if({use} > 1, 'duplicate', NULL)"
     return (
         members.selectExpr("*", f"{shape_error} AS shape_error")
-        .selectExpr(
-            "file_id", "service", "place", f"inline(concat({of_service}, {of_elements('hosts')}, {of_elements('mx_hosts')}))"
-        )
-        .selectExpr("file_id", "service", f"coalesce(error, if({seen_before}, 'duplicate', NULL)) AS error", "field", "pos")
+        .selectExpr("file_id", "service", "place", f"inline({findings})")
+        .selectExpr("file_id", "service", f"coalesce(error, {duplicate}) AS error", "field", "pos")
         .where("error IS NOT NULL")
     )
 
@@ -107,9 +108,8 @@ def table_errors(services: DataFrame) -> DataFrame:
 
     Any number of services may share a name here, so its first use is aggregated and not found by a window.
     """
-    names = services.selectExpr("service", "stack(2, 'hosts', hosts, 'mx_hosts', mx_hosts) AS (field, names)").selectExpr(
-        "service", "field", "posexplode(names) AS (index, name)"
-    )
+    arrays = services.selectExpr("service", "stack(2, 'hosts', hosts, 'mx_hosts', mx_hosts) AS (field, names)")
+    names = arrays.selectExpr("service", "field", "posexplode(names) AS (index, name)")
     first_uses = names.groupBy("field", "name").agg(*exprs("min(struct(service, index)) AS first", "count(*) AS uses"))
     error = f"""CASE
         WHEN name IS NULL THEN 'not_string'

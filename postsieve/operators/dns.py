@@ -25,7 +25,8 @@ def with_normal_names(lookups: DataFrame) -> DataFrame:
 def current_answers(lookups: DataFrame) -> DataFrame:
     """The latest lookup of each normalised name and record type, even if it failed, in ``ANSWER_SCHEMA``."""
     latest = "max_by(struct(looked_up_at, lookup_id, status, records), struct(looked_up_at, lookup_id)) AS latest"
-    return with_normal_names(lookups).groupBy("name", "rdtype").agg(F.expr(latest)).selectExpr("name", "rdtype", "latest.*")
+    answers = with_normal_names(lookups).groupBy("name", "rdtype").agg(F.expr(latest))
+    return answers.selectExpr("name", "rdtype", "latest.*")
 
 
 def _distinct_records(records: str = "records") -> str:
@@ -54,7 +55,10 @@ def mail_routes(answers: DataFrame) -> DataFrame:
     refusal = f"""CASE
         WHEN status != 'ok' THEN 'mx_error'
         WHEN exists(servers, server -> {one_of("server", NULL_SERVERS)}) THEN 'null_mx' END"""
-    targets = f"CASE WHEN refusal IS NOT NULL THEN {NO_STRINGS} WHEN size(servers) = 0 THEN array(host) ELSE servers END"
+    targets = f"""CASE
+        WHEN refusal IS NOT NULL THEN {NO_STRINGS}
+        WHEN size(servers) = 0 THEN array(host)
+        ELSE servers END"""
     return (
         answers.where("rdtype = 'MX'")
         .selectExpr("name AS host", "looked_up_at AS checked_at", "status", f"sort_array({servers}) AS servers")

@@ -68,14 +68,16 @@ def health(fetches: Fetches) -> DataFrame:
         WHEN http_status >= 400 THEN 'http_error'
         WHEN bytes = 0 THEN 'empty'
         WHEN NOT {checked.condition} THEN 'unknown_type'
-        WHEN NOT usable THEN 'unparsable' END"""
+        WHEN status != 'empty' AND NOT usable THEN 'unparsable' END"""
     finds = f"if({feeds.with_role('hashes').condition}, size(hashes), size(hosts))"
     return (
         payloads.where(feeds.condition)
         .selectExpr("feed_id", "payload_id", "fetched_at", f"{failure} AS settled", f"{finds} AS finds")
         .distinct()
         .groupBy("feed_id", F.expr("coalesce(settled, if(finds > 0, 'ok', 'no_hosts')) AS reason"))
-        .agg(*exprs("count(*) AS payloads", "sum(if(settled IS NULL, finds, 0)) AS finds", "max(fetched_at) AS last_at"))
+        .agg(
+            *exprs("count(*) AS payloads", "sum(if(settled IS NULL, finds, 0)) AS finds", "max(fetched_at) AS last_at")
+        )
     )
 
 
@@ -164,7 +166,9 @@ def lead_times(harvest: Harvest) -> DataFrame:
         harvest.sightings(once=False)
         .groupBy("feed_id", "host")
         .agg(F.expr("unix_micros(min(fetched_at)) AS seen"))
-        .selectExpr("feed_id", "seen - min(seen) OVER (PARTITION BY host) AS lag", "count(*) OVER (PARTITION BY host) AS feeds")
+        .selectExpr(
+            "feed_id", "seen - min(seen) OVER (PARTITION BY host) AS lag", "count(*) OVER (PARTITION BY host) AS feeds"
+        )
         .where("feeds > 1")
         .groupBy("feed_id", F.expr("lag DIV 1000000 AS lag_s"))
         .agg(*exprs("count(*) AS hosts", "count_if(lag = 0) AS firsts"))
@@ -192,7 +196,9 @@ def outages(payloads: DataFrame, min_polls: int = 3) -> DataFrame:
 
     The failed polls of a run and the good poll that ends it have the same number of good polls before them.
     """
-    polls = payloads.groupBy("feed_id", "poll_id").agg(*exprs("min(fetched_at) AS polled_at", "max(size(hosts) > 0) AS good"))
+    polls = payloads.groupBy("feed_id", "poll_id").agg(
+        *exprs("min(fetched_at) AS polled_at", "max(size(hosts) > 0) AS good")
+    )
     return (
         running_total(polls, ["feed_id"], ["polled_at", "poll_id"], "int(good)")
         .groupBy("feed_id", "total_before")

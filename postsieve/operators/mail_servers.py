@@ -96,30 +96,30 @@ def propagate_risk(routes: DataFrame, release: Release, services: DataFrame, ste
     In each step a server takes the mean risk of its hosts, and then an open host the mean of its servers.
     Hosts with the same role and servers behave alike, so the steps run on those groups and not on hosts.
     """
-    served = routes.where("refusal IS NULL AND size(servers) > 0").select("host", "servers")
-    role = "CASE WHEN max(listed) THEN 'listed' WHEN count(service) > 0 THEN 'trusted' ELSE 'open' END AS role"
-    roles = union_all(release.listed(), service_hosts(services).select("host", "service")).groupBy("host").agg(F.expr(role))
-    hosts = pin(served.join(roles, "host", "left").selectExpr("host", "coalesce(role, 'open') AS role", "servers"))
+    hosts = pin(_with_roles(routes.where("refusal IS NULL AND size(servers) > 0"), release, services))
     groups = hosts.groupBy("role", "servers").agg(F.expr("count(*) AS hosts"))
     # The checkpoint fixes the generated ids, so they stay the same if a task is run again.
-    edges = pin(
-        groups.selectExpr("*", "monotonically_increasing_id() AS group_id").selectExpr(
-            "group_id", "role", "hosts", "explode(servers) AS server"
-        )
-    )
+    numbered = groups.withColumn("group_id", F.monotonically_increasing_id())
+    edges = pin(numbered.selectExpr("group_id", "role", "hosts", "explode(servers) AS server"))
 
     def risk(mean_of_servers: str) -> str:
         return f"CASE role WHEN 'listed' THEN 1D WHEN 'trusted' THEN 0D ELSE {mean_of_servers} END AS risk"
 
-    def server_means(valued_edges: DataFrame) -> DataFrame:
-        risks = valued_edges.selectExpr("server", "hosts", risk("avg(value) OVER (PARTITION BY group_id)"))
+    def server_values(links: DataFrame, mean_of_servers: str) -> DataFrame:
+        risks = links.selectExpr("server", "hosts", risk(mean_of_servers))
         return risks.groupBy("server").agg(F.expr("sum(risk * hosts) / sum(hosts) AS value"))
 
-    values = edges.selectExpr("server", "0D AS value").distinct()
-    for step in range(steps):
-        values = server_means(lookup(edges, values, "server") if step else edges.selectExpr("*", "0D AS value"))
+    values = server_values(edges, "0D")
+    for _ in range(steps - 1):
+        values = server_values(lookup(edges, values, "server"), "avg(value) OVER (PARTITION BY group_id)")
     return (
         lookup(hosts.selectExpr("host", "role", "explode(servers) AS server"), values, "server")
         .groupBy("host", "role")
         .agg(F.expr(risk("avg(value)")))
     )
+
+
+def _with_roles(routes: DataFrame, release: Release, services: DataFrame) -> DataFrame:
+    known = union_all(release.listed(), service_hosts(services).select("host"))
+    roles = known.groupBy("host").agg(F.expr("if(max(listed), 'listed', 'trusted') AS role"))
+    return routes.join(roles, "host", "left").selectExpr("host", "coalesce(role, 'open') AS role", "servers")

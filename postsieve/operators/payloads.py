@@ -15,7 +15,6 @@ from postsieve.functions.hosts import after_first_at, has_host_syntax, normalise
 from postsieve.functions.parsers import hash_lines
 from postsieve.functions.sql import NO_STRINGS, exprs, literal
 from postsieve.functions.text import split_lines
-from postsieve.scale.stages import spread
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
 from postsieve.sources.suffixes import SuffixRules
@@ -138,8 +137,7 @@ def judge_entries(fetches: Fetches, suffixes: SuffixRules) -> DataFrame:
 def hosts_in_pages(pages: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """The valid hosts that occur in arbitrary web pages, with how often and where first."""
     return (
-        spread(pages.select("page_id", "html"))
-        .selectExpr("page_id", f"explode({search_hosts('html')}) AS find")
+        pages.selectExpr("page_id", f"explode({search_hosts('html')}) AS find")
         .groupBy("page_id", F.expr(f"{normalise('find')} AS host"))
         .count()
         .groupBy("host")

@@ -57,20 +57,18 @@ def read_sections(reports: DataFrame, *columns: str) -> DataFrame:
     ).distinct()
 
 
-def triage(sections: DataFrame, release: Release, feeds: Feeds, forge: Forge = Forge()) -> DataFrame:
-    """Add each report's ``verdict``, the ``sources`` that list its domain, and those as a Markdown ``sources_block``.
+def triage(sections: DataFrame, release: Release, feeds: Feeds) -> DataFrame:
+    """Add each report's ``verdict`` and the ``sources`` that list its domain.
 
     The domain is taken exactly as written, and a report without one is ``skipped``. A listed domain is
     ``managed`` if the keepers run one of its sources themselves, else ``external_only``.
     """
     sections = pin(sections)
-    links = rf"array_join(transform(sources, src -> {_source_link('src', forge)}), '\n') AS links"
-    listed = _listed_among(sections.select("domain").distinct(), release, feeds).selectExpr("*", links)
+    listed = _listed_among(sections.select("domain").distinct(), release, feeds)
     return lookup(sections, listed, "domain").selectExpr(
         *sections.columns,
         "if(domain = '', 'skipped', coalesce(verdict, 'not_listed')) AS verdict",
         f"coalesce(sources, {NO_STRINGS}) AS sources",
-        f"if(links != '', links, {literal(NO_SOURCES)}) AS sources_block",
     )
 
 
@@ -104,21 +102,25 @@ def _source_link(src: str, forge: Forge) -> str:
     return let("part", f"split(substring({src}, {len(raw_root) + 1}), '/', 4)", link)
 
 
-def draft_replies(triaged: DataFrame) -> DataFrame:
+def draft_replies(triaged: DataFrame, forge: Forge = Forge()) -> DataFrame:
     """A Markdown ``reply`` to each report that names a domain."""
     claimed = f"if(claimed_source = '', {literal(NO_CLAIM)}, claimed_source)"
     replies = " ".join(
         f"WHEN '{verdict}' THEN {fill_in(text, domain='domain', sources='sources_block', claimed=claimed)}"
         for verdict, text in REPLIES.items()
     )
-    answerable = triaged.where("verdict != 'skipped'")
-    return answerable.selectExpr("report_id", "verdict", "sources_block", f"CASE verdict {replies} END AS reply")
+    links = rf"array_join(transform(sources, src -> {_source_link('src', forge)}), '\n')"
+    return (
+        triaged.where("verdict != 'skipped'")
+        .selectExpr("*", f"if(size(sources) = 0, {literal(NO_SOURCES)}, {links}) AS sources_block")
+        .selectExpr("report_id", "verdict", "sources_block", f"CASE verdict {replies} END AS reply")
+    )
 
 
 def review_queue(reports: DataFrame, release: Release, feeds: Feeds, signups: DataFrame) -> DataFrame:
     """The reported, listed domains, ranked by whether the keepers can act, by reporters and by sign-ups."""
-    counts = exprs("count(*) AS reports", "count(DISTINCT reporter_id) AS reporters", "min(opened_at) AS first_opened_at")
-    complaints = pin(read_sections(reports, "reporter_id", "opened_at").groupBy("domain").agg(*counts))
+    counts = ("count(*) AS reports", "count(DISTINCT reporter_id) AS reporters", "min(opened_at) AS first_opened_at")
+    complaints = pin(read_sections(reports, "reporter_id", "opened_at").groupBy("domain").agg(*exprs(*counts)))
     listed = _listed_among(complaints.select("domain"), release, feeds).drop("sources").join(complaints, "domain")
     order = F.expr("verdict != 'managed'"), F.desc("reporters"), F.desc("signups"), "host"
     ranked = number_rows(with_signups(listed.withColumnRenamed("domain", "host"), signups), *order)

@@ -18,8 +18,9 @@ def provider_mix(signups: DataFrame, services: DataFrame, routes: DataFrame) ->
     service = "struct(service, service_type, signup_verification)"
     by_server = service_servers(services).groupBy("server").agg(F.expr(f"min({service}) AS by_mx"))
     hosted = lookup(routes.selectExpr("host", "explode(servers) AS server"), by_server, "server", "inner")
+    owned = service_hosts(services).selectExpr("host", f"{service} AS by_host")
     return (
-        union_all(signups_per_host(signups), service_hosts(services).selectExpr("host", f"{service} AS by_host"), hosted)
+        union_all(signups_per_host(signups), owned, hosted)
         .groupBy("host")
         .agg(*exprs("sum(signups) AS signups", "min(by_host) AS by_host", "min(by_mx) AS by_mx"))
         .where("signups IS NOT NULL")

@@ -2,7 +2,7 @@
 
 Sign-ups are the largest table, and one host or one site may hold a large share of it. So they are cut down
 to the needed columns before repeats are dropped, are aggregated before any window, and meet lists only
-through ``lookup``.
+as a measured ``join_side``.
 """
 
 from pyspark.sql import DataFrame
@@ -57,11 +57,11 @@ def with_signups(hosts: DataFrame, signups: DataFrame) -> DataFrame:
 def screen(rows: DataFrame, release: Release) -> DataFrame:
     """Add the ``verdict`` on each row's ``host``, one of ``VERDICTS``. Subdomains of listed hosts pass."""
     verdict = "if(host IS NULL, 'malformed', coalesce(verdict, 'unlisted')) AS verdict"
-    return lookup(rows, release.verdicts(), "host").selectExpr(*rows.columns, verdict)
+    return rows.join(release.verdict_side, "host", "left").selectExpr(*rows.columns, verdict)
 
 
 def throwaway_only(rows: DataFrame, release: Release) -> DataFrame:
-    return lookup(rows, release.listed(), "host", "left_semi")
+    return rows.join(release.listed_side, "host", "left_semi")
 
 
 def screen_with_overrides(signups: DataFrame, release: Release, overrides: DataFrame) -> DataFrame:
@@ -89,7 +89,8 @@ def screen_hashed(signups: DataFrame, hashes: DataFrame) -> DataFrame:
     """The sign-ups whose host has its ``sha1`` among the hashes. Each distinct host is hashed once."""
     hashed = pin(hash_hosts(distinct_hosts(signups)).select("host", "sha1"))
     matched = hashed.where("sha1 IS NOT NULL").join(hashes, "sha1", "left_semi")
-    return lookup(with_host(signups, "signup_id"), matched, "host", "inner").select("signup_id", "host", "sha1").distinct()
+    caught = lookup(with_host(signups, "signup_id"), matched, "host", "inner")
+    return caught.select("signup_id", "host", "sha1").distinct()
 
 
 def screen_as_of(signups: DataFrame, spells: DataFrame, releases: DataFrame) -> DataFrame:
@@ -101,25 +102,24 @@ def screen_as_of(signups: DataFrame, spells: DataFrame, releases: DataFrame) ->
     (newest_micros,) = releases.where("replaced_at IS NULL").selectExpr("unix_micros(released_at)").first() or [None]
     newest = instant_literal(newest_micros)
     days_in_force = f"sequence({utc_day('released_at')}, {utc_day('replaced_at')})"
-    by_day, by_host = together(
-        lambda: join_side(
-            releases.selectExpr("released_at", f"explode({days_in_force}) AS day")
-            .groupBy("day")
-            .agg(F.expr("collect_list(released_at) AS in_force"))
-        ),
-        lambda: join_side(spells.groupBy("host").agg(F.expr("collect_list(struct(listed_from, listed_until)) AS spells"))),
+    by_day = releases.selectExpr("released_at", f"explode({days_in_force}) AS day").groupBy("day")
+    by_host = spells.groupBy("host")
+    releases_of_day, spells_of_host = together(
+        lambda: join_side(by_day.agg(F.expr("collect_list(released_at) AS of_day"))),
+        lambda: join_side(by_host.agg(F.expr("collect_list(struct(listed_from, listed_until)) AS spells"))),
     )
+    in_force = f"if(signed_up_at >= {newest}, {newest}, array_max(filter(of_day, t -> t <= signed_up_at)))"
     covers = "s.listed_from <= signed_up_at AND (s.listed_until IS NULL OR signed_up_at < s.listed_until)"
     return (
         each_once(signups, "signed_up_at")
         .where("host IS NOT NULL")
         .selectExpr("*", f"{utc_day('signed_up_at')} AS day")
-        .join(by_day, "day", "left")
-        .join(by_host, "host", "left")
+        .join(releases_of_day, "day", "left")
+        .join(spells_of_host, "host", "left")
         .selectExpr(
             "signup_id",
             "host",
-            f"if(signed_up_at >= {newest}, {newest}, array_max(filter(in_force, t -> t <= signed_up_at))) AS released_at",
+            f"{in_force} AS released_at",
             f"coalesce(exists(spells, s -> {covers}), false) AS listed_then",
             "if(listed_then, NULL, array_min(filter(spells.listed_from, t -> t > signed_up_at))) AS caught_at",
         )
@@ -151,7 +151,7 @@ def account_hosts(signups: DataFrame) -> DataFrame:
 
 def account_quality(signups: DataFrame, release: Release) -> DataFrame:
     """Per site, how many accounts now have a real address, and how many switched to a throwaway one."""
-    listed = join_side(release.listed())
+    listed = release.listed_side
     return (
         account_hosts(signups)
         .join(listed, "host", "left")

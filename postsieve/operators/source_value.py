@@ -1,18 +1,23 @@
 """What each source of a release is worth: its sole contributions, its trust and a short cover of the list."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import exprs, literal
+from postsieve.functions.sql import exprs, string_array
 from postsieve.operators.signups import with_signups
 from postsieve.scale.joins import lookup
 from postsieve.scale.overlaps import memberships, shared_counts
 from postsieve.scale.stages import pin, pin_measured
 from postsieve.sources.releases import Release
 
+# These bound the counts that are collected: 256 ** 2 pairs of sources, and 2 ** 12 combinations.
 MAX_MATRIX_SOURCES = 256
+SHORTLIST_SIZE = 12
 
 
 def removal_impact(release: Release, signups: DataFrame) -> DataFrame:
@@ -41,7 +46,8 @@ def trust_scores(claims: DataFrame, steps: int = 10, max_matrix_sources: int = M
     those and the steps run on the small matrix; with many, each step is a join.
     """
     combinations = pin(memberships(claims, "src", "host"))
-    sources = [row.src for row in combinations.selectExpr("explode(owners) AS src").distinct().take(max_matrix_sources + 1)]
+    all_sources = combinations.selectExpr("explode(owners) AS src").distinct()
+    sources = [row.src for row in all_sources.take(max_matrix_sources + 1)]
     if 0 < len(sources) <= max_matrix_sources:
         return _trust_by_matrix(combinations, sorted(sources), steps)
     return _trust_by_joins(combinations, steps if sources else 0)
@@ -65,36 +71,48 @@ def _trust_by_joins(combinations: DataFrame, steps: int) -> DataFrame:
         )
     )
     scores = edges.groupBy("src").agg(*exprs("sum(items) AS hosts", "1D AS trust"))
+    means = exprs("sum(items) AS hosts", "sum(belief * items) / sum(items) AS trust")
     for _ in range(steps):
         beliefs = lookup(edges, scores, "src").groupBy("combination").agg(F.expr("sum(trust) AS belief"))
-        means = exprs("sum(items) AS hosts", "sum(belief * items) / sum(items) AS trust")
-        scores, measured = pin_measured(lookup(edges, beliefs, "combination").groupBy("src").agg(*means), top="max(trust)")
+        unscaled = lookup(edges, beliefs, "combination").groupBy("src").agg(*means)
+        scores, measured = pin_measured(unscaled, top="max(trust)")
         scores = scores.withColumn("trust", F.col("trust") / measured["top"])
     return scores
 
 
-def cover_order(release: Release) -> DataFrame:
+def cover_order(release: Release, shortlist_size: int = SHORTLIST_SIZE) -> DataFrame:
     """A greedy cover of the list: at each ``step``, the source that adds the most hosts not yet covered.
 
-    Each step is one aggregate over the combinations of sources that are still uncovered, and collects one row.
+    One pass over the uncovered hosts settles many steps. It counts the hosts of each combination of the
+    few best sources, which tells exactly what those add after any picks among them. That holds until
+    a source outside the shortlist, whose gain can only have fallen, might be better.
     """
     combinations = pin(memberships(release.claims().join(release.listed(), "host"), "src", "host"))
-    picks, gains = [], []
+    picks: dict[str, int] = {}
     while True:
-        picked = f"CAST(array({', '.join(map(literal, picks))}) AS array<string>)"
-        best = (
-            combinations.selectExpr(f"explode(if(arrays_overlap(owners, {picked}), NULL, owners)) AS src", "items")
-            .groupBy("src")
-            .agg(F.expr("sum(items) AS added"))
-            .orderBy(F.desc("added"), "src")
-            .first()
-        )
-        if best is None:
+        uncovered = combinations.where(f"NOT arrays_overlap(owners, {string_array(picks)})")
+        gains = uncovered.selectExpr("explode(owners) AS src", "items").groupBy("src").agg(F.expr("sum(items) AS gain"))
+        best = gains.orderBy(F.desc("gain"), "src").take(shortlist_size + 1)
+        shortlist, runner_up = [row.src for row in best[:shortlist_size]], best[shortlist_size:]
+        counts = uncovered.groupBy(F.expr(f"array_intersect(owners, {string_array(shortlist)})")).sum("items")
+        picks.update(_certain_picks(counts.collect(), dict(runner_up)))
+        if not runner_up:
             break
-        picks.append(best.src)
-        gains.append(best.added)
-    added = np.array(gains, dtype=np.int64)
+    added = np.array(list(picks.values()), dtype=np.int64)
     steps = np.arange(1, len(picks) + 1, dtype=np.int32)
     return combinations.sparkSession.createDataFrame(
-        pa.table({"step": steps, "src": pa.array(picks, pa.string()), "added": added, "covered": added.cumsum()})
+        pa.table({"step": steps, "src": pa.array(list(picks), pa.string()), "added": added, "covered": added.cumsum()})
     )
+
+
+def _certain_picks(counts: list[tuple[list[str], int]], outsider: dict[str, int]) -> Iterator[tuple[str, int]]:
+    """Greedy picks among the shortlist, for as long as they beat the most that the best outsider can add."""
+    while True:
+        gains = Counter(outsider)
+        for sources, hosts in counts:
+            gains.update(dict.fromkeys(sources, hosts))
+        pick = min(gains, key=lambda src: (-gains[src], src), default=None)
+        if pick is None or pick in outsider:
+            return
+        yield pick, gains[pick]
+        counts = [(sources, hosts) for sources, hosts in counts if pick not in sources]

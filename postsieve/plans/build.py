@@ -2,21 +2,20 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators import dns, lists
 from postsieve.operators.harvest import Harvest
-from postsieve.scale.ordering import Numbered, number_rows
+from postsieve.plans.file_sets import FileSet
 from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import read_with_suffixes
 from postsieve.sources.local_files import with_file_folder, with_own_file
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import HASH_FILE, LIST_FILE, Release
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder, Versions
-from postsieve.storage.text_files import write_json_array, write_lines
+from postsieve.storage.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -55,16 +54,6 @@ class BuildOptions:
     """Fail, without publishing, if a feed gives no result."""
 
 
-@dataclass(frozen=True)
-class FileSet:
-    """The rows of the files that were written under one name stem."""
-
-    hosts: Numbered
-    hashes: Numbered
-    hosts_with_mx: Numbered | None = None
-    source_map: Numbered | None = None
-
-
 @dataclass(frozen=True)
 class BuildResult:
     pool: DataFrame
@@ -103,71 +92,63 @@ def build_lists(
         raise FeedWithoutResult("No result from " + ", ".join(feed.src for feed in failed))
 
     pool, measured = pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)")
-    summary = None
-    if not options.quiet:
-        summary = _compare(pool, harvest, _last_release(tables, releases), measured["no_mx"], options)
+    draft = _Draft(harvest, pool, measured["no_mx"], options)
+    summary = None if options.quiet else draft.compare_with(_last_published(tables, releases))
+    if summary is not None:
         counts = summary.first()
         log.info("Compared with the last release: %s", counts.asDict())
         if not counts.changed and options.only_src is None:
             return BuildResult(pool, summary)
 
-    def file_set(folder: Folder, add_grey: bool) -> FileSet:
-        hosts = lists.host_list(pool, options.keep_grey, add_grey)
-        claims = lists.source_claims(harvest) if options.source_map else None
-        return write_file_set(
-            folder,
-            "domains_strict" if add_grey else "domains",
-            hosts.select("host", "grey"),
-            lists.hash_list(pool, harvest.feed_hashes(), options.keep_grey, add_grey),
-            hosts.where("NOT no_mx").select("host") if measured["no_mx"] else None,
-            lists.with_grey_claims(claims, pool) if add_grey and options.source_map else claims,
-        )
-
     with releases.writing() as folder:
         normal, strict, _ = together(
-            lambda: file_set(folder, add_grey=False),
-            lambda: file_set(folder, add_grey=True) if options.add_grey else None,
-            lambda: _write_findings(folder, harvest, pool, verdicts, options),
+            lambda: draft.file_set(add_grey=False),
+            lambda: draft.file_set(add_grey=True) if options.add_grey else None,
+            lambda: draft.write_findings(folder, verdicts),
         )
+        normal.write(folder, "domains")
+        if strict is not None:
+            strict.write(folder, "domains_strict")
     log.info("Published %d hosts and %d hashes in %s", normal.hosts.count, normal.hashes.count, folder.path)
     return BuildResult(pool, summary, folder, normal, strict)
 
 
-def write_file_set(
-    folder: Folder,
-    stem: str,
-    hosts: DataFrame,
-    hashes: DataFrame,
-    hosts_with_mx: DataFrame | None = None,
-    claims: DataFrame | None = None,
-) -> FileSet:
-    """Sort and write each of the lists that are given, side by side."""
-
-    def write_list(rows: DataFrame | None, column: str, name: str) -> Numbered | None:
-        if rows is None:
-            return None
-        ordered = number_rows(rows, column)
-        together(
-            partial(write_lines, ordered, column, folder / f"{name}.txt"),
-            partial(write_json_array, ordered, column, folder / f"{name}.json"),
-        )
-        return ordered
-
-    def write_source_map() -> Numbered | None:
-        if claims is None:
-            return None
-        ordered = lists.source_map(claims)
-        write_lines(ordered, "line", folder / f"{stem}_source_map.txt")
-        return ordered
-
-    return FileSet(
-        *together(
-            partial(write_list, hosts, "host", stem),
-            partial(write_list, hashes, "sha1", f"{stem}_sha1"),
-            partial(write_list, hosts_with_mx, "host", f"{stem}_mx"),
-            write_source_map,
-        )
-    )
+@dataclass(frozen=True)
+class _Draft:
+    """A build that is not published yet."""
+
+    harvest: Harvest
+    pool: DataFrame
+    hosts_without_mx: int
+    options: BuildOptions
+
+    def hosts(self, add_grey: bool = False) -> DataFrame:
+        return lists.host_list(self.pool, self.options.keep_grey, add_grey)
+
+    def hashes(self, add_grey: bool = False) -> DataFrame:
+        return lists.hash_list(self.pool, self.harvest.feed_hashes(), self.options.keep_grey, add_grey)
+
+    def compare_with(self, old_values: DataFrame) -> DataFrame:
+        counts = lists.count_changes(lists.compare(old_values, lists.list_values(self.hosts(), self.hashes())))
+        no_mx = f"{self.hosts_without_mx}L AS no_mx"
+        return pin(counts.selectExpr("hosts", "hashes", no_mx, "* EXCEPT (hosts, hashes)"))
+
+    def file_set(self, add_grey: bool) -> FileSet:
+        hosts, claims = self.hosts(add_grey), None
+        with_mx = hosts.where("NOT no_mx").select("host") if self.hosts_without_mx else None
+        if self.options.source_map:
+            claims = lists.source_claims(self.harvest)
+            if add_grey:
+                claims = lists.with_grey_claims(claims, self.pool)
+        return FileSet.sort(hosts.select("host", "grey"), self.hashes(add_grey), with_mx, claims)
+
+    def write_findings(self, folder: Folder, verdicts: DataFrame | None) -> None:
+        findings = {"quarantine": self.harvest.quarantine()}
+        if verdicts is not None and self.options.list_no_mx:
+            findings["no_mx"] = self.pool.where("no_mx").select("host", "reason")
+            findings["overrides_no_mx"] = dns.overrides_without_mx(self.pool, verdicts, self.options.keep_grey)
+        for name, rows in findings.items():
+            rows.write.parquet((folder / name).path)
 
 
 def _collect(tables: Tables, options: BuildOptions) -> Harvest:
@@ -192,23 +173,10 @@ def _flag_no_mx(pool: DataFrame, verdicts: DataFrame | None, options: BuildOptio
     return dns.with_mx(pool, verdicts).selectExpr("*", f"{lists.is_listed(options.keep_grey)} AND NOT has_mx AS no_mx")
 
 
-def _last_release(tables: Tables, releases: Versions) -> Release:
+def _last_published(tables: Tables, releases: Versions) -> DataFrame:
     latest = releases.latest()
-    return Release.current(tables.or_empty("published_lines")) if latest is None else Release.from_folder(latest)
-
-
-def _compare(pool: DataFrame, harvest: Harvest, last: Release, no_mx: int, options: BuildOptions) -> DataFrame:
-    new = lists.list_values(
-        lists.host_list(pool, options.keep_grey), lists.hash_list(pool, harvest.feed_hashes(), options.keep_grey)
-    )
-    counts = lists.count_changes(lists.compare(lists.list_values(last.listed(), last.hashes()), new))
-    return pin(counts.selectExpr("hosts", "hashes", f"{no_mx}L AS no_mx", "* EXCEPT (hosts, hashes)"))
-
-
-def _write_findings(
-    folder: Folder, harvest: Harvest, pool: DataFrame, verdicts: DataFrame | None, options: BuildOptions
-) -> None:
-    harvest.quarantine().write.parquet((folder / "quarantine").path)
-    if verdicts is not None and options.list_no_mx:
-        pool.where("no_mx").select("host", "reason").write.parquet((folder / "no_mx").path)
-        dns.overrides_without_mx(pool, verdicts, options.keep_grey).write.parquet((folder / "overrides_no_mx").path)
+    if latest is None:
+        archived = Release.current(tables.or_empty("published_lines"))
+        return lists.list_values(archived.listed(), archived.hashes())
+    # Own files are read as written. A hash line may end in spaces, and stripped it would count as changed forever.
+    return lists.list_values(read_lines(latest / LIST_FILE).toDF("host"), read_lines(latest / HASH_FILE).toDF("sha1"))

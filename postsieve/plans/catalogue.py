@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve.operators import catalogue, data_files
 from postsieve.scale.joins import union_all
 from postsieve.scale.ordering import number_rows
-from postsieve.scale.stages import pin, pin_measured, together
+from postsieve.scale.stages import pin, pin_measured, spread, together
 from postsieve.sources.fetches import Fetches
 from postsieve.sources.releases import Release
 from postsieve.sources.tables import Tables
@@ -17,21 +17,25 @@ from postsieve.storage.text_files import write_json_object
 from postsieve.streaming.catalogue import EditCatalogue
 
 
+def _document_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_files.document_members(spread(Tables(spark, data_dir)["catalogue_files"]))
+
+
 def catalogue_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read catalogue documents into the table ``services``. Files that are no JSON object go to ``quarantine``."""
-    files, out = Tables(spark, data_dir)["catalogue_files"], Folder.for_job(spark, "import", out_dir)
-    members = pin(data_files.document_members(files))
-    broken = members.where("file_error IS NOT NULL").selectExpr("file_id", "file_error AS reason")
+    out = Folder.for_job(spark, "import", out_dir)
+    members = pin(_document_members(spark, data_dir))
+    broken = members.where("file_error IS NOT NULL").select("file_id", "file_error", "rejected_body")
     services, _ = together(
         lambda: save_table(data_files.typed_services(members), out / "services"),
-        lambda: save_table(files.join(broken, "file_id"), out / "quarantine"),
+        lambda: save_table(broken.toDF("file_id", "reason", "body"), out / "quarantine"),
     )
     return services
 
 
 def catalogue_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every structural error in the catalogue documents."""
-    return data_files.catalogue_errors(data_files.document_members(Tables(spark, data_dir)["catalogue_files"]))
+    return data_files.catalogue_errors(_document_members(spark, data_dir))
 
 
 def host_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,8 @@ def verify_files(
         files.append(fetches.payloads.selectExpr(*as_file))
         errors.append(data_files.host_file_errors(fetches).selectExpr(*as_file, "* EXCEPT (payload_id)"))
     stored = save_table(union_all(*errors), Folder.for_job(spark, "verify", out_dir) / "errors")
-    verdicts, measured = pin_measured(data_files.file_verdicts(union_all(*files), stored), invalid="count_if(NOT valid)")
+    verdicts = data_files.file_verdicts(union_all(*files), stored)
+    verdicts, measured = pin_measured(verdicts, invalid="count_if(NOT valid)")
     return Verification(verdicts, stored, all_valid=measured["invalid"] == 0)
 
 

@@ -36,7 +36,9 @@ def mx_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowlist_mx_health(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The allowed and grey hosts that no longer receive mail. In strict mode only allowed ones are checked."""
     tables = Tables(spark, data_dir)
-    harvest, verdicts = together(lambda: Harvest.read(tables, Feeds.overriding), lambda: dns.mx_verdicts(tables["dns_lookups"]))
+    harvest, verdicts = together(
+        lambda: Harvest.read(tables, Feeds.overriding), lambda: dns.mx_verdicts(tables["dns_lookups"])
+    )
     return dns.overrides_without_mx(harvest.overrides(), verdicts, keep_grey=strict)
 
 

@@ -11,7 +11,7 @@ from postsieve.operators.harvest import Harvest
 from postsieve.operators.lists import hash_list, host_list
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import POLL
-from postsieve.plans.build import write_file_set
+from postsieve.plans.file_sets import FileSet
 from postsieve.scale.joins import lookup
 from postsieve.scale.stages import pin, together
 from postsieve.sources.fetches import Fetches, read_with_suffixes
@@ -74,9 +74,9 @@ class HostStore:
         """Publish the list and hash files from the stored tables, and return the list."""
         finished = self.loaded_polls.versions.next_number()
         pool = pin(self.hosts.read(before=finished).selectExpr("*", "sightings > 0 AS named"))
+        files = FileSet.sort(host_list(pool).select("host"), hash_list(pool, self.hashes.read(before=finished)))
         with self.releases.writing() as folder:
-            hashes = hash_list(pool, self.hashes.read(before=finished))
-            write_file_set(folder, "domains", host_list(pool).select("host"), hashes)
+            files.write(folder, "domains")
         return host_list(pool).select("host", "first_seen", "last_seen", "sightings")
 
 
@@ -85,7 +85,9 @@ def _combine(hosts: DataFrame) -> DataFrame:
     return hosts.groupBy("host").agg(*exprs(*(f"{merge}({column}) AS {column}" for column, merge in merges.items())))
 
 
-def list_build_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def list_build_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Bring the stored host table up to date, batch by batch, and publish the list from it.
 
     Each batch opens the store afresh and knows only what the store has recorded, as after a restart.

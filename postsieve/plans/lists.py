@@ -76,7 +76,9 @@ def list_build_skip_feeds(
     return _with_hashes(_publish(spark, data_dir, out_dir, skip_src=tuple(skip_src), scrape=scrape).normal.hosts)
 
 
-def list_build_from_files(spark: SparkSession, data_dir: str, file_folder: str, out_dir: str | None = None) -> DataFrame:
+def list_build_from_files(
+    spark: SparkSession, data_dir: str, file_folder: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the list with the user's host, allow and grey files in place of the remote allow and grey lists."""
     return _with_hashes(_publish(spark, data_dir, out_dir, file_folder=file_folder).normal.hosts)
 

@@ -6,7 +6,7 @@ from postsieve.functions.parsers import csv_column
 from postsieve.functions.sql import exprs
 from postsieve.operators import payloads
 from postsieve.operators.harvest import Harvest
-from postsieve.scale.stages import pin
+from postsieve.scale.stages import pin, spread
 from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import Fetches, read_with_suffixes
 from postsieve.sources.suffixes import SuffixRules, parse_rules
@@ -34,7 +34,8 @@ def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each JSON payload, and whether it had a usable shape."""
     parsed = payloads.parse(_parsed_as(spark, data_dir, "json")).where("status = 'ok'")
-    return parsed.select("payload_id", "entries").distinct().selectExpr("payload_id", "entries IS NOT NULL AS usable", "entries")
+    once = parsed.select("payload_id", "entries").distinct()
+    return once.selectExpr("payload_id", "entries IS NOT NULL AS usable", "entries")
 
 
 def html_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +97,4 @@ def payload_hosts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def page_host_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid hosts that occur anywhere in a crawl of web pages, as candidates for the list."""
     tables = Tables(spark, data_dir)
-    return payloads.hosts_in_pages(tables["pages"], SuffixRules.load(tables["suffix_rules"]))
+    return payloads.hosts_in_pages(spread(tables["pages"]), SuffixRules.load(tables["suffix_rules"]))

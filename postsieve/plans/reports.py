@@ -16,8 +16,8 @@ def _release_and_feeds(tables: Tables) -> list:
     return together(lambda: Release.read(tables), lambda: Feeds.load(tables["feeds"]))
 
 
-def _triaged(tables: Tables, forge: Forge = Forge()) -> DataFrame:
-    return reports.triage(reports.read_sections(tables["reports"]), *_release_and_feeds(tables), forge)
+def _triaged(tables: Tables) -> DataFrame:
+    return reports.triage(reports.read_sections(tables["reports"]), *_release_and_feeds(tables))
 
 
 def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write to ``verdicts`` whether each report's domain is listed, by whom, and whether the keepers can act."""
-    verdicts = _triaged(Tables(spark, data_dir)).drop("sources_block")
-    return save_table(verdicts, Folder.for_job(spark, "triage", out_dir) / "verdicts")
+    return save_table(_triaged(Tables(spark, data_dir)), Folder.for_job(spark, "triage", out_dir) / "verdicts")
 
 
 def report_replies(
@@ -39,7 +38,7 @@ def report_replies(
     web_site: str = Forge.web_site,
 ) -> DataFrame:
     """Draft the answer to each report into the ``outbox`` table. Nothing is posted."""
-    replies = reports.draft_replies(_triaged(Tables(spark, data_dir), Forge(raw_site, web_site)))
+    replies = reports.draft_replies(_triaged(Tables(spark, data_dir)), Forge(raw_site, web_site))
     return save_table(replies, Folder.for_job(spark, "replies", out_dir) / "outbox")
 
 

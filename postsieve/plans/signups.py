@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.functions.times import day_start
+from postsieve.functions.times import on_days
 from postsieve.operators import dns, releases, signup_hosts, signups
 from postsieve.operators.harvest import Harvest
 from postsieve.scale.bloom import build_filter, probe_filter
-from postsieve.scale.stages import pin, together
+from postsieve.scale.stages import pin_measured, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.releases import Release
 from postsieve.sources.suffixes import SuffixRules
@@ -53,7 +53,8 @@ def signup_screen_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up screened with the release in force at its time, and when a later one caught it."""
     tables = Tables(spark, data_dir)
     calendar = releases.calendar(tables["published_lines"])
-    return signups.screen_as_of(tables["signups"], releases.listing_spells(tables["published_lines"], calendar), calendar)
+    spells = releases.listing_spells(tables["published_lines"], calendar)
+    return signups.screen_as_of(tables["signups"], spells, calendar)
 
 
 def signup_quality_daily(
@@ -62,10 +63,9 @@ def signup_quality_daily(
     """Write the share of real addresses per site and day to ``daily``. With ``days``, only those are redone."""
     tables = Tables(spark, data_dir)
     days = [date.fromisoformat(str(day)) for day in days]
-    starts = [day_start(f"DATE '{day}'") for day in days]
-    on_days = " OR ".join(f"(signed_up_at >= {start} AND signed_up_at < {start} + INTERVAL 24 HOURS)" for start in starts)
+    rows = tables["signups"].where(on_days("signed_up_at", days)) if days else tables["signups"]
     report = DailyTable(Folder.for_job(spark, "quality", out_dir) / "daily", DAILY_QUALITY_SCHEMA)
-    report.replace_days(signups.daily_quality(tables["signups"].where(on_days or "true"), Release.read(tables)), days)
+    report.replace_days(signups.daily_quality(rows, Release.read(tables)), days)
     return report.read()
 
 
@@ -87,8 +87,9 @@ def account_rescreen_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     if flags.versions.latest() is None:
         previous = release.previous(tables["published_lines"])
         flags.replace(signups.block_flags(signups.account_hosts(tables["signups"]), previous))
-    changes = pin(signups.changed_flags(flags.read(), release))
-    flags.upsert(changes)
+    changes, measured = pin_measured(signups.changed_flags(flags.read(), release), accounts="count(*)")
+    if measured["accounts"]:
+        flags.upsert(changes)
     return changes.selectExpr("site_id", "account_id", "host", "if(blocked, 'block', 'unblock') AS action")
 
 
@@ -161,4 +162,5 @@ def address_counts_approx(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Estimate the distinct addresses per verdict, by day and week, from daily ``sketches`` that it stores."""
     tables = Tables(spark, data_dir)
     sketches = signups.address_sketches(tables["signups"], Release.read(tables))
-    return signups.address_estimates(save_table(sketches, Folder.for_job(spark, "address-counts", out_dir) / "sketches"))
+    stored = save_table(sketches, Folder.for_job(spark, "address-counts", out_dir) / "sketches")
+    return signups.address_estimates(stored)

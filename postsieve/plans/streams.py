@@ -3,11 +3,9 @@
 To keep one running on arriving files, hand the same job to ``streaming.runner.start``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.streaming.catalogue import EditCatalogue
@@ -21,19 +19,19 @@ from postsieve.streaming.signups import CountSignupsHourly, DetectBursts, Screen
 def stream_signup_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Screen sign-ups as they arrive, and append each verdict exactly once."""
     tables = Tables(spark, data_dir)
-    return backfill(ScreenSignups(Folder.for_job(spark, "screening", out_dir), partial(Release.read, tables)), tables)
+    return backfill(ScreenSignups(Folder.for_job(spark, "screening", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_signup_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of throwaway sign-ups up to date."""
     tables = Tables(spark, data_dir)
-    return backfill(CountSignupsHourly(Folder.for_job(spark, "hourly", out_dir), partial(Release.read, tables)), tables)
+    return backfill(CountSignupsHourly(Folder.for_job(spark, "hourly", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_signup_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detect bursts of throwaway sign-ups from one client address."""
     tables = Tables(spark, data_dir)
-    return backfill(DetectBursts(Folder.for_job(spark, "bursts", out_dir), partial(Release.read, tables)), tables)
+    return backfill(DetectBursts(Folder.for_job(spark, "bursts", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_scrape_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

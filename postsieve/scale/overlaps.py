@@ -29,7 +29,7 @@ def shared_counts(combinations: DataFrame, owners: Sequence[int | str]) -> DataF
     """
     if not owners:
         return combinations.selectExpr("owners[0] AS a", "owners[0] AS b", "items AS shared").where("false")
-    counters = ", ".join(f"{owner}, sum(if(array_contains(owners, {owner}), items, 0))" for owner in map(literal, owners))
+    counters = ", ".join(f"{b}, sum(if(array_contains(owners, {b}), items, 0))" for b in map(literal, owners))
     owner_type = combinations.schema["owners"].dataType.elementType.simpleString()
     return (
         combinations.selectExpr("explode(owners) AS a", "*")

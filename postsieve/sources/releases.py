@@ -1,6 +1,7 @@
 """A published release: its files, from the archive table or from the folder that a build wrote."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.sql import exprs, literal, one_of
 from postsieve.functions.text import strip
 from postsieve.functions.times import instant_literal
-from postsieve.scale.joins import union_all
+from postsieve.scale.joins import join_side, union_all
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.storage.text_files import read_lines
@@ -44,7 +45,7 @@ class Release:
 
     @classmethod
     def from_folder(cls, folder: Folder) -> "Release":
-        files = (read_lines(folder / name).selectExpr(f"{literal(name)} AS file_name", "line") for name in RELEASE_FILES)
+        files = (read_lines(folder / name).selectExpr(f"'{name}' AS file_name", "line") for name in RELEASE_FILES)
         return cls(union_all(*files))
 
     def previous(self, published_lines: DataFrame) -> "Release":
@@ -81,6 +82,15 @@ class Release:
         verdict = f"if(max(file_name = {literal(LIST_FILE)}), 'throwaway', 'grey') AS verdict"
         return self.lines(LIST_FILE, STRICT_FILE).groupBy(F.expr("line AS host")).agg(F.expr(verdict))
 
+    @cached_property
+    def listed_side(self) -> DataFrame:
+        """``listed`` as a ``join_side``, made once however many joins or batches use this release."""
+        return join_side(self.listed())
+
+    @cached_property
+    def verdict_side(self) -> DataFrame:
+        return join_side(self.verdicts())
+
     def claims(self) -> DataFrame:
         """The distinct ``src`` and ``host`` pairs of the source map, with the ``copies`` of their line."""
         return (
@@ -91,6 +101,20 @@ class Release:
         )
 
 
+class ReleaseWatch:
+    """Gives the current release on each call, and the same object for as long as it stays current."""
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self._last: Release | None = None
+
+    def __call__(self) -> Release:
+        current = Release.read(self._tables)
+        if self._last is None or self._last.released_micros != current.released_micros:
+            self._last = current
+        return self._last
+
+
 def stripped_lines(raw_lines: DataFrame) -> DataFrame:
     """Strip each ``line`` and drop the blank ones."""
     return raw_lines.where(r"line RLIKE r'\P{IsWhite_Space}'").withColumn("line", F.expr(strip("line")))

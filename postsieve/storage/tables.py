@@ -29,12 +29,17 @@ def save_table(rows: DataFrame, folder: Folder, file_format: Literal["parquet",
     return folder.spark.read.load(version.path, file_format, rows.schema, **options)
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a folder that ``save_table`` wrote."""
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the current version of an output lies: a saved table, a set of list files or a model."""
     latest = Versions(Folder(spark, str(path))).latest()
     if latest is None:
-        raise FileNotFoundError(f"No finished table in {path}")
-    return spark.read.parquet(latest.path)
+        raise FileNotFoundError(f"No finished output in {path}")
+    return latest.path
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a folder that ``save_table`` wrote as Parquet."""
+    return spark.read.parquet(current_path(spark, path))
 
 
 class _Table:

@@ -17,7 +17,8 @@ class TrackMxVerdicts:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.answers = KeyedTable(folder / "answers", ANSWER_SCHEMA, ["name", "rdtype"])
-        self.verdicts = KeyedTable(folder / "verdicts", "host string, reason string, valid boolean, checked_at timestamp", ["host"])
+        verdict = "host string, reason string, valid boolean, checked_at timestamp"
+        self.verdicts = KeyedTable(folder / "verdicts", verdict, ["host"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.answers.keep_best(with_normal_names(batch), "max", "looked_up_at, lookup_id", batch_id)
@@ -25,7 +26,7 @@ class TrackMxVerdicts:
         def answers(rdtype: str, names: DataFrame) -> DataFrame:
             return self.answers.read(before=batch_id + 1, matching=names).where(f"rdtype = '{rdtype}'")
 
-        # Outdated MX answers are searched too. That is cheaper than weeding them out, and at worst judges a host needlessly.
+        # Outdated MX answers are searched too. That saves a shuffle, and at worst judges a host needlessly.
         ever_routed = mail_routes(self.answers.history(before=batch_id)).selectExpr("host", "explode(targets) AS name")
         dependents = lookup(ever_routed, changed.where("rdtype = 'A'").select("name"), "name", "left_semi")
         hosts = changed.where("rdtype = 'MX'").select("name").union(dependents.select("host"))

@@ -1,16 +1,15 @@
 """Following payloads as they are fetched."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import POLL, mark_stops, poll_decisions
 from postsieve.scale.joins import lookup
-from postsieve.scale.stages import pin, together
+from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.suffixes import SuffixRules
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
@@ -45,7 +44,8 @@ class DecideScrapeStops(_PayloadJob):
         super().__init__(folder, tables)
         poll = "feed_id bigint, poll_id bigint"
         self.progress = LogTable(folder / "polled", f"{poll}, round_no int, payload_id bigint, hosts array<string>")
-        self.decisions = KeyedTable(folder / "decisions", f"{poll}, stop_reason string, stop_round int, hosts array<string>", POLL)
+        decision = f"{poll}, stop_reason string, stop_round int, hosts array<string>"
+        self.decisions = KeyedTable(folder / "decisions", decision, POLL)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scraped = self.feeds.scraped()
@@ -66,23 +66,23 @@ class AnnounceNewHosts(_PayloadJob):
 
     def __init__(self, folder: Folder, tables: Tables):
         super().__init__(folder, tables)
+        self.newest_release = ReleaseWatch(tables)
         sighting = "host string, first_seen timestamp, payload_id bigint, feed_id bigint"
         self.hosts = KeyedTable(folder / "new_hosts", sighting, ["host"])
         unreadable = "payload_id bigint, feed_id bigint, fetched_at timestamp, status string, body binary"
         self.quarantine = KeyedTable(folder / "quarantine", unreadable, ["payload_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        harvest, release = together(
+        harvest, listed = together(
             lambda: Harvest.of(self._fetches(self.feeds, batch), self.suffixes),
-            lambda: Release.current(self.tables["published_lines"]),
+            lambda: self.newest_release().listed_side,
         )
         sightings = harvest.payloads.where(self.feeds.naming_hosts().condition).selectExpr(
             "explode(hosts) AS host", "fetched_at AS first_seen", "payload_id", "feed_id"
         )
+        unlisted = sightings.join(listed, "host", "left_anti")
         together(
-            lambda: self.hosts.keep_best(
-                lookup(sightings, release.listed(), "host", "left_anti"), "min", "first_seen, payload_id", batch_id
-            ),
+            lambda: self.hosts.keep_best(unlisted, "min", "first_seen, payload_id", batch_id),
             lambda: self.quarantine.upsert(harvest.quarantine(), batch_id),
         )
 

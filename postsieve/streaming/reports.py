@@ -36,4 +36,5 @@ class TriageReports:
 
     def result(self) -> DataFrame:
         firsts = self.firsts.read().selectExpr("domain", "report_id AS first_report_id")
-        return lookup(self.verdicts.read(), firsts, "domain").select("report_id", "domain", "verdict", "first_report_id")
+        tied = lookup(self.verdicts.read(), firsts, "domain")
+        return tied.select("report_id", "domain", "verdict", "first_report_id")

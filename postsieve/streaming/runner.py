@@ -1,6 +1,5 @@
 """Feeding a streaming job from a folder of arriving files, or from a stored table."""
 
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.sources.tables import SCHEMAS, Tables
 from postsieve.storage.folders import Folder, Versions
 
-# The column that says when a row of each streamed table arrived.
+# The order in which the rows of each streamed table arrived.
 ARRIVAL = {
-    "signups": "received_at",
-    "payloads": "fetched_at",
-    "dns_lookups": "looked_up_at",
-    "service_edits": "edited_at",
-    "reports": "opened_at",
+    "signups": ("received_at", "signup_id"),
+    "payloads": ("fetched_at", "payload_id"),
+    "dns_lookups": ("looked_up_at", "lookup_id"),
+    "service_edits": ("edited_at", "edit_id"),
+    "reports": ("opened_at", "report_id"),
 }
 
 
@@ -42,21 +41,23 @@ def start(job: StreamJob, stream: DataFrame, **trigger) -> StreamingQuery:
 
 
 def backfill(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
-    """Run a job over all stored rows of its source, in about that many batches, and return its result.
+    """Run a job over all stored rows of its source, in at least that many batches, and return its result.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files by arrival time.
+    A table of enough files is streamed where it lies. Any other is cut into files by arrival time,
+    once: a job that resumes goes on with that copy.
     """
     path, files = tables.path(job.source), len(tables[job.source].inputFiles())
     if files < max(batches, 2):
         landed = _cut_by_arrival(tables[job.source], ARRIVAL[job.source], batches, job.folder / "arrivals")
         path, files = landed.path, len(landed.find("part-*"))
-    start(job, arriving_files(tables.spark, job.source, path, max(1, ceil(files / batches)))).awaitTermination()
+    start(job, arriving_files(tables.spark, job.source, path, max(1, files // batches))).awaitTermination()
     return job.result()
 
 
-def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, folder: Folder) -> Folder:
+def _cut_by_arrival(rows: DataFrame, arrival: tuple[str, str], batches: int, folder: Folder) -> Folder:
     versions = Versions(folder)
     if versions.latest() is None:
         with versions.writing() as landed:
-            rows.repartitionByRange(batches * max(1, rows.rdd.getNumPartitions()), arrival).write.parquet(landed.path)
+            files = batches * max(1, rows.rdd.getNumPartitions())
+            rows.repartitionByRange(files, *arrival).write.parquet(landed.path)
     return versions.latest()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.sql import exprs
 from postsieve.functions.times import period_start, utc_day
-from postsieve.operators.bursts import MAX_PAUSE_S, MIN_SIGNUPS, find_bursts
+from postsieve.operators.bursts import BURST_SCHEMA, MAX_PAUSE_S, MIN_SIGNUPS, find_bursts
 from postsieve.operators.signups import screen, throwaway_only, with_host
 from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.stages import pin, pin_measured
@@ -101,12 +101,11 @@ class DetectBursts:
         self.folder = folder
         self.newest_release = newest_release
         self.log = SignupLog(folder / "throwaway_signups", "host string, client_ip string")
-        schema = "client_ip string, started_at timestamp, ended_at timestamp, signups bigint, hosts bigint, sites bigint"
-        self.bursts = KeyedTable(folder / "bursts", schema, ["client_ip", "started_at"])
+        self.bursts = KeyedTable(folder / "bursts", BURST_SCHEMA, ["client_ip", "started_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = with_host(batch.where("client_ip IS NOT NULL"), "signup_id", "site_id", "signed_up_at", "client_ip")
-        new = self.log.admit(throwaway_only(candidates, self.newest_release()), batch, batch_id)
+        traceable = with_host(batch.where("client_ip IS NOT NULL"), "signup_id", "site_id", "signed_up_at", "client_ip")
+        new = self.log.admit(throwaway_only(traceable, self.newest_release()), batch, batch_id)
         reach = exprs(f"min(signed_up_at) - {self._REACH} AS since", f"max(signed_up_at) + {self._REACH} AS until")
         near_new = new.groupBy("client_ip").agg(*reach)
         affected = pin(
@@ -114,8 +113,7 @@ class DetectBursts:
             .where("ended_at >= since AND started_at <= until")
             .select("client_ip", "started_at", "ended_at")
         )
-        stretches = near_new.union(affected).groupBy("client_ip").agg(*exprs("min(since) AS since", "max(until) AS until"))
-        recounted = find_bursts(self._signups_within(stretches, batch_id))
+        recounted = find_bursts(self._signups_around(near_new.union(affected), batch_id))
         # An affected burst is removed unless a recounted one starts at the same time.
         changes = (
             union_all(recounted, affected.drop("ended_at"))
@@ -124,9 +122,13 @@ class DetectBursts:
         )
         self.bursts.upsert(changes.selectExpr("*", "signups IS NULL AS deleted"), batch_id)
 
-    def _signups_within(self, stretches: DataFrame, batch_id: int) -> DataFrame:
-        stretches, measured = pin_measured(stretches, first_day=f"unix_date({utc_day('min(since)')})")
-        recent = self.log.table.read(before=batch_id + 1).where(f"day >= date_from_unix_date({measured['first_day'] or 0})")
+    def _signups_around(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        """The logged sign-ups of each client from the start of its first span to the end of its last."""
+        stretches, measured = pin_measured(
+            spans.groupBy("client_ip").agg(*exprs("min(since) AS since", "max(until) AS until")),
+            first_day=utc_day("min(since)"),
+        )
+        recent = self.log.table.read(before=batch_id + 1).where(F.col("day") >= F.lit(measured["first_day"]))
         return lookup(recent, stretches, "client_ip", "inner").where("signed_up_at >= since AND signed_up_at <= until")
 
     def result(self) -> DataFrame:

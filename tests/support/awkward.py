@@ -154,6 +154,7 @@ def _payloads() -> list[tuple]:
         single(7, "a.test\nkept.test\nkept.test\n"),
         single(8, "a.test\nwide.test".encode("utf-16")),
         single(8, b"\xff\xfea"),
+        single(8, b"\xff\xfe"),
         single(9, "# список\na.test\na.test\na.test".encode("koi8-r")),
         single(10, "a.test"),
         single(10, None),
@@ -192,12 +193,17 @@ def _frames() -> list[tuple]:
 
 
 def _dns() -> list[tuple]:
-    special = "0.1.2.3 10.0.0.1 127.0.0.1 169.254.0.1 172.31.255.255 192.0.0.8 192.0.2.1 192.168.0.1 198.19.0.1 198.51.100.1"
-    unusual = "203.0.113.9 224.0.0.1 255.255.255.255 01.2.3.4 1.2.3 1.2.3.256 ::1 x 172.32.0.0 192.0.0.9 223.255.255.255"
+    addresses = """
+        0.1.2.3 10.0.0.1 127.0.0.1 169.254.0.1 172.31.255.255 192.0.0.8 192.0.2.1 192.168.0.1 198.19.0.1
+        198.51.100.1 203.0.113.9 224.0.0.1 255.255.255.255 01.2.3.4 1.2.3 1.2.3.256 ::1 x
+        172.32.0.0 192.0.0.9 223.255.255.255"""
     answers = [
         ("A.test.", "MX", "timeout", None),
         ("a.test", "MX", "ok", ["MX.pool.test.", "mx.pool.test", None, "down.test."]),
-        *((host, "MX", "ok", ["mx.pool.test."]) for host in ("kept.test", "c.co.zz", "back.test", "sibling.test", "grey.test")),
+        *(
+            (host, "MX", "ok", ["mx.pool.test."])
+            for host in ("kept.test", "c.co.zz", "back.test", "sibling.test", "grey.test")
+        ),
         ("chain1.test", "MX", "ok", ["twin.test.", "in.post.test."]),
         ("chain2.test", "MX", "ok", ["down.test.", "far.test."]),
         ("chain3.test", "MX", "ok", ["far.test."]),
@@ -210,12 +216,15 @@ def _dns() -> list[tuple]:
         ("o.test", "MX", "ok", []),
         ("mine.test", "MX", "no answer section", None),
         ("twodots.test..", "MX", "ok", ["x.."]),
-        *((name, "A", "ok", ["100.64.0.1", "100.64.0.1", None]) for name in ("mx.pool.test.", "twin.test", "j.test", "mine.test")),
+        *(
+            (name, "A", "ok", ["100.64.0.1", "100.64.0.1", None])
+            for name in ("mx.pool.test.", "twin.test", "j.test", "mine.test")
+        ),
         ("spoilt.test", "A", "ok", ["100.64.0.1", "10.0.0.1"]),
         ("in.post.test", "A", "ok", ["100.64.0.2"]),
         ("down.test", "A", "ok", ["100.64.0.3"]),
         ("down.test", "A", "answer refused", ["100.64.0.3"]),
-        ("ranges.test", "A", "ok", [*special.split(), *unusual.split(), "1.2.3.4\n", ""]),
+        ("ranges.test", "A", "ok", [*addresses.split(), "1.2.3.4\n", ""]),
         ("a.test", "TXT", "ok", ["text"]),
     ]
     rows = [(n, name, rdtype, at(2), status, records) for n, (name, rdtype, status, records) in enumerate(answers)]
@@ -223,7 +232,17 @@ def _dns() -> list[tuple]:
 
 
 def _published() -> list[tuple]:
-    listed = ["a.test", "a.test\r", "kept.test", "c.co.zz", "co.zz", "back.test", "honest.test", "UP.test", "e..mpty.test"]
+    listed = [
+        "a.test",
+        "a.test\r",
+        "kept.test",
+        "c.co.zz",
+        "co.zz",
+        "back.test",
+        "honest.test",
+        "UP.test",
+        "e..mpty.test",
+    ]
     listed += ["x.a.test", "orphan.test", "", f" {NBSP}"]
     claims = [f"{OUTSIDE}:a.test"] * 2 + [f"{LARGEST_LIST}:{host}" for host in ("a.test", "honest.test", "good.test")]
     claims += [f"{KEPT}:kept.test", f"{OUTSIDE}:kept.test", "https://raw.forge.example/a/b:back.test", "it's:c.co.zz"]
@@ -235,7 +254,10 @@ def _published() -> list[tuple]:
         (at(5), "domains.txt"): listed,
         (at(5), "domains_strict.txt"): ["a.test", "grey.test", "kept.test"],
         (at(5), "domains_mx.txt"): ["a.test", "stale.test"],
-        (at(5), "domains_sha1.txt"): [*map(_sha1, ("a.test", "hidden.test", "xn--tst-jma.test")), _sha1("kept.test").upper()],
+        (at(5), "domains_sha1.txt"): [
+            *map(_sha1, ("a.test", "hidden.test", "xn--tst-jma.test")),
+            _sha1("kept.test").upper(),
+        ],
         (at(5), "domains_source_map.txt"): claims,
         (at(5), "notes.txt"): ["a:b"],
     }
@@ -243,11 +265,13 @@ def _published() -> list[tuple]:
 
 
 def _signups() -> list[tuple]:
-    hosts = "a.test gone.test back.test grey.test good.test both.test hidden.test sibling.test post.test honest.test up.test"
-    hosts += " y.x.a.test y.a.test x.a.test z.co.zz a.y.xw y.xw xw x.deep.registry.xw a..test x.øy.zz x.it's.zz x.private"
-    hosts += " pots.test pos.test posst.test posttest pöst.test ost.test post.tesx TËST.test xn--tst-jma.test"
-    emails = [f"User@{host}" for host in hosts.split()] + [None, "", "plain", "u@", "u@ .;", "@post.test", " U @@Post.Test, "]
-    emails += ["u@post.test\t", "u@b@a.test", "u@tëst\N{IDEOGRAPHIC FULL STOP}test", "u@" + "x" * 64 + ".test", "u@" + "ü" * 60]
+    hosts = """
+        a.test gone.test back.test grey.test good.test both.test hidden.test sibling.test post.test honest.test up.test
+        y.x.a.test y.a.test x.a.test z.co.zz a.y.xw y.xw xw x.deep.registry.xw a..test x.øy.zz x.it's.zz x.private
+        pots.test pos.test posst.test posttest pöst.test ost.test post.tesx TËST.test xn--tst-jma.test"""
+    emails = [f"User@{host}" for host in hosts.split()]
+    emails += [None, "", "plain", "u@", "u@ .;", "@post.test", " U @@Post.Test, ", "u@post.test\t", "u@b@a.test"]
+    emails += ["u@tëst\N{IDEOGRAPHIC FULL STOP}test", "u@" + "x" * 64 + ".test", "u@" + "ü" * 60]
     rows = [
         (n, n % 2, n % 7 or None, at(hours=6 * (n % 26) - 6), at(n % 9), email, None)
         for n, email in enumerate(emails * 3)
@@ -261,7 +285,15 @@ def _signups() -> list[tuple]:
     # Two runs that only a late sign-up joins, and a third that starts a microsecond too late to join them.
     minutes = [0, 10, 20, 30, 40, 60, 70, 80, 90, 50, *[100.00000002] * 5]
     rows += [
-        (600 + n, n % 3, None, at(hours=23, minutes=minute), at(9 if minute == 50 else n % 2 * 4), "u@a.test", "100.64.0.9")
+        (
+            600 + n,
+            n % 3,
+            None,
+            at(hours=23, minutes=minute),
+            at(9 if minute == 50 else n % 2 * 4),
+            "u@a.test",
+            "100.64.0.9",
+        )
         for n, minute in enumerate(minutes)
     ]
     return rows + rows[::4]
@@ -299,14 +331,41 @@ _DOCUMENTS = [
     '{"a": {"hosts": ["x.test"]}, "b": {"hosts": ["y.test"]}, "a": {"hosts": 1, "hosts": ["y.test"], "type": 1e400}}',
     json.dumps(
         {
-            "": {"hosts": ["a.test", "A.test", "a.test", 5, None, ["a.test"], "-a.test", "-a.test", "a.test\n", "a.b", "5"]},
-            'q"\\.ü': {"hosts": ["b.test"], "mx_hosts": ["a.test", "a.test"], "type": "Free", "signup_verification": ["none"]},
+            "": {
+                "hosts": [
+                    "a.test",
+                    "A.test",
+                    "a.test",
+                    5,
+                    None,
+                    ["a.test"],
+                    "-a.test",
+                    "-a.test",
+                    "a.test\n",
+                    "a.b",
+                    "5",
+                ]
+            },
+            'q"\\.ü': {
+                "hosts": ["b.test"],
+                "mx_hosts": ["a.test", "a.test"],
+                "type": "Free",
+                "signup_verification": ["none"],
+            },
             "text": "{}",
             "nothing": None,
             "no hosts": {"hosts": "[]", "mx_hosts": ["c.test", 1], "type": "odd"},
             "null mx": {"hosts": ["b.test", "d.test"], "mx_hosts": None, "type": "odd"},
-            "later": {"hosts": ["d.test"], "mx_hosts": ["c.test"], "type": True, "signup_verification": "0", "extra": 1},
-            **{f"blank {n}": {"hosts": [], "type": blank} for n, blank in enumerate([None, False, 0, -0.0, "", [], {}])},
+            "later": {
+                "hosts": ["d.test"],
+                "mx_hosts": ["c.test"],
+                "type": True,
+                "signup_verification": "0",
+                "extra": 1,
+            },
+            **{
+                f"blank {n}": {"hosts": [], "type": blank} for n, blank in enumerate([None, False, 0, -0.0, "", [], {}])
+            },
         },
         indent=1,
     ),
@@ -314,8 +373,21 @@ _DOCUMENTS = [
 
 
 def _reports() -> list[tuple]:
-    domains = ["a.test", "a.test", "a.test", "kept.test", "back.test", "orphan.test", "A.test", "good.test", "UP.test", "%s $1"]
-    bodies = [f"### Domain name\n\n{domain}\n\n### Source list\n\n{OUTSIDE}\n\n### Details\n\nNone." for domain in domains]
+    domains = [
+        "a.test",
+        "a.test",
+        "a.test",
+        "kept.test",
+        "back.test",
+        "orphan.test",
+        "A.test",
+        "good.test",
+        "UP.test",
+        "%s $1",
+    ]
+    bodies = [
+        f"### Domain name\n\n{domain}\n\n### Source list\n\n{OUTSIDE}\n\n### Details\n\nNone." for domain in domains
+    ]
     bodies += [
         None,
         "",
@@ -341,5 +413,9 @@ TABLES = {
     "service_edits": _EDITS + _EDITS[3:6],
     "catalogue_files": [(n, at(), body) for n, body in enumerate(_DOCUMENTS)],
     "reports": _reports(),
-    "pages": [(2, None, "edge.test <b>A.test</b> 'a.test' b.test c.test co.zz\n"), (1, None, '".a.test"'), (3, "u", None)],
+    "pages": [
+        (2, None, "edge.test <b>A.test</b> 'a.test' b.test c.test co.zz\n"),
+        (1, None, '".a.test"'),
+        (3, "u", None),
+    ],
 }

@@ -175,7 +175,9 @@ class Parsing(Inputs):
     def registrable(self, host: str) -> bool:
         labels = host.split(".")
         starts = {
-            kind: [n + shift for n in range(len(labels)) if (".".join(labels[n:]), kind) in self.rules and n + shift >= 0]
+            kind: [
+                n + shift for n in range(len(labels)) if (".".join(labels[n:]), kind) in self.rules and n + shift >= 0
+            ]
             for kind, shift in (("exception", 1), ("normal", 0), ("wildcard", -1))
         }
         start = min(starts["exception"] or starts["normal"] + starts["wildcard"], default=0)
@@ -246,14 +248,20 @@ class Parsing(Inputs):
         return [(p.payload_id, n, line.partition("@")[2] if "@" in line else None) for p, n, line in filled]
 
     def hash_entries(self):
-        return [(*key, n) for key, n in Counter((p.feed_id, value) for p in self.payloads for value in p.hashes).items()]
+        return [
+            (*key, n) for key, n in Counter((p.feed_id, value) for p in self.payloads for value in p.hashes).items()
+        ]
 
     def registered_parser_entries(self):
         for p in (p for p in self.payloads if p.type == "csv" and p.body):
             with suppress(ValueError):
-                (_, header), *records = [(n, csv_fields(line)) for n, line in lines(p.body.decode(p.feed.encoding or "utf-8"))]
+                (_, header), *records = [
+                    (n, csv_fields(line)) for n, line in lines(p.body.decode(p.feed.encoding or "utf-8"))
+                ]
                 column = header.index("domain")
-                yield from ((p.payload_id, n, fields[column]) for n, fields in records if any(fields[column : column + 1]))
+                yield from (
+                    (p.payload_id, n, fields[column]) for n, fields in records if any(fields[column : column + 1])
+                )
 
     def entry_validate(self):
         for entry, n in Counter(entry for p in self.payloads for entry in p.entries or []).items():
@@ -261,11 +269,19 @@ class Parsing(Inputs):
             yield entry, normal(entry), status, n
 
     def payload_hosts(self):
-        return [(p.payload_id, host, p.feed_id, p.via, n) for p in self.payloads for host, n in Counter(p.hosts).items()]
+        return [
+            (p.payload_id, host, p.feed_id, p.via, n) for p in self.payloads for host, n in Counter(p.hosts).items()
+        ]
 
     def page_host_harvest(self):
-        finds = [(host, page.page_id) for page in self.table("pages", "page_id") for host in self.valid(search(page.html or ""))]
-        return [(host, len(found), len(set(found)), found[0][1]) for host, found in group(finds, lambda f: f[0]).items()]
+        finds = [
+            (host, page.page_id)
+            for page in self.table("pages", "page_id")
+            for host in self.valid(search(page.html or ""))
+        ]
+        return [
+            (host, len(found), len(set(found)), found[0][1]) for host, found in group(finds, lambda f: f[0]).items()
+        ]
 
     def feed_health_check(self):
         outcomes = [(p.feed_id, *self._health(p), p.fetched_at) for p in self.payloads if p.feed]
@@ -280,6 +296,7 @@ class Parsing(Inputs):
             ("http_error", (p.http_status or 0) >= 400),
             ("empty", not p.body),
             ("unknown_type", p.type not in ("list", "greylist", "json", "html", "sha1")),
+            ("no_hosts", p.status == "empty"),
             ("unparsable", p.entries is None),
         ]
         for reason, applies in reasons:
@@ -340,7 +357,9 @@ class Collecting(Parsing):
 
     def stream_scrape_stop(self):
         stops = {key: self.stop(poll) for key, poll in self.polls.items() if poll[0].feed.scrape}
-        return [(*key, reason, round_no, sorted(self.hosts_in(used))) for key, (reason, round_no, used) in stops.items()]
+        return [
+            (*key, reason, round_no, sorted(self.hosts_in(used))) for key, (reason, round_no, used) in stops.items()
+        ]
 
     def stream_first_seen(self):
         for host, payloads in self.payloads_by(lambda p, host: host, self.readable(NAMING)).items():
@@ -388,7 +407,9 @@ class Collecting(Parsing):
             yield feed_id, n, found.count(timedelta()), seconds[ceil(n / 2) - 1], seconds[ceil(9 * n / 10) - 1]
 
     def feed_outages(self):
-        polls = sorted((f, min(p.fetched_at for p in poll), n, not self.hosts_in(poll)) for (f, n), poll in self.polls.items())
+        polls = sorted(
+            (f, min(p.fetched_at for p in poll), n, not self.hosts_in(poll)) for (f, n), poll in self.polls.items()
+        )
         runs = [list(run) for _, run in groupby(polls, lambda poll: (poll[0], poll[3]))]
         for run, following in zip(runs, [*runs[1:], [(None, None)]]):
             feed_id, started_at, poll_id, failed = run[0]
@@ -481,7 +502,9 @@ class Cataloguing(Parsing):
                 yield file_id, None, "bad_json" if document is ... else "not_object", None, None
                 continue
             checked = {service: self._check_service(fields) for service, fields in document.items()}
-            yield from ((file_id, service, error, None, None) for service, (errors, _) in checked.items() for error in errors)
+            yield from (
+                (file_id, service, error, None, None) for service, (errors, _) in checked.items() for error in errors
+            )
             spots = [
                 (service, field, pos, item)
                 for service, (_, fields) in checked.items()
@@ -501,7 +524,9 @@ class Cataloguing(Parsing):
                 return ["mx_not_list"], ["hosts"]
             case {"hosts": list()}:
                 wrong = [name for name, choices in CHOICES.items() if (fields.get(name) or choices[0]) not in choices]
-                return [f"unknown_{name.split('_')[-1]}" for name in wrong], [f for f in ("hosts", "mx_hosts") if f in fields]
+                return [
+                    f"unknown_{name.split('_')[-1]}" for name in wrong
+                ], [f for f in ("hosts", "mx_hosts") if f in fields]
         return ["no_hosts" if type(fields) is dict else "service_not_object"], []
 
     def host_file_errors(self):
@@ -512,7 +537,11 @@ class Cataloguing(Parsing):
         in_documents = Counter(row[0] for row in self.catalogue_errors())
         in_lists = Counter(row[0] for row in self.host_file_errors())
         rows = [("catalogue", file_id, in_documents[file_id]) for file_id in self.documents]
-        rows += [("host_file", p.payload_id, in_lists[p.payload_id] + (p.text is None)) for p in self.payloads if p.type in HAND_KEPT]
+        rows += [
+            ("host_file", p.payload_id, in_lists[p.payload_id] + (p.text is None))
+            for p in self.payloads
+            if p.type in HAND_KEPT
+        ]
         return [(*row, row[2] == 0) for row in rows]
 
     def catalogue_upsert(self):
@@ -548,7 +577,9 @@ class Model(Building, Cataloguing):
     def signup_screen_hashed(self):
         published = self.published("domains_sha1.txt")
         hashes = {host: value for host, _, value in self.host_idna_hash() if value in published}
-        return [(signup_id, host, hashes[host]) for signup_id, _, host, _ in self.sql("signup_verdicts") if host in hashes]
+        return [
+            (signup_id, host, hashes[host]) for signup_id, _, host, _ in self.sql("signup_verdicts") if host in hashes
+        ]
 
     def signup_screen_overrides(self):
         lists = {"malformed": {None}, "grey": self.grey, "allowed": self.allowed, "throwaway": self.listed}
@@ -580,7 +611,9 @@ class Model(Building, Cataloguing):
     def host_risk_propagation(self):
         links, trusted = self.sql("server_links"), {row[-1] for row in self.sql("service_hosts")}
         by_host, by_server = group(links, lambda link: link[0]), group(links, lambda link: link[1])
-        roles = {host: "listed" if host in self.listed else "trusted" if host in trusted else "open" for host in by_host}
+        roles = {
+            host: "listed" if host in self.listed else "trusted" if host in trusted else "open" for host in by_host
+        }
         risk = {host: float(role == "listed") for host, role in roles.items()}
         for _ in range(10):
             value = {server: mean(risk[host] for host, _ in found) for server, found in by_server.items()}
@@ -589,12 +622,17 @@ class Model(Building, Cataloguing):
 
     @cached_property
     def source_sets(self) -> dict[str, set[str]]:
-        return {src: {row[1] for row in rows} for src, rows in sorted(group(self.sql("source_claims"), lambda r: r[0]).items())}
+        return {
+            src: {row[1] for row in rows}
+            for src, rows in sorted(group(self.sql("source_claims"), lambda r: r[0]).items())
+        }
 
     def feed_trust_scores(self):
         trust = dict.fromkeys(self.source_sets, 1.0)
         for _ in range(10):
-            belief = sum((Counter(dict.fromkeys(hosts, trust[src])) for src, hosts in self.source_sets.items()), Counter())
+            belief = sum(
+                (Counter(dict.fromkeys(hosts, trust[src])) for src, hosts in self.source_sets.items()), Counter()
+            )
             means = {src: mean(belief[host] for host in hosts) for src, hosts in self.source_sets.items()}
             trust = {src: value / max(means.values()) for src, value in means.items()}
         return [(src, len(hosts), trust[src]) for src, hosts in self.source_sets.items()]

@@ -70,7 +70,9 @@ def test_all_files_and_then_a_rerun_that_replaces_them(spark, data, out):
         "domains_strict_mx": sorted(["live.test", *GREY]),
         "domains_strict_source_map": [f"greylist:{host}" for host in GREY] + CLAIMS,
     }
-    quarantine, no_mx, overrides = (spark.read.parquet((folder / n).path) for n in ("quarantine", "no_mx", "overrides_no_mx"))
+    quarantine, no_mx, overrides = (
+        spark.read.parquet((folder / n).path) for n in ("quarantine", "no_mx", "overrides_no_mx")
+    )
     assert tuples(quarantine) == [(9, 2, at(0), "undecodable", b"\xff")]
     assert tuples(no_mx) == [("dead.test", "not_looked_up")]
     assert_same_rows(overrides.select("host"), zip(["good.test", *GREY]))
@@ -83,18 +85,22 @@ def test_all_files_and_then_a_rerun_that_replaces_them(spark, data, out):
 
 
 def test_nothing_is_written_without_a_change_unless_quiet(spark, data, out):
-    first = build_lists(spark, data(), out)
-    assert first.published and tuples(first.summary) == [(2, 3, 0, 2, 0, 3, 0, True)]
+    padded_hash = (8, 8, 4, 1, at(), 200, b"a" * 40 + b" ")
+    folder = data(payloads=[*TABLES["payloads"], padded_hash])
+    first = build_lists(spark, folder, out)
+    assert first.published and tuples(first.summary) == [(2, 4, 0, 2, 0, 4, 0, True)]
     files = set(local(out).rglob("*"))
-    second = build_lists(spark, data(), out)
-    assert not second.published and tuples(second.summary) == [(2, 3, 0, 0, 0, 0, 0, False)]
+    second = build_lists(spark, folder, out)
+    assert not second.published and tuples(second.summary) == [(2, 4, 0, 0, 0, 0, 0, False)]
     assert set(local(out).rglob("*")) == files
-    assert build_lists(spark, data(), out, BuildOptions(quiet=True)).published
+    assert build_lists(spark, folder, out, BuildOptions(quiet=True)).published
 
 
 def test_a_single_feed_is_published_unchanged_and_without_mx_files_if_no_host_failed(spark, data, out):
     same = [(at(), "domains.txt", "live.test"), (at(), "domains_sha1.txt", sha1("live.test"))]
-    build = build_lists(spark, data(published_lines=same), out, BuildOptions(only_src="x/y", verify_mx=True, debug=True))
+    build = build_lists(
+        spark, data(published_lines=same), out, BuildOptions(only_src="x/y", verify_mx=True, debug=True)
+    )
     assert not build.summary.first().changed
     assert published_files(build.folder) == {"domains": ["live.test"], "domains_sha1": [sha1("live.test")]}
 
@@ -109,7 +115,10 @@ def test_debug_mode_fails_without_publishing(spark, data, out):
 def test_own_files_replace_the_remote_lists(spark, data, out, tmp_path):
     (tmp_path / "hosts.txt").write_text("# mine\nmine.test\n")
     (tmp_path / "allow.txt").write_text("")
-    paths = {f"{kind}_file": str(tmp_path / name) for kind, name in [("host", "hosts.txt"), ("allow", "allow.txt"), ("grey", "absent")]}
+    paths = {
+        f"{kind}_file": str(tmp_path / name)
+        for kind, name in [("host", "hosts.txt"), ("allow", "allow.txt"), ("grey", "absent")]
+    }
     folder = build_lists(spark, data(), out, BuildOptions(quiet=True, **paths)).folder
     assert published_files(folder)["domains"] == sorted([*LISTED, "good.test", "grey.test", "mine.test"])
     assert_same_rows(spark.read.parquet((folder / "quarantine").path).select("status"), zip(["missing", "undecodable"]))
@@ -120,13 +129,21 @@ def test_a_folder_of_files_is_read_in_each_feeds_encoding(spark, data, out, tmp_
     expected = [(n, n, feed_id, 1, at(), None, b"table.test") for n, feed_id in enumerate([5, 5, 5, 5, 6, 6], 20)]
     files = tmp_path / "files"
     files.mkdir()
-    for payload_id, body in {20: b"mine.test", 21: b"", 22: b"\xfe", 24: "dead.test".encode("utf-16"), 99: b"x.test"}.items():
+    for payload_id, body in {
+        20: b"mine.test",
+        21: b"",
+        22: b"\xfe",
+        24: "dead.test".encode("utf-16"),
+        99: b"x.test",
+    }.items():
         (files / f"{payload_id}.txt").write_bytes(body)
     folder = data(feeds=TABLES["feeds"] + feeds, payloads=TABLES["payloads"] + expected)
     hosts = lists.list_build_from_files(spark, folder, str(files), out)
     assert_same_rows(hosts.select("host"), zip(["good.test", "grey.test", "live.test", "mine.test"]))
     quarantine = spark.read.parquet((Versions(Folder(spark, out)).latest() / "quarantine").path)
-    assert_same_rows(quarantine.select("payload_id", "status"), [(9, "undecodable"), (22, "undecodable"), (23, "missing")])
+    assert_same_rows(
+        quarantine.select("payload_id", "status"), [(9, "undecodable"), (22, "undecodable"), (23, "missing")]
+    )
 
 
 def test_the_host_store_survives_a_stop_a_crash_and_late_days(spark, data, out, monkeypatch):

@@ -45,7 +45,9 @@ def test_address_counts(spark, data_folder, table_set, tmp_path):
 
 def test_address_sketches_stay_small_and_count_a_returning_address_once(spark):
     rows = spark.range(200_000).selectExpr(
-        "id AS signup_id", "timestamp_seconds(id DIV 100000 * 86400) AS signed_up_at", "concat(id % 150000, '@a.b') AS email"
+        "id AS signup_id",
+        "timestamp_seconds(id DIV 100000 * 86400) AS signed_up_at",
+        "concat(id % 150000, '@a.b') AS email",
     )
     sketches = address_sketches(rows, Release(frame("file_name string, line string", [])))
     assert all(len(sketch) < 17_000 for *_, sketch in tuples(sketches))
@@ -62,7 +64,9 @@ def test_mirrors(spark, data_folder, table_set):
 
 def test_similarities_of_sets_larger_than_their_signatures():
     sets = [range(20_000), range(20_000), range(5_000, 25_000), range(900), range(1_300), range(-9, 0)]
-    signed = signatures(frame("owner int, item int", ((n, item) for n, items in enumerate(sets) for item in items)), "owner", "item")
+    signed = signatures(
+        frame("owner int, item int", ((n, item) for n, items in enumerate(sets) for item in items)), "owner", "item"
+    )
     assert max(len(signature) for _, signature in tuples(signed)) == SIGNATURE_SIZE
     found = {(a, b): value for a, b, value in tuples(estimate_similarities(signed, "owner", range(len(sets))))}
     assert found[0, 1] == 1 and {(0, 2), (3, 4)} < set(found)

@@ -77,7 +77,11 @@ def test_hand_kept_names():
 
 
 def test_search_uses_up_both_delimiters():
-    cases = {'at "example.com" or "Test.org"': ["example.com", "Test.org"], "a.com b.com c.com d.com": ["b.com"], "no": []}
+    cases = {
+        'at "example.com" or "Test.org"': ["example.com", "Test.org"],
+        "a.com b.com c.com d.com": ["b.com"],
+        "no": [],
+    }
     assert_cases(search_hosts("x"), cases)
 
 
@@ -92,7 +96,9 @@ def test_line_entries_keep_their_line_numbers():
 
 
 def test_socket_entries_come_from_the_first_host_line():
-    assert_cases(parsers.socket_entries("x"), {"Head\nDa.com,b.com\nDc.com": ["a.com", "b.com"], "XDa.com": [], "D": [""]})
+    assert_cases(
+        parsers.socket_entries("x"), {"Head\nDa.com,b.com\nDc.com": ["a.com", "b.com"], "XDa.com": [], "D": [""]}
+    )
 
 
 def test_hash_lines():
@@ -112,7 +118,11 @@ def test_json_entries_of_known_shapes():
 
 def test_json_entries_of_damaged_documents():
     rng = random.Random(3)
-    whole = ['["a\\"", 1.5, null, [true], "\\u00e9"]', '{"domains": ["a", {"b": 0}], "email": "u@b.c"}', '{"email": "u@b.c"}']
+    whole = [
+        '["a\\"", 1.5, null, [true], "\\u00e9"]',
+        '{"domains": ["a", {"b": 0}], "email": "u@b.c"}',
+        '{"email": "u@b.c"}',
+    ]
     noise = [*'[]{}",:\\\'0-e \t\n\x0c/', "", ',"end"]', "NaN"]
     documents = []
     for text in rng.choices(whole, k=4000):
@@ -132,7 +142,11 @@ def test_csv_fields():
 @pytest.mark.parametrize(
     ("patterns", "page", "finds"),
     [
-        ([DEFAULT_PAGE_PATTERN], "<option>@example.com (PW)</option><option>test.org</option>", ["example.com", "test.org"]),
+        (
+            [DEFAULT_PAGE_PATTERN],
+            "<option>@example.com (PW)</option><option>test.org</option>",
+            ["example.com", "test.org"],
+        ),
         (["<div>(.+?)</div>", r"[a-z]+\.[a-z]+"], "out.com <div>a\rb.com</div>", ["b.com"]),
         (["<span>(.+)</span>"], "<div>example.com</div>", []),
         (["(unclosed"], "(unclosed", []),

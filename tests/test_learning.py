@@ -24,7 +24,10 @@ def labels_by_behaviour(model):
 
 @pytest.mark.parametrize(
     ("job", "labels", "least_area"),
-    [(learning.host_name_classifier, labels_by_name, 0.65), (learning.host_behaviour_classifier, labels_by_behaviour, 0.7)],
+    [
+        (learning.host_name_classifier, labels_by_name, 0.65),
+        (learning.host_behaviour_classifier, labels_by_behaviour, 0.7),
+    ],
 )
 def test_classifiers_rank_held_out_hosts(spark, data_folder, table_set, tmp_path, job, labels, least_area):
     scored = tuples(job(spark, data_folder(table_set), str(tmp_path)))
@@ -42,7 +45,9 @@ def test_classifiers_rank_held_out_hosts(spark, data_folder, table_set, tmp_path
 def test_held_out_labels_affect_no_score(spark, data_folder, tmp_path):
     tables = Tables(spark, data_folder("sf0.001"))
     release, verdicts = Release.read(tables), mx_verdicts(tables["dns_lookups"])
-    unheld = release.listed().where(f"NOT {classifiers.HELD_OUT}").selectExpr("'domains.txt' AS file_name", "host AS line")
+    unheld = release.listed().where(f"NOT {classifiers.HELD_OUT}").selectExpr(
+        "'domains.txt' AS file_name", "host AS line"
+    )
 
     def scored(listing, name):
         examples = classifiers.behaviour_examples(tables["signups"], listing, verdicts).checkpoint()
@@ -60,11 +65,14 @@ def test_planted_naming_schemes_are_found():
         names = ("".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(count))
         return {template.replace("*", name).replace("#", str(rng.randrange(100))): template for name in names}
 
-    planted = hosts("*.test", 600) | hosts("snap*.co.zz", 40) | hosts("*-inbox#.test", 30) | hosts("*.box.owner.test", 12)
+    planted = hosts("*.test", 600) | hosts("snap*.co.zz", 40) | hosts("*-inbox#.test", 30) | hosts(
+        "*.box.owner.test", 12
+    )
     planted |= hosts("#*.test", 2)
     sizes = {family: list(planted.values()).count(family) for family in set(planted.values())}
     found = name_families(
-        frame("host string", zip([*planted, "co.zz", "no.suffix"])), SuffixRules([("test", "normal"), ("co.zz", "normal")])
+        frame("host string", zip([*planted, "co.zz", "no.suffix"])),
+        SuffixRules([("test", "normal"), ("co.zz", "normal")]),
     )
     assert_same_rows(found, [(host, family, sizes[family], sizes[family] >= 10) for host, family in planted.items()])
 
@@ -78,7 +86,9 @@ def test_a_learned_pattern_reads_pages_it_has_not_seen(spark, tmp_path):
 
     old = "<option>{host}</option>"
     bodies = [(feed_id, 0, page(old, [1, 2])) for feed_id in (1, 2, 3, 4)]
-    bodies += [(feed_id, day, page(layouts[feed_id], range(4 * day, 4 * day + 4))) for feed_id in layouts for day in (1, 2)]
+    bodies += [
+        (feed_id, day, page(layouts[feed_id], range(4 * day, 4 * day + 4))) for feed_id in layouts for day in (1, 2)
+    ]
     # Feed 1 also has an outage, feed 3 has only that, and feed 4 is back to its old layout.
     bodies += [(1, 3, page(old, [])), (3, 1, page(old, [])), (4, 1, page(layouts[1], range(8))), (4, 2, page(old, [1]))]
     data = write_tables(
@@ -94,6 +104,8 @@ def test_a_learned_pattern_reads_pages_it_has_not_seen(spark, tmp_path):
         assert page_finds(page(layouts[feed_id], [700, 701]), [pattern]) == ["h700.test", "h701.test"]
 
 
-@pytest.mark.parametrize("job", [learning.host_name_families, learning.feed_pattern_learning, learning.host_name_classifier])
+@pytest.mark.parametrize(
+    "job", [learning.host_name_families, learning.feed_pattern_learning, learning.host_name_classifier]
+)
 def test_learning_from_nothing(spark, data_folder, job):
     assert job(spark, data_folder("empty")).isEmpty()

@@ -80,7 +80,9 @@ def test_each_name_is_resolved_once_and_the_answers_give_verdicts(spark, tmp_pat
     data = write_tables(tmp_path / "data", published_lines=[(at(), "domains.txt", f"{name}.test") for name in "aAbcd"])
     live.dns_resolve_live(spark, data, str(tmp_path / "out"), client)
     verdicts = dns.mx_verdicts(spark, str(tmp_path / "out")).select("host", "reason")
-    assert_same_rows(verdicts, [("a.test", "mx_ok"), ("b.test", "mx_ok"), ("c.test", "mx_error"), ("d.test", "no_address")])
+    assert_same_rows(
+        verdicts, [("a.test", "mx_ok"), ("b.test", "mx_ok"), ("c.test", "mx_error"), ("d.test", "no_address")]
+    )
     assert calls.counts() == dict.fromkeys(answers, 1)
 
 

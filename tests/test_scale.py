@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import mark_stops
-from postsieve.operators.source_value import trust_scores
+from postsieve.operators.source_value import cover_order, trust_scores
 from postsieve.scale.components import label_components
 from postsieve.scale.joins import BROADCAST_SETTING, lookup
 from postsieve.scale.near_matches import one_edit_apart
@@ -130,11 +130,18 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node():
 
 
 def test_all_pairs_one_edit_apart_are_found(as_if_large, rng):
-    texts, targets = ({"".join(rng.choices("a.\N{GRINNING FACE}", k=rng.randint(0, 9))) for _ in range(400)} for _ in "12")
+    texts, targets = (
+        {"".join(rng.choices("a.\N{GRINNING FACE}", k=rng.randint(0, 9))) for _ in range(400)} for _ in "12"
+    )
     pairs = one_edit_apart(frame("a string", zip(texts | {"a" * 100_000})), "a", frame("b string", zip(targets)), "b")
     assert_same_rows(pairs, [pair for pair in product(texts, targets) if one_step_apart(*pair)])
 
 
+def test_the_cover_does_not_depend_on_the_size_of_the_shortlist(spark, data_folder):
+    release = Release.read(Tables(spark, data_folder("sf0.001")))
+    assert_same_rows(cover_order(release, shortlist_size=3), Model(data_folder("sf0.001")).feed_cover_order())
+
+
 def test_trust_by_joins_equals_brute_force(spark, data_folder):
     claims = Release.read(Tables(spark, data_folder("awkward"))).claims()
     assert_same_rows(trust_scores(claims, max_matrix_sources=0), Model(data_folder("awkward")).feed_trust_scores())

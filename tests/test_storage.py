@@ -48,7 +48,12 @@ def test_appending_a_version_again_supersedes_it(folder):
 
 def test_upserts_and_deletes_survive_a_whole_rewrite(folder):
     table = KeyedTable(folder, PAIRS, ["key"], max_changes=2)
-    changes = [[("a", 1, False), ("b", 1, False), ("c", 1, False)], [("a", None, True)], [("b", None, False)], [("d", 4, False)]]
+    changes = [
+        [("a", 1, False), ("b", 1, False), ("c", 1, False)],
+        [("a", None, True)],
+        [("b", None, False)],
+        [("d", 4, False)],
+    ]
     for rows in changes:
         table.upsert(frame(f"{PAIRS}, deleted boolean", rows))
     assert [version.whole for version in table.versions.committed()] == [False, False, True, False]

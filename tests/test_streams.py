@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import Release, ReleaseWatch
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.streaming.catalogue import EditCatalogue
@@ -19,11 +19,11 @@ from postsieve.streaming.runner import arriving_files, start
 from postsieve.streaming.signups import CountSignupsHourly, DetectBursts, ScreenSignups
 from tests.support import awkward
 from tests.support.model import Model
-from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples
+from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples, write_tables
 
 
 def on_signups(job):
-    return lambda folder, tables: job(folder, partial(Release.read, tables))
+    return lambda folder, tables: job(folder, ReleaseWatch(tables))
 
 
 # How to make each job, and how to get its expected rows from the model.
@@ -88,8 +88,8 @@ def test_bad_rows_are_set_aside_once(battered, data_folder):
     assert_same_rows(battered["catalogue"].result().rejected().select("edit_id"), [(4,), (8,)])
 
 
-def listing(*hosts, released_micros=0):
-    return Release(frame("file_name string, line string", [("domains.txt", host) for host in hosts]), released_micros)
+def listing(*hosts):
+    return Release(frame("file_name string, line string", [("domains.txt", host) for host in hosts]))
 
 
 def signups_at(*minutes):
@@ -97,11 +97,13 @@ def signups_at(*minutes):
 
 
 def test_each_batch_is_screened_with_the_newest_release(spark, tmp_path):
-    job = ScreenSignups(Folder(spark, str(tmp_path)), iter([listing(), listing("a.test", released_micros=7)]).__next__)
+    data = write_tables(tmp_path / "data", published_lines=[(at(0), "domains.txt", "other.test")])
+    job = ScreenSignups(Folder(spark, str(tmp_path / "job")), ReleaseWatch(Tables(spark, data)))
     job.apply(signups_at(1), 0)
+    write_tables(tmp_path / "data", published_lines=[(at(7), "domains.txt", "a.test")])
     job.apply(signups_at(1, 2), 1)
-    verdicts = job.result().selectExpr("signup_id", "verdict", "unix_micros(released_at)")
-    assert_same_rows(verdicts, [(1, "unlisted", 0), (2, "throwaway", 7)])
+    verdicts = job.result().select("signup_id", "verdict", "released_at")
+    assert_same_rows(verdicts, [(1, "unlisted", at(0)), (2, "throwaway", at(7))])
 
 
 def test_late_signups_join_bursts_and_short_runs(spark, tmp_path):
