@@ -3,8 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -13,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve import plans
 from postsieve.live.clients import DnsClient, FeedClient
 from postsieve.live.polling import Pacing
+from postsieve.operators.catalogue import SERVICE_TYPES, VERIFICATIONS
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
-from postsieve.plans.catalogue import verify_files
+from postsieve.plans.catalogue import Verification, catalogue_upsert, verify_files, verify_own_files
 from postsieve.plans.live import dns_resolve_live, feed_fetch_live
 from postsieve.session import session_builder
+from postsieve.sources.tables import SCHEMAS
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import save_table
 
@@ -56,12 +61,28 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
-    checked = verify_files(spark, args.data, args.out, args.only != "host-files", args.only != "catalogues")
+    return _report(verify_files(spark, args.data, args.out, args.only != "host-files", args.only != "catalogues"))
+
+
+def _verify_file(spark: SparkSession, args: argparse.Namespace) -> int:
+    kind = "catalogue_file" if args.file.endswith(".json") else "host_file"
+    return _report(verify_own_files(spark, **{kind: args.file}))
+
+
+def _report(checked: Verification) -> int:
     if not checked.all_valid:
         checked.errors.show(truncate=60)
     return 0 if checked.all_valid else 1
 
 
+def _edit(spark: SparkSession, args: argparse.Namespace) -> int:
+    piped = sys.stdin.read() if args.stdin else None
+    edit = (time.time_ns(), datetime.now(UTC), args.service, args.host, piped, args.server, args.type, args.asks_for)
+    services = catalogue_upsert(spark, args.data, args.out, spark.createDataFrame([edit], SCHEMAS["service_edits"]))
+    services.where(services.service == args.service).show(truncate=False, vertical=True)
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = jobs()[args.job]
     result = job(spark, args.data, **({"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}))
@@ -114,6 +135,18 @@ def _parser() -> argparse.ArgumentParser:
     option = command("verify", _verify, "check hand-kept files; the exit status is 1 if any is invalid", False)
     option("--only", choices=["catalogues", "host-files"])
 
+    one_file = commands.add_parser("verify-file", help="check one catalogue (*.json) or host list in the same way")
+    one_file.add_argument("file", metavar="FILE")
+    one_file.set_defaults(action=_verify_file)
+
+    option = command("edit", _edit, "add to one service of the catalogue that is stored in --out")
+    option("service", metavar="SERVICE")
+    option("--host", action="append", help="an address domain; may be repeated")
+    option("--server", action="append", help="a mail server; may be repeated")
+    option("--stdin", action="store_true", help="read more address domains, one per line")
+    option("--type", choices=SERVICE_TYPES)
+    option("--asks-for", choices=VERIFICATIONS, help="how the service verifies a sign-up")
+
     option = command("run", _run, "run any job; with --out its result is saved under 'result'", False)
     option("job", choices=sorted(jobs()), metavar="JOB")
     option("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")

@@ -104,7 +104,8 @@ def train(examples: DataFrame, path: str) -> PipelineModel:
     prior = examples.sparkSession.sql(f"SELECT explode(array(0, 1)) AS label, {NO_STRINGS} AS tokens")
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(maxIter=15, regParam=0.05),
+        # Standardising would blow up the many rare tokens, and the model would learn names by heart.
+        LogisticRegression(maxIter=25, regParam=0.01, standardization=False),
     ]
     Pipeline(stages=stages).fit(examples.where("NOT held_out").select("label", "tokens").union(prior)).save(path)
     return PipelineModel.load(path)

@@ -4,15 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.functions.encodings import decode_in_jvm
 from postsieve.operators import catalogue, data_files
 from postsieve.scale.joins import union_all
 from postsieve.scale.ordering import number_rows
 from postsieve.scale.stages import pin, pin_measured, spread, together
+from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
+from postsieve.sources.local_files import file_body, with_own_file
 from postsieve.sources.releases import Release
-from postsieve.sources.tables import Tables
+from postsieve.sources.tables import SCHEMAS, Tables
 from postsieve.storage.folders import Folder, Versions
-from postsieve.storage.tables import save_table
+from postsieve.storage.tables import no_rows, save_table
 from postsieve.storage.text_files import write_json_object
 from postsieve.streaming.catalogue import EditCatalogue
 
@@ -54,20 +57,42 @@ class Verification:
 def verify_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, catalogues: bool = True, host_files: bool = True
 ) -> Verification:
-    """Check catalogue documents, host lists or both, and write every error with its file to ``errors``."""
-    if not (catalogues or host_files):
-        raise ValueError("Choose catalogues, host files or both.")
+    """Check the tables' catalogue documents, host lists or both, and write every error to ``errors``."""
     tables = Tables(spark, data_dir)
+    return _verify(
+        spread(tables["catalogue_files"]) if catalogues else None,
+        Fetches.read(tables, data_files.hand_kept) if host_files else None,
+        Folder.for_job(spark, "verify", out_dir),
+    )
+
+
+def verify_own_files(
+    spark: SparkSession, catalogue_file: str | None = None, host_file: str | None = None, out_dir: str | None = None
+) -> Verification:
+    """Like ``verify_files``, for a catalogue document, a host list or both that are given by their paths."""
+    documents = host_lists = None
+    if catalogue_file is not None:
+        document = file_body(Folder(spark, catalogue_file))
+        documents = document.selectExpr("-1L AS file_id", f"{decode_in_jvm('body', 'utf-8')} AS body")
+    if host_file is not None:
+        nothing = Fetches(Feeds(()), no_rows(spark, SCHEMAS["payloads"]))
+        host_lists = with_own_file(nothing, "file", Folder(spark, host_file))
+    return _verify(documents, host_lists, Folder.for_job(spark, "verify", out_dir))
+
+
+def _verify(documents: DataFrame | None, host_lists: Fetches | None, out: Folder) -> Verification:
     files, errors = [], []
-    if catalogues:
-        files.append(tables["catalogue_files"].selectExpr("'catalogue' AS kind", "file_id"))
-        errors.append(catalogue_errors(spark, data_dir).selectExpr("'catalogue' AS kind", "*"))
-    if host_files:
-        fetches = Fetches.read(tables, data_files.hand_kept)
+    if documents is not None:
+        kind = "'catalogue' AS kind"
+        files.append(documents.selectExpr(kind, "file_id"))
+        errors.append(data_files.catalogue_errors(data_files.document_members(documents)).selectExpr(kind, "*"))
+    if host_lists is not None:
         as_file = ("'host_file' AS kind", "payload_id AS file_id")
-        files.append(fetches.payloads.selectExpr(*as_file))
-        errors.append(data_files.host_file_errors(fetches).selectExpr(*as_file, "* EXCEPT (payload_id)"))
-    stored = save_table(union_all(*errors), Folder.for_job(spark, "verify", out_dir) / "errors")
+        files.append(host_lists.payloads.selectExpr(*as_file))
+        errors.append(data_files.host_file_errors(host_lists).selectExpr(*as_file, "* EXCEPT (payload_id)"))
+    if not files:
+        raise ValueError("Choose catalogues, host files or both.")
+    stored = save_table(union_all(*errors), out / "errors")
     verdicts = data_files.file_verdicts(union_all(*files), stored)
     verdicts, measured = pin_measured(verdicts, invalid="count_if(NOT valid)")
     return Verification(verdicts, stored, all_valid=measured["invalid"] == 0)
@@ -78,14 +103,17 @@ def data_files_verify(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verify_files(spark, data_dir, out_dir).verdicts
 
 
-def catalogue_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalogue_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, edits: DataFrame | None = None
+) -> DataFrame:
     """Merge the edits not yet applied into the stored catalogue, and save it as JSON lines in ``services``.
 
-    Edits with an unknown value go to ``rejected_edits``. A missing catalogue is an empty one.
+    The edits are those of the ``service_edits`` table unless others are given. Those with an unknown
+    value go to ``rejected_edits``. A missing catalogue is an empty one.
     """
     tables, out = Tables(spark, data_dir), Folder.for_job(spark, "catalogue", out_dir)
     stored = EditCatalogue(out, tables.or_empty("services"))
-    stored.apply_next(tables["service_edits"])
+    stored.apply_next(tables["service_edits"] if edits is None else edits)
     services, _ = together(
         lambda: save_table(stored.result(), out / "services", "json"),
         lambda: save_table(stored.rejected(), out / "rejected_edits"),

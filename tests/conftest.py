@@ -14,6 +14,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.01",
         help="what every job is checked on: awkward, empty, or folders in TEST_DATA_DIR, separated by commas",
     )
+    parser.addoption("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
 
 def pytest_generate_tests(metafunc):
@@ -22,7 +23,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(pytestconfig):
     # Python workers must find the package and the tests' stand-in clients.
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.getenv("PYTHONPATH")]))
     session = (
@@ -35,6 +36,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # Days and hours are in UTC whatever the session's zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config(map=dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,7 @@
+import io
+
 from postsieve.cli import jobs, main
-from postsieve.storage.tables import load_table
+from postsieve.storage.tables import current_path, load_table
 from tests.support.rows import at, write_tables
 
 
@@ -28,3 +30,21 @@ def test_exit_statuses(tmp_path):
     assert main(build) == 1
     assert main(["verify", "--data", data]) == 1
     assert main(["verify", "--data", data, "--only", "host-files"]) == 0
+
+
+def test_single_files_are_verified(tmp_path, capsys):
+    (tmp_path / "good.json").write_text('{"Post": {"hosts": ["post.test"]}}')
+    (tmp_path / "hosts.txt").write_text("# kept by hand\npost.test\nnot a host")
+    assert main(["verify-file", str(tmp_path / "good.json")]) == 0
+    assert main(["verify-file", str(tmp_path / "absent.json")]) == 1
+    assert main(["verify-file", str(tmp_path / "hosts.txt")]) == 1
+    assert "3|not a host" in capsys.readouterr().out
+
+
+def test_edits_add_up_in_the_stored_catalogue(spark, tmp_path, monkeypatch):
+    edit = ["edit", "Post", "--data", str(tmp_path), "--out", str(tmp_path / "out")]
+    monkeypatch.setattr("sys.stdin", io.StringIO(" a.test\n\nb.test\n"))
+    assert main([*edit, "--host", "b.test", "--type", "free"]) == 0
+    assert main([*edit, "--stdin", "--server", "mx.test"]) == 0
+    (saved,) = spark.read.json(current_path(spark, tmp_path / "out" / "services")).collect()
+    assert (saved.hosts, saved.mx_hosts, saved.service_type) == (["a.test", "b.test"], ["mx.test"], "free")

@@ -29,9 +29,10 @@ def labels_by_behaviour(model):
         (learning.host_behaviour_classifier, labels_by_behaviour, 0.7),
     ],
 )
-def test_classifiers_rank_held_out_hosts(spark, data_folder, table_set, tmp_path, job, labels, least_area):
-    scored = tuples(job(spark, data_folder(table_set), str(tmp_path)))
-    assert_same_rows([row[:2] for row in scored], labels(Model(data_folder(table_set))).items())
+@pytest.mark.parametrize("size", ["awkward", "sf0.01", "sf0.1"])
+def test_classifiers_rank_held_out_hosts(spark, data_folder, size, tmp_path, job, labels, least_area):
+    scored = tuples(job(spark, data_folder(size), str(tmp_path)))
+    assert_same_rows([row[:2] for row in scored], labels(Model(data_folder(size))).items())
     assert all(0 <= score <= 1 for *_, score in scored)
     others, throwaway = ([row[3] for row in scored if row[1:3] == (label, True)] for label in (0, 1))
     wins = [(high > low) + (high == low) / 2 for high in throwaway for low in others]
