@@ -16,7 +16,8 @@ def statement(name: str) -> str:
         for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if table not in texts and (files(__name__) / f"{table}.sql").is_file():
                 include(table)
-        texts[wanted] = text
+        # DuckDB lower-cases U+0130 to a plain "i", where Unicode adds a combining dot.
+        texts[wanted] = re.sub(r"\blower\((\w+)\)", r"lower(replace(\1, chr(304), 'i' || chr(775)))", text)
 
     include(name)
     return "WITH " + ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items()) + f"\nSELECT * FROM {name}"

@@ -1,10 +1,10 @@
--- Each sign-up once, with its host and verdict. DuckDB's lower() lacks the two-character mapping of U+0130.
+-- Each sign-up once, with its host and verdict.
 SELECT *, CASE WHEN host IS NULL THEN 'malformed'
                WHEN host IN (SELECT host FROM listed_hosts) THEN 'throwaway'
                WHEN host IN (SELECT host FROM strict_hosts) THEN 'grey'
                ELSE 'unlisted' END AS verdict
 FROM (
-    SELECT DISTINCT *, lower(replace(email, chr(304), 'i' || chr(775))) AS folded,
+    SELECT DISTINCT *, lower(email) AS folded,
            nullif(trim(regexp_extract(folded, '(?s)@(.*)', 1), ' .,;@'), '') AS host
     FROM signups
 )

@@ -52,7 +52,7 @@ def test_valid_hosts():
     rules = SuffixRules([*normal, ("kobe.jp", "wildcard"), ("city.kobe.jp", "exception")])
     valid = "example.com sub.example.co.uk my-domain.org xn--example-9q9a.com 163.com x.com.ar x.a.kobe.jp"
     valid += " city.kobe.jp kobe.jp a..bc.com"
-    invalid = "not_a_domain .example.com invalid.. . .. - mail.h22.at com.ar a.kobe.jp foo.nope a.b..com"
+    invalid = "not_a_domain .example.com invalid.. . .. - mail.school22.at com.ar a.kobe.jp foo.nope a.b..com"
     cases = dict.fromkeys(valid.split(), True) | dict.fromkeys([*invalid.split(), "", "a.com\n"], False)
     assert_cases(rules.is_valid_host("x"), cases)
 
