@@ -1,4 +1,4 @@
-"""Joining a big table, in which one key may dominate, to a table with one row per key."""
+"""Joins with a big table, in which one key may dominate. Nothing is broadcast before its size is known."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -11,6 +11,9 @@ from postsieve.scale.stages import pin_measured
 
 BROADCAST_SETTING = "spark.postsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a row and each of its fields take in a hash table, besides the contents of strings and collections.
+_ROW_BYTES = 32
+_FIELD_BYTES = 16
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -20,14 +23,17 @@ def join_side(table: DataFrame) -> DataFrame:
     It can do so only if both sides come straight from a shuffle of their own, which the checkpoint
     ensures: an aggregate that is already partitioned by the key would prevent it.
     """
-    sizes = [str(32 + 16 * len(table.columns))] + [
+    sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(table.columns))] + [
         f"coalesce(octet_length(CAST({field.name} AS string)), 0L)"
         for field in table.schema
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     pinned, measured = pin_measured(table, size=f"sum({' + '.join(sizes)})")
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(pinned) if (measured["size"] or 0) <= limit else pinned.hint("merge")
+    return F.broadcast(pinned) if (measured["size"] or 0) <= _broadcast_limit(table) else pinned.hint("merge")
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +41,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(join_side(table), [on] if isinstance(on, str) else list(on), how)
 
 
+def narrowed(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of a long history that has all its rows with a numeric key of the batch, found without a shuffle.
+
+    The range of the keys lets the scan skip old files, since ids tend to grow with time. If the keys fit
+    in a broadcast, no other rows remain.
+    """
+    low, high, keys = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    in_range = history.where(f"{key} >= {low} AND {key} <= {high}" if keys else "false")
+    if keys * (_ROW_BYTES + _FIELD_BYTES) > _broadcast_limit(history):
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null there.
 

@@ -41,7 +41,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A large table has many splits, and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def together(*actions: Callable[[], Any]) -> list[Any]:

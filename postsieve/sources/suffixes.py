@@ -80,7 +80,7 @@ class SuffixRules:
 
     def is_registrable(self, host: str) -> str:
         """Whether the host is a registrable domain or lies below one."""
-        return f"coalesce({_label_before(host, self.suffix_labels(host))} != '', false)"
+        return f"coalesce(NOT startswith({_one_label_more(host, self.suffix_labels(host))}, '.'), false)"
 
     def is_valid_host(self, host: str) -> str:
         """The test that every listed, allowed or grey host has to pass."""
@@ -88,7 +88,7 @@ class SuffixRules:
 
     def split(self, hosts: DataFrame) -> DataFrame:
         """Add the ``suffix`` and the ``registrable`` domain of each ``host``; either may be null."""
-        label = _label_before("host", "_labels")
+        label = f"substring_index({_one_label_more('host', '_labels')}, '.', 1)"
         suffix = "substring_index(host, '.', -_labels)"
         return hosts.selectExpr("*", f"{self.suffix_labels('host')} AS _labels").selectExpr(
             *hosts.columns,
@@ -97,6 +97,6 @@ class SuffixRules:
         )
 
 
-def _label_before(host: str, labels: str) -> str:
-    """The label to the left of the host's last labels; empty if there is none."""
-    return f"substring_index(substring_index(concat('.', {host}), '.', -1 - {labels}), '.', 1)"
+def _one_label_more(host: str, labels: str) -> str:
+    """The host's last labels with the one before them, which is empty if the host has none."""
+    return f"substring_index(concat('.', {host}), '.', -1 - {labels})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.scale.joins import lookup
+from postsieve.scale.joins import lookup, narrowed
 from postsieve.scale.stages import pin
 from postsieve.storage.folders import Folder, Version, Versions
 
@@ -69,6 +69,11 @@ class LogTable(_Table):
     def read(self, before: int | None = None) -> DataFrame:
         return self._scan(version.folder for version in self.versions.committed(before)).drop("version")
 
+    def earlier_rows(self, batch: DataFrame, key: str, before: int) -> DataFrame:
+        """At least the rows that share a numeric key with a batch; see ``narrowed``."""
+        earlier = self.read(before)
+        return narrowed(earlier, batch, key) if self.versions.committed(before) else earlier
+
 
 class DailyTable(_Table):
     """A table partitioned by its ``day`` column, in which each write replaces just the days it covers."""

@@ -32,7 +32,8 @@ class EditCatalogue:
             self.entries.replace(entries_of_services(services), 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = check_edits(batch).join(self.edits.read(before=batch_id), "edit_id", "left_anti")
+        seen = self.edits.earlier_rows(batch, "edit_id", before=batch_id)
+        unseen = check_edits(batch).join(seen, "edit_id", "left_anti")
         accepted = entries_of_edits(self.edits.append(unseen, batch_id))
         stored = self.entries.read(before=batch_id + 1, matching=accepted.select("service"))
         self.entries.upsert(merge_entries(accepted.unionByName(stored)), batch_id + 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import POLL, mark_stops, poll_decisions
-from postsieve.scale.joins import lookup
+from postsieve.scale.joins import narrowed
 from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
@@ -30,14 +30,14 @@ class _PayloadJob:
         sockets = feeds.of_type("ws")
         if not sockets:
             return Fetches.of(feeds, batch, None)
-        of_batch = batch.where(sockets.condition).select("payload_id").distinct()
-        return Fetches.of(feeds, batch, lookup(self.tables["socket_frames"], of_batch, "payload_id", "left_semi"))
+        frames = narrowed(self.tables["socket_frames"], batch.where(sockets.condition), "payload_id")
+        return Fetches.of(feeds, batch, frames)
 
 
 class DecideScrapeStops(_PayloadJob):
     """Keeps the decision on each poll of a rotating site. A late payload may overturn an earlier decision.
 
-    Each payload is parsed once and its hosts are kept; a batch decides again just the polls that it touches.
+    Each payload is parsed once and its hosts are kept; a batch decides again the polls that it touches.
     """
 
     def __init__(self, folder: Folder, tables: Tables):
@@ -51,7 +51,7 @@ class DecideScrapeStops(_PayloadJob):
         scraped = self.feeds.scraped()
         fetches = self._fetches(scraped, batch.where(scraped.condition))
         new = self.progress.append(extract_hosts(fetches, self.suffixes.is_valid_host), batch_id)
-        earlier = lookup(self.progress.read(before=batch_id), new.select(POLL).distinct(), POLL, "left_semi")
+        earlier = self.progress.earlier_rows(new, "poll_id", before=batch_id)
         self.decisions.upsert(poll_decisions(mark_stops(new.unionByName(earlier))), batch_id)
 
     def result(self) -> DataFrame:

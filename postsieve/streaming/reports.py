@@ -29,7 +29,8 @@ class TriageReports:
         self.firsts = KeyedTable(folder / "first_reports", report, ["domain"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = read_sections(batch, "opened_at").join(self.verdicts.read(before=batch_id), "report_id", "left_anti")
+        seen = self.verdicts.earlier_rows(batch, "report_id", before=batch_id)
+        unseen = read_sections(batch, "opened_at").join(seen, "report_id", "left_anti")
         triaged = triage(unseen, Release.read(self.tables), self.feeds)
         new = self.verdicts.append(triaged.where("verdict != 'skipped'"), batch_id)
         self.firsts.keep_best(new, "min", "opened_at, report_id", batch_id)

@@ -10,7 +10,7 @@ from postsieve.functions.times import period_start, utc_day
 from postsieve.operators.bursts import BURST_SCHEMA, MAX_PAUSE_S, MIN_SIGNUPS, find_bursts
 from postsieve.operators.signups import screen, throwaway_only, with_host
 from postsieve.scale.joins import lookup, union_all
-from postsieve.scale.stages import pin, pin_measured
+from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.releases import Release
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
@@ -33,9 +33,11 @@ class SignupLog:
         day = f"{utc_day('signed_up_at')} AS day"
         signups = signups.distinct()
         if self.table.versions.committed(before=batch_id):
-            days = [row.day for row in batch.selectExpr(day).distinct().collect()]
-            earlier = self.table.read(before=batch_id).where(F.col("day").isin(days))
-            signups = signups.join(earlier, "signup_id", "left_anti")
+            earlier, days = together(
+                lambda: self.table.earlier_rows(batch, "signup_id", before=batch_id),
+                lambda: [row.day for row in batch.selectExpr(day).distinct().collect()],
+            )
+            signups = signups.join(earlier.where(F.col("day").isin(days)), "signup_id", "left_anti")
         return self.table.append(signups.selectExpr("*", day).sortWithinPartitions("day"), batch_id)
 
 

@@ -11,7 +11,7 @@ from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import mark_stops
 from postsieve.operators.source_value import cover_order, trust_scores
 from postsieve.scale.components import label_components
-from postsieve.scale.joins import BROADCAST_SETTING, lookup
+from postsieve.scale.joins import BROADCAST_SETTING, lookup, narrowed
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.ordering import number_rows, running_total
 from postsieve.scale.overlaps import signatures
@@ -83,6 +83,15 @@ def test_a_small_side_is_broadcast_and_a_large_one_gets_its_hot_key_split(spark,
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_a_history_is_narrowed_to_a_batch_without_a_shuffle(spark, settings):
+    history, batch = spark.range(-9, 9), frame("id bigint", [(-2,), (1,), (1,)])
+    assert "hashpartitioning" not in plan_of(narrowed(history, batch, "id"))
+    assert_same_rows(narrowed(history, batch, "id"), zip([-2, 1]))
+    assert narrowed(history, batch.limit(0), "id").isEmpty()
+    settings({BROADCAST_SETTING: 100})
+    assert_same_rows(narrowed(history, batch, "id"), zip([-2, -1, 0, 1]))
+
+
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="More than 3 feeds"):
         collect_settings(spark.range(4), 3, "feeds")
