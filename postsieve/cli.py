@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    options = BuildOptions(**{option.name: getattr(args, option.name) for option in fields(BuildOptions)})
+    names = {option.name for option in fields(BuildOptions)}
+    options = BuildOptions(**{name: value for name, value in vars(args).items() if name in names})
     try:
         return 0 if build_lists(spark, args.data, args.out, options).published else 1
     except FeedWithoutResult as error:

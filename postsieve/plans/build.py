@@ -1,7 +1,8 @@
 """The list build: the one entry point behind every variant of it."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from postsieve.operators import dns, lists
 from postsieve.operators.harvest import Harvest
 from postsieve.plans.file_sets import FileSet
 from postsieve.scale.stages import pin, pin_measured, together
-from postsieve.sources.feeds import Feeds
+from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import read_with_suffixes
 from postsieve.sources.local_files import with_file_folder, with_own_file
 from postsieve.sources.releases import HASH_FILE, LIST_FILE, Release
@@ -26,7 +27,7 @@ class BuildOptions:
 
     only_src: str | None = None
     """Read only the feeds with this source; not even allow and grey lists apply. Always publishes."""
-    skip_src: tuple[str, ...] = ()
+    skip_src: Sequence[str] = ()
     """Sources to leave out, whatever their type."""
     scrape: bool = True
     """If false, only the first payload of each poll of a rotating site counts."""
@@ -38,6 +39,8 @@ class BuildOptions:
     """A grey list to use in place of the remote one."""
     file_folder: str | None = None
     """A folder with the raw files of all file feeds, which replace the remote allow and grey lists."""
+    parsers: Mapping[str, Parser] = field(default_factory=dict)
+    """Parsers for further feed types that name throwaway hosts, by type name."""
     keep_grey: bool = False
     """Strict mode: grey hosts that a feed names stay listed."""
     add_grey: bool = False
@@ -156,6 +159,8 @@ def _collect(tables: Tables, options: BuildOptions) -> Harvest:
         return feeds.where(lambda feed: feed.src == options.only_src)
 
     fetches, suffixes = read_with_suffixes(tables, None if options.only_src is None else chosen)
+    for feed_type, parser in options.parsers.items():
+        fetches = replace(fetches, feeds=fetches.feeds.register(feed_type, parser))
     if options.file_folder is not None:
         fetches = with_file_folder(fetches, Folder(tables.spark, options.file_folder))
     own_files = {"file": options.host_file, "whitelist_file": options.allow_file, "greylist_file": options.grey_file}

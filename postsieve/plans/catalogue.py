@@ -25,7 +25,11 @@ def _document_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read catalogue documents into the table ``services``. Files that are no JSON object go to ``quarantine``."""
+    """Turn the catalogue documents that people hand in into typed rows.
+
+    They are written to ``services``. A file that is no JSON object cannot be used at all and goes to
+    ``quarantine``.
+    """
     out = Folder.for_job(spark, "import", out_dir)
     members = pin(_document_members(spark, data_dir))
     broken = members.where("file_error IS NOT NULL").select("file_id", "file_error", "rejected_body")
@@ -37,7 +41,7 @@ def catalogue_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def catalogue_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every structural error in the catalogue documents."""
+    """What is wrong in each catalogue document, one row per fault, so that its author can fix them all at once."""
     return data_files.catalogue_errors(_document_members(spark, data_dir))
 
 
@@ -136,6 +140,9 @@ def catalogue_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def catalogue_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular providers that are listed, and anonymous services that the strict list lacks."""
+    """Where the catalogue and the published lists contradict each other.
+
+    A provider's host on the list locks out real people; an anonymous service off the strict list is a gap in it.
+    """
     tables = Tables(spark, data_dir)
     return catalogue.list_conflicts(tables["services"], Release.read(tables))

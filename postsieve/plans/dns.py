@@ -24,17 +24,20 @@ def _links(tables: Tables) -> DataFrame:
 
 
 def dns_address_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the latest address answer for each name holds only public IPv4 addresses."""
+    """Which names could be reached from the internet, going by their newest A answer."""
     return _checks(Tables(spark, data_dir)).drop("records")
 
 
 def mx_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each domain can receive mail, and why."""
+    """A verdict on every domain with an MX lookup: whether mail to it would arrive, and the reason."""
     return dns.mx_verdicts(Tables(spark, data_dir)["dns_lookups"]).drop("checked_at")
 
 
 def allowlist_mx_health(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The allowed and grey hosts that no longer receive mail. In strict mode only allowed ones are checked."""
+    """Entries of the allow and grey lists that have gone dead and can be dropped.
+
+    In strict mode the grey list overrides nothing, so only allowed hosts are checked.
+    """
     tables = Tables(spark, data_dir)
     harvest, verdicts = together(
         lambda: Harvest.read(tables, Feeds.overriding), lambda: dns.mx_verdicts(tables["dns_lookups"])
@@ -43,7 +46,7 @@ def allowlist_mx_health(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def mail_server_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many domains each mail server serves, and how many of them are listed."""
+    """Each mail server's customers, counted and split into listed and other, to spot servers run for throwaway mail."""
     tables = Tables(spark, data_dir)
     profiles = mail_servers.server_profiles(_links(tables), tables["services"])
     return profiles.join(_checks(tables).selectExpr("name AS server", "usable"), "server", "left").selectExpr(
@@ -57,25 +60,28 @@ def mail_server_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlisted_mx_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted domains that use the mail servers of listed ones, as proposals for the list."""
+    """Candidates for the list: domains whose mail goes to a server that mostly serves listed ones.
+
+    Each comes with the sign-ups that listing it would have caught.
+    """
     tables = Tables(spark, data_dir)
     return with_signups(mail_servers.unlisted_siblings(_links(tables), tables["services"]), tables["signups"])
 
 
 def delisting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely false positives: listed domains with one source whose mail goes to a regular provider."""
+    """Listed domains that look like mistakes: only one source names them, and a regular provider hosts their mail."""
     tables = Tables(spark, data_dir)
     verdicts, release = together(lambda: dns.mx_verdicts(tables["dns_lookups"]), lambda: Release.read(tables))
     return mail_servers.delisting_candidates(verdicts, release, tables["services"])
 
 
 def operator_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains grouped into likely operators, through chains of shared mail servers and addresses."""
+    """Which domains belong together, as connected components of the graph of mail servers and their addresses."""
     tables = Tables(spark, data_dir)
     return mail_servers.operator_clusters(_links(tables), _checks(tables), tables["services"])
 
 
 def host_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's risk, spread over shared mail servers from listed and from catalogued domains."""
+    """A risk from 0 to 1 for every domain with mail servers, from the company that it keeps on them."""
     tables = Tables(spark, data_dir)
     return mail_servers.propagate_risk(_routes(tables), Release.read(tables), tables["services"])

@@ -16,23 +16,23 @@ from postsieve.storage.tables import save_table
 
 
 def feed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feeds in run order, with their parser, their role and how much was fetched from them."""
+    """The feed catalogue as a run sees it, with the polls, payloads and bytes on record for each feed."""
     tables = Tables(spark, data_dir)
     return feed_stats.inventory(tables["feeds"], Feeds.load(tables["feeds"]), tables["payloads"])
 
 
 def feed_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each feed was reachable and gave hosts, and why it failed when it did not."""
+    """Each feed's fetches counted by outcome, to show which feeds need repair and of what kind."""
     return feed_stats.health(Fetches.read(Tables(spark, data_dir)))
 
 
 def scrape_stop_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each poll of a rotating site stops, what it had by then and what stopping missed."""
+    """The stop rule applied to every poll of a rotating site, with the hosts gained before and lost after the stop."""
     return scrape.poll_summaries(Harvest.read(Tables(spark, data_dir), Feeds.scraped).scraped)
 
 
 def feed_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which feed named which throwaway host, how often and when."""
+    """The evidence behind the list: one row per feed and host, with the count and time span of its sightings."""
     return Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts).feed_hosts()
 
 
@@ -43,25 +43,28 @@ def override_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_found_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hosts each feed found, and how many it was the first in run order to add to the pool."""
+    """How the pool of hosts grows as a run goes through the feeds, and each feed's part in that."""
     tables = Tables(spark, data_dir)
     return feed_stats.found_and_added(tables["feeds"], Harvest.read(tables, Feeds.naming_hosts))
 
 
 def host_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each collected host first came from, and how well it is backed."""
+    """The origin of each collected host and the strength of the evidence for it, for judging a disputed entry."""
     return feed_stats.provenance(Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hosts each two feeds share, and how many each adds to the other."""
+    """Exact intersections and differences of the feeds' host sets, to see which feeds are redundant."""
     return feed_stats.overlap(Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts))
 
 
 def feed_mirrors_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_similarity: float = 0.6
 ) -> DataFrame:
-    """The pairs of feeds that copy each other, judged from the fixed-size ``signatures`` that it stores."""
+    """Pairs of feeds with nearly the same hosts, whose agreement is therefore no confirmation.
+
+    Only the stored ``signatures`` are compared, each of at most a thousand hashes.
+    """
     harvest = Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts)
     folder = Folder.for_job(spark, "mirrors", out_dir) / "signatures"
     stored = save_table(signatures(harvest.sightings(once=False), "feed_id", "host"), folder)
@@ -70,7 +73,7 @@ def feed_mirrors_approx(
 
 
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's wrong, dead and uniquely useful hosts."""
+    """What each feed is good for: the overridden and mail-less hosts it brings, against those only it knows."""
     tables = Tables(spark, data_dir)
     return feed_stats.scorecard(
         *together(lambda: Harvest.read(tables, Feeds.known), lambda: dns.mx_verdicts(tables["dns_lookups"]))
@@ -78,27 +81,27 @@ def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feed lags behind the first to report the hosts that it shares."""
+    """Which feeds are fast: the median and 90th percentile of their delay behind the first feed to name a host."""
     return feed_stats.lead_times(Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of three or more polls in which a feed delivered no host."""
+    """When feeds were down: every run of three or more polls without a host, and when it ended."""
     fetches, suffixes = read_with_suffixes(Tables(spark, data_dir), Feeds.naming_hosts)
     return feed_stats.outages(extract_hosts(fetches, suffixes.is_valid_host))
 
 
 def feed_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listed hosts and caught sign-ups would be lost without each source."""
+    """The cost of dropping each source, in hosts that would leave the list and in sign-ups that would get through."""
     tables = Tables(spark, data_dir)
     return source_value.removal_impact(Release.read(tables), tables["signups"])
 
 
 def feed_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's trust, by how far other trusted sources confirm its hosts."""
+    """A trust score per source of the current release, high for those that agree with other high-scoring ones."""
     return source_value.trust_scores(Release.read(Tables(spark, data_dir)).claims())
 
 
 def feed_cover_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short sequence of sources that together still give the whole published list."""
+    """The sources in the order of what they add, up to the point where the list is complete without the rest."""
     return source_value.cover_order(Release.read(Tables(spark, data_dir)))

@@ -26,14 +26,20 @@ def _train_and_score(examples: DataFrame, out: Folder) -> DataFrame:
 
 
 def host_name_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn to tell listed domains from regular providers by the name alone, and score them all."""
+    """Score domains by their spelling, which is all that is known of one that has just appeared.
+
+    Listed hosts and the catalogue's hosts are the examples. Writes the ``model`` and its held-out ``quality``.
+    """
     tables = Tables(spark, data_dir)
     examples = classifiers.name_examples(Release.read(tables), tables["services"])
     return _train_and_score(examples, Folder.for_job(spark, "name-model", out_dir))
 
 
 def host_behaviour_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn from sign-ups and DNS which domains are throwaway; unlisted ones that score high are candidates."""
+    """Score sign-up domains by how they are used and where their mail goes, to find what the feeds miss.
+
+    An unlisted domain with a high score is a candidate. Writes the ``model`` and its held-out ``quality``.
+    """
     tables = Tables(spark, data_dir)
     release, verdicts = together(lambda: Release.read(tables), lambda: dns.mx_verdicts(tables["dns_lookups"]))
     examples = classifiers.behaviour_examples(tables["signups"], release, verdicts)
@@ -41,14 +47,14 @@ def host_behaviour_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def host_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed domains with the naming scheme that each follows, to expose bulk registrations."""
+    """A name template for each listed domain. Many domains with one template were probably registered by a script."""
     tables = Tables(spark, data_dir)
     release, suffixes = together(lambda: Release.read(tables), lambda: SuffixRules.load(tables["suffix_rules"]))
     return name_families(release.listed().selectExpr("lower(host) AS host").distinct(), suffixes)
 
 
 def feed_pattern_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new pattern for each page feed whose layout changed, learned from where listed hosts now stand."""
+    """Propose a replacement pattern for each page feed that has stopped matching, with what it would recover."""
     tables = Tables(spark, data_dir)
     fetches, suffixes = read_with_suffixes(tables, lambda feeds: feeds.of_type("html"))
     return learn_patterns(fetches, suffixes, Release.read(tables).listed())

@@ -27,13 +27,13 @@ def list_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def hash_list_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the SHA-1 list, which also covers hosts that feeds give only as hashes."""
+    """Run the normal build and return its hash list, with which a site can screen without holding any host."""
     hashes = _publish(spark, data_dir, out_dir).normal.hashes
     return hashes.rows.select("sha1", "position", "from_host", "from_hash_feed")
 
 
 def source_map_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the lists with the map of which source named which host, and return each line's place."""
+    """Run the normal build with its source map, which triage needs, and return the map's lines and their places."""
     lines = _publish(spark, data_dir, out_dir, source_map=True).normal.source_map
     return lines.rows.where("copy = 1").select("src", "host", "line", "copies", "position")
 
@@ -41,7 +41,7 @@ def source_map_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
 def list_build_mx_verified(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, list_no_mx: bool = False
 ) -> DataFrame:
-    """Publish the lists and, beside them, the listed hosts that can receive mail."""
+    """Run the build with a shorter second list of the hosts that still take mail, and return which those are."""
     build = _publish(spark, data_dir, out_dir, verify_mx=True, list_no_mx=list_no_mx)
     verified = (build.normal.hosts_with_mx or build.normal.hosts).rows
     failed = build.pool.where("no_mx").selectExpr("host", "false", "bigint(NULL)")
@@ -49,19 +49,19 @@ def list_build_mx_verified(
 
 
 def list_build_keep_grey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the list in strict mode, in which a grey host stays if a feed names it."""
+    """Run a strict build, for sites that also refuse anonymous providers: only allowed hosts are taken off."""
     return _with_hashes(_publish(spark, data_dir, out_dir, keep_grey=True).normal.hosts, "grey")
 
 
 def list_build_add_grey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the normal files and a strict set with every grey host added, and return the strict list."""
+    """Run a build that serves both kinds of site: the normal list, and a strict one that includes the grey list."""
     return _with_hashes(_publish(spark, data_dir, out_dir, add_grey=True).strict.hosts, "grey")
 
 
 def list_build_single_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, src: str = LARGEST_LIST
 ) -> DataFrame:
-    """Publish what one source delivers by itself, with nothing removed."""
+    """Try out one source: publish all its hosts and nothing else, with no override applied."""
     return _with_hashes(_publish(spark, data_dir, out_dir, only_src=src).normal.hosts)
 
 
@@ -73,7 +73,7 @@ def list_build_skip_feeds(
     scrape: bool = False,
 ) -> DataFrame:
     """Publish the list without some sources, and from just the first look at each rotating site."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, skip_src=tuple(skip_src), scrape=scrape).normal.hosts)
+    return _with_hashes(_publish(spark, data_dir, out_dir, skip_src=skip_src, scrape=scrape).normal.hosts)
 
 
 def list_build_from_files(

@@ -27,7 +27,7 @@ def payload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stripped lines of line-list payloads, without comments and blank lines."""
+    """The entries of plain-text lists with their line numbers: every line that is neither blank nor a comment."""
     return payloads.numbered_entries(_parsed_as(spark, data_dir, "lines"), "line_no")
 
 
@@ -83,7 +83,7 @@ def suffix_rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct entry of all feeds with its normal form, and whether or why not it is a valid host."""
+    """Why entries do or do not become hosts: each distinct one with its normal form and the test that it fails."""
     return payloads.judge_entries(*read_with_suffixes(Tables(spark, data_dir), Feeds.known))
 
 
@@ -95,6 +95,6 @@ def payload_hosts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def page_host_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid hosts that occur anywhere in a crawl of web pages, as candidates for the list."""
+    """Hosts mentioned in crawled pages that belong to no feed, with how widely, as leads for the keepers."""
     tables = Tables(spark, data_dir)
     return payloads.hosts_in_pages(spread(tables["pages"]), SuffixRules.load(tables["suffix_rules"]))

@@ -17,13 +17,13 @@ from postsieve.storage.tables import save_table
 
 
 def release_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct lines of the current release's files, with source-map lines split into source and host."""
+    """The content of the current release as rows: each file's distinct lines, and the two halves of map lines."""
     entries = Release.read(Tables(spark, data_dir)).entries()
     return entries.groupBy("file_name", "line", "src", "entry").agg(*exprs("count(*) AS copies"))
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every host and hash that a new build would add to or remove from the current release."""
+    """A preview of the next release: the hosts and hashes by which a build would differ from the current one."""
     tables = Tables(spark, data_dir)
     harvest, release = together(lambda: Harvest.read(tables, Feeds.known), lambda: Release.read(tables))
     pool = pin(harvest.pool())
@@ -59,28 +59,28 @@ def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_lookup_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ``index`` behind a domain lookup, sorted by host so that a lookup reads one row group."""
+    """Write the ``index`` that answers all questions about one host, sorted so that a lookup reads one row group."""
     tables = Tables(spark, data_dir)
     index = releases.lookup_index(Release.read(tables), tables["published_lines"])
     return save_table(index.orderBy("host"), Folder.for_job(spark, "lookup", out_dir) / "index")
 
 
 def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ``history`` of the periods during which each host was listed."""
+    """Write the ``history`` of when each host came onto the list and went off it, for questions about the past."""
     lines = Tables(spark, data_dir)["published_lines"]
     spells = releases.listing_spells(lines, releases.calendar(lines))
     return save_table(spells, Folder.for_job(spark, "history", out_dir) / "history")
 
 
 def release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hosts each release added, removed and brought back."""
+    """How stable the list is: its size at every release, and the comings and goings since the one before."""
     lines = Tables(spark, data_dir)["published_lines"]
     calendar = releases.calendar(lines)
     return releases.churn(releases.listing_spells(lines, calendar), calendar)
 
 
 def registrable_domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed hosts grouped by registrable domain, to find operators who hand out many subdomains."""
+    """The list by owner: for each registrable domain, how many listed hosts lie at or below it and how deep."""
     tables = Tables(spark, data_dir)
     release, suffixes = together(lambda: Release.read(tables), lambda: SuffixRules.load(tables["suffix_rules"]))
     return releases.registrable_rollup(release.listed(), suffixes)

@@ -26,7 +26,10 @@ def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write to ``verdicts`` whether each report's domain is listed, by whom, and whether the keepers can act."""
+    """Sort the reports by what can be done about them, and write the result to ``verdicts``.
+
+    The keepers can remove a domain only from a source that they run themselves.
+    """
     return save_table(_triaged(Tables(spark, data_dir)), Folder.for_job(spark, "triage", out_dir) / "verdicts")
 
 

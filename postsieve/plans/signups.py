@@ -37,20 +37,20 @@ def signup_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def signup_screen_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The throwaway sign-ups, found with the published hashes alone."""
+    """Screen as a site does that holds only hashes. This also catches hosts that no feed gives in plain text."""
     tables = Tables(spark, data_dir)
     return signups.screen_hashed(tables["signups"], Release.read(tables).hashes())
 
 
 def signup_screen_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sign-up screened with the newest allow and grey lists laid over the published list."""
+    """Screen so that a change to the allow or grey list takes effect at once, ahead of the next release."""
     tables = Tables(spark, data_dir)
     release, harvest = together(lambda: Release.read(tables), lambda: Harvest.read(tables, Feeds.overriding))
     return signups.screen_with_overrides(tables["signups"], release, harvest.overrides())
 
 
 def signup_screen_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sign-up screened with the release in force at its time, and when a later one caught it."""
+    """What screening could have known at the time of each sign-up, and how late the list caught those it missed."""
     tables = Tables(spark, data_dir)
     calendar = releases.calendar(tables["published_lines"])
     spells = releases.listing_spells(tables["published_lines"], calendar)
@@ -70,7 +70,7 @@ def signup_quality_daily(
 
 
 def account_real_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each site's accounts now have a real address."""
+    """The state of each site's user base, judging every account by its latest address."""
     tables = Tables(spark, data_dir)
     return signups.account_quality(tables["signups"], Release.read(tables))
 
@@ -94,7 +94,7 @@ def account_rescreen_merge(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def signup_deliverability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site, the sign-ups that pass the list, by whether and why their domain can receive mail."""
+    """How many of each site's accepted addresses would bounce, broken down by the mail verdict on their domain."""
     tables = Tables(spark, data_dir)
     release, verdicts = together(lambda: Release.read(tables), lambda: dns.mx_verdicts(tables["dns_lookups"]))
     return signups.deliverability(tables["signups"], release, verdicts)
@@ -115,7 +115,7 @@ def clean_address_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def site_top_throwaway_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five throwaway domains most used on each site."""
+    """Where each site's throwaway sign-ups come from: its five leading hosts and their shares."""
     tables = Tables(spark, data_dir)
     return signups.top_throwaway_hosts(tables["signups"], Release.read(tables))
 
@@ -127,25 +127,25 @@ def host_suffix_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_idna_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ASCII form and the hash under which each sign-up domain would be published."""
+    """Each sign-up domain in its ASCII spelling, and the SHA-1 by which to look it up in the hash list."""
     return signups.hash_hosts(signups.distinct_hosts(Tables(spark, data_dir)["signups"]))
 
 
 def signup_subdomain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sign-up domains that slip past exact matching because they lie below a listed host."""
+    """What exact matching lets through: unlisted sign-up domains that have a listed parent."""
     tables = Tables(spark, data_dir)
     release, suffixes = together(lambda: Release.read(tables), lambda: SuffixRules.load(tables["suffix_rules"]))
     return signup_hosts.subdomain_matches(tables["signups"], release, suffixes)
 
 
 def lookalike_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sign-up domains one typing step away from a catalogued provider: mistakes or imitations."""
+    """Sign-up domains within one character of a provider's, for a "did you mean" or to notice typosquatting."""
     tables = Tables(spark, data_dir)
     return signup_hosts.lookalikes(tables["signups"], tables["services"], Release.read(tables))
 
 
 def heavy_unlisted_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most used sign-up domains that neither the lists nor the catalogue know."""
+    """The blind spots that matter most: domains with many sign-ups about which nothing is on record."""
     tables = Tables(spark, data_dir)
     return signup_hosts.heavy_unknown_hosts(tables["signups"], tables["services"], Release.read(tables))
 

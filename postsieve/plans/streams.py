@@ -17,47 +17,47 @@ from postsieve.streaming.signups import CountSignupsHourly, DetectBursts, Screen
 
 
 def stream_signup_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Screen sign-ups as they arrive, and append each verdict exactly once."""
+    """The continuous form of ``signup_screen``; each verdict also names the release that gave it."""
     tables = Tables(spark, data_dir)
     return backfill(ScreenSignups(Folder.for_job(spark, "screening", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_signup_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep hourly counts of throwaway sign-ups up to date."""
+    """A running table of the verdicts per UTC hour, in which a wave of throwaway sign-ups shows early."""
     tables = Tables(spark, data_dir)
     return backfill(CountSignupsHourly(Folder.for_job(spark, "hourly", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_signup_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect bursts of throwaway sign-ups from one client address."""
+    """A running table of likely scripts: five or more throwaway sign-ups by one client without a long pause."""
     tables = Tables(spark, data_dir)
     return backfill(DetectBursts(Folder.for_job(spark, "bursts", out_dir), ReleaseWatch(tables)), tables)
 
 
 def stream_scrape_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow the polls of rotating sites as their payloads arrive, and decide when each can stop."""
+    """The continuous form of the stop rule: a table that tells which polls are still worth another fetch."""
     tables = Tables(spark, data_dir)
     return backfill(DecideScrapeStops(Folder.for_job(spark, "scrape-stops", out_dir), tables), tables)
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Announce the hosts that the current release lacks as soon as any feed shows them."""
+    """An early warning between releases: the first sighting of every host that is not published yet."""
     tables = Tables(spark, data_dir)
     return backfill(AnnounceNewHosts(Folder.for_job(spark, "first-seen", out_dir), tables), tables)
 
 
 def stream_mx_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each domain's mail verdict current as DNS answers arrive."""
+    """The continuous form of ``mx_verdicts``, with the time at which each domain was last checked."""
     return backfill(TrackMxVerdicts(Folder.for_job(spark, "mx-verdicts", out_dir)), Tables(spark, data_dir))
 
 
 def stream_catalogue_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply edits to the stored service catalogue as they arrive."""
+    """The continuous form of ``catalogue_upsert``, with the same result in whatever order the edits come."""
     tables = Tables(spark, data_dir)
     return backfill(EditCatalogue(Folder.for_job(spark, "catalogue", out_dir), tables.or_empty("services")), tables)
 
 
 def stream_report_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Triage reports as they are opened, and tie each to the first report on its domain."""
+    """The continuous form of ``report_triage``. Each report points to its domain's first, so one answer serves all."""
     tables = Tables(spark, data_dir)
     return backfill(TriageReports(Folder.for_job(spark, "triage", out_dir), tables), tables)

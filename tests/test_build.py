@@ -112,6 +112,16 @@ def test_debug_mode_fails_without_publishing(spark, data, out):
     assert not local(out).exists()
 
 
+def test_a_parser_written_in_python_takes_part_in_the_build(spark, data, out):
+    spark.udf.register("split_at_bars", lambda text: text and text.split("|"), "array<string>")
+    folder = data(
+        feeds=[*TABLES["feeds"], (7, "piped", "bars")],
+        payloads=[*TABLES["payloads"], (7, 7, 7, 1, at(), 200, b"Bar.test|good.test|junk")],
+    )
+    options = BuildOptions(quiet=True, parsers={"bars": lambda text, feeds: f"split_at_bars({text})"})
+    assert published_files(build_lists(spark, folder, out, options).folder)["domains"] == ["bar.test", *LISTED]
+
+
 def test_own_files_replace_the_remote_lists(spark, data, out, tmp_path):
     (tmp_path / "hosts.txt").write_text("# mine\nmine.test\n")
     (tmp_path / "allow.txt").write_text("")
