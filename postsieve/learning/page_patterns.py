@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.hosts import normalise
 from postsieve.functions.sql import exprs, literal
 from postsieve.operators.payloads import parse
-from postsieve.scale.joins import join_side, lookup
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.stages import pin
 from postsieve.sources.fetches import Fetches
@@ -28,11 +28,9 @@ def learn_patterns(
     then run as a feed's pattern would be; the counts say what it recovers from the broken pages.
     """
     broken = _broken_pages(fetches)
-    known = join_side(known_hosts.selectExpr("host", "true AS known"))
+    known = JoinSide.of(known_hosts.selectExpr("host", "true AS known"))
     proposals = (
-        _spots(broken)
-        .distinct()
-        .join(known, "host", "left")
+        lookup(_spots(broken).distinct(), known, "host")
         .groupBy("feed_id", "pattern")
         .agg(*exprs("count(known) AS known", "count(*) AS found"))
         .where(f"known >= {min_known} AND known >= {min_share} * found")
@@ -40,10 +38,9 @@ def learn_patterns(
     best = first_rows(proposals, ["feed_id"], "known DESC, found, pattern", 1).select("feed_id", "pattern")
     finds = f"transform(regexp_extract_all(text, pattern, 1), find -> {normalise('find')})"
     valid = f"filter({finds}, host -> {suffixes.is_valid_host('host')})"
+    tried = lookup(broken, best, "feed_id", "inner").selectExpr("* EXCEPT (text)", f"explode_outer({valid}) AS host")
     return (
-        lookup(broken, best, "feed_id", "inner")
-        .selectExpr("* EXCEPT (text)", f"explode_outer({valid}) AS host")
-        .join(known, "host", "left")
+        lookup(tried, known, "host")
         .groupBy("feed_id", "pattern")
         .agg(
             *exprs(

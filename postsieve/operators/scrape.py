@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.sql import NO_STRINGS, exprs, let
-from postsieve.scale.joins import join_side, lookup
+from postsieve.scale.joins import JoinSide, lookup
 
 PATIENCE = 4
 MAX_POLL_ROWS = 1_000
@@ -33,10 +33,9 @@ def mark_stops(payloads: DataFrame, patience: int = PATIENCE, max_poll_rows: int
     )
     if long_polls.isEmpty():
         return _mark_short_polls(payloads, patience)
-    long_polls = join_side(long_polls)
-    return _mark_short_polls(payloads.join(long_polls, POLL, "left_anti"), patience).unionByName(
-        _mark_long_polls(payloads.join(long_polls, POLL, "left_semi"), patience)
-    )
+    long_polls = JoinSide.of(long_polls)
+    short, long = (lookup(payloads, long_polls, POLL, how) for how in ("left_anti", "left_semi"))
+    return _mark_short_polls(short, patience).unionByName(_mark_long_polls(long, patience))
 
 
 def _mark_short_polls(payloads: DataFrame, patience: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Sign-ups are the largest table, and one host or one site may hold a large share of it. So they are cut down
 to the needed columns before repeats are dropped, are aggregated before any window, and meet lists only
-as a measured ``join_side``.
+through ``lookup``.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from postsieve.functions.encodings import idna_host
 from postsieve.functions.hosts import address_host, address_mailbox
 from postsieve.functions.sql import exprs
 from postsieve.functions.times import instant_literal, utc_day
-from postsieve.scale.joins import join_side, lookup, union_all
+from postsieve.scale.joins import JoinSide, lookup, union_all
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.stages import pin, together
 from postsieve.sources.releases import Release
@@ -57,11 +57,11 @@ def with_signups(hosts: DataFrame, signups: DataFrame) -> DataFrame:
 def screen(rows: DataFrame, release: Release) -> DataFrame:
     """Add the ``verdict`` on each row's ``host``, one of ``VERDICTS``. Subdomains of listed hosts pass."""
     verdict = "if(host IS NULL, 'malformed', coalesce(verdict, 'unlisted')) AS verdict"
-    return rows.join(release.verdict_side, "host", "left").selectExpr(*rows.columns, verdict)
+    return lookup(rows, release.verdict_side, "host").selectExpr(*rows.columns, verdict)
 
 
 def throwaway_only(rows: DataFrame, release: Release) -> DataFrame:
-    return rows.join(release.listed_side, "host", "left_semi")
+    return lookup(rows, release.listed_side, "host", "left_semi")
 
 
 def screen_with_overrides(signups: DataFrame, release: Release, overrides: DataFrame) -> DataFrame:
@@ -105,24 +105,19 @@ def screen_as_of(signups: DataFrame, spells: DataFrame, releases: DataFrame) ->
     by_day = releases.selectExpr("released_at", f"explode({days_in_force}) AS day").groupBy("day")
     by_host = spells.groupBy("host")
     releases_of_day, spells_of_host = together(
-        lambda: join_side(by_day.agg(F.expr("collect_list(released_at) AS of_day"))),
-        lambda: join_side(by_host.agg(F.expr("collect_list(struct(listed_from, listed_until)) AS spells"))),
+        lambda: JoinSide.of(by_day.agg(F.expr("collect_list(released_at) AS of_day"))),
+        lambda: JoinSide.of(by_host.agg(F.expr("collect_list(struct(listed_from, listed_until)) AS spells"))),
     )
     in_force = f"if(signed_up_at >= {newest}, {newest}, array_max(filter(of_day, t -> t <= signed_up_at)))"
     covers = "s.listed_from <= signed_up_at AND (s.listed_until IS NULL OR signed_up_at < s.listed_until)"
-    return (
-        each_once(signups, "signed_up_at")
-        .where("host IS NOT NULL")
-        .selectExpr("*", f"{utc_day('signed_up_at')} AS day")
-        .join(releases_of_day, "day", "left")
-        .join(spells_of_host, "host", "left")
-        .selectExpr(
-            "signup_id",
-            "host",
-            f"{in_force} AS released_at",
-            f"coalesce(exists(spells, s -> {covers}), false) AS listed_then",
-            "if(listed_then, NULL, array_min(filter(spells.listed_from, t -> t > signed_up_at))) AS caught_at",
-        )
+    dated = each_once(signups, "signed_up_at").selectExpr("*", f"{utc_day('signed_up_at')} AS day")
+    with_releases = lookup(dated.where("host IS NOT NULL"), releases_of_day, "day")
+    return lookup(with_releases, spells_of_host, "host").selectExpr(
+        "signup_id",
+        "host",
+        f"{in_force} AS released_at",
+        f"coalesce(exists(spells, s -> {covers}), false) AS listed_then",
+        "if(listed_then, NULL, array_min(filter(spells.listed_from, t -> t > signed_up_at))) AS caught_at",
     )
 
 
@@ -151,11 +146,9 @@ def account_hosts(signups: DataFrame) -> DataFrame:
 
 def account_quality(signups: DataFrame, release: Release) -> DataFrame:
     """Per site, how many accounts now have a real address, and how many switched to a throwaway one."""
-    listed = release.listed_side
+    accounts = lookup(account_hosts(signups), release.listed_side, "host")
     return (
-        account_hosts(signups)
-        .join(listed, "host", "left")
-        .join(listed.toDF("first_host", "first_listed"), "first_host", "left")
+        lookup(accounts, release.listed_side.renamed("first_host", "first_listed"), "first_host")
         .groupBy("site_id")
         .agg(
             *exprs(

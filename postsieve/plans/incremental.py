@@ -47,12 +47,13 @@ class HostStore:
         days = sorted(polls.groupBy(*exprs("unix_date(day) AS day")).agg(*spans).collect())
         plan = list(batched(days, ceil(len(days) / batches) or 1))[:stop_after]
         for batch in plan:
-            # The time span lets the scan skip other days. Polls are matched after parsing, so no body is shuffled.
+            # The time span lets the scan skip other days.
             began, ended = instant_literal(batch[0].began), instant_literal(max(day.ended for day in batch))
             in_span = fetches.payloads.where(f"fetched_at >= {began} AND fetched_at <= {ended}")
             due = polls.where(one_of("unix_date(day)", (day.day for day in batch)))
             parsed = extract_hosts(Fetches(fetches.feeds, in_span), suffixes.is_valid_host)
-            self._merge(Harvest(fetches.feeds, pin(lookup(parsed, due.select(POLL), POLL, "left_semi"))), due)
+            # Spark would move a semi join ahead of the parsing, where it might shuffle bodies.
+            self._merge(Harvest(fetches.feeds, pin(lookup(parsed, due.select(POLL), POLL, "inner"))), due)
         return len(plan)
 
     def _merge(self, harvest: Harvest, polls: DataFrame) -> None:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.scale.joins import join_side
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.stages import write_out
 
 
@@ -24,7 +24,7 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS low"
-        merges = join_side(
+        merges = JoinSide.of(
             edges.selectExpr("explode(array(a, b)) AS _node", lower_end)
             .groupBy("_node")
             .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS _into"))
@@ -37,10 +37,10 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     # Composing the passes from the last and smallest one backwards touches the rows only once.
     labels = passes.pop()
     for merges in reversed(passes):
-        labels = join_side(_merged(merges, "_into", labels))
+        labels = JoinSide.of(_merged(merges.table, "_into", labels))
     return _merged(rows, node, labels)
 
 
-def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _merged(rows: DataFrame, column: str, merges: JoinSide) -> DataFrame:
     columns = (f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
-    return rows.join(merges.toDF(column, "_label"), column, "left").selectExpr(*columns)
+    return lookup(rows, merges.renamed(column, "_label"), column).selectExpr(*columns)

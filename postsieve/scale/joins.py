@@ -1,44 +1,66 @@
 """Joins with a big table, in which one key may dominate. Nothing is broadcast before its size is known."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from postsieve.scale.stages import pin_measured
 
-BROADCAST_SETTING = "spark.postsieve.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# For sessions that leave that setting alone. Spark's own default is lower because it is meant for estimates.
+DEFAULT_BROADCAST_LIMIT = "64m"
 # What a row and each of its fields take in a hash table, besides the contents of strings and collections.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
 
 
-def join_side(table: DataFrame) -> DataFrame:
-    """Checkpoint and measure the smaller side of a join, and mark it for broadcast only if it fits.
+@dataclass(frozen=True)
+class JoinSide:
+    """The smaller side of a join, checkpointed and measured. Make one to use a table in several lookups."""
 
-    A side that does not fit is joined by shuffle, and adaptive execution splits the partitions of hot keys.
-    It can do so only if both sides come straight from a shuffle of their own, which the checkpoint
-    ensures: an aggregate that is already partitioned by the key would prevent it.
-    """
-    sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(table.columns))] + [
-        f"coalesce(octet_length(CAST({field.name} AS string)), 0L)"
-        for field in table.schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-    ]
-    pinned, measured = pin_measured(table, size=f"sum({' + '.join(sizes)})")
-    return F.broadcast(pinned) if (measured["size"] or 0) <= _broadcast_limit(table) else pinned.hint("merge")
+    table: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "JoinSide":
+        sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(table.columns))] + [
+            f"coalesce(octet_length(CAST({field.name} AS string)), 0L)"
+            for field in table.schema
+            if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+        ]
+        pinned, measured = pin_measured(table, size=f"coalesce(sum({' + '.join(sizes)}), 0)")
+        return cls(pinned, measured["size"] <= broadcast_limit(table.sparkSession))
+
+    def renamed(self, *columns: str) -> "JoinSide":
+        return JoinSide(self.table.toDF(*columns), self.fits_broadcast)
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; negative if nothing may."""
+    setting = spark.conf.get(BROADCAST_SETTING, DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table so that no hot key lands in one task; see ``join_side``."""
-    return rows.join(join_side(table), [on] if isinstance(on, str) else list(on), how)
+def lookup(rows: DataFrame, table: DataFrame | JoinSide, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table with few rows per key, so that no hot key of the rows lands in one task.
+
+    A table that fits is broadcast. Any other is joined by shuffle, and adaptive execution splits the
+    partitions of hot keys. It does so only on two conditions, which are both arranged here. Each side must
+    come straight from a shuffle of its own, which the checkpoint ensures. And no later step may rely on
+    the join's partitioning, which an extra key that is dropped again rules out.
+    """
+    side = table if isinstance(table, JoinSide) else JoinSide.of(table)
+    keys = [on] if isinstance(on, str) else list(on)
+    if side.fits_broadcast:
+        return rows.join(F.broadcast(side.table), keys, how)
+    left, right = (half.selectExpr("*", f"hash(string({keys[0]})) AS _extra_key") for half in (rows, side.table))
+    return left.join(right.hint("merge"), [*keys, "_extra_key"], how).drop("_extra_key")
 
 
 def narrowed(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -49,7 +71,7 @@ def narrowed(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     low, high, keys = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     in_range = history.where(f"{key} >= {low} AND {key} <= {high}" if keys else "false")
-    if keys * (_ROW_BYTES + _FIELD_BYTES) > _broadcast_limit(history):
+    if keys * (_ROW_BYTES + _FIELD_BYTES) > broadcast_limit(history.sparkSession):
         return in_range
     return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
 

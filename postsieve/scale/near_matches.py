@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.scale.joins import join_side, lookup
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.stages import pin, together
 
 PARTS = 4
@@ -20,7 +20,7 @@ def one_edit_apart(rows: DataFrame, text: str, targets: DataFrame, target: str)
     near_lengths = ", ".join(_outlines(text, f"(length({text}) + {change})") for change in (-1, 0, 1))
     rows = rows.selectExpr("*", f"explode(array({near_lengths})) AS _key")
     targets = targets.selectExpr("*", f"explode(array({_outlines(target, f'length({target})')})) AS _key")
-    on_both_sides = join_side(
+    on_both_sides = JoinSide.of(
         rows.selectExpr("_key", "1 AS side")
         .union(targets.selectExpr("_key", "2"))
         .groupBy("_key")
@@ -29,7 +29,7 @@ def one_edit_apart(rows: DataFrame, text: str, targets: DataFrame, target: str)
     )
 
     def with_variants(outlined: DataFrame, variants: str) -> DataFrame:
-        likely = outlined.join(on_both_sides, "_key", "left_semi").drop("_key").distinct()
+        likely = lookup(outlined, on_both_sides, "_key", "left_semi").drop("_key").distinct()
         return likely.selectExpr("*", f"explode({variants}) AS _key")
 
     pairs = lookup(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.sql import literal
-from postsieve.scale.joins import join_side
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.ordering import first_rows
 
 # Sets up to this size are kept whole; beyond it a similarity has a standard error of at most 0.016.
@@ -53,13 +53,10 @@ def estimate_similarities(signed: DataFrame, owner: str, owners: Sequence[int |
     Up to the last hash of a full signature, both signatures are complete, and so a fair sample of the sets.
     """
     hashes = signed.selectExpr(owner, "explode(signature) AS hash")
-    side = join_side(signed.select(owner, "signature"))
+    side = JoinSide.of(signed.select(owner, "signature"))
     reach = f"least(get(of_a, {SIGNATURE_SIZE - 1}), get(of_b, {SIGNATURE_SIZE - 1}))"
     sampled = f"size(filter(concat(of_a, of_b), hash -> coalesce(hash <= {reach}, true))) - shared"
-    return (
-        shared_counts(memberships(hashes, owner, "hash"), owners)
-        .where("a < b")
-        .join(side.toDF("a", "of_a"), "a")
-        .join(side.toDF("b", "of_b"), "b")
-        .selectExpr("a", "b", f"shared / ({sampled}) AS similarity")
-    )
+    pairs = shared_counts(memberships(hashes, owner, "hash"), owners).where("a < b")
+    for end in ("a", "b"):
+        pairs = lookup(pairs, side.renamed(end, f"of_{end}"), end)
+    return pairs.selectExpr("a", "b", f"shared / ({sampled}) AS similarity")

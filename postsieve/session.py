@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins that are too big to broadcast rely on adaptive execution to split hot keys,
-    # also where that costs a later step its partitioning.
+    # Joins that are too big to broadcast rely on adaptive execution to split hot keys. Both are defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Filters on time reach the scan only for this type.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark removes a checkpoint once nothing refers to it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

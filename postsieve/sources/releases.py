@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.sql import exprs, literal, one_of
 from postsieve.functions.text import strip
 from postsieve.functions.times import instant_literal
-from postsieve.scale.joins import join_side, union_all
+from postsieve.scale.joins import JoinSide, union_all
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.storage.text_files import read_lines
@@ -84,12 +84,12 @@ class Release:
 
     @cached_property
     def listed_side(self) -> DataFrame:
-        """``listed`` as a ``join_side``, made once however many joins or batches use this release."""
-        return join_side(self.listed())
+        """``listed`` as a ``JoinSide``, made once however many joins or batches use this release."""
+        return JoinSide.of(self.listed())
 
     @cached_property
     def verdict_side(self) -> DataFrame:
-        return join_side(self.verdicts())
+        return JoinSide.of(self.verdicts())
 
     def claims(self) -> DataFrame:
         """The distinct ``src`` and ``host`` pairs of the source map, with the ``copies`` of their line."""

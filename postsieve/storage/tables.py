@@ -26,7 +26,7 @@ def save_table(rows: DataFrame, folder: Folder, file_format: Literal["parquet",
     options = _EXACT_JSON if file_format == "json" else {}
     with Versions(folder).writing() as version:
         rows.write.save(version.path, file_format, **options)
-    return folder.spark.read.load(version.path, file_format, rows.schema, **options)
+    return folder.spark.read.load(version.path, file_format, rows.schema)
 
 
 def current_path(spark: SparkSession, path: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import POLL, mark_stops, poll_decisions
-from postsieve.scale.joins import narrowed
+from postsieve.scale.joins import lookup, narrowed
 from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
@@ -80,7 +80,7 @@ class AnnounceNewHosts(_PayloadJob):
         sightings = harvest.payloads.where(self.feeds.naming_hosts().condition).selectExpr(
             "explode(hosts) AS host", "fetched_at AS first_seen", "payload_id", "feed_id"
         )
-        unlisted = sightings.join(listed, "host", "left_anti")
+        unlisted = lookup(sightings, listed, "host", "left_anti")
         together(
             lambda: self.hosts.keep_best(unlisted, "min", "first_seen, payload_id", batch_id),
             lambda: self.quarantine.upsert(harvest.quarantine(), batch_id),

@@ -11,7 +11,7 @@ from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import mark_stops
 from postsieve.operators.source_value import cover_order, trust_scores
 from postsieve.scale.components import label_components
-from postsieve.scale.joins import BROADCAST_SETTING, lookup, narrowed
+from postsieve.scale.joins import BROADCAST_SETTING, broadcast_limit, lookup, narrowed
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.ordering import number_rows, running_total
 from postsieve.scale.overlaps import signatures
@@ -37,7 +37,6 @@ def as_if_large(settings):
     settings(
         {
             BROADCAST_SETTING: -1,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
@@ -78,11 +77,18 @@ def test_a_small_side_is_broadcast_and_a_large_one_gets_its_hot_key_split(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    joined = lookup(rows, table, "key")
+    # The distinct could reuse a partitioning by key, which must not keep Spark from splitting.
+    joined = lookup(rows, table, "key").distinct()
     assert joined.toArrow().num_rows == 90_000
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_the_sessions_broadcast_threshold_is_obeyed(spark, settings):
+    for setting, limit in {"-1": -1, "10MB": 10 * 2**20, "512b": 512}.items():
+        settings({BROADCAST_SETTING: setting})
+        assert broadcast_limit(spark) == limit
+
+
 def test_a_history_is_narrowed_to_a_batch_without_a_shuffle(spark, settings):
     history, batch = spark.range(-9, 9), frame("id bigint", [(-2,), (1,), (1,)])
     assert "hashpartitioning" not in plan_of(narrowed(history, batch, "id"))

@@ -8,7 +8,7 @@ from postsieve.scale.ordering import number_rows
 from postsieve.storage.folders import Folder, Versions, shared_folder
 from postsieve.storage.tables import DailyTable, KeyedTable, LogTable, load_table, save_table
 from postsieve.storage.text_files import read_lines, write_json_array, write_json_object, write_lines
-from tests.support.rows import assert_same_rows, file_text, frame
+from tests.support.rows import assert_same_rows, at, file_text, frame
 
 PAIRS = "key string, value int"
 
@@ -38,6 +38,11 @@ def test_a_new_version_replaces_the_old_one_only_when_finished(spark, folder):
     assert_same_rows(load_table(spark, folder.path), [("c", 3)])
 
 
+def test_json_records_read_back_equal(folder):
+    rows = [(at(microseconds=1), 'a\n"\0é', []), (None, "", None)]
+    assert_same_rows(save_table(frame("time timestamp, text string, items array<string>", rows), folder, "json"), rows)
+
+
 def test_appending_a_version_again_supersedes_it(folder):
     log = LogTable(folder, PAIRS)
     for version, row in [(0, ("a", 1)), (1, ("lost", 2)), (1, ("b", 2))]:
