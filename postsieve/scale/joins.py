@@ -51,9 +51,8 @@ def lookup(rows: DataFrame, table: DataFrame | JoinSide, on: str | Sequence[str]
     """Join rows to a table with few rows per key, so that no hot key of the rows lands in one task.
 
     A table that fits is broadcast. Any other is joined by shuffle, and adaptive execution splits the
-    partitions of hot keys. It does so only on two conditions, which are both arranged here. Each side must
-    come straight from a shuffle of its own, which the checkpoint ensures. And no later step may rely on
-    the join's partitioning, which an extra key that is dropped again rules out.
+    partitions of hot keys. It does so only if each side comes straight from a shuffle of its own and no
+    later step relies on the join's partitioning. An extra key, dropped again at once, ensures both.
     """
     side = table if isinstance(table, JoinSide) else JoinSide.of(table)
     keys = [on] if isinstance(on, str) else list(on)

@@ -33,7 +33,10 @@ def file_body(file: Folder) -> DataFrame:
     """One row with the file's bytes as ``body``, which is null if the file is absent."""
     if not file.exists():
         return file.spark.sql("SELECT binary(NULL) AS body")
-    return file.spark.read.format("binaryFile").load(file.path).selectExpr("coalesce(first(content), X'') AS body")
+    contents = file.spark.read.format("binaryFile").load(file.path)
+    if len(contents.inputFiles()) != 1:
+        raise ValueError(f"{file.path} must be a single file whose name starts with neither '.' nor '_'.")
+    return contents.selectExpr("coalesce(first(content), X'') AS body")
 
 
 def with_file_folder(fetches: Fetches, folder: Folder) -> Fetches:

@@ -1,5 +1,7 @@
 import io
 
+import pytest
+
 from postsieve.cli import jobs, main
 from postsieve.storage.tables import current_path, load_table
 from tests.support.rows import at, write_tables
@@ -39,6 +41,8 @@ def test_single_files_are_verified(tmp_path, capsys):
     assert main(["verify-file", str(tmp_path / "absent.json")]) == 1
     assert main(["verify-file", str(tmp_path / "hosts.txt")]) == 1
     assert "3|not a host" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="single file"):
+        main(["verify-file", str(tmp_path)])
 
 
 def test_edits_add_up_in_the_stored_catalogue(spark, tmp_path, monkeypatch):
