@@ -6,7 +6,7 @@ from math import log, prod
 
 from pyspark.sql import DataFrame
 
-from postsieve.functions.sql import exprs, literal
+from postsieve.functions.sql import literal
 from postsieve.scale.joins import lookup
 from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.suffixes import SuffixRules
@@ -25,7 +25,8 @@ def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10)
 
     A family is a template in which ``*`` stands for any letters and ``#`` for any digits, such as
     ``snap*#.co.zz``. It keeps the public suffix and the words that many names begin or end with. For a
-    subdomain it keeps everything but the first label. Families of ``bulk_hosts`` or more are ``bulk``.
+    subdomain it keeps everything but the first label. A family of ``bulk_hosts`` or more is ``bulk``, unless
+    its hosts have nothing in common but their public suffix.
     """
     split = pin(suffixes.split(hosts)).where("registrable IS NOT NULL")
     split = split.selectExpr("*", "substring_index(registrable, '.', 1) AS name")
@@ -39,9 +40,10 @@ def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10)
     of_domain = f"concat({opener}, {_shape(middle)}, {closer}, {_shape(digits)}, '.', suffix)"
     first_label = "substring_index(host, '.', 1)"
     of_subdomain = f"concat({_shape(first_label)}, substring(host, instr(host, '.')))"
-    members = pin(split.selectExpr("host", f"if(host = registrable, {of_domain}, {of_subdomain}) AS family"))
-    sizes = members.groupBy("family").agg(*exprs("count(*) AS family_hosts", f"count(*) >= {bulk_hosts} AS bulk"))
-    return lookup(members, sizes, "family").select("host", "family", "family_hosts", "bulk")
+    members = pin(split.selectExpr("host", "suffix", f"if(host = registrable, {of_domain}, {of_subdomain}) AS family"))
+    bulk = f"count >= {bulk_hosts} AND family != concat('*.', suffix) AS bulk"
+    sized = lookup(members, members.groupBy("family").count(), "family")
+    return sized.selectExpr("host", "family", "count AS family_hosts", bulk)
 
 
 def leading_words(names: DataFrame) -> list[str]:

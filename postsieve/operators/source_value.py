@@ -65,11 +65,8 @@ def _trust_by_matrix(combinations: DataFrame, sources: list[str], steps: int) ->
 
 
 def _trust_by_joins(combinations: DataFrame, steps: int) -> DataFrame:
-    edges = pin(
-        combinations.selectExpr("*", "monotonically_increasing_id() AS combination").selectExpr(
-            "combination", "items", "explode(owners) AS src"
-        )
-    )
+    numbered = combinations.withColumn("combination", F.monotonically_increasing_id())
+    edges = pin(numbered.selectExpr("combination", "items", "explode(owners) AS src"))
     scores = edges.groupBy("src").agg(*exprs("sum(items) AS hosts", "1D AS trust"))
     means = exprs("sum(items) AS hosts", "sum(belief * items) / sum(items) AS trust")
     for _ in range(steps):

@@ -34,6 +34,8 @@ def spark(pytestconfig):
         # Small tables spend their time in planning, where the optimising JIT compiler costs more than it gains.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
+        # The recovery tests make the same stage fail again and again.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         # Days and hours are in UTC whatever the session's zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf")))

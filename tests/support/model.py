@@ -524,9 +524,8 @@ class Cataloguing(Parsing):
                 return ["mx_not_list"], ["hosts"]
             case {"hosts": list()}:
                 wrong = [name for name, choices in CHOICES.items() if (fields.get(name) or choices[0]) not in choices]
-                return [
-                    f"unknown_{name.split('_')[-1]}" for name in wrong
-                ], [f for f in ("hosts", "mx_hosts") if f in fields]
+                errors = [f"unknown_{name.split('_')[-1]}" for name in wrong]
+                return errors, [field for field in ("hosts", "mx_hosts") if field in fields]
         return ["no_hosts" if type(fields) is dict else "service_not_object"], []
 
     def host_file_errors(self):

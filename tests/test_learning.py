@@ -66,16 +66,14 @@ def test_planted_naming_schemes_are_found():
         names = ("".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(count))
         return {template.replace("*", name).replace("#", str(rng.randrange(100))): template for name in names}
 
-    planted = hosts("*.test", 600) | hosts("snap*.co.zz", 40) | hosts("*-inbox#.test", 30) | hosts(
-        "*.box.owner.test", 12
-    )
-    planted |= hosts("#*.test", 2)
+    bulk = hosts("snap*.co.zz", 40) | hosts("*-inbox#.test", 30) | hosts("*.box.owner.test", 12)
+    planted = bulk | hosts("*.test", 600) | hosts("#*.test", 2)
     sizes = {family: list(planted.values()).count(family) for family in set(planted.values())}
     found = name_families(
         frame("host string", zip([*planted, "co.zz", "no.suffix"])),
         SuffixRules([("test", "normal"), ("co.zz", "normal")]),
     )
-    assert_same_rows(found, [(host, family, sizes[family], sizes[family] >= 10) for host, family in planted.items()])
+    assert_same_rows(found, [(host, family, sizes[family], host in bulk) for host, family in planted.items()])
 
 
 def test_a_learned_pattern_reads_pages_it_has_not_seen(spark, tmp_path):
