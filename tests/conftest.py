@@ -1,11 +1,14 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from postsieve.session import session_builder
 from tests.support import awkward
-from tests.support.rows import write_tables
+from tests.support.rows import tuples, write_tables
 
 
 def pytest_addoption(parser):
@@ -19,7 +22,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "table_set" in metafunc.fixturenames:
-        metafunc.parametrize("table_set", metafunc.config.getoption("--tables").split(","), scope="session")
+        chosen = metafunc.config.getoption("--tables").split(",") + getattr(metafunc.module, "MORE_TABLE_SETS", [])
+        metafunc.parametrize("table_set", list(dict.fromkeys(chosen)))
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -56,6 +60,28 @@ def data_folder(spark, tmp_path_factory):
     return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@pytest.fixture(scope="module")
+def finished(request, spark, data_folder, tmp_path_factory):
+    """Gives the ``rows`` and the ``out_dir`` of the job of a test with the parameters ``job`` and ``table_set``.
+
+    On small tables a job mostly plans, so all the jobs of a module run side by side.
+    """
+
+    def run(job, table_set, out_dir):
+        options = {"out_dir": str(out_dir)} if "out_dir" in inspect.signature(job).parameters else {}
+        return SimpleNamespace(rows=tuples(job(spark, data_folder(table_set), **options)), out_dir=out_dir)
+
+    cases = [
+        (test.callspec.params["job"], test.callspec.params["table_set"])
+        for test in request.session.items
+        if test.module is request.module and "finished" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        running = {case: pool.submit(run, *case, tmp_path_factory.mktemp("out")) for case in cases}
+        yield lambda *case: running[case].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -13,6 +13,9 @@ from postsieve.storage.tables import load_table
 from tests.support.model import Model, page_finds
 from tests.support.rows import assert_same_rows, at, frame, tuples, write_tables
 
+# Only these tables have enough held-out hosts for the higher quality bar.
+MORE_TABLE_SETS = ["sf0.1"]
+
 
 def labels_by_name(model):
     return dict.fromkeys(map(str.lower, model.listed), 1) | {row[-1]: 0 for row in model.sql("service_hosts")}
@@ -29,15 +32,14 @@ def labels_by_behaviour(model):
         (learning.host_behaviour_classifier, labels_by_behaviour, 0.7),
     ],
 )
-@pytest.mark.parametrize("size", ["awkward", "sf0.01", "sf0.1"])
-def test_classifiers_rank_held_out_hosts(spark, data_folder, size, tmp_path, job, labels, least_area):
-    scored = tuples(job(spark, data_folder(size), str(tmp_path)))
-    assert_same_rows([row[:2] for row in scored], labels(Model(data_folder(size))).items())
+def test_classifiers_rank_held_out_hosts(spark, data_folder, table_set, finished, job, labels, least_area):
+    scored = finished(job, table_set).rows
+    assert_same_rows([row[:2] for row in scored], labels(Model(data_folder(table_set))).items())
     assert all(0 <= score <= 1 for *_, score in scored)
     others, throwaway = ([row[3] for row in scored if row[1:3] == (label, True)] for label in (0, 1))
     wins = [(high > low) + (high == low) / 2 for high in throwaway for low in others]
     area = sum(wins) / len(wins) if wins else None
-    reported = load_table(spark, str(tmp_path / "quality"))
+    reported = load_table(spark, finished(job, table_set).out_dir / "quality")
     assert tuples(reported) == [(len(throwaway), len(others), pytest.approx(area, abs=0.01))]
     if (fewest := min(len(others), len(throwaway))) >= 50:
         assert area >= (0.75 if fewest >= 500 else least_area)
