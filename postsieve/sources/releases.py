@@ -83,12 +83,12 @@ class Release:
         return self.lines(LIST_FILE, STRICT_FILE).groupBy(F.expr("line AS host")).agg(F.expr(verdict))
 
     @cached_property
-    def listed_side(self) -> DataFrame:
+    def listed_side(self) -> JoinSide:
         """``listed`` as a ``JoinSide``, made once however many joins or batches use this release."""
         return JoinSide.of(self.listed())
 
     @cached_property
-    def verdict_side(self) -> DataFrame:
+    def verdict_side(self) -> JoinSide:
         return JoinSide.of(self.verdicts())
 
     def claims(self) -> DataFrame:
@@ -102,17 +102,19 @@ class Release:
 
 
 class ReleaseWatch:
-    """Gives the current release on each call, and the same object for as long as it stays current."""
+    """Gives the current release on each call. The archive is read again only when its files have changed."""
 
     def __init__(self, tables: Tables):
         self._tables = tables
-        self._last: Release | None = None
+        self._archive = Folder(tables.spark, tables.path("published_lines"))
+        self._seen: tuple[int, int] | None = None
+        self._release: Release | None = None
 
     def __call__(self) -> Release:
-        current = Release.read(self._tables)
-        if self._last is None or self._last.released_micros != current.released_micros:
-            self._last = current
-        return self._last
+        state = self._archive.size(), self._archive.modified_at()
+        if state != self._seen:
+            self._seen, self._release = state, Release.read(self._tables)
+        return self._release
 
 
 def stripped_lines(raw_lines: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_DONE = "_DONE"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -28,6 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def arrow_uri(uri: str) -> str:
+    """A path with its scheme as Hadoop spells it, spelled for ``pyarrow.fs.FileSystem.from_uri``."""
+    scheme, rest = uri.split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few file system calls that Spark's readers and writers do not offer."""
@@ -54,6 +64,19 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve(self.path)
+        return system.isFile(path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if there is none."""
+        system, path = self._resolve(self.path)
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+    def modified_at(self) -> int:
+        system, path = self._resolve(self.path)
+        return system.getFileStatus(path).getModificationTime()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this one that match a glob pattern, relative to it."""
         system, path = self._resolve(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + "/" + pattern)
@@ -61,24 +84,23 @@ class Folder:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file here. It fails if the file exists, so two writers cannot both succeed."""
+    def mark(self, name: str, note: str = "") -> None:
+        """Create a small file here. It fails if the file exists, so two writers cannot both succeed."""
         system, path = self._resolve(f"{self.path}/{name}")
-        system.create(path, False).close()
+        with closing(system.create(path, False)) as file:
+            file.write(note.encode())
+
+    def note(self, name: str) -> str:
+        """What ``mark`` wrote."""
+        system, path = self._resolve(f"{self.path}/{name}")
+        with closing(system.open(path)) as file:
+            return file.readAllBytes().decode()
 
     def _resolve(self, text: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-@dataclass(frozen=True)
-class Version:
-    number: int
-    folder: Folder
-    whole: bool
-    """True if it replaces all earlier versions, false if it holds changes to them."""
-
-
 class Versions:
     """The numbered, write-once sub-folders of one output, for one writer at a time.
 
@@ -90,27 +112,31 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def committed(self, before: int | None = None) -> list[Version]:
-        """The finished versions in order, optionally only those below a number."""
-        last_attempts = {}
-        for found in self.folder.find("version=*/_DONE_*"):
-            name, marker = found.split("/")
-            number = int(name.removeprefix("version=").split("_")[0])
-            if before is None or number < before:
-                last_attempts[number] = Version(number, self.folder / name, marker == "_DONE_WHOLE")
-        return list(last_attempts.values())
-
-    def latest(self) -> Folder | None:
-        versions = self.committed()
-        return versions[-1].folder if versions else None
+    def latest(self, before: int | None = None) -> Folder | None:
+        """The newest finished version, optionally below a number. The one just below is found without a listing."""
+        if before == 0:
+            return None
+        finished = [] if before is None else [tried for tried in self._attempts(before - 1) if (tried / _DONE).exists()]
+        finished = finished or [folder for number, folder in self._listed() if before is None or number < before]
+        return finished[-1] if finished else None
 
     def next_number(self) -> int:
-        return max((version.number + 1 for version in self.committed()), default=0)
+        return max((number + 1 for number, _ in self._listed()), default=0)
 
     @contextmanager
-    def writing(self, number: int | None = None, whole: bool = True) -> Iterator[Folder]:
+    def writing(self, number: int | None = None) -> Iterator[Folder]:
         """Hand out a new folder, and commit it if the block ends without an error."""
-        stem = f"version={self.next_number() if number is None else number:08d}"
-        folder = self.folder / f"{stem}_{len(self.folder.find(stem + '_*')):04d}"
+        number = self.next_number() if number is None else number
+        folder = self._attempt(number, len(self._attempts(number)))
         yield folder
-        folder.mark("_DONE_WHOLE" if whole else "_DONE_CHANGES")
+        folder.mark(_DONE)
+
+    def _attempt(self, number: int, attempt: int) -> Folder:
+        return self.folder / f"version={number:08d}_{attempt:04d}"
+
+    def _attempts(self, number: int) -> list[Folder]:
+        return list(takewhile(Folder.exists, (self._attempt(number, attempt) for attempt in count())))
+
+    def _listed(self) -> list[tuple[int, Folder]]:
+        names = (found.split("/")[0] for found in self.folder.find(f"version=*/{_DONE}*"))
+        return [(int(name.removeprefix("version=").split("_")[0]), self.folder / name) for name in names]

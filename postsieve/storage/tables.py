@@ -1,6 +1,8 @@
 """Parquet tables that jobs replace, append to or upsert into, one version per write."""
 
+import json
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal
 
@@ -8,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.scale.joins import lookup, narrowed
+from postsieve.scale.joins import JoinSide, lookup, narrowed
 from postsieve.scale.stages import pin
-from postsieve.storage.folders import Folder, Version, Versions
+from postsieve.storage.folders import Folder, Versions
 
+_LAYOUT = "_LAYOUT.json"
 # Spark's JSON writer would cut timestamps to milliseconds.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -42,97 +45,148 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, path))
 
 
+def bucket_of(spark: SparkSession, column: str, buckets: int | None = None) -> str:
+    """A partitioning by hash, by default into as many buckets as the cluster has cores."""
+    return f"pmod(xxhash64(string({column})), {buckets or spark.sparkContext.defaultParallelism})"
+
+
+@dataclass
+class _Layout:
+    partition: str
+    pieces: dict[str, list[str]]
+
+    def of(self, partitions: Iterable[str]) -> list[str]:
+        return [piece for name in partitions for piece in self.pieces.get(name, ())]
+
+    def touched_by(self, rows: DataFrame | None) -> list[str]:
+        """The stored partitions into which some rows would fall, or all without rows."""
+        if rows is None or not self.pieces:
+            return list(self.pieces)
+        names = rows.selectExpr(f"string({self.partition})").distinct().collect()
+        return [name for (name,) in names if name in self.pieces]
+
+
 class _Table:
-    def __init__(self, folder: Folder, schema: str):
+    """A table in partitions, named by a SQL expression over its columns.
+
+    A write adds one *piece*, a folder, to each partition that it touches, and notes in its version which pieces are
+    live. A partition that has ``max_pieces`` is first merged into one. So a job opens a bounded number of folders
+    for each partition that it needs, and none for the others, however long the table's history.
+    """
+
+    def __init__(self, folder: Folder, schema: str, partition: str, max_pieces: int = 8, hidden: str = ""):
         self.folder = folder
-        self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.versions = Versions(folder)
+        self.max_pieces = max_pieces
+        self._stored_schema = f"{schema}, {hidden}" if hidden else schema
+        self._first_partition = partition
+
+    def _layout(self, before: int | None) -> _Layout:
+        """The table keeps the partitioning with which it was first written."""
+        latest = self.versions.latest(before)
+        return _Layout(self._first_partition, {}) if latest is None else _Layout(**json.loads(latest.note(_LAYOUT)))
 
-    def _scan(self, parts: Iterable[Folder], extra: str = "version string") -> DataFrame:
-        paths = [part.path for part in parts]
-        schema = f"{self.schema}, {extra}"
-        if not paths:
-            return no_rows(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / piece).path for piece in pieces]
+        return spark.read.schema(self._stored_schema).parquet(*paths) if paths else no_rows(spark, self._stored_schema)
+
+    def _add(self, rows: DataFrame, version: int, layout: _Layout) -> list[str]:
+        """Commit a version that has the pieces of a layout and new ones with these rows, and return the new ones."""
+        with self.versions.writing(version) as folder:
+            added = self._store(rows, layout, folder / "added")
+            full = [name for name in added if len(layout.of([name])) >= self.max_pieces]
+            if full:
+                merged = self._store(self._merged(self._scan(layout.of(full))), layout, folder / "merged")
+                layout.pieces |= {name: merged.get(name, []) for name in full}
+            layout.pieces |= {name: layout.of([name]) + pieces for name, pieces in added.items()}
+            folder.mark(_LAYOUT, json.dumps(asdict(layout)))
+        return [piece for pieces in added.values() for piece in pieces]
+
+    def _store(self, rows: DataFrame, layout: _Layout, folder: Folder) -> dict[str, list[str]]:
+        named = rows.selectExpr("*", f"string({layout.partition}) AS part")
+        self._arranged(named).write.partitionBy("part").parquet(folder.path)
+        inside = folder.path.removeprefix(f"{self.folder.path}/")
+        return {name.removeprefix("part="): [f"{inside}/{name}"] for name in folder.find("part=*")}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Few and large files, in several tasks for a partition that needs them."""
+        return rows.hint("rebalance", "part")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class LogTable(_Table):
     """A table that only grows. Appending under the same version again replaces that version's rows."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the rows, and return them as read from the table."""
-        with self.versions.writing(version, whole=False) as folder:
-            rows.select(self.columns).write.parquet(folder.path)
-        return self._scan([folder]).drop("version")
+        return self._scan(self._add(rows.select(self.columns), version, self._layout(version)))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(version.folder for version in self.versions.committed(before)).drop("version")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the versions below ``before``, optionally only in the partitions of the rows ``near``."""
+        layout = self._layout(before)
+        return self._scan(layout.of(layout.touched_by(near)))
 
     def earlier_rows(self, batch: DataFrame, key: str, before: int) -> DataFrame:
-        """At least the rows that share a numeric key with a batch; see ``narrowed``."""
-        earlier = self.read(before)
-        return narrowed(earlier, batch, key) if self.versions.committed(before) else earlier
+        """At least the rows that share their partition and a numeric key with a row of a batch; see ``narrowed``."""
+        layout = self._layout(before)
+        pieces = layout.of(layout.touched_by(batch))
+        return narrowed(self._scan(pieces), batch, key) if pieces else self._scan(())
 
 
 class DailyTable(_Table):
     """A table partitioned by its ``day`` column, in which each write replaces just the days it covers."""
 
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema, "day")
+
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days that occur in the rows, and empty those of ``days`` that do not."""
-        with self.versions.writing(whole=False) as folder:
-            rows.select(self.columns).hint("rebalance", "day").write.partitionBy("day").parquet(folder.path)
-            for day in set(days):
-                (folder / f"day={day}").mark("_COVERED")
+        layout = self._layout(None)
+        with self.versions.writing() as folder:
+            layout.pieces |= {str(day): [] for day in days} | self._store(rows.select(self.columns), layout, folder)
+            folder.mark(_LAYOUT, json.dumps(asdict(layout)))
 
     def read(self) -> DataFrame:
-        newest = {
-            day: version.folder / day
-            for version in self.versions.committed()
-            for day in version.folder.find("day=*")
-        }
-        return self._scan(newest.values()).select(self.columns)
+        layout = self._layout(None)
+        return self._scan(layout.of(layout.pieces))
 
 
 class KeyedTable(_Table):
-    """A table with one row per key, for upserts.
+    """A table with one row per key, for upserts, partitioned into ``buckets`` by the key's first column.
 
-    An upsert writes only the rows that change, and a read keeps each key's newest row. Once
-    ``max_changes`` versions have piled up, the next upsert writes the table whole again.
+    An upsert writes only the rows that change, and a read keeps each key's newest row.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], max_changes: int = 16):
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Folder, schema: str, key: Sequence[str], max_pieces: int = 8, buckets: int | None = None
+    ):
+        partition = bucket_of(folder.spark, key[0], buckets)
+        super().__init__(folder, schema, partition, max_pieces, hidden="deleted boolean, version int")
         self.key = list(key)
-        self.max_changes = max_changes
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of the versions below ``before``.
 
-        ``matching`` holds some of the key columns and restricts the read to their values. It applies
-        ahead of any shuffle, so the rest of the table is only scanned.
+        ``matching`` holds the first of the key columns, or more, and restricts the read to their values. Only
+        their buckets are scanned, and only their rows are shuffled.
         """
-        versions = self._live_versions(before)
-        rows = self._history(versions)
-        if versions and matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return (self._newest(rows) if len(versions) > 1 else rows).where("NOT deleted").select(self.columns)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        with self.versions.writing(version) as folder:
-            rows.selectExpr(*self.columns, "false AS deleted").write.parquet(folder.path)
+        layout = self._layout(before)
+        wanted = JoinSide.of(matching.distinct()) if layout.pieces and matching is not None else None
+        buckets = layout.touched_by(wanted and wanted.table)
+        rows = self._scan(layout.of(buckets))
+        if wanted is not None:
+            rows = lookup(rows, wanted, matching.columns, "left_semi")
+        changed = any(len(layout.pieces[bucket]) > 1 for bucket in buckets)
+        return (self._merged(rows) if changed else rows.where("NOT deleted")).select(self.columns)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A true ``deleted`` column removes the key instead."""
-        changes = rows.selectExpr(*self.columns, "deleted" if "deleted" in rows.columns else "false AS deleted")
-        earlier = self._live_versions(version)
-        if len(earlier) >= self.max_changes:
-            # "~" sorts after the name of every version.
-            history = self._history(earlier).unionByName(changes.selectExpr("*", "'~' AS version"))
-            self.replace(self._newest(history).where("NOT deleted"), version)
-        else:
-            with self.versions.writing(version, whole=False) as folder:
-                changes.write.parquet(folder.path)
+        version = self.versions.next_number() if version is None else version
+        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
+        self._add(rows.selectExpr(*self.columns, deleted, f"{version} AS version"), version, self._layout(version))
 
     def keep_best(self, rows: DataFrame, best: Literal["min", "max"], order: str, version: int) -> DataFrame:
         """Keep for each key the row that is lowest or highest in an order, and return the rows that changed."""
@@ -150,18 +204,7 @@ class KeyedTable(_Table):
         self.upsert(changes, version)
         return changes
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """A superset of ``read`` that needs no shuffle: it also has rows that were since replaced."""
-        return self._history(self._live_versions(before)).select(self.columns)
-
-    def _live_versions(self, before: int | None) -> list[Version]:
-        versions = self.versions.committed(before)
-        return versions[max((n for n, version in enumerate(versions) if version.whole), default=0) :]
-
-    def _history(self, versions: list[Version]) -> DataFrame:
-        return self._scan((version.folder for version in versions), "deleted boolean, version string")
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        values = ", ".join(column for column in [*self.columns, "deleted"] if column not in self.key)
-        newest = history.groupBy(self.key).agg(F.expr(f"max_by(struct({values}), version) AS newest"))
-        return newest.select(*self.key, "newest.*")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = ", ".join(column for column in rows.columns if column not in self.key)
+        newest = rows.groupBy(self.key).agg(F.expr(f"max_by(struct({values}), version) AS newest"))
+        return newest.select(*self.key, "newest.*").where("NOT deleted")

@@ -1,7 +1,8 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
 No late row may be dropped, so no watermark could ever expire state. State therefore lives in tables on
-shared storage and not in executors' memory. A batch shuffles and rewrites only the keys that it touches.
+shared storage and not in executors' memory. A batch reads only the days and buckets that it touches, and
+shuffles and writes only its own keys.
 
 Every job here has ``apply(batch, batch_id)``, which reads its tables as they were before that batch and
 writes one version of each under the batch's number. A batch that is replayed after a failure thus

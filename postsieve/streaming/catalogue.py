@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from postsieve.functions.times import utc_day
 from postsieve.operators.catalogue import (
     CATALOGUE_COLUMNS,
     ENTRY_SCHEMA,
@@ -25,11 +26,11 @@ class EditCatalogue:
 
     def __init__(self, folder: Folder, services: DataFrame | None = None):
         self.folder = folder
-        self.edits = LogTable(folder / "edits", f"{SCHEMAS['service_edits']}, reason string")
+        self.edits = LogTable(folder / "edits", f"{SCHEMAS['service_edits']}, reason string", utc_day("edited_at"))
         # Version 0 is the starting catalogue, so batch n writes version n + 1.
         self.entries = KeyedTable(folder / "catalogue", ENTRY_SCHEMA, ["service"])
         if services is not None and self.entries.versions.latest() is None:
-            self.entries.replace(entries_of_services(services), 0)
+            self.entries.upsert(entries_of_services(services), 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.edits.earlier_rows(batch, "edit_id", before=batch_id)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from postsieve.operators.dns import ANSWER_SCHEMA, address_checks, judge_routes, mail_routes, with_normal_names
-from postsieve.scale.joins import lookup
-from postsieve.scale.stages import pin
+from postsieve.scale.stages import pin, together
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable
 
@@ -17,6 +16,8 @@ class TrackMxVerdicts:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.answers = KeyedTable(folder / "answers", ANSWER_SCHEMA, ["name", "rdtype"])
+        # The hosts whose mail has ever depended on a name. An outdated link at worst has a host judged needlessly.
+        self.dependents = KeyedTable(folder / "dependents", "name string, host string", ["name", "host"])
         verdict = "host string, reason string, valid boolean, checked_at timestamp"
         self.verdicts = KeyedTable(folder / "verdicts", verdict, ["host"])
 
@@ -26,13 +27,15 @@ class TrackMxVerdicts:
         def answers(rdtype: str, names: DataFrame) -> DataFrame:
             return self.answers.read(before=batch_id + 1, matching=names).where(f"rdtype = '{rdtype}'")
 
-        # Outdated MX answers are searched too. That saves a shuffle, and at worst judges a host needlessly.
-        ever_routed = mail_routes(self.answers.history(before=batch_id)).selectExpr("host", "explode(targets) AS name")
-        dependents = lookup(ever_routed, changed.where("rdtype = 'A'").select("name"), "name", "left_semi")
-        hosts = changed.where("rdtype = 'MX'").select("name").union(dependents.select("host"))
-        routes = pin(mail_routes(answers("MX", hosts)))
-        checks = address_checks(answers("A", routes.selectExpr("explode(targets) AS name")))
-        self.verdicts.upsert(judge_routes(routes, checks), batch_id)
+        def judge_again() -> None:
+            dependents = self.dependents.read(before=batch_id, matching=changed.where("rdtype = 'A'").select("name"))
+            hosts = changed.where("rdtype = 'MX'").select("name").union(dependents.select("host"))
+            routes = pin(mail_routes(answers("MX", hosts)))
+            checks = address_checks(answers("A", routes.selectExpr("explode(targets) AS name")))
+            self.verdicts.upsert(judge_routes(routes, checks), batch_id)
+
+        links = mail_routes(changed).selectExpr("explode(targets) AS name", "host")
+        together(judge_again, lambda: self.dependents.upsert(links, batch_id))
 
     def result(self) -> DataFrame:
         return self.verdicts.read()

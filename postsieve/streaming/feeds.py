@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from postsieve.operators.harvest import Harvest
-from postsieve.operators.payloads import extract_hosts
-from postsieve.operators.scrape import POLL, mark_stops, poll_decisions
+from postsieve.operators.payloads import valid_hosts
+from postsieve.operators.scrape import mark_stops, poll_decisions
 from postsieve.scale.joins import lookup, narrowed
 from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
@@ -13,7 +13,7 @@ from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.suffixes import SuffixRules
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
-from postsieve.storage.tables import KeyedTable, LogTable
+from postsieve.storage.tables import KeyedTable, LogTable, bucket_of
 
 
 class _PayloadJob:
@@ -43,14 +43,15 @@ class DecideScrapeStops(_PayloadJob):
     def __init__(self, folder: Folder, tables: Tables):
         super().__init__(folder, tables)
         poll = "feed_id bigint, poll_id bigint"
-        self.progress = LogTable(folder / "polled", f"{poll}, round_no int, payload_id bigint, hosts array<string>")
+        polled = f"{poll}, round_no int, payload_id bigint, hosts array<string>"
+        self.progress = LogTable(folder / "polled", polled, bucket_of(folder.spark, "poll_id"))
         decision = f"{poll}, stop_reason string, stop_round int, hosts array<string>"
-        self.decisions = KeyedTable(folder / "decisions", decision, POLL)
+        self.decisions = KeyedTable(folder / "decisions", decision, ["poll_id", "feed_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scraped = self.feeds.scraped()
         fetches = self._fetches(scraped, batch.where(scraped.condition))
-        new = self.progress.append(extract_hosts(fetches, self.suffixes.is_valid_host), batch_id)
+        new = self.progress.append(valid_hosts(fetches, self.suffixes), batch_id)
         earlier = self.progress.earlier_rows(new, "poll_id", before=batch_id)
         self.decisions.upsert(poll_decisions(mark_stops(new.unionByName(earlier))), batch_id)
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from postsieve.functions.times import utc_day
 from postsieve.operators.reports import read_sections, triage
 from postsieve.scale.joins import lookup
 from postsieve.sources.feeds import Feeds
-from postsieve.sources.releases import Release
+from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
@@ -22,16 +23,16 @@ class TriageReports:
 
     def __init__(self, folder: Folder, tables: Tables):
         self.folder = folder
-        self.tables = tables
+        self.newest_release = ReleaseWatch(tables)
         self.feeds = Feeds.load(tables["feeds"])
         report = "report_id bigint, opened_at timestamp, domain string"
-        self.verdicts = LogTable(folder / "verdicts", f"{report}, verdict string")
+        self.verdicts = LogTable(folder / "verdicts", f"{report}, verdict string", utc_day("opened_at"))
         self.firsts = KeyedTable(folder / "first_reports", report, ["domain"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.verdicts.earlier_rows(batch, "report_id", before=batch_id)
         unseen = read_sections(batch, "opened_at").join(seen, "report_id", "left_anti")
-        triaged = triage(unseen, Release.read(self.tables), self.feeds)
+        triaged = triage(unseen, self.newest_release(), self.feeds)
         new = self.verdicts.append(triaged.where("verdict != 'skipped'"), batch_id)
         self.firsts.keep_best(new, "min", "opened_at, report_id", batch_id)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.sources.tables import SCHEMAS, Tables
-from postsieve.storage.folders import Folder, Versions
+from postsieve.storage.folders import Folder
 
+BATCH_BYTES = 64 * 2**30
 # The order in which the rows of each streamed table arrived.
 ARRIVAL = {
     "signups": ("received_at", "signup_id"),
@@ -16,6 +17,9 @@ ARRIVAL = {
     "service_edits": ("edited_at", "edit_id"),
     "reports": ("opened_at", "report_id"),
 }
+_PROGRESS = "progress"
+_FILE_BYTES = 2**27
+_LEAST_FILES = 3
 
 
 class StreamJob(Protocol):
@@ -29,35 +33,42 @@ class StreamJob(Protocol):
     def result(self) -> DataFrame: ...
 
 
-def arriving_files(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
+def arriving_files(spark: SparkSession, table: str, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, in the declared schema of a table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark ignores a file whose time is a week older than the newest, as that of a restored one may be.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
 
 
 def start(job: StreamJob, stream: DataFrame, **trigger) -> StreamingQuery:
     """Start or resume a job. By default it works off what has arrived and then ends."""
-    writer = stream.writeStream.foreachBatch(job.apply).option("checkpointLocation", (job.folder / "progress").path)
+    writer = stream.writeStream.foreachBatch(job.apply).option("checkpointLocation", (job.folder / _PROGRESS).path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def backfill(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
-    """Run a job over all stored rows of its source, in at least that many batches, and return its result.
+def backfill(job: StreamJob, tables: Tables, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Run a job over the stored rows of its source that it has not had yet, and return its result.
 
-    A table of enough files is streamed where it lies. Any other is cut into files by arrival time,
-    once: a job that resumes goes on with that copy.
+    A folder of files is streamed where it lies. A single file cannot be followed as it grows, so each run lands its
+    new rows in the job's inbox. A job that began with an inbox keeps it, since its progress names that one source.
+    A batch takes at most ``batch_bytes`` and at most half of the source, unless one file alone is larger.
     """
-    path, files = tables.path(job.source), len(tables[job.source].inputFiles())
-    if files < max(batches, 2):
-        landed = _cut_by_arrival(tables[job.source], ARRIVAL[job.source], batches, job.folder / "arrivals")
-        path, files = landed.path, len(landed.find("part-*"))
-    start(job, arriving_files(tables.spark, job.source, path, max(1, files // batches))).awaitTermination()
+    source, inbox = Folder(tables.spark, tables.path(job.source)), job.folder / "inbox"
+    if source.is_file() and not inbox.exists() and (job.folder / _PROGRESS).exists():
+        raise ValueError(f"The job in {job.folder.path} follows the folder {source.path}, which is now a file.")
+    if source.is_file() or inbox.exists():
+        _land_new_rows(tables[job.source], ARRIVAL[job.source], inbox, source.size() - inbox.size())
+        source = inbox
+    limit = max(1, min(batch_bytes, source.size() // 2))
+    start(job, arriving_files(tables.spark, job.source, source.path, limit)).awaitTermination()
     return job.result()
 
 
-def _cut_by_arrival(rows: DataFrame, arrival: tuple[str, str], batches: int, folder: Folder) -> Folder:
-    versions = Versions(folder)
-    if versions.latest() is None:
-        with versions.writing() as landed:
-            files = batches * max(1, rows.rdd.getNumPartitions())
-            rows.repartitionByRange(files, *arrival).write.parquet(landed.path)
-    return versions.latest()
+def _land_new_rows(rows: DataFrame, arrival: tuple[str, str], inbox: Folder, new_bytes: int) -> None:
+    """Append the rows whose id the inbox lacks, cut by arrival. That also completes a landing that was cut short."""
+    files = max(_LEAST_FILES, new_bytes // _FILE_BYTES)
+    if inbox.exists():
+        rows = rows.join(inbox.spark.read.schema(rows.schema).parquet(inbox.path), arrival[1], "left_anti")
+        if rows.isEmpty():
+            return
+    rows.repartitionByRange(files, *arrival).write.parquet(inbox.path, "append")

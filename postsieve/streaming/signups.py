@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postsieve.functions.sql import exprs
 from postsieve.functions.times import period_start, utc_day
 from postsieve.operators.bursts import BURST_SCHEMA, MAX_PAUSE_S, MIN_SIGNUPS, find_bursts
 from postsieve.operators.signups import screen, throwaway_only, with_host
-from postsieve.scale.joins import lookup, union_all
-from postsieve.scale.stages import pin, pin_measured, together
+from postsieve.scale.joins import JoinSide, lookup, union_all
+from postsieve.scale.stages import pin
 from postsieve.sources.releases import Release
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
@@ -26,19 +25,13 @@ class SignupLog:
     """
 
     def __init__(self, folder: Folder, columns: str):
-        self.table = LogTable(folder, f"signup_id bigint, site_id bigint, signed_up_at timestamp, {columns}, day date")
+        schema = f"signup_id bigint, site_id bigint, signed_up_at timestamp, {columns}"
+        self.table = LogTable(folder, schema, utc_day("signed_up_at"))
 
     def admit(self, signups: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append those of the sign-ups, made from a batch, that are new, and return them."""
-        day = f"{utc_day('signed_up_at')} AS day"
-        signups = signups.distinct()
-        if self.table.versions.committed(before=batch_id):
-            earlier, days = together(
-                lambda: self.table.earlier_rows(batch, "signup_id", before=batch_id),
-                lambda: [row.day for row in batch.selectExpr(day).distinct().collect()],
-            )
-            signups = signups.join(earlier.where(F.col("day").isin(days)), "signup_id", "left_anti")
-        return self.table.append(signups.selectExpr("*", day).sortWithinPartitions("day"), batch_id)
+        earlier = self.table.earlier_rows(batch, "signup_id", before=batch_id)
+        return self.table.append(signups.distinct().join(earlier, "signup_id", "left_anti"), batch_id)
 
 
 class ScreenSignups:
@@ -60,7 +53,7 @@ class ScreenSignups:
         return self.log.admit(screened.selectExpr("*", f"{release.released_at} AS released_at"), batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.log.table.read().drop("day")
+        return self.log.table.read()
 
 
 class CountSignupsHourly:
@@ -126,11 +119,10 @@ class DetectBursts:
 
     def _signups_around(self, spans: DataFrame, batch_id: int) -> DataFrame:
         """The logged sign-ups of each client from the start of its first span to the end of its last."""
-        stretches, measured = pin_measured(
-            spans.groupBy("client_ip").agg(*exprs("min(since) AS since", "max(until) AS until")),
-            first_day=utc_day("min(since)"),
-        )
-        recent = self.log.table.read(before=batch_id + 1).where(F.col("day") >= F.lit(measured["first_day"]))
+        stretches = JoinSide.of(spans.groupBy("client_ip").agg(*exprs("min(since) AS since", "max(until) AS until")))
+        days = f"explode(sequence(unix_date({utc_day('since')}), unix_date({utc_day('until')}))) AS day"
+        midnights = stretches.table.selectExpr(days).selectExpr("timestamp_seconds(day * 86400L) AS signed_up_at")
+        recent = self.log.table.read(before=batch_id + 1, near=midnights)
         return lookup(recent, stretches, "client_ip", "inner").where("signed_up_at >= since AND signed_up_at <= until")
 
     def result(self) -> DataFrame:

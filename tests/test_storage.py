@@ -44,15 +44,15 @@ def test_json_records_read_back_equal(folder):
 
 
 def test_appending_a_version_again_supersedes_it(folder):
-    log = LogTable(folder, PAIRS)
+    log = LogTable(folder, PAIRS, "value")
     for version, row in [(0, ("a", 1)), (1, ("lost", 2)), (1, ("b", 2))]:
         log.append(frame(PAIRS, [row]), version)
     assert_same_rows(log.read(), [("a", 1), ("b", 2)])
     assert_same_rows(log.read(before=1), [("a", 1)])
 
 
-def test_upserts_and_deletes_survive_a_whole_rewrite(folder):
-    table = KeyedTable(folder, PAIRS, ["key"], max_changes=2)
+def test_upserts_and_deletes_survive_the_merging_of_pieces(folder):
+    table = KeyedTable(folder, PAIRS, ["key"], max_pieces=2, buckets=1)
     changes = [
         [("a", 1, False), ("b", 1, False), ("c", 1, False)],
         [("a", None, True)],
@@ -61,11 +61,20 @@ def test_upserts_and_deletes_survive_a_whole_rewrite(folder):
     ]
     for rows in changes:
         table.upsert(frame(f"{PAIRS}, deleted boolean", rows))
-    assert [version.whole for version in table.versions.committed()] == [False, False, True, False]
+    assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), [("b", None), ("c", 1), ("d", 4)])
     assert_same_rows(table.read(before=2, matching=frame("key string", zip("aab"))), [("b", 1)])
 
 
+def test_a_keyed_read_opens_only_the_buckets_of_its_keys_whoever_wrote_them(folder):
+    KeyedTable(folder, PAIRS, ["key"], buckets=20).upsert(frame(PAIRS, [(str(n), n) for n in range(200)]))
+    table = KeyedTable(folder, PAIRS, ["key"], buckets=3)
+    table.upsert(frame(PAIRS, [("7", -7)]))
+    one = table.read(matching=frame("key string", [("7",)]))
+    assert (len(table.read().inputFiles()), len(one.inputFiles())) == (21, 2)
+    assert_same_rows(one, [("7", -7)])
+
+
 def test_keep_best_reports_only_real_changes(folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     table.keep_best(frame(PAIRS, [("a", 5), ("a", 3), ("b", 3), ("c", 3)]), "min", "value", 0)

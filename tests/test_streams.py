@@ -3,19 +3,21 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from postsieve.sources.releases import Release, ReleaseWatch
 from postsieve.sources.tables import Tables
-from postsieve.storage.folders import Folder
+from postsieve.storage.folders import Folder, Versions
 from postsieve.streaming.catalogue import EditCatalogue
 from postsieve.streaming.dns import TrackMxVerdicts
 from postsieve.streaming.feeds import AnnounceNewHosts, DecideScrapeStops
 from postsieve.streaming.reports import TriageReports
-from postsieve.streaming.runner import arriving_files, start
+from postsieve.streaming.runner import arriving_files, backfill, start
 from postsieve.streaming.signups import CountSignupsHourly, DetectBursts, ScreenSignups
 from tests.support import awkward
 from tests.support.model import Model
@@ -37,6 +39,7 @@ JOBS = {
     "catalogue": (lambda folder, tables: EditCatalogue(folder, tables["services"]), Model.catalogue_upsert),
     "screening": (on_signups(ScreenSignups), lambda model: model.sql("dated_signup_verdicts")),
 }
+GROWING = [*((name, "folder") for name in JOBS), ("screening", "single file"), ("scrape stops", "single file")]
 
 
 def deliver(job, inbox, rows):
@@ -82,6 +85,40 @@ def test_nothing_is_lost_or_doubled(battered, data_folder, name):
     assert_same_rows(battered[name].result().result(), JOBS[name][1](Model(data_folder("awkward"))))
 
 
+@pytest.fixture(scope="module")
+def grown(spark, tmp_path_factory):
+    """Every job run three times into one folder while its table grows: the rows of each run, and those expected."""
+
+    def grow(name, layout, root):
+        def new_job():
+            return JOBS[name][0](Folder(spark, str(root / "job")), Tables(spark, whole))
+
+        whole = write_tables(root / "whole", **awkward.TABLES)
+        source = new_job().source
+        table, rows = root / "growing" / f"{source}.parquet", awkward.TABLES[source]
+        (table if layout == "folder" else table.parent).mkdir(parents=True)
+        quarters, runs = [rows[n::4] for n in range(4)], []
+        for before, files in pairwise([0, 1, 2, 4]):
+            so_far = [row for quarter in quarters[:files] for row in quarter]
+            if layout == "folder":
+                for n in range(before, files):
+                    pq.write_table(arrow_table(source, quarters[n]), table / f"{n}.parquet")
+            else:
+                pq.write_table(arrow_table(source, so_far), table)
+            model = Model(write_tables(root / f"after-{files}", **awkward.TABLES | {source: so_far}))
+            runs.append((tuples(backfill(new_job(), Tables(spark, str(table.parent)))), list(JOBS[name][1](model))))
+        return runs
+
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(grow, *case, tmp_path_factory.mktemp("grown")) for case in GROWING}
+
+
+@pytest.mark.parametrize("case", GROWING, ids=" in a ".join)
+def test_each_run_takes_in_what_its_table_has_gained(grown, case):
+    for rows, expected in grown[case].result():
+        assert_same_rows(rows, expected)
+
+
 def test_bad_rows_are_set_aside_once(battered, data_folder):
     unreadable = [(p.payload_id, p.status) for p in Model(data_folder("awkward")).payloads if p.text is None]
     assert_same_rows(battered["new hosts"].result().quarantine.read().select("payload_id", "status"), unreadable)
@@ -106,6 +143,38 @@ def test_each_batch_is_screened_with_the_newest_release(spark, tmp_path):
     assert_same_rows(verdicts, [(1, "unlisted", at(0)), (2, "throwaway", at(7))])
 
 
+def test_batches_are_bounded_by_bytes_and_leave_no_row_out(spark, tmp_path):
+    for n in range(6):
+        signups_at(n).write.parquet(str(tmp_path / "signups.parquet"), "append")
+    one_file = max(file.stat().st_size for file in tmp_path.glob("signups.parquet/part-*"))
+    job, sizes = ScreenSignups(Folder(spark, str(tmp_path / "job")), listing), []
+    job.apply = lambda batch, batch_id: sizes.append(batch.count())
+    backfill(job, Tables(spark, str(tmp_path)), batch_bytes=2 * one_file)
+    assert sizes == [2, 2, 2]
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    release, read, parquet = listing("a.test"), [], DataFrameReader.parquet
+    job = ScreenSignups(Folder(spark, str(tmp_path)), lambda: release)
+    job.log.table.max_pieces = 4
+
+    def measured_parquet(reader, *paths):
+        read[-1] += [Folder(spark, path).size() for path in paths]
+        return parquet(reader, *paths)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", measured_parquet)
+        patch.setattr(Versions, "_listed", lambda versions: pytest.fail("A batch listed all versions."))
+        # Ten batches a day, each of which also repeats a sign-up of the one before.
+        for batch_id in range(40):
+            read.append([])
+            job.apply(signups_at(*range(144 * batch_id, 144 * batch_id + 145, 4)), batch_id)
+    for cost in (len, sum):
+        assert max(map(cost, read[30:])) <= 1.05 * max(map(cost, read[10:20]))
+    assert max(map(len, read)) <= 2 * (job.log.table.max_pieces + 1)
+    assert_same_rows(job.result().select("signup_id"), zip(range(0, 144 * 40 + 1, 4)))
+
+
 def test_late_signups_join_bursts_and_short_runs(spark, tmp_path):
     job = DetectBursts(Folder(spark, str(tmp_path)), partial(listing, "a.test"))
     job.apply(signups_at(-50, -40, -30, -20, *range(0, 100, 10), *range(110, 200, 10), *range(900, 905)), 0)
