@@ -1,61 +1,16 @@
-"""Extraction from web pages: chains of patterns, and HTML entities."""
+"""HTML entities."""
 
 import json
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cache
 from html.entities import html5
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
-
-from postsieve.functions.sql import NO_STRINGS, let, literal
+from postsieve.functions.sql import let, literal
 
 _ENTITY_OR_TEXT = "&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[a-zA-Z0-9]{0,32};?|[^&]+"
 # Eight significant digits already exceed every code point, so further ones need not be read.
 _ENTITY_NUMBER = "&#[xX]?0*([0-9a-fA-F]{1,8})"
 
 
-@dataclass(frozen=True)
-class Pattern:
-    """A regular expression that Spark is known to accept."""
-
-    regex: str
-    groups: int
-
-
-@cache
-def checked_pattern(regex: str | None) -> Pattern | None:
-    """Compile a feed's pattern ahead of the job, where a bad one would fail every task; None if invalid.
-
-    The syntax is Java's. Only LF ends a line, and ``(?P<name>...)`` is taken as a plain group.
-    """
-    if regex is None:
-        return None
-    regex = "(?d)" + re.sub(r"(?<!\\)\(\?P<\w+>", "(", regex)
-    try:
-        compiled = SparkSession.active()._jvm.java.util.regex.Pattern.compile(regex)
-    except IllegalArgumentException:
-        return None
-    return Pattern(regex, compiled.matcher("").groupCount())
-
-
-def apply_chain(text: str, chain: Sequence[Pattern | None]) -> str:
-    """The finds of the last pattern, where each pattern searches the finds of the one before.
-
-    A find is group 1, or the whole match of a pattern without groups. An invalid pattern finds nothing.
-    """
-    finds = f"array({text})"
-    for pattern in chain:
-        if pattern is None:
-            finds = NO_STRINGS
-        else:
-            finds = f"regexp_extract_all({text}, {literal(pattern.regex)}, {min(pattern.groups, 1)})"
-        text = rf"array_join({finds}, '\n')"
-    return finds
-
-
 def decode_entities(text: str, ascii_only: bool = False) -> str:
     """The text with its named, decimal and hexadecimal HTML5 entities replaced.
 

@@ -33,6 +33,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def tally(values: str) -> str:
+    """The distinct elements of an array as structs of ``value`` and ``copies``."""
+    # Within a sorted array, the copies of a value run from its first index to the next value's first index.
+    firsts = "filter(sequence(0, size(sorted)), n -> n IN (0, size(sorted)) OR sorted[n] != sorted[n - 1])"
+    run = "struct(sorted[start] AS value, bigint(firsts[n + 1] - start) AS copies)"
+    runs = f"transform(slice(firsts, 1, size(firsts) - 1), (start, n) -> {run})"
+    return let("sorted", f"sort_array({values})", let("firsts", firsts, runs))
+
+
 def fill_in(template: str, **values: str) -> str:
     """A text template whose ``{name}`` fields are filled with the values of expressions."""
     pieces = []

@@ -16,7 +16,8 @@ from postsieve.functions import parsers
 from postsieve.functions.encodings import decode_in_jvm, idna_host
 from postsieve.functions.hosts import address_host, has_host_syntax, is_hand_kept_name, search_hosts
 from postsieve.functions.ipv4 import NON_PUBLIC_NETWORKS, is_public_ipv4
-from postsieve.functions.markup import apply_chain, checked_pattern, decode_entities
+from postsieve.functions.markup import decode_entities
+from postsieve.functions.patterns import apply_chain, checked_pattern, register_python_patterns
 from postsieve.functions.sql import literal
 from postsieve.functions.text import WHITE_SPACE
 from postsieve.sources.feeds import DEFAULT_PAGE_PATTERN
@@ -150,12 +151,32 @@ def test_csv_fields():
         (["<div>(.+?)</div>", r"[a-z]+\.[a-z]+"], "out.com <div>a\rb.com</div>", ["b.com"]),
         (["<span>(.+)</span>"], "<div>example.com</div>", []),
         (["(unclosed"], "(unclosed", []),
+        ([r"\p{L}+"], "only Java knows this", []),
+        (["<b>([a-z.]{,20})</b>"], "<b>a.test</b>", ["a.test"]),
+        (["(?P<q>[a-z.]+)=(?P=q)"], "a.test=a.test", ["a.test"]),
+        (["{(.+?)}", "[a-z.]+"], "{a.test} {b.test}", ["a.test", "b.test"]),
+        (["[^][a]+"], "x]y[za", ["x", "y", "z"]),
+        (["x*?"], "x", ["", "x", ""]),
     ],
 )
-def test_pattern_chains(patterns, page, finds):
+def test_pattern_chains(spark, patterns, page, finds):
+    register_python_patterns(spark)
     assert evaluate(apply_chain("x", list(map(checked_pattern, patterns))), [page]) == [finds]
 
 
+@pytest.mark.filterwarnings("ignore:Possible:FutureWarning")
+def test_patterns_that_are_left_to_the_jvm_match_as_in_python():
+    pieces = [*"aaAb.()|^$?*+-&]{}é", "(?:", "(?=", "(?!", "(?P<n>", "(?i)", "(?s)", "[", "[^", "{1,2}", r"\s", r"\W"]
+    checked = filter(None, map(checked_pattern, random_texts(pieces, 80_000, 7)))
+    in_jvm = list({pattern for pattern in checked if pattern.java_regex})
+    page = "aAb a-b&]\r\n{a}é É\x85 \N{GRINNING FACE}ab aab\n"
+    finds = f"regexp_extract_all({literal(page)}, x.regex, x.grouped)"
+    cases = [(pattern.java_regex, min(pattern.groups, 1)) for pattern in in_jvm]
+    assert len(in_jvm) > 2000
+    found = evaluate(finds, cases, "struct<regex: string, grouped: int>")
+    assert dict(zip(in_jvm, found)) == {pattern: model.page_finds(page, [pattern.regex]) for pattern in in_jvm}
+
+
 def test_entities():
     numbers = [*range(300), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x1FFFF, 0x110000, 10**30]
     texts = [f"a&{name}b" for name in html5] + [f"&#{n};&#x{n:X}g&#00000000{n}" for n in numbers]
