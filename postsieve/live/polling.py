@@ -9,14 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.live.clients import Response
-from postsieve.operators.payloads import extract_hosts
+from postsieve.operators.payloads import valid_hosts
 from postsieve.operators.scrape import POLL, mark_stops
 from postsieve.scale.joins import union_all
 from postsieve.scale.stages import pin
 from postsieve.sources.feeds import Feed, Feeds
 from postsieve.sources.fetches import Fetches
 from postsieve.sources.local_files import file_body
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 
@@ -31,12 +31,14 @@ class Pacing:
     """A limit on the fetches from a rotating site in one poll; 1 switches scraping off."""
 
 
-def poll_feeds(feeds: Feeds, suffixes: SuffixRules, client: Client, landing: Tables, pacing: Pacing = Pacing()) -> int:
+def poll_feeds(feeds: Feeds, suffixes: Suffixes, client: Client, landing: Tables, pacing: Pacing = Pacing()) -> int:
     """Visit every feed, append to the tables ``payloads`` and ``socket_frames``, and return the poll's id.
 
     All feeds are fetched side by side. Rotating sites are fetched again until the stop rule, the same
     that a build applies, ends their poll.
     """
+    if feeds.roster is not None:
+        raise ValueError("Each feed is fetched by a task of its own, so poll a catalogue of this size in parts.")
     poll_id = time.time_ns() // 1000
     due, progress = feeds, []
     for round_no in count(1):
@@ -49,7 +51,7 @@ def poll_feeds(feeds: Feeds, suffixes: SuffixRules, client: Client, landing: Tab
 
         due = due.scraped()
         fetches = Fetches.of(due, payloads.where(due.condition), frames)
-        parsed = extract_hosts(fetches, suffixes.is_valid_host)
+        parsed = valid_hosts(fetches, suffixes)
         progress.append(pin(parsed.select(*POLL, "round_no", "payload_id", "hosts")))
         still_open = mark_stops(union_all(*progress)).where("stop_reason = 'open'").select("feed_id").distinct()
         due = due.with_ids(row.feed_id for row in still_open.collect())

@@ -5,22 +5,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from postsieve.functions.sql import exprs
-from postsieve.operators.payloads import extract_hosts, quarantine
+from postsieve.functions.sql import exprs, literal, one_of, tally
+from postsieve.operators.payloads import quarantine, valid_hosts
 from postsieve.operators.scrape import POLL, mark_stops
 from postsieve.scale.ordering import first_rows
-from postsieve.scale.stages import pin
-from postsieve.sources.feeds import Feeds
+from postsieve.scale.repeats import once_per_key
+from postsieve.scale.stages import write_out
+from postsieve.sources.feeds import Feed, Feeds
 from postsieve.sources.fetches import Fetches, Pick, read_with_suffixes
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 from postsieve.sources.tables import Tables
 
-_COUNTED_COLUMNS = ["feed_id", "poll_id", "round_no", "payload_id", "fetched_at", "via", "hosts"]
+_COUNTED_COLUMNS = ["feed_id", "poll_id", "round_no", "payload_id", "fetched_at", "via", "outcome", "hosts"]
 
 
 @dataclass(frozen=True)
 class Harvest:
-    """The result of ``extract_hosts``, checkpointed, and the views that jobs take of it."""
+    """The result of ``valid_hosts`` as a table partitioned by the ``kind`` of feed, and the views that jobs take of it.
+
+    Each view reads only its own partitions and columns.
+    """
 
     feeds: Feeds
     payloads: DataFrame
@@ -28,8 +32,23 @@ class Harvest:
     """If false, only the first payload of each poll of a rotating site counts."""
 
     @classmethod
-    def of(cls, fetches: Fetches, suffixes: SuffixRules, scrape: bool = True) -> "Harvest":
-        return cls(fetches.feeds, pin(extract_hosts(fetches, suffixes.is_valid_host)), scrape)
+    def of(cls, fetches: Fetches, suffixes: Suffixes, scrape: bool = True) -> "Harvest":
+        return cls.store(fetches.feeds, valid_hosts(fetches, suffixes), scrape)
+
+    @classmethod
+    def store(cls, feeds: Feeds, parsed: DataFrame, scrape: bool = True) -> "Harvest":
+        """Each payload also gets its ``outcome``: ``ok``, or the first reason why its parser gave no host."""
+        outcome = f"""CASE
+            WHEN status != 'ok' THEN status
+            WHEN {feeds.of_type("html").where(lambda feed: None in feed.chain).condition} THEN 'bad_pattern'
+            WHEN NOT usable THEN 'unusable'
+            WHEN {feeds.with_role("hashes").condition} THEN if(size(hashes) > 0, 'ok', 'no_result')
+            WHEN size(hosts) = 0 THEN 'no_result'
+            WHEN via = 'fallback' THEN via
+            ELSE 'ok' END"""
+        kind = feeds.choose(lambda feed: literal(_kind(feeds, feed)), "'unknown'")
+        rows = parsed.selectExpr("* EXCEPT (http_status, bytes)", f"{outcome} AS outcome", f"{kind} AS kind")
+        return cls(feeds, write_out(rows, "harvest", "kind"), scrape)
 
     @classmethod
     def read(cls, tables: Tables, pick: Pick | None = None) -> "Harvest":
@@ -43,12 +62,12 @@ class Harvest:
     def counted(self, feeds: Feeds, once: bool = True) -> DataFrame:
         """The payloads of these feeds that count: all but those after their poll's stop.
 
-        A caller that only forms sets can leave repeated rows in with ``once=False``, which saves a shuffle.
+        A caller that only forms sets can leave repeated rows in with ``once=False``, which saves looking for them.
         """
         scraped = feeds.scraped()
-        plain = self._payloads_of(feeds).where(f"NOT {scraped.condition}")
+        plain = self._payloads_of(feeds.where(lambda feed: _kind(feeds, feed) != "scraped"))
         if once:
-            plain = plain.distinct()
+            plain = once_per_key(plain, "payload_id")
         if not scraped:
             return plain
         if self.scrape:
@@ -77,6 +96,7 @@ class Harvest:
         A plain host in the text of a hash feed counts as allowed.
         """
         return self.counted(self.feeds.known(), once).selectExpr(
+            *POLL,
             "explode(hosts) AS host",
             "fetched_at",
             f"{self.feeds.naming_hosts().condition} AS named",
@@ -95,30 +115,45 @@ class Harvest:
 
     def feed_hashes(self) -> DataFrame:
         """One row per ``sha1`` line of the hash feeds."""
-        return self.payloads.where(self.feeds.with_role("hashes").condition).selectExpr("explode(hashes) AS sha1")
+        return self.payloads.where("kind = 'hashes'").selectExpr(*POLL, "explode(hashes) AS sha1")
 
     def payload_hosts(self) -> DataFrame:
         """The distinct hosts of each payload, counted or not, with their ``occurrences`` in it."""
-        return (
-            self.payloads.select("payload_id", "feed_id", "via", "hosts")
-            .dropDuplicates(["payload_id"])
-            .selectExpr("payload_id", "explode(hosts) AS host", "feed_id", "via")
-            .groupBy("payload_id", "host", "feed_id", "via")
-            .agg(*exprs("count(*) AS occurrences"))
-        )
+        once = once_per_key(self.payloads.select("payload_id", "feed_id", "via", "hosts"), "payload_id")
+        counted = once.selectExpr("*", f"inline({tally('hosts')}) AS (host, occurrences)")
+        return counted.select("payload_id", "host", "feed_id", "via", "occurrences")
 
     def payloads_without_hosts(self) -> DataFrame:
         return self.payloads.where("size(hosts) = 0").select("payload_id", "feed_id", "status", "usable").distinct()
 
-    def feeds_without_result(self) -> Feeds:
-        """The feeds that should name hosts, or have an unknown type, and gave none."""
-        delivering = self.counted(self.feeds.naming_hosts(), once=False).where("size(hosts) > 0")
-        fine = {row.feed_id for row in delivering.select("feed_id").distinct().collect()}
-        fine.update(feed.feed_id for feed in self.feeds.overriding())
-        return self.feeds.where(lambda feed: feed.feed_id not in fine)
+    def feed_report(self) -> DataFrame:
+        """Per feed: its counted ``payloads`` by how they ended, the ``outcome`` of the latest, and ``last_ok_at``."""
+        summaries = (
+            self.counted(self.feeds, once=False)
+            .select("feed_id", "payload_id", "fetched_at", "outcome")
+            .distinct()
+            .groupBy("feed_id")
+            .agg(
+                *exprs(
+                    "count(*) AS payloads",
+                    "count_if(outcome = 'fallback') AS fallbacks",
+                    "count_if(outcome NOT IN ('ok', 'fallback')) AS failed",
+                    "max_by(outcome, struct(fetched_at, payload_id)) AS outcome",
+                    "max(if(outcome = 'ok', fetched_at, NULL)) AS last_ok_at",
+                )
+            )
+        )
+        every_feed = self.feeds.table(self.payloads.sparkSession).join(summaries, "feed_id", "left")
+        return every_feed.fillna({"payloads": 0, "fallbacks": 0, "failed": 0, "outcome": "not_fetched"})
 
     def quarantine(self) -> DataFrame:
         return quarantine(self.payloads)
 
     def _payloads_of(self, feeds: Feeds) -> DataFrame:
-        return self.payloads.where(feeds.condition).selectExpr(*_COUNTED_COLUMNS)
+        kinds = one_of("kind", sorted({_kind(feeds, feed) for feed in feeds}))
+        return self.payloads.where(f"{kinds} AND {feeds.condition}").selectExpr(*_COUNTED_COLUMNS)
+
+
+def _kind(feeds: Feeds, feed: Feed) -> str:
+    role = feeds.types[feed.feed_type].role if feed.feed_type in feeds.types else "unknown"
+    return "scraped" if role == "hosts" and feed.scrape else role

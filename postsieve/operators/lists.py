@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.hosts import host_sha1
-from postsieve.functions.sql import exprs, literal
+from postsieve.functions.sql import exprs, literal, tally
 from postsieve.operators.harvest import Harvest
 from postsieve.scale.joins import union_all
 from postsieve.scale.ordering import Numbered, number_rows
@@ -48,16 +48,13 @@ def source_claims(harvest: Harvest) -> DataFrame:
     """
     feeds = harvest.feeds.naming_hosts()
     as_set = feeds.scraped().condition if harvest.scrape else "false"
-    # Within a sorted array, the copies of a host run from its first index to the next host's first index.
-    firsts = "filter(sequence(0, size(hosts)), n -> n IN (0, size(hosts)) OR hosts[n] != hosts[n - 1])"
-    run = "struct(hosts[start] AS host, firsts[n + 1] - start AS copies)"
     return (
-        harvest.counted(feeds, once=False)
-        .selectExpr("feed_id", f"sort_array(if({as_set}, array_distinct(hosts), hosts)) AS hosts")
-        .selectExpr("*", f"{firsts} AS firsts")
-        .selectExpr("feed_id", f"inline(transform(slice(firsts, 1, size(firsts) - 1), (start, n) -> {run}))")
-        .groupBy(F.expr(f"{feeds.choose(lambda feed: literal(feed.src), 'string(NULL)')} AS src"), "host")
-        .agg(F.expr("bigint(max(copies)) AS copies"))
+        feeds.with_src(harvest.counted(feeds, once=False))
+        .selectExpr("src", f"if({as_set}, array_distinct(hosts), hosts) AS hosts")
+        .selectExpr("src", f"inline_outer({tally('hosts')}) AS (host, copies)")
+        .where("host IS NOT NULL")
+        .groupBy("src", "host")
+        .agg(F.expr("max(copies) AS copies"))
     )
 
 

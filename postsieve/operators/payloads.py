@@ -1,7 +1,7 @@
 """From payload bytes to text, entries and valid hosts.
 
 All of it happens in the task that reads a payload, so bodies, the bulk of the data, are never shuffled.
-Repeated rows therefore pass through: callers drop them once the rows are small, if their result needs it.
+Repeated rows therefore pass through: callers whose result needs it drop them with ``once_per_key``.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from postsieve.functions.encodings import decode_in_jvm, decode_in_python
 from postsieve.functions.hosts import after_first_at, has_host_syntax, normalise, search_hosts
 from postsieve.functions.parsers import hash_lines
+from postsieve.functions.patterns import register_python_patterns
 from postsieve.functions.sql import NO_STRINGS, exprs, literal
 from postsieve.functions.text import split_lines
+from postsieve.scale.repeats import once_per_key
+from postsieve.scale.stages import write_out
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes, SuffixRules
 
 UNREADABLE = "status NOT IN ('ok', 'empty')"
 
@@ -28,7 +31,7 @@ def decode(fetches: Fetches) -> DataFrame:
     The status is ``ok`` or ``empty``, or else says why the text is null: ``unknown_feed``,
     ``unknown_type``, ``missing`` (a required file) or ``undecodable``.
     """
-    feeds = fetches.feeds
+    feeds, payloads = fetches.feeds.resolved(fetches.payloads)
     known = feeds.known()
     required_files = known.where(lambda feed: feed.is_file and not feed.ignore_not_exists)
     status = f"""CASE
@@ -39,7 +42,7 @@ def decode(fetches: Fetches) -> DataFrame:
         ELSE 'ok' END"""
     may_be_absent = F.expr(f"body IS NULL AND {known.condition} AND NOT {required_files.condition}")
     text = F.when(may_be_absent, "").otherwise(_text_of_body(known))
-    return fetches.payloads.withColumn("text", text).selectExpr("*", f"{status} AS status")
+    return payloads.withColumn("text", text).selectExpr(*fetches.payloads.columns, "text", f"{status} AS status")
 
 
 def _text_of_body(feeds: Feeds) -> Column:
@@ -53,7 +56,11 @@ def _text_of_body(feeds: Feeds) -> Column:
 
 def parse(fetches: Fetches) -> DataFrame:
     """The decoded payloads with their ``entries``; null for those that are not ``ok`` or are unusable."""
-    return decode(fetches).selectExpr("*", f"if(status = 'ok', {fetches.feeds.entries('text')}, NULL) AS entries")
+    feeds, payloads = fetches.feeds.resolved(fetches.payloads)
+    if feeds.matched_in_python():
+        register_python_patterns(payloads.sparkSession)
+    entries = f"if(status = 'ok', {feeds.entries('text')}, NULL) AS entries"
+    return decode(Fetches(feeds, payloads)).selectExpr(*fetches.payloads.columns, "text", "status", entries)
 
 
 def extract_hosts(fetches: Fetches, is_valid: Callable[[str], str]) -> DataFrame:
@@ -63,13 +70,45 @@ def extract_hosts(fetches: Fetches, is_valid: Callable[[str], str]) -> DataFrame
     instead, and ``via`` is ``fallback``; ``usable`` is false where not even that is done. ``hashes`` are the
     lines of hash feeds. ``body`` is kept only for unreadable payloads.
     """
-    candidates = f"if(via = 'parser', entries, {search_hosts('text')})"
-    valid = f"filter(transform({candidates}, entry -> {normalise('entry')}), host -> {is_valid('host')})"
+    valid = _candidates("via", is_valid)
     # Trying both ways in a fold puts the test of a host, with all its suffix rules, into the plan only once.
     first_that_finds = f"""aggregate(
         array('parser', 'fallback'),
         struct('parser' AS via, {NO_STRINGS} AS hosts),
         (found, via) -> if(entries IS NULL OR size(found.hosts) > 0, found, struct(via AS via, {valid} AS hosts)))"""
+    return _parsed_for_hosts(fetches, f"{first_that_finds} AS found").selectExpr("* EXCEPT (found)", "found.*")
+
+
+def valid_hosts(fetches: Fetches, suffixes: Suffixes) -> DataFrame:
+    """``extract_hosts`` with the test that every listed, allowed or grey host has to pass."""
+    if isinstance(suffixes, SuffixRules):
+        return extract_hosts(fetches, suffixes.is_valid_host)
+    # Rules in a table cannot be asked within the row, so the candidates of both ways are joined with them.
+    both_ways = f"transform(array('parser', 'fallback'), via -> struct(via, {_candidates('via', has_host_syntax)}))"
+    parsed = write_out(_parsed_for_hosts(fetches, f"if(entries IS NULL, NULL, {both_ways}) AS ways"), "candidates")
+    ways = once_per_key(parsed.select("payload_id", "ways"), "payload_id")
+    candidates = ways.selectExpr("payload_id", "inline(ways) AS (via, hosts)").selectExpr(
+        "payload_id", "via", "explode(hosts) AS host"
+    )
+    found = (
+        suffixes.judge(candidates)
+        .where("status = 'valid'")
+        .groupBy("payload_id", "via")
+        .agg(F.expr("sort_array(collect_list(host)) AS hosts"))
+        .groupBy("payload_id")
+        .agg(F.expr("max_by(struct(via, hosts), via = 'parser') AS found"))
+    )
+    return parsed.join(found, "payload_id", "left").selectExpr(
+        "* EXCEPT (ways, found)", "coalesce(found.via, 'parser') AS via", "coalesce(found.hosts, array()) AS hosts"
+    )
+
+
+def _candidates(via: str, is_valid: Callable[[str], str]) -> str:
+    entries = f"if({via} = 'parser', entries, {search_hosts('text')})"
+    return f"filter(transform({entries}, entry -> {normalise('entry')}), host -> {is_valid('host')})"
+
+
+def _parsed_for_hosts(fetches: Fetches, hosts: str) -> DataFrame:
     has_hashes = f"{fetches.feeds.with_role('hashes').condition} AND status = 'ok'"
     return parse(replace(fetches, feeds=replace(fetches.feeds, ascii_only=True))).selectExpr(
         "* EXCEPT (body, text, entries)",
@@ -77,22 +116,26 @@ def extract_hosts(fetches: Fetches, is_valid: Callable[[str], str]) -> DataFrame
         "entries IS NOT NULL AS usable",
         f"if({has_hashes}, {hash_lines('text')}, {NO_STRINGS}) AS hashes",
         f"if({UNREADABLE}, body, NULL) AS body",
-        f"{first_that_finds} AS found",
-    ).selectExpr("* EXCEPT (found)", "found.*")
+        hosts,
+    )
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
     """The decoded payloads that cannot be read, once each, with the reason and their bytes."""
-    return payloads.where(UNREADABLE).select("payload_id", "feed_id", "fetched_at", "status", "body").distinct()
+    unreadable = payloads.where(UNREADABLE).select("payload_id", "feed_id", "fetched_at", "status", "body")
+    return unreadable.dropDuplicates(["payload_id"])
+
+
+def entries_once(fetches: Fetches) -> DataFrame:
+    """One row per payload, with its ``status`` and its ``entries``."""
+    return once_per_key(parse(fetches).select("payload_id", "status", "entries"), "payload_id")
 
 
 def numbered_entries(fetches: Fetches, number: str) -> DataFrame:
     """One row per entry of each payload, with its place, from 1, in the column named ``number``."""
     # A plain explode would push a test for empty arrays down to the scan, and so parse each payload twice.
     return (
-        parse(fetches)
-        .select("payload_id", "entries")
-        .distinct()
+        entries_once(fetches)
         .selectExpr("payload_id", "posexplode_outer(entries)")
         .where("col IS NOT NULL")
         .selectExpr("payload_id", f"pos + 1 AS {number}", "col AS entry")
@@ -102,45 +145,38 @@ def numbered_entries(fetches: Fetches, number: str) -> DataFrame:
 def address_lines(fetches: Fetches) -> DataFrame:
     """One row per non-empty line of address payloads; ``entry`` is null if the line has no ``@``."""
     return (
-        decode(fetches)
+        once_per_key(decode(fetches).select("feed_id", "payload_id", "text"), "payload_id")
         .selectExpr("feed_id", "payload_id", f"posexplode({split_lines('text')})")
         .where("col != ''")
         .selectExpr("feed_id", "payload_id", "pos + 1 AS line_no", f"{after_first_at('col')} AS entry")
-        .distinct()
     )
 
 
 def payload_hashes(fetches: Fetches) -> DataFrame:
     """One row per payload of hash feeds, with its ``status`` and its array of ``hashes``."""
     hashes = f"coalesce({hash_lines('text')}, {NO_STRINGS}) AS hashes"
-    return decode(fetches).selectExpr("feed_id", "payload_id", "status", hashes).distinct()
+    return once_per_key(decode(fetches).selectExpr("feed_id", "payload_id", "status", hashes), "payload_id")
 
 
-def judge_entries(fetches: Fetches, suffixes: SuffixRules) -> DataFrame:
+def judge_entries(fetches: Fetches, suffixes: Suffixes) -> DataFrame:
     """Each distinct entry with its normal form, its count and whether it is a valid host."""
-    status = f"""CASE
-        WHEN NOT {has_host_syntax("host")} THEN 'bad_syntax'
-        WHEN NOT {suffixes.is_registrable("host")} THEN 'bad_suffix'
-        ELSE 'valid' END"""
-    return (
-        parse(fetches)
-        .select("payload_id", "entries")
-        .distinct()
+    entries = (
+        entries_once(fetches)
         .selectExpr("explode(array_compact(entries)) AS entry")
         .groupBy("entry")
         .count()
         .selectExpr("*", f"{normalise('entry')} AS host")
-        .selectExpr("entry", "host", f"{status} AS status", "count AS occurrences")
     )
+    return suffixes.judge(entries).selectExpr("entry", "host", "status", "count AS occurrences")
 
 
-def hosts_in_pages(pages: DataFrame, suffixes: SuffixRules) -> DataFrame:
+def hosts_in_pages(pages: DataFrame, suffixes: Suffixes) -> DataFrame:
     """The valid hosts that occur in arbitrary web pages, with how often and where first."""
-    return (
+    finds = (
         pages.selectExpr("page_id", f"explode({search_hosts('html')}) AS find")
         .groupBy("page_id", F.expr(f"{normalise('find')} AS host"))
         .count()
         .groupBy("host")
         .agg(*exprs("sum(count) AS occurrences", "count(*) AS pages", "min(page_id) AS first_page_id"))
-        .where(suffixes.is_valid_host("host"))
     )
+    return suffixes.judge(finds).where("status = 'valid'").drop("status")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import NO_STRINGS, exprs, fill_in, let, literal, one_of
+from postsieve.functions.sql import NO_STRINGS, exprs, fill_in, let, literal
 from postsieve.functions.text import markdown_section
 from postsieve.operators.signups import with_signups
 from postsieve.scale.joins import lookup
@@ -75,14 +75,15 @@ def triage(sections: DataFrame, release: Release, feeds: Feeds) -> DataFrame:
 def _listed_among(domains: DataFrame, release: Release, feeds: Feeds) -> DataFrame:
     """Those of the domains that are listed, with their ``verdict`` and one source per line of the source map."""
     entries = release.entries(LIST_FILE, SOURCE_MAP_FILE).selectExpr("entry AS domain", "src")
-    managed = one_of("src", (feed.src for feed in feeds if feed.is_external is False))
+    managed = feeds.where(lambda feed: feed.is_external is False).has_src("src")
     claims = "sort_array(collect_list(struct(src, count)) FILTER (WHERE src IS NOT NULL))"
     return (
         lookup(entries, domains, "domain", "left_semi")
         .groupBy("domain", "src")
         .count()
+        .selectExpr("*", f"{managed} AS managed")
         .groupBy("domain")
-        .agg(*exprs("max(src IS NULL) AS listed", f"max({managed}) AS managed", f"{claims} AS claims"))
+        .agg(*exprs("max(src IS NULL) AS listed", "max(managed) AS managed", f"{claims} AS claims"))
         .where("listed")
         .selectExpr(
             "domain",

@@ -103,7 +103,7 @@ def _mark_long_polls(payloads: DataFrame, patience: int) -> DataFrame:
         .groupBy(POLL)
         .agg(F.expr("min(struct(turn, if(barren, 'no_hosts', 'converged') AS reason)) AS stop"))
     )
-    return lookup(payloads.distinct(), stops, POLL).selectExpr(
+    return lookup(payloads.dropDuplicates([*POLL, "payload_id"]), stops, POLL).selectExpr(
         *payloads.columns,
         "coalesce(stop.reason, 'open') AS stop_reason",
         "stop.turn.round_no AS stop_round",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import read_with_suffixes
 from postsieve.sources.local_files import with_file_folder, with_own_file
-from postsieve.sources.releases import HASH_FILE, LIST_FILE, Release
+from postsieve.sources.releases import Release, stripped_lines
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder, Versions
 from postsieve.storage.text_files import read_lines
@@ -55,12 +56,18 @@ class BuildOptions:
     """Skip the comparison with the last release, and publish even if nothing changed."""
     debug: bool = False
     """Fail, without publishing, if a feed gives no result."""
+    stem: str = "domains"
+    """What the names of the files start with, in the last release and in the new one."""
+    previous: str | None = None
+    """A folder with plain list and hash files from elsewhere, to be taken as the last release."""
 
 
 @dataclass(frozen=True)
 class BuildResult:
     pool: DataFrame
     """Every collected host with its flags ``named``, ``allowed``, ``grey`` and ``no_mx``."""
+    feed_report: DataFrame
+    """One row per feed, which tells whether it gave nothing and why."""
     summary: DataFrame | None
     """One row with the counts of the comparison with the last release; None in quiet mode."""
     folder: Folder | None = None
@@ -82,8 +89,9 @@ def build_lists(
     """Build the lists from the raw payloads and publish them as the next version in ``out_dir``.
 
     A version appears whole or not at all, and replaces every file of the one before. It also holds the
-    ``quarantine`` of unreadable payloads and missing files, which never fail a run. The last release is the
-    newest version in ``out_dir``, or else the newest one in the ``published_lines`` table.
+    ``feed_report`` and the ``quarantine`` of unreadable payloads and missing files, which never fail a run. A feed
+    whose latest payload was not ``ok`` is logged as a warning. Unless the options name another, the last release is
+    the newest version in ``out_dir``, or else the newest one in the ``published_lines`` table.
     """
     tables = Tables(spark, data_dir)
     releases = Versions(Folder.for_job(spark, "lists", out_dir))
@@ -91,29 +99,29 @@ def build_lists(
         lambda: _collect(tables, options),
         lambda: pin(dns.mx_verdicts(tables["dns_lookups"]).drop("servers")) if options.verify_mx else None,
     )
-    if options.debug and (failed := harvest.feeds_without_result()):
-        raise FeedWithoutResult("No result from " + ", ".join(feed.src for feed in failed))
-
-    pool, measured = pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)")
+    report, (pool, measured) = together(
+        lambda: _checked_report(harvest, options.debug),
+        lambda: pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)"),
+    )
     draft = _Draft(harvest, pool, measured["no_mx"], options)
-    summary = None if options.quiet else draft.compare_with(_last_published(tables, releases))
+    summary = None if options.quiet else draft.compare_with(_last_published(tables, releases, options))
     if summary is not None:
         counts = summary.first()
         log.info("Compared with the last release: %s", counts.asDict())
         if not counts.changed and options.only_src is None:
-            return BuildResult(pool, summary)
+            return BuildResult(pool, report, summary)
 
     with releases.writing() as folder:
         normal, strict, _ = together(
             lambda: draft.file_set(add_grey=False),
             lambda: draft.file_set(add_grey=True) if options.add_grey else None,
-            lambda: draft.write_findings(folder, verdicts),
+            lambda: draft.write_findings(folder, report, verdicts),
         )
-        normal.write(folder, "domains")
+        normal.write(folder, options.stem)
         if strict is not None:
-            strict.write(folder, "domains_strict")
+            strict.write(folder, f"{options.stem}_strict")
     log.info("Published %d hosts and %d hashes in %s", normal.hosts.count, normal.hashes.count, folder.path)
-    return BuildResult(pool, summary, folder, normal, strict)
+    return BuildResult(pool, report, summary, folder, normal, strict)
 
 
 @dataclass(frozen=True)
@@ -145,20 +153,20 @@ class _Draft:
                 claims = lists.with_grey_claims(claims, self.pool)
         return FileSet.sort(hosts.select("host", "grey"), self.hashes(add_grey), with_mx, claims)
 
-    def write_findings(self, folder: Folder, verdicts: DataFrame | None) -> None:
-        findings = {"quarantine": self.harvest.quarantine()}
+    def write_findings(self, folder: Folder, report: DataFrame, verdicts: DataFrame | None) -> None:
+        findings = {"feed_report": report, "quarantine": self.harvest.quarantine()}
         if verdicts is not None and self.options.list_no_mx:
             findings["no_mx"] = self.pool.where("no_mx").select("host", "reason")
             findings["overrides_no_mx"] = dns.overrides_without_mx(self.pool, verdicts, self.options.keep_grey)
-        for name, rows in findings.items():
-            rows.write.parquet((folder / name).path)
+        together(*(partial(rows.write.parquet, (folder / name).path) for name, rows in findings.items()))
 
 
 def _collect(tables: Tables, options: BuildOptions) -> Harvest:
     def chosen(feeds: Feeds) -> Feeds:
         return feeds.where(lambda feed: feed.src == options.only_src)
 
-    fetches, suffixes = read_with_suffixes(tables, None if options.only_src is None else chosen)
+    only = [] if options.only_src is None else [options.only_src]
+    fetches, suffixes = read_with_suffixes(tables, chosen if only else None, apart=[*only, *options.skip_src])
     for feed_type, parser in options.parsers.items():
         fetches = replace(fetches, feeds=fetches.feeds.register(feed_type, parser))
     if options.file_folder is not None:
@@ -171,6 +179,17 @@ def _collect(tables: Tables, options: BuildOptions) -> Harvest:
     return Harvest.of(fetches.without(skipped), suffixes, options.scrape)
 
 
+def _checked_report(harvest: Harvest, debug: bool) -> DataFrame:
+    report = pin(harvest.feed_report())
+    for feed in report.where("outcome != 'ok'").toLocalIterator():
+        log.warning("Feed %s: %s", feed.src, feed.outcome)
+    if debug:
+        silent = report.where(f"failed = payloads AND NOT {harvest.feeds.overriding().condition}").orderBy("feed_id")
+        if sources := ", ".join(feed.src for feed in silent.toLocalIterator()):
+            raise FeedWithoutResult(f"No result from {sources}")
+    return report
+
+
 def _flag_no_mx(pool: DataFrame, verdicts: DataFrame | None, options: BuildOptions) -> DataFrame:
     """Flag the listed hosts that take no mail. Grey hosts that only the strict set adds go unverified."""
     if verdicts is None:
@@ -178,10 +197,14 @@ def _flag_no_mx(pool: DataFrame, verdicts: DataFrame | None, options: BuildOptio
     return dns.with_mx(pool, verdicts).selectExpr("*", f"{lists.is_listed(options.keep_grey)} AND NOT has_mx AS no_mx")
 
 
-def _last_published(tables: Tables, releases: Versions) -> DataFrame:
-    latest = releases.latest()
-    if latest is None:
+def _last_published(tables: Tables, releases: Versions, options: BuildOptions) -> DataFrame:
+    names = f"{options.stem}.txt", f"{options.stem}_sha1.txt"
+    if options.previous is not None:
+        hosts, hashes = (stripped_lines(read_lines(Folder(tables.spark, options.previous) / name)) for name in names)
+    elif latest := releases.latest():
+        # Own files are read as written. A hash line may end in spaces, and stripped it would count as changed forever.
+        hosts, hashes = (read_lines(latest / name) for name in names)
+    else:
         archived = Release.current(tables.or_empty("published_lines"))
-        return lists.list_values(archived.listed(), archived.hashes())
-    # Own files are read as written. A hash line may end in spaces, and stripped it would count as changed forever.
-    return lists.list_values(read_lines(latest / LIST_FILE).toDF("host"), read_lines(latest / HASH_FILE).toDF("sha1"))
+        hosts, hashes = (archived.lines(name).select("line") for name in names)
+    return lists.list_values(hosts.toDF("host"), hashes.toDF("sha1"))

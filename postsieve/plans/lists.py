@@ -32,6 +32,11 @@ def hash_list_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return hashes.rows.select("sha1", "position", "from_host", "from_hash_feed")
 
 
+def build_feed_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the normal build and return its report on the feeds, so that no source drops out unnoticed."""
+    return _publish(spark, data_dir, out_dir).feed_report
+
+
 def source_map_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the normal build with its source map, which triage needs, and return the map's lines and their places."""
     lines = _publish(spark, data_dir, out_dir, source_map=True).normal.source_map

@@ -6,6 +6,7 @@ from postsieve.functions.parsers import csv_column
 from postsieve.functions.sql import exprs
 from postsieve.operators import payloads
 from postsieve.operators.harvest import Harvest
+from postsieve.scale.repeats import once_per_key
 from postsieve.scale.stages import pin, spread
 from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import Fetches, read_with_suffixes
@@ -20,10 +21,14 @@ def _parsed_as(spark: SparkSession, data_dir: str, parser_name: str) -> Fetches:
 
 
 def payload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The text of every payload, or why it has none. Those without go to ``quarantine`` with their bytes."""
-    decoded = payloads.decode(Fetches.read(Tables(spark, data_dir)))
-    save_table(payloads.quarantine(decoded), Folder.for_job(spark, "decode", out_dir) / "quarantine")
-    return decoded.select("payload_id", "status", "text").distinct()
+    """Write the text of every payload, or why it has none, to ``decoded``. The latter also go to ``quarantine``."""
+    out = Folder.for_job(spark, "decode", out_dir)
+    decoded = payloads.decode(Fetches.read(Tables(spark, data_dir))).selectExpr(
+        "payload_id", "feed_id", "fetched_at", "status", "text", "if(text IS NULL, body, NULL) AS body"
+    )
+    stored = save_table(once_per_key(decoded, "payload_id"), out / "decoded")
+    save_table(payloads.quarantine(stored), out / "quarantine")
+    return stored.select("payload_id", "status", "text")
 
 
 def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +38,8 @@ def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each JSON payload, and whether it had a usable shape."""
-    parsed = payloads.parse(_parsed_as(spark, data_dir, "json")).where("status = 'ok'")
-    once = parsed.select("payload_id", "entries").distinct()
-    return once.selectExpr("payload_id", "entries IS NOT NULL AS usable", "entries")
+    parsed = payloads.entries_once(_parsed_as(spark, data_dir, "json")).where("status = 'ok'")
+    return parsed.selectExpr("payload_id", "entries IS NOT NULL AS usable", "entries")
 
 
 def html_entries(spark: SparkSession, data_dir: str) -> DataFrame:

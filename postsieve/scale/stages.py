@@ -24,14 +24,14 @@ def pin_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str,
     return pin(rows.observe(observation, *named)), observation.get
 
 
-def write_out(rows: DataFrame, name: str) -> DataFrame:
-    """Like ``pin``, but through a Parquet table, for loops that join a result with itself.
+def write_out(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Like ``pin``, but through a Parquet table, of which readers take only their columns and partitions.
 
-    A checkpoint inherits the size estimate of its plan. Such a loop would raise that to a power in every
-    pass, until the planner spent its time on the arithmetic. A table starts again from its true size.
+    It also suits loops that join a result with itself. A checkpoint inherits the size estimate of its plan, which
+    such a loop would raise to a power in every pass. A table starts again from its true size.
     """
     folder = Folder.for_job(rows.sparkSession, name)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -2,21 +2,28 @@
 
 The catalogue is configuration, not data. It is compiled into predicates on ``feed_id``, which reach the
 Parquet scan, so payloads are routed to their parser without a join and unwanted feeds are never read.
+Of a catalogue too large for that only the distinct settings are compiled, and the predicates become joins.
 """
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from postsieve.functions import parsers
-from postsieve.functions.markup import Pattern, apply_chain, checked_pattern, decode_entities
-from postsieve.functions.sql import NO_STRINGS, one_of
-from postsieve.sources.tables import collect_settings
+from postsieve.functions import parsers, patterns
+from postsieve.functions.markup import decode_entities
+from postsieve.functions.patterns import Pattern, checked_pattern
+from postsieve.functions.sql import NO_STRINGS, let, literal, one_of
+from postsieve.scale.joins import lookup
+from postsieve.scale.stages import pin, write_out
 
 MAX_FEEDS = 10_000
+MAX_DISTINCT_SETTINGS = 10_000
 # Pages without patterns of their own offer their hosts in a drop-down list.
 DEFAULT_PAGE_PATTERN = r"(?i)<option[^>]*>@?([a-z0-9.&#;+-]+)\s*(\(PW\))?</option>"
 
@@ -64,8 +71,15 @@ def text_parser(entries: Callable[[str], str]) -> Parser:
 def page_parser(text: str, feeds: "Feeds", always_decode: bool = False) -> str:
     """Apply each feed's own chain of patterns. Entities are decoded if the last one has several groups."""
     decoding = feeds.where(lambda feed: always_decode or (feed.chain[-1] is not None and feed.chain[-1].groups > 1))
-    finds = feeds.choose(lambda feed: apply_chain(text, feed.chain))
-    return f"transform({finds}, find -> if({decoding.condition}, {decode_entities('find', feeds.ascii_only)}, find))"
+    in_python, otherwise = feeds.matched_in_python(), "NULL"
+    if in_python:
+        # A UDF is called for every row, wherever it stands, so all other pages are withheld from it.
+        chains = in_python.choose(lambda feed: patterns.chain_literal(feed.chain))
+        otherwise = patterns.apply_in_python(f"if({in_python.condition}, {text}, NULL)", chains)
+    in_jvm = feeds.where(lambda feed: not patterns.needs_python(feed.chain))
+    finds = in_jvm.choose(lambda feed: patterns.apply_chain(text, feed.chain), otherwise)
+    decoded = f"transform(page.finds, find -> if(page.decode, {decode_entities('find', feeds.ascii_only)}, find))"
+    return let("page", f"named_struct('finds', {finds}, 'decode', {decoding.condition})", decoded)
 
 
 _LINES = text_parser(parsers.line_entries)
@@ -98,11 +112,28 @@ class Feeds:
     types: Mapping[str, FeedType] = field(default_factory=lambda: BUILT_IN_TYPES)
     ascii_only: bool = False
     """Tells parsers that the job wants hosts, so that entries which cannot come out as ASCII do not matter."""
+    roster: str | None = None
+    """Set if each member leads all feeds with its settings: a view of ``listed_id``, ``listed_src``, ``leader_id``."""
+    key: str = "feed_id"
+    """The column that tells a row's feed."""
 
     @classmethod
-    def load(cls, feeds: DataFrame) -> "Feeds":
-        members = (Feed(**row.asDict()) for row in collect_settings(feeds, MAX_FEEDS, "feeds"))
-        return cls(tuple(sorted(members, key=lambda feed: feed.feed_id)))
+    def load(cls, feeds: DataFrame, apart: Iterable[str] = ()) -> "Feeds":
+        """The whole catalogue. To pick feeds by their source, name those sources as ``apart``."""
+        rows = feeds.take(MAX_FEEDS + 1)
+        if len(rows) <= MAX_FEEDS:
+            return cls(_in_run_order(rows))
+        columns = [column.name for column in fields(Feed)]
+        settings = f"to_json(struct(if({one_of('src', apart)}, src, NULL), {', '.join(columns[2:])})) AS settings"
+        listed = feeds.selectExpr("*", settings)
+        leaders = pin(listed.groupBy("settings").agg(F.min_by(F.struct(*columns), "feed_id").alias("leader")))
+        rows = leaders.select("leader.*").take(MAX_DISTINCT_SETTINGS + 1)
+        if len(rows) > MAX_DISTINCT_SETTINGS:
+            raise ValueError(f"The feeds have over {MAX_DISTINCT_SETTINGS:,} distinct settings, too many for one plan.")
+        roster = f"postsieve_feeds_{uuid.uuid4().hex}"
+        led = lookup(listed, leaders, "settings").select("feed_id", "src", "leader.feed_id")
+        write_out(led.toDF("listed_id", "listed_src", "leader_id"), "feeds").createTempView(roster)
+        return cls(_in_run_order(rows), roster=roster)
 
     def __iter__(self) -> Iterator[Feed]:
         return iter(self.members)
@@ -154,17 +185,49 @@ class Feeds:
         """The feeds whose hosts are kept off the list."""
         return self.with_role("allow", "grey", "hashes")
 
+    def matched_in_python(self) -> "Feeds":
+        """The page feeds with a pattern that the JVM cannot run."""
+        return self.of_type("html").where(lambda feed: patterns.needs_python(feed.chain))
+
     @property
     def condition(self) -> str:
         """A SQL predicate for the rows that belong to these feeds."""
-        return f"({one_of('feed_id', (feed.feed_id for feed in self))})"
+        return self._among([feed.feed_id for feed in self])
+
+    def with_src(self, rows: DataFrame) -> DataFrame:
+        """Add the ``src`` of each row's feed."""
+        if self.roster is None:
+            return rows.selectExpr("*", f"{self.choose(lambda feed: literal(feed.src), 'string(NULL)')} AS src")
+        return lookup(rows, self.table(rows.sparkSession), "feed_id")
+
+    def has_src(self, src: str) -> str:
+        """A SQL predicate for whether a value is the source of one of these feeds."""
+        own = one_of(src, (feed.src for feed in self))
+        return self._or_led_by([feed.feed_id for feed in self], own, src, "listed_src")
+
+    def resolved(self, rows: DataFrame) -> tuple["Feeds", DataFrame]:
+        """Feeds whose predicates need no join, and so may stand anywhere, with the rows that they apply to."""
+        if self.roster is None:
+            return self, rows
+        leaders = rows.sparkSession.table(self.roster).selectExpr("listed_id AS feed_id", "leader_id")
+        led = lookup(rows, leaders, "feed_id").selectExpr(*rows.columns, "coalesce(leader_id, feed_id) AS led_by")
+        return replace(self, roster=None, key="led_by"), led
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The ``feed_id`` and ``src`` of each of these feeds."""
+        schema = pa.schema({"feed_id": pa.int64(), "src": pa.string()})
+        own = spark.createDataFrame(pa.Table.from_pylist([vars(feed) for feed in self], schema))
+        if self.roster is None:
+            return own
+        led = spark.table(self.roster).where(one_of("leader_id", (feed.feed_id for feed in self)))
+        return own.union(led.where("listed_id != leader_id").drop("leader_id"))
 
     def choose(self, value_for: Callable[[Feed], str | None], otherwise: str = "NULL") -> str:
         """A SQL expression that takes a value per feed, with one branch for all feeds that agree."""
         ids_by_value = defaultdict(list)
         for feed in self:
             ids_by_value[value_for(feed)].append(feed.feed_id)
-        branches = [f"WHEN {one_of('feed_id', ids)} THEN {value}" for value, ids in ids_by_value.items() if value]
+        branches = [f"WHEN {self._among(ids)} THEN {value}" for value, ids in ids_by_value.items() if value]
         return f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise
 
     def entries(self, text: str) -> str:
@@ -175,3 +238,17 @@ class Feeds:
             for feed_type in {feed.feed_type for feed in known}
         }
         return known.choose(lambda feed: by_type[feed.feed_type], "CAST(NULL AS array<string>)")
+
+    def _among(self, ids: list[int]) -> str:
+        return self._or_led_by(ids, one_of(self.key, ids), self.key, "listed_id")
+
+    def _or_led_by(self, ids: list[int], own: str, value: str, column: str) -> str:
+        if self.roster is None or not ids:
+            return f"({own})"
+        led = f"SELECT {column} FROM {self.roster} WHERE {one_of('leader_id', ids)}"
+        # As a number the test stays an equi-join under a NOT, which would else make it a null-aware nested loop.
+        return f"({own} OR abs(int({value} IN ({led}))) = 1)"
+
+
+def _in_run_order(rows: list[Row]) -> tuple[Feed, ...]:
+    return tuple(sorted((Feed(**row.asDict()) for row in rows), key=lambda feed: feed.feed_id))

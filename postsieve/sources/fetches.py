@@ -1,6 +1,6 @@
 """The fetched payloads of a selection of feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.stages import pin, spread, together
 from postsieve.sources.feeds import Feeds
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes, SuffixRules
 from postsieve.sources.tables import Tables
 
 SOCKET_MESSAGES = 3
@@ -35,9 +35,9 @@ class Fetches:
         return cls(feeds, spread(payloads))
 
     @classmethod
-    def read(cls, tables: Tables, pick: Pick | None = None) -> "Fetches":
+    def read(cls, tables: Tables, pick: Pick | None = None, apart: Iterable[str] = ()) -> "Fetches":
         """The fetches of the picked feeds. Without a pick, payloads of unknown feeds are read too."""
-        feeds, payloads = Feeds.load(tables["feeds"]), tables["payloads"]
+        feeds, payloads = Feeds.load(tables["feeds"], apart), tables["payloads"]
         if pick is not None:
             feeds = pick(feeds)
             payloads = payloads.where(feeds.condition)
@@ -49,9 +49,11 @@ class Fetches:
         return Fetches(kept, self.payloads.where(f"NOT {dropped.condition}")) if ids else self
 
 
-def read_with_suffixes(tables: Tables, pick: Pick | None = None) -> tuple[Fetches, SuffixRules]:
+def read_with_suffixes(tables: Tables, pick: Pick | None = None, apart: Iterable[str] = ()) -> tuple[Fetches, Suffixes]:
     """All that is needed to get hosts out of payloads."""
-    fetches, suffixes = together(lambda: Fetches.read(tables, pick), lambda: SuffixRules.load(tables["suffix_rules"]))
+    fetches, suffixes = together(
+        lambda: Fetches.read(tables, pick, apart), lambda: SuffixRules.load(tables["suffix_rules"])
+    )
     return fetches, suffixes
 
 

@@ -1,15 +1,16 @@
 """The user's own host, allow and grey files, as payloads."""
 
 from dataclasses import replace
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from postsieve.scale.joins import lookup, union_all
+from postsieve.scale.joins import union_all
 from postsieve.sources.feeds import Feed
 from postsieve.sources.fetches import Fetches
-from postsieve.storage.folders import Folder
+from postsieve.storage.folders import Folder, arrow_uri
 
 FILE_TYPES = ("file", "whitelist_file", "greylist_file")
 FILE_NAME = "concat(payload_id, '.txt')"
@@ -43,22 +44,29 @@ def with_file_folder(fetches: Fetches, folder: Folder) -> Fetches:
     """Take the bodies of all file feeds from a folder, and leave out the remote allow and grey lists.
 
     The payloads of those feeds say which files to expect, each under its ``FILE_NAME``. An absent file
-    gives a null body, which decoding reports as missing unless the feed may do without.
+    gives a null body, which decoding reports as missing unless the feed may do without. The folder is never listed:
+    each task opens the files of its own rows, through ``pyarrow.fs``.
     """
     fetches = fetches.without(fetches.feeds.of_type(*_REPLACED_TYPES.values()))
     from_files = fetches.feeds.of_type(*FILE_TYPES).condition
-    expected = fetches.payloads.where(from_files).selectExpr("* EXCEPT (body)", f"{FILE_NAME} AS file_name").distinct()
-    others = fetches.payloads.where(f"NOT {from_files}")
-    return Fetches(fetches.feeds, union_all(others, _read_expected(expected, folder).drop("file_name")))
-
-
-def _read_expected(expected: DataFrame, folder: Folder) -> DataFrame:
-    if not folder.exists():
-        return expected
-    files = folder.spark.read.format("binaryFile").load(folder.path)
-    contents = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS body")
-    # Spark lists empty files but gives no row for them, so only its listing tells them from absent ones.
-    names = pa.array([unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()], pa.string())
-    empty = folder.spark.createDataFrame(pa.table({"file_name": names})).selectExpr("file_name", "X'' AS body")
-    without_content = expected.join(contents, "file_name", "left_anti").join(empty, "file_name", "left")
-    return lookup(contents, expected, "file_name", "inner").unionByName(without_content)
+    expected = fetches.payloads.where(from_files).withColumn("body", _content(folder, FILE_NAME))
+    return Fetches(fetches.feeds, union_all(fetches.payloads.where(f"NOT {from_files}"), expected))
+
+
+def _content(folder: Folder, name: str) -> Column:
+    uri = arrow_uri(folder.uri())
+
+    @F.pandas_udf("binary")
+    def read_files(names: pd.Series) -> pd.Series:
+        system, root = FileSystem.from_uri(uri)
+
+        def read(file_name: str) -> bytes | None:
+            try:
+                with system.open_input_file(f"{root}/{file_name}") as file:
+                    return file.read()
+            except FileNotFoundError:
+                return None
+
+        return names.map(read)
+
+    return read_files(F.expr(name))

@@ -1,5 +1,6 @@
 """Public-suffix rules: where the part of a host begins that someone can register."""
 
+from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from math import inf
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from postsieve.functions.hosts import has_host_syntax
 from postsieve.functions.sql import literal, one_of
 from postsieve.functions.text import SPACE
-from postsieve.sources.tables import collect_settings
+from postsieve.scale.joins import JoinSide, lookup
+from postsieve.scale.stages import pin
 
-# About twenty times the size of the Public Suffix List.
+# The most lines that are compiled: about twenty times the size of the Public Suffix List.
 MAX_RULES = 200_000
 PRIVATE_SECTION = "===BEGIN PRIVATE DOMAINS==="
 
@@ -37,7 +39,51 @@ def parse_rules(lines: DataFrame) -> DataFrame:
     )
 
 
-class SuffixRules:
+class Suffixes(ABC):
+    """The public rules. The longest matching exception decides, and without one the longest suffix."""
+
+    def split(self, hosts: DataFrame) -> DataFrame:
+        """Add the ``suffix`` and the ``registrable`` domain of each ``host``; either may be null."""
+        label = f"substring_index({_one_label_more('host', '_labels')}, '.', 1)"
+        suffix = "substring_index(host, '.', -_labels)"
+        return self._with_labels(hosts).selectExpr(
+            *hosts.columns,
+            f"{suffix} AS suffix",
+            f"concat(nullif({label}, ''), '.', {suffix}) AS registrable",
+        )
+
+    def judge(self, hosts: DataFrame) -> DataFrame:
+        """Add the ``status`` of each ``host``: ``bad_syntax``, ``bad_suffix`` or ``valid``."""
+        status = f"""CASE
+            WHEN NOT {has_host_syntax("host")} THEN 'bad_syntax'
+            WHEN registrable IS NULL THEN 'bad_suffix'
+            ELSE 'valid' END"""
+        return self.split(hosts).selectExpr(*hosts.columns, f"{status} AS status")
+
+    @abstractmethod
+    def _with_labels(self, hosts: DataFrame) -> DataFrame:
+        """Add ``_labels``: how many labels the public suffix of each ``host`` has; null if no rule matches."""
+
+
+class SuffixTable(Suffixes):
+    """Rules that are too many to compile. The tails of each distinct host are joined with them."""
+
+    def __init__(self, rules: DataFrame):
+        self._rules = JoinSide.of(rules.select("rule", "kind"))
+        (self._depth,) = self._rules.table.selectExpr("coalesce(max(size(split(rule, '[.]'))), 1)").first()
+
+    def _with_labels(self, hosts: DataFrame) -> DataFrame:
+        hosts = pin(hosts)
+        depths = f"explode(sequence(1, least(size(split(host, '[.]')), {self._depth}))) AS depth"
+        tails = hosts.select("host").dropna().distinct().selectExpr("host", depths)
+        tails = tails.selectExpr("*", "substring_index(host, '.', -depth) AS rule")
+        labels = """coalesce(
+            max(if(kind = 'exception', depth - 1, NULL)),
+            max(CASE WHEN kind = 'normal' THEN depth WHEN rule != host THEN depth + 1 END)) AS _labels"""
+        return lookup(hosts, lookup(tails, self._rules, "rule", "inner").groupBy("host").agg(F.expr(labels)), "host")
+
+
+class SuffixRules(Suffixes):
     """The public rules, compiled into one hash-set test per kind and length of rule.
 
     Matching a host thus takes neither a join nor a shuffle, and works on the elements of an array. That
@@ -57,17 +103,17 @@ class SuffixRules:
                 self._rules[kind, rule.count(".") + 1].append(rule)
 
     @classmethod
-    def load(cls, lines: DataFrame) -> "SuffixRules":
+    def load(cls, lines: DataFrame) -> Suffixes:
+        """The rules in the numbered lines of a file: compiled, or beyond ``MAX_RULES`` lines as a table."""
         typed = lines.selectExpr("line_no", _RULE, _KIND, f"{_OPENS_PRIVATE} AS opens_private")
-        rows = collect_settings(typed, MAX_RULES, "lines of suffix rules")
+        rows = typed.take(MAX_RULES + 1)
+        if len(rows) > MAX_RULES:
+            return SuffixTable(parse_rules(lines).where("section = 'public'"))
         last_public = min((row.line_no for row in rows if row.opens_private), default=inf)
         return cls((row.rule, row.kind) for row in rows if row.kind and row.line_no <= last_public)
 
     def suffix_labels(self, host: str) -> str:
-        """How many labels the host's public suffix has; null if no rule matches.
-
-        The longest matching exception decides, and without one the longest suffix.
-        """
+        """How many labels the host's public suffix has; null if no rule matches."""
         tests = []
         for (kind, labels), rules in self._rules.items():
             tail = f"substring_index({host}, '.', {-labels})"
@@ -86,15 +132,8 @@ class SuffixRules:
         """The test that every listed, allowed or grey host has to pass."""
         return f"({has_host_syntax(host)} AND {self.is_registrable(host)})"
 
-    def split(self, hosts: DataFrame) -> DataFrame:
-        """Add the ``suffix`` and the ``registrable`` domain of each ``host``; either may be null."""
-        label = f"substring_index({_one_label_more('host', '_labels')}, '.', 1)"
-        suffix = "substring_index(host, '.', -_labels)"
-        return hosts.selectExpr("*", f"{self.suffix_labels('host')} AS _labels").selectExpr(
-            *hosts.columns,
-            f"{suffix} AS suffix",
-            f"concat(nullif({label}, ''), '.', {suffix}) AS registrable",
-        )
+    def _with_labels(self, hosts: DataFrame) -> DataFrame:
+        return hosts.selectExpr("*", f"{self.suffix_labels('host')} AS _labels")
 
 
 def _one_label_more(host: str, labels: str) -> str:
