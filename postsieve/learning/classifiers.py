@@ -16,6 +16,7 @@ from postsieve.functions.sql import NO_STRINGS, exprs
 from postsieve.operators.catalogue import service_hosts
 from postsieve.operators.signups import each_once
 from postsieve.scale.joins import lookup
+from postsieve.scale.ordering import running_total
 from postsieve.scale.stages import pin
 from postsieve.sources.releases import Release
 
@@ -118,15 +119,15 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
-    """One row with the held-out hosts of each label and the area under the ROC curve, null without both.
-
-    Scores are grouped to four decimals, which bounds the rows that the running sum sees.
-    """
-    return (
+    """One row with the held-out hosts of each label and the exact area under the ROC curve, null without both."""
+    by_score = (
         scored.where("held_out")
-        .groupBy(F.expr("round(score, 4) AS score"))
+        .groupBy("held_out", "score")
         .agg(*exprs("count_if(label = 1) AS positives", "count_if(label = 0) AS negatives"))
-        .selectExpr("*", "sum(negatives) OVER (ORDER BY score) - negatives / 2 AS beaten")
+    )
+    return (
+        running_total(by_score, ["held_out"], ["score"], "negatives")
+        .selectExpr("*", "total_before + negatives / 2 AS beaten")
         .selectExpr(
             "coalesce(sum(positives), 0) AS throwaway_hosts",
             "coalesce(sum(negatives), 0) AS other_hosts",

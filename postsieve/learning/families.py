@@ -1,26 +1,26 @@
 """Families of hosts that follow one naming scheme, the trace that bulk registrations leave."""
 
-from collections.abc import Iterable
-from itertools import pairwise
-from math import log, prod
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postsieve.functions.sql import literal
 from postsieve.scale.joins import lookup
 from postsieve.scale.stages import pin, pin_measured, together
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 
-WORD_LENGTHS = range(3, 13)
-# A word must open or close this many names, and this share of them. The share also bounds the candidates.
+MIN_WORD_LETTERS = 3
+# No label of a domain name is longer.
+LABEL_LETTERS = 63
+# A word must open or close this many names, however long the list is.
 MIN_NAMES = 4
-MIN_SHARE = 0.002
 # It must do so this many times as often as chance would, and with this log-likelihood ratio over chance.
 MIN_SURPRISE = 5
 MIN_EVIDENCE = 20
 
+_EVIDENCE = "names * (log(names) - log_expected)"
+_STANDS_OUT = f"names >= {MIN_NAMES} AND log(names / {MIN_SURPRISE}) >= log_expected AND {_EVIDENCE} >= {MIN_EVIDENCE}"
+
 
-def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10) -> DataFrame:
+def name_families(hosts: DataFrame, suffixes: Suffixes, bulk_hosts: int = 10) -> DataFrame:
     """Each host that has a registrable domain, with its ``family`` and that family's size.
 
     A family is a template in which ``*`` stands for any letters and ``#`` for any digits, such as
@@ -29,51 +29,65 @@ def name_families(hosts: DataFrame, suffixes: SuffixRules, bulk_hosts: int = 10)
     its hosts have nothing in common but their public suffix.
     """
     split = pin(suffixes.split(hosts)).where("registrable IS NOT NULL")
-    split = split.selectExpr("*", "substring_index(registrable, '.', 1) AS name")
-    names = split.select("registrable", "name").distinct()
+    split = split.selectExpr("*", "substring_index(registrable, '.', 1) AS name", "rtrim('0123456789', name) AS stem")
+    stems = split.select("registrable", "stem").distinct().groupBy("stem").agg(F.expr("count(*) AS names"))
     openers, closers = together(
-        lambda: leading_words(names.selectExpr("name")),
-        lambda: leading_words(names.selectExpr("reverse(rtrim('0123456789', name)) AS name")),
+        lambda: leading_words(stems).toDF("stem", "opener"),
+        lambda: leading_words(stems.selectExpr("reverse(stem) AS stem", "names")),
     )
-    parts = literal(rf"(?s)\A({_any_of(openers)})?(.*?)({_any_of(word[::-1] for word in closers)})?([0-9]*)\z")
-    opener, middle, closer, digits = (f"regexp_extract(name, {parts}, {n})" for n in range(1, 5))
-    of_domain = f"concat({opener}, {_shape(middle)}, {closer}, {_shape(digits)}, '.', suffix)"
+    closers = closers.selectExpr("reverse(stem) AS stem", "reverse(word) AS closer")
+    parts = lookup(lookup(split, openers, "stem"), closers, "stem").selectExpr(
+        "*",
+        "coalesce(opener, '') AS head",
+        "if(length(head) + length(closer) <= length(stem), closer, '') AS tail",
+        "substring(stem, length(head) + 1, length(stem) - length(head) - length(tail)) AS middle",
+    )
+    of_domain = f"concat(head, {_shape('middle')}, tail, if(name = stem, '', '#'), '.', suffix)"
     first_label = "substring_index(host, '.', 1)"
     of_subdomain = f"concat({_shape(first_label)}, substring(host, instr(host, '.')))"
-    members = pin(split.selectExpr("host", "suffix", f"if(host = registrable, {of_domain}, {of_subdomain}) AS family"))
+    members = pin(parts.selectExpr("host", "suffix", f"if(host = registrable, {of_domain}, {of_subdomain}) AS family"))
     bulk = f"count >= {bulk_hosts} AND family != concat('*.', suffix) AS bulk"
     sized = lookup(members, members.groupBy("family").count(), "family")
     return sized.selectExpr("host", "family", "count AS family_hosts", bulk)
 
 
-def leading_words(names: DataFrame) -> list[str]:
-    """The strings that open far more of the names than chance would have them do.
+def leading_words(stems: DataFrame) -> DataFrame:
+    """Each ``stem`` that opens with a ``word``: a string that opens far more ``names`` than chance would have it do.
 
-    Chance is a chain in which each letter depends on the one before. Among nested candidates, such as
-    "sna", "snap" and "snapb", the one with the most evidence wins. Only counts of letter pairs and of
-    frequent openings are collected.
+    Chance is a chain in which each letter depends on the one before. Among nested candidates, such as "sna", "snap"
+    and "snapb", a stem takes the one with the most evidence. A word must then stand out by its own stems alone.
     """
-    leading_letters = "concat('^', regexp_extract(name, '^[a-z]*', 0)) AS run"
-    runs, measured = pin_measured(names.selectExpr(leading_letters), names="count(*)")
-    total = measured["names"]
-    openings = f"transform(filter(array{tuple(WORD_LENGTHS)}, n -> n < length(run)), n -> substring(run, 2, n))"
-    frequent = runs.selectExpr(f"explode({openings})").groupBy("col").count()
-    pairs = runs.selectExpr("explode(regexp_extract_all(run, '(?=(..))', 1))").groupBy("col").count()
-    counts = dict(frequent.where(f"count >= {max(MIN_NAMES, MIN_SHARE * total)}").collect())
-    chance = dict(pairs.selectExpr("col", "count / sum(count) OVER (PARTITION BY left(col, 1))").collect())
-
-    surprise = {word: n / (total * prod(chance[a + b] for a, b in pairwise("^" + word))) for word, n in counts.items()}
-    evidence = {word: counts[word] * log(ratio) for word, ratio in surprise.items() if ratio >= MIN_SURPRISE}
-    words = []
-    for word in sorted(evidence, key=lambda word: (-evidence[word], word)):
-        nested = any(word.startswith(kept) or kept.startswith(word) for kept in words)
-        if evidence[word] >= MIN_EVIDENCE and not nested:
-            words.append(word)
-    return words
+    letters = f"left(regexp_extract(stem, '^[a-z]*', 0), {LABEL_LETTERS}) AS letters"
+    stems, measured = pin_measured(stems.selectExpr("*", letters), names="coalesce(sum(names), 1)")
+    openings = stems.where(f"length(letters) >= {MIN_WORD_LETTERS}").selectExpr(
+        "*", f"explode(transform(sequence({MIN_WORD_LETTERS}, length(letters)), n -> left(letters, n))) AS word"
+    )
+    chances = (
+        stems.selectExpr("names", _letter_pairs("letters"))
+        .groupBy("pair")
+        .agg(F.expr("sum(names) AS count"))
+        .selectExpr("pair", "log(count / sum(count) OVER (PARTITION BY left(pair, 1))) AS log_chance")
+    )
+    frequent = openings.groupBy("word").agg(F.expr("sum(names) AS names")).where(f"names >= {MIN_NAMES}")
+    candidates = (
+        lookup(frequent.selectExpr("*", _letter_pairs("word")), chances, "pair")
+        .groupBy("word", "names")
+        .agg(F.expr(f"round(log({measured['names']}) + sum(log_chance), 9) AS log_expected"))
+        .where(_STANDS_OUT)
+        .selectExpr("word", "log_expected", f"{_EVIDENCE} AS evidence")
+    )
+    chosen = pin(
+        lookup(openings, candidates, "word", "inner")
+        .groupBy("stem", "names")
+        .agg(F.expr("max(struct(evidence, word, log_expected)) AS best"))
+        .select("stem", "names", "best.word", "best.log_expected")
+    )
+    words = chosen.groupBy("word", "log_expected").agg(F.expr("sum(names) AS names")).where(_STANDS_OUT)
+    return lookup(chosen, words.select("word"), "word", "left_semi").select("stem", "word")
 
 
-def _any_of(words: Iterable[str]) -> str:
-    return "|".join(words) or "(?!)"
+def _letter_pairs(letters: str) -> str:
+    return f"explode(regexp_extract_all(concat('^', {letters}), '(?=(..))', 1)) AS pair"
 
 
 def _shape(text: str) -> str:

@@ -10,15 +10,15 @@ from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.stages import pin
 from postsieve.sources.fetches import Fetches
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 
 HOST_GROUP = r"([a-z0-9-]{1,63}\.[a-z0-9.-]{2,189})"
 # A host behind a tag, an attribute name or a quote, and the character that follows it.
-_SPOT = rf"""(?i)(<[^<>]{{1,200}}>|\b[\w-]{{1,40}}=["']|&quot;|["'])\s*@?{HOST_GROUP}(?=([^\w.-]))"""
+_SPOT = rf"""(?i)(<[^<>]++>|(?<![\w-])[\w-]++=["']|&quot;|["'])\s*+@?{HOST_GROUP}(?=([^\w.-]))"""
 
 
 def learn_patterns(
-    fetches: Fetches, suffixes: SuffixRules, known_hosts: DataFrame, min_known: int = 3, min_share: float = 0.25
+    fetches: Fetches, suffixes: Suffixes, known_hosts: DataFrame, min_known: int = 3, min_share: float = 0.25
 ) -> DataFrame:
     """One row per feed that stopped matching and for which a ``pattern`` could be learned.
 
@@ -37,10 +37,10 @@ def learn_patterns(
     )
     best = first_rows(proposals, ["feed_id"], "known DESC, found, pattern", 1).select("feed_id", "pattern")
     finds = f"transform(regexp_extract_all(text, pattern, 1), find -> {normalise('find')})"
-    valid = f"filter({finds}, host -> {suffixes.is_valid_host('host')})"
-    tried = lookup(broken, best, "feed_id", "inner").selectExpr("* EXCEPT (text)", f"explode_outer({valid}) AS host")
+    tried = lookup(broken, best, "feed_id", "inner").selectExpr("* EXCEPT (text)", f"explode_outer({finds}) AS host")
+    recovered = suffixes.judge(tried).withColumn("host", F.expr("if(status = 'valid', host, NULL)"))
     return (
-        lookup(tried, known, "host")
+        lookup(recovered, known, "host")
         .groupBy("feed_id", "pattern")
         .agg(
             *exprs(

@@ -121,7 +121,7 @@ def overlap(harvest: Harvest) -> DataFrame:
     combinations = memberships(harvest.feed_sets(), "feed_id", "host")
     size = "max(if(a = b, shared, NULL))"
     return (
-        shared_counts(combinations, [feed.feed_id for feed in harvest.feeds.naming_hosts()])
+        shared_counts(combinations)
         .selectExpr(
             "a AS feed_a",
             "b AS feed_b",

@@ -12,11 +12,10 @@ from postsieve.functions.sql import exprs, string_array
 from postsieve.operators.signups import with_signups
 from postsieve.scale.joins import lookup
 from postsieve.scale.overlaps import memberships, shared_counts
-from postsieve.scale.stages import pin, pin_measured
+from postsieve.scale.stages import pin, pin_measured, write_out
 from postsieve.sources.releases import Release
 
-# These bound the counts that are collected: 256 ** 2 pairs of sources, and 2 ** 12 combinations.
-MAX_MATRIX_SOURCES = 256
+# This bounds the counts that are collected to 2 ** 12 combinations.
 SHORTLIST_SIZE = 12
 
 
@@ -38,42 +37,21 @@ def removal_impact(release: Release, signups: DataFrame) -> DataFrame:
     )
 
 
-def trust_scores(claims: DataFrame, steps: int = 10, max_matrix_sources: int = MAX_MATRIX_SOURCES) -> DataFrame:
+def trust_scores(claims: DataFrame, steps: int = 10) -> DataFrame:
     """Rate each ``src`` by how far trusted sources confirm its hosts; the most trusted one gets 1.
 
     In each step a host's belief is the sum of its sources' trust, and a source's trust the mean belief of
-    its hosts. That is linear in the numbers of hosts that sources share. With few sources, one pass counts
-    those and the steps run on the small matrix; with many, each step is a join.
+    its hosts. That is linear in the numbers of hosts that sources share, so one pass over the claims counts
+    those, and each step is a join with the counts.
     """
-    combinations = pin(memberships(claims, "src", "host"))
-    all_sources = combinations.selectExpr("explode(owners) AS src").distinct()
-    sources = [row.src for row in all_sources.take(max_matrix_sources + 1)]
-    if 0 < len(sources) <= max_matrix_sources:
-        return _trust_by_matrix(combinations, sorted(sources), steps)
-    return _trust_by_joins(combinations, steps if sources else 0)
-
-
-def _trust_by_matrix(combinations: DataFrame, sources: list[str], steps: int) -> DataFrame:
-    counts = {(row.a, row.b): row.shared for row in shared_counts(combinations, sources).collect()}
-    shared = np.array([[counts.get((a, b), 0) for b in sources] for a in sources])
-    hosts = shared.diagonal()
-    trust = np.ones(len(sources))
-    for _ in range(steps):
-        trust = (shared * trust).sum(axis=1) / hosts
-        trust /= trust.max()
-    return combinations.sparkSession.createDataFrame(pa.table({"src": sources, "hosts": hosts, "trust": trust}))
-
-
-def _trust_by_joins(combinations: DataFrame, steps: int) -> DataFrame:
-    numbered = combinations.withColumn("combination", F.monotonically_increasing_id())
-    edges = pin(numbered.selectExpr("combination", "items", "explode(owners) AS src"))
-    scores = edges.groupBy("src").agg(*exprs("sum(items) AS hosts", "1D AS trust"))
-    means = exprs("sum(items) AS hosts", "sum(belief * items) / sum(items) AS trust")
+    shared = write_out(shared_counts(memberships(claims, "src", "host")), "shared-hosts")
+    scores = shared.where("a = b").selectExpr("a AS src", "shared AS hosts", "1D AS trust")
+    hosts = "max(if(a = b, shared, NULL))"
+    means = exprs(f"{hosts} AS hosts", f"sum(shared * trust) / {hosts} AS trust")
     for _ in range(steps):
-        beliefs = lookup(edges, scores, "src").groupBy("combination").agg(F.expr("sum(trust) AS belief"))
-        unscaled = lookup(edges, beliefs, "combination").groupBy("src").agg(*means)
-        scores, measured = pin_measured(unscaled, top="max(trust)")
-        scores = scores.withColumn("trust", F.col("trust") / measured["top"])
+        confirming = lookup(shared, scores.selectExpr("src AS b", "trust"), "b")
+        scores, measured = pin_measured(confirming.groupBy(F.expr("a AS src")).agg(*means), top="max(trust)")
+        scores = scores.withColumn("trust", F.col("trust") / F.lit(measured["top"]))
     return scores
 
 

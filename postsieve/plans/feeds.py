@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators import dns, feed_stats, scrape, source_value
 from postsieve.operators.harvest import Harvest
-from postsieve.operators.payloads import extract_hosts
+from postsieve.operators.payloads import valid_hosts
 from postsieve.scale.overlaps import estimate_similarities, signatures
 from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
@@ -68,7 +68,7 @@ def feed_mirrors_approx(
     harvest = Harvest.read(Tables(spark, data_dir), Feeds.naming_hosts)
     folder = Folder.for_job(spark, "mirrors", out_dir) / "signatures"
     stored = save_table(signatures(harvest.sightings(once=False), "feed_id", "host"), folder)
-    pairs = estimate_similarities(stored, "feed_id", [feed.feed_id for feed in harvest.feeds])
+    pairs = estimate_similarities(stored, "feed_id")
     return pairs.where(f"similarity >= {min_similarity}").toDF("feed_a", "feed_b", "similarity")
 
 
@@ -88,7 +88,7 @@ def feed_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When feeds were down: every run of three or more polls without a host, and when it ended."""
     fetches, suffixes = read_with_suffixes(Tables(spark, data_dir), Feeds.naming_hosts)
-    return feed_stats.outages(extract_hosts(fetches, suffixes.is_valid_host))
+    return feed_stats.outages(valid_hosts(fetches, suffixes))
 
 
 def feed_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,8 @@
 """How a few large sets overlap: exactly, or estimated from small signatures."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import literal
 from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.ordering import first_rows
 
@@ -22,22 +19,13 @@ def memberships(pairs: DataFrame, owner: str, item: str) -> DataFrame:
     return owners.groupBy("owners").agg(F.expr("count(*) AS items"))
 
 
-def shared_counts(combinations: DataFrame, owners: Sequence[int | str]) -> DataFrame:
+def shared_counts(combinations: DataFrame) -> DataFrame:
     """How many items are ``shared`` by owners ``a`` and ``b``, if any; ``a = b`` gives a set's size.
 
-    Each owner sums one counter per possible partner, so no pairs are generated or shuffled.
+    Pairs are formed per combination, not per item, and are summed before the shuffle.
     """
-    if not owners:
-        return combinations.selectExpr("owners[0] AS a", "owners[0] AS b", "items AS shared").where("false")
-    counters = ", ".join(f"{b}, sum(if(array_contains(owners, {b}), items, 0))" for b in map(literal, owners))
-    owner_type = combinations.schema["owners"].dataType.elementType.simpleString()
-    return (
-        combinations.selectExpr("explode(owners) AS a", "*")
-        .groupBy("a")
-        .agg(F.expr(f"map({counters}) AS counts"))
-        .selectExpr("a", f"explode(CAST(counts AS map<{owner_type}, bigint>)) AS (b, shared)")
-        .where("shared > 0")
-    )
+    pairs = combinations.selectExpr("explode(owners) AS a", "*").selectExpr("a", "explode(owners) AS b", "items")
+    return pairs.groupBy("a", "b").agg(F.expr("sum(items) AS shared"))
 
 
 def signatures(pairs: DataFrame, owner: str, item: str) -> DataFrame:
@@ -47,7 +35,7 @@ def signatures(pairs: DataFrame, owner: str, item: str) -> DataFrame:
     return lowest.groupBy(owner).agg(F.expr("sort_array(collect_list(hash)) AS signature"))
 
 
-def estimate_similarities(signed: DataFrame, owner: str, owners: Sequence[int | str]) -> DataFrame:
+def estimate_similarities(signed: DataFrame, owner: str) -> DataFrame:
     """The Jaccard ``similarity`` of owners ``a < b`` whose signatures have a hash in common.
 
     Up to the last hash of a full signature, both signatures are complete, and so a fair sample of the sets.
@@ -56,7 +44,7 @@ def estimate_similarities(signed: DataFrame, owner: str, owners: Sequence[int |
     side = JoinSide.of(signed.select(owner, "signature"))
     reach = f"least(get(of_a, {SIGNATURE_SIZE - 1}), get(of_b, {SIGNATURE_SIZE - 1}))"
     sampled = f"size(filter(concat(of_a, of_b), hash -> coalesce(hash <= {reach}, true))) - shared"
-    pairs = shared_counts(memberships(hashes, owner, "hash"), owners).where("a < b")
+    pairs = shared_counts(memberships(hashes, owner, "hash")).where("a < b")
     for end in ("a", "b"):
         pairs = lookup(pairs, side.renamed(end, f"of_{end}"), end)
     return pairs.selectExpr("a", "b", f"shared / ({sampled}) AS similarity")

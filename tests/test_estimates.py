@@ -68,7 +68,7 @@ def test_similarities_of_sets_larger_than_their_signatures():
         frame("owner int, item int", ((n, item) for n, items in enumerate(sets) for item in items)), "owner", "item"
     )
     assert max(len(signature) for _, signature in tuples(signed)) == SIGNATURE_SIZE
-    found = {(a, b): value for a, b, value in tuples(estimate_similarities(signed, "owner", range(len(sets))))}
+    found = {(a, b): value for a, b, value in tuples(estimate_similarities(signed, "owner"))}
     assert found[0, 1] == 1 and {(0, 2), (3, 4)} < set(found)
     for (a, b), value in found.items():
         assert value == pytest.approx(len({*sets[a]} & {*sets[b]}) / len({*sets[a], *sets[b]}), abs=0.05)

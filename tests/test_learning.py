@@ -40,7 +40,7 @@ def test_classifiers_rank_held_out_hosts(spark, data_folder, table_set, finished
     wins = [(high > low) + (high == low) / 2 for high in throwaway for low in others]
     area = sum(wins) / len(wins) if wins else None
     reported = load_table(spark, finished(job, table_set).out_dir / "quality")
-    assert tuples(reported) == [(len(throwaway), len(others), pytest.approx(area, abs=0.01))]
+    assert tuples(reported) == [(len(throwaway), len(others), pytest.approx(area, abs=1e-12))]
     if (fewest := min(len(others), len(throwaway))) >= 50:
         assert area >= (0.75 if fewest >= 500 else least_area)
 
@@ -61,7 +61,8 @@ def test_held_out_labels_affect_no_score(spark, data_folder, tmp_path):
     assert [row[3] for row in whole] == pytest.approx([row[3] for row in without], abs=2e-6)
 
 
-def test_planted_naming_schemes_are_found():
+@pytest.mark.parametrize("others", [600, 60_000])
+def test_planted_naming_schemes_are_found_however_long_the_list(others):
     rng = random.Random(2)
 
     def hosts(template, count):
@@ -69,7 +70,8 @@ def test_planted_naming_schemes_are_found():
         return {template.replace("*", name).replace("#", str(rng.randrange(100))): template for name in names}
 
     bulk = hosts("snap*.co.zz", 40) | hosts("*-inbox#.test", 30) | hosts("*.box.owner.test", 12)
-    planted = bulk | hosts("*.test", 600) | hosts("#*.test", 2)
+    bulk |= hosts("snap*.test", 100) | hosts("temporaryinboxservice*.test", 20)
+    planted = bulk | hosts("*.test", others) | hosts("#*.test", 2)
     sizes = {family: list(planted.values()).count(family) for family in set(planted.values())}
     found = name_families(
         frame("host string", zip([*planted, "co.zz", "no.suffix"])),
@@ -79,7 +81,8 @@ def test_planted_naming_schemes_are_found():
 
 
 def test_a_learned_pattern_reads_pages_it_has_not_seen(spark, tmp_path):
-    layouts = {1: '<td class="c(x)" id="r{n}"> @{host}</td>', 2: '<a href="#{n}" data-domain="{host}">use</a>'}
+    long_tag = f'<td class="c(x)" title="{"long " * 60}" id="r{{n}}">'
+    layouts = {1: long_tag + " @{host}</td>", 2: '<a href="#{n}" data-domain="{host}">use</a>'}
 
     def page(layout, numbers):
         rows = "".join(layout.format(n=n, host=f"h{n}.test") for n in numbers)

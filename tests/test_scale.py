@@ -1,23 +1,27 @@
 """The ways taken by large and skewed data, forced on small rows and compared with brute force."""
 
 import random
+import re
 from itertools import accumulate, pairwise, product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import mark_stops
 from postsieve.operators.source_value import cover_order, trust_scores
+from postsieve.plans import feeds, lists, parsing, releases, reports, signups
 from postsieve.scale.components import label_components
 from postsieve.scale.joins import BROADCAST_SETTING, broadcast_limit, lookup, narrowed
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.ordering import number_rows, running_total
 from postsieve.scale.overlaps import signatures
+from postsieve.scale.repeats import once_per_key
 from postsieve.sources.fetches import Fetches, read_with_suffixes
 from postsieve.sources.releases import Release
-from postsieve.sources.tables import Tables, collect_settings
+from postsieve.sources.tables import Tables
 from tests.support.model import Model, group, one_step_apart
 from tests.support.rows import assert_same_rows, frame, tuples
 
@@ -98,9 +102,48 @@ def test_a_history_is_narrowed_to_a_batch_without_a_shuffle(spark, settings):
     assert_same_rows(narrowed(history, batch, "id"), zip([-2, -1, 0, 1]))
 
 
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(ValueError, match="More than 3 feeds"):
-        collect_settings(spark.range(4), 3, "feeds")
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (lists.source_map_publish, None),
+        (lists.build_feed_report, None),
+        (lists.list_build_skip_feeds, None),
+        (parsing.payload_hosts, None),
+        (feeds.host_provenance, None),
+        (reports.report_triage, "report_verdicts"),
+        (signups.host_suffix_split, "signup_suffixes"),
+        (releases.registrable_domain_rollup, "registrable_domains"),
+    ],
+)
+def test_oversized_settings_tables_give_the_same_rows_through_joins(spark, data_folder, monkeypatch, job, statement):
+    monkeypatch.setattr("postsieve.sources.feeds.MAX_FEEDS", 3)
+    monkeypatch.setattr("postsieve.sources.suffixes.MAX_RULES", 3)
+    model = Model(data_folder("awkward"))
+    assert_same_rows(job(spark, model.folder), model.sql(statement) if statement else getattr(model, job.__name__)())
+
+
+@pytest.mark.parametrize("threshold", ["1m", -1])
+def test_repeated_rows_are_dropped_whether_or_not_their_keys_fit_a_broadcast(settings, threshold):
+    settings({BROADCAST_SETTING: threshold})
+    rows = [(str(n), n) for n in range(50)]
+    assert_same_rows(once_per_key(frame("text string, id bigint", rows + rows[:5] * 2), "id"), rows)
+
+
+@pytest.mark.parametrize(
+    "job", [parsing.list_entries, parsing.json_entries, parsing.entry_validate, parsing.payload_hosts, feeds.feed_hosts]
+)
+def test_no_shuffle_is_keyed_on_texts_or_arrays(spark, data_folder, job):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(job(spark, data_folder("sf0.001"))))
+    assert keys and not re.search(r"\b(text|body|entries|hosts)#", " ".join(keys))
+
+
+def test_each_view_of_a_harvest_reads_only_its_own_columns_and_partitions(spark, data_folder, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    harvest = Harvest.read(Tables(spark, data_folder("sf0.001")))
+    plan = plan_of(harvest.feed_hashes().select("sha1"))
+    assert "ReadSchema: struct<hashes:array<string>>" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#\d+ = hashes", plan)
+    assert "body:" not in plan_of(harvest.pool()) and "hosts:" not in plan_of(harvest.quarantine())
 
 
 def test_hosts_are_extracted_without_shuffle_or_python(spark, data_folder):
@@ -157,6 +200,6 @@ def test_the_cover_does_not_depend_on_the_size_of_the_shortlist(spark, data_fold
     assert_same_rows(cover_order(release, shortlist_size=3), Model(data_folder("sf0.001")).feed_cover_order())
 
 
-def test_trust_by_joins_equals_brute_force(spark, data_folder):
+def test_trust_equals_brute_force(spark, data_folder):
     claims = Release.read(Tables(spark, data_folder("awkward"))).claims()
-    assert_same_rows(trust_scores(claims, max_matrix_sources=0), Model(data_folder("awkward")).feed_trust_scores())
+    assert_same_rows(trust_scores(claims), Model(data_folder("awkward")).feed_trust_scores())
