@@ -18,7 +18,7 @@ from postsieve.live.clients import DnsClient, FeedClient
 from postsieve.live.polling import Pacing
 from postsieve.operators.catalogue import SERVICE_TYPES, VERIFICATIONS
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
-from postsieve.plans.catalogue import Verification, catalogue_upsert, verify_files, verify_own_files
+from postsieve.plans.catalogue import Verification, catalogue_upsert, edit_document, verify_files, verify_own_files
 from postsieve.plans.live import dns_resolve_live, feed_fetch_live
 from postsieve.session import session_builder
 from postsieve.sources.tables import SCHEMAS
@@ -79,7 +79,11 @@ def _report(checked: Verification) -> int:
 def _edit(spark: SparkSession, args: argparse.Namespace) -> int:
     piped = sys.stdin.read() if args.stdin else None
     edit = (time.time_ns(), datetime.now(UTC), args.service, args.host, piped, args.server, args.type, args.asks_for)
-    services = catalogue_upsert(spark, args.data, args.out, spark.createDataFrame([edit], SCHEMAS["service_edits"]))
+    edits = spark.createDataFrame([edit], SCHEMAS["service_edits"])
+    if args.data.endswith(".json"):
+        services = edit_document(spark, args.data, edits, args.out)
+    else:
+        services = catalogue_upsert(spark, args.data, args.out, edits)
     services.where(services.service == args.service).show(truncate=False, vertical=True)
     return 0
 
@@ -130,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--verify-mx", action="store_true", help="also publish the hosts that can receive mail")
     option("--list-no-mx", action="store_true", help="with --verify-mx, also write the hosts that cannot")
     option("--source-map", action="store_true", help="also publish which source named which host")
+    option("--stem", default=BuildOptions.stem, metavar="NAME", help="what the names of the files start with")
+    option("--previous", metavar="DIR", help="compare with the plain list and hash files in this folder")
     option("--quiet", action="store_true", help="skip the comparison with the last release and always publish")
     option("--debug", action="store_true", help="fail without publishing if a feed gives no result")
 
@@ -140,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     one_file.add_argument("file", metavar="FILE")
     one_file.set_defaults(action=_verify_file)
 
-    option = command("edit", _edit, "add to one service of the catalogue that is stored in --out")
+    option = command("edit", _edit, "add to one service of the catalogue in --out; --data may be a *.json document")
     option("service", metavar="SERVICE")
     option("--host", action="append", help="an address domain; may be repeated")
     option("--server", action="append", help="a mail server; may be repeated")

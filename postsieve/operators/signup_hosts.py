@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.hosts import dns_name
 from postsieve.functions.sql import exprs
 from postsieve.operators.catalogue import service_hosts, service_servers
-from postsieve.operators.signups import distinct_hosts, signups_per_host, with_host
+from postsieve.operators.signups import distinct_hosts, hash_hosts, signups_per_host, with_host
 from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.stages import pin, pin_measured
 from postsieve.sources.releases import Release
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 
 
 def provider_mix(signups: DataFrame, services: DataFrame, routes: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def provider_mix(signups: DataFrame, services: DataFrame, routes: DataFrame) ->
     )
 
 
-def subdomain_matches(signups: DataFrame, release: Release, suffixes: SuffixRules) -> DataFrame:
+def subdomain_matches(signups: DataFrame, release: Release, suffixes: Suffixes) -> DataFrame:
     """The unlisted sign-up hosts below a listed host, going no higher than their registrable domain."""
     listed, measured = pin_measured(release.listed().selectExpr("host AS parent"), labels=f"max({_labels('parent')})")
     # No parent can have more labels than the deepest listed host, however many the sign-up host has.
@@ -89,3 +90,27 @@ def heavy_unknown_hosts(signups: DataFrame, services: DataFrame, release: Releas
     )
     total = measured["total"] or 0
     return counts.where(f"signups * {one_in} >= {total}").selectExpr("*", f"{total}L AS total")
+
+
+def resolve_hashes(release: Release, signups: DataFrame, lookups: DataFrame, services: DataFrame) -> DataFrame:
+    """Each published ``sha1`` that is no listed host's, with the ``host`` behind it if any table knows that name.
+
+    ``seen_in`` names those tables. Each distinct name is hashed once.
+    """
+    names = union_all(
+        signups_per_host(signups).selectExpr("*", "'signups' AS origin"),
+        lookups.selectExpr(f"{dns_name('name')} AS host", "'dns' AS origin"),
+        service_hosts(services).selectExpr("host", "service", "'catalogue' AS origin"),
+        release.listed().selectExpr("lower(host) AS host", "'listed' AS origin"),
+    )
+    facts = exprs("sum(signups) AS signups", "min(service) AS service")
+    hashed = hash_hosts(names.groupBy("host").agg(F.expr("collect_set(origin) AS origins"), *facts))
+    published = release.hashes().where(r"sha1 RLIKE r'\A[0-9a-f]{40}\z'")
+    seen_in = "sort_array(array_distinct(flatten(collect_set(origins)))) AS seen_in"
+    return (
+        published.join(hashed, "sha1", "left")
+        .groupBy("sha1")
+        .agg(*exprs("max(ascii_host) AS host", seen_in), *facts)
+        .where("NOT array_contains(seen_in, 'listed')")
+        .fillna({"signups": 0})
+    )

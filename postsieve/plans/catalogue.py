@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.functions.encodings import decode_in_jvm
-from postsieve.operators import catalogue, data_files
+from postsieve.operators import catalogue, catalogue_documents, data_files
 from postsieve.scale.joins import union_all
 from postsieve.scale.ordering import number_rows
 from postsieve.scale.stages import pin, pin_measured, spread, together
@@ -139,6 +139,22 @@ def catalogue_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ordered.rows.selectExpr("service", "position", f"to_json({entry}) AS entry")
 
 
+def edit_document(spark: SparkSession, document: str, edits: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply edits to a catalogue document, save it as ``catalogue.json`` in ``out_dir``, and return its entries.
+
+    All that the edits do not touch is kept, and the file at ``document`` itself is never changed. A later run with the
+    same ``out_dir`` edits what the last one saved instead. Edits that cannot be applied go to ``rejected_edits``.
+    """
+    saved = Versions(Folder.for_job(spark, "catalogue-document", out_dir))
+    last = saved.latest()
+    members = catalogue_documents.read_document(Folder(spark, document) if last is None else last / "catalogue.json")
+    edited, rejected = catalogue_documents.edit_members(members, edits)
+    with saved.writing() as folder:
+        catalogue_documents.write_document(edited, folder / "catalogue.json")
+        rejected.write.parquet((folder / "rejected_edits").path)
+    return catalogue_documents.typed_entries(edited.rows.select("service", "position", "change", "entry"))
+
+
 def catalogue_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the catalogue and the published lists contradict each other.
 

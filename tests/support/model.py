@@ -20,6 +20,7 @@ import regex
 
 from postsieve.plans.lists import LARGEST_LIST, LARGEST_LIST_FORK
 from postsieve.plans.sql import statement
+from postsieve.plans.trials import EXAMPLE_PROPOSALS
 from postsieve.sources.tables import SCHEMAS
 from tests.support.rows import tuples
 
@@ -57,6 +58,12 @@ def sha1(host: str) -> str | None:
     return hashlib.sha1(host.encode()).hexdigest() if all(host.split(".")) else None
 
 
+def ascii_form(name: str | None) -> str:
+    with suppress(UnicodeError):
+        return (name or "").lower().encode("idna").decode()
+    return ""
+
+
 def well_formed(host: str) -> bool:
     """The host syntax, by trying every way of cutting the tail into groups."""
     first, dot, rest = host.partition(".")
@@ -114,6 +121,12 @@ def page_finds(text: str, patterns: list | None, always_decode: bool = False) ->
     return list(map(html.unescape, finds)) if always_decode or pattern.groups > 1 else finds
 
 
+def compiles(pattern: str | None) -> bool:
+    with suppress(re.error, TypeError):
+        return bool(re.compile(pattern))
+    return False
+
+
 def csv_fields(line: str) -> list[str]:
     """An open quote swallows the line end and the line after it, which gives it away."""
     records = list(csv.reader([line + "\n", "next\n"]))
@@ -434,6 +447,41 @@ class Building(Collecting):
     def list_build(self):
         return self.as_list(self.built)
 
+    def build_feed_report(self):
+        used = [*self.counted, *(p for p in self.payloads if p.type not in NAMING)]
+        by_feed = group(sorted(used, key=lambda p: (p.fetched_at, p.payload_id)), lambda p: p.feed_id)
+        for feed_id, feed in self.feeds.items():
+            outcomes = [self._outcome(p) for p in by_feed[feed_id]]
+            good = [p.fetched_at for p in by_feed[feed_id] if self._outcome(p) == "ok"]
+            fallbacks = outcomes.count("fallback")
+            counts = len(outcomes), fallbacks, len(outcomes) - fallbacks - len(good)
+            yield feed_id, feed.src, *counts, outcomes[-1] if outcomes else "not_fetched", max(good, default=None)
+
+    @staticmethod
+    def _outcome(p) -> str:
+        outcomes = [
+            (p.status, p.status != "ok"),
+            ("bad_pattern", p.type == "html" and not all(map(compiles, p.feed.patterns or []))),
+            ("unusable", p.entries is None),
+            ("ok" if p.hashes else "no_result", p.type == "sha1"),
+            ("no_result", not p.hosts),
+            ("fallback", p.via == "fallback"),
+        ]
+        return next((outcome for outcome, applies in outcomes if applies), "ok")
+
+    def feed_settings_trial(self):
+        pages = [feed_id for feed_id, feed in self.feeds.items() if feed.feed_type == "html"]
+        statuses = ["ok", "ok", "bad_pattern", "ok", "unknown_charset"]
+        for number, (proposal, status) in enumerate(zip(EXAMPLE_PROPOSALS, statuses), 1):
+            tried = type(self)(self.folder)
+            for feed_id in pages:
+                vars(tried.feeds[feed_id]).update({name: value for name, value in vars(proposal).items() if value})
+            for feed_id in pages:
+                old, new = (model.sets.get(feed_id, set()) for model in (self, tried))
+                parsed = sum(p.feed_id == feed_id and p.via == "parser" for p in tried.payloads if p.hosts)
+                counts = [parsed, len(new), len(new - old), len(old - new)]
+                yield number, feed_id, status, *(counts if status == "ok" else [None] * 4)
+
     def hash_list_build(self):
         of_hosts, of_feeds = set(map(sha1, self.named)), {value for _, value, _ in self.hash_entries()}
         values = (of_hosts | of_feeds) - {None, *map(sha1, self.allowed | self.grey)}
@@ -573,6 +621,19 @@ class Model(Building, Cataloguing):
             except UnicodeError:
                 yield host, None, None
 
+    def hash_list_resolve(self):
+        used = self.duck.cursor().sql(statement("host_signups")).select("host", "signups").fetchall()
+        names = [(host, "signups", signups, None) for host, signups in used]
+        names += [(row.name.removesuffix("."), "dns", 0, None) for row in self.table("dns_lookups", "lookup_id")]
+        for row in self.table("services", "service"):
+            names += [(host, "catalogue", 0, row.service) for host in row.hosts or []]
+        behind = group(names, lambda name: sha1(ascii_form(name[0])))
+        for value in self.published("domains_sha1.txt") - {sha1(ascii_form(host)) for host in self.listed}:
+            if re.fullmatch("[0-9a-f]{40}", value):
+                hosts, origins, signups, services = list(zip(*behind[value])) or [()] * 4
+                service = min((name for name in services if name is not None), default=None)
+                yield value, ascii_form(hosts[0]) if hosts else None, sorted(set(origins)), sum(signups), service
+
     def signup_screen_hashed(self):
         published = self.published("domains_sha1.txt")
         hashes = {host: value for host, _, value in self.host_idna_hash() if value in published}
