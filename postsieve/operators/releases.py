@@ -8,7 +8,7 @@ from postsieve.functions.sql import exprs, literal
 from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.stages import pin
 from postsieve.sources.releases import LIST_FILE, MX_FILE, SOURCE_MAP_FILE, STRICT_FILE, Release, stripped_lines
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 
 _HOST_FILES = (LIST_FILE, STRICT_FILE, MX_FILE, SOURCE_MAP_FILE)
 
@@ -64,7 +64,7 @@ def audit(release: Release) -> DataFrame:
     return between_host_files.union(unhashed.selectExpr("host", "'no_hash'"))
 
 
-def registrable_rollup(hosts: DataFrame, suffixes: SuffixRules) -> DataFrame:
+def registrable_rollup(hosts: DataFrame, suffixes: Suffixes) -> DataFrame:
     """Distinct hosts grouped by registrable domain, with how many of them are subdomains and how deep."""
     depth = r"size(split(host, r'\.')) - size(split(registrable, r'\.'))"
     return (

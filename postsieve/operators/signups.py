@@ -167,9 +167,18 @@ def block_flags(accounts: DataFrame, release: Release) -> DataFrame:
     return lookup(accounts, release.listed(), "host").selectExpr(*accounts.columns, "listed IS NOT NULL AS blocked")
 
 
-def changed_flags(flags: DataFrame, release: Release) -> DataFrame:
-    """The accounts whose stored flag the release changes, with the new flag."""
-    return block_flags(flags.withColumnRenamed("blocked", "stored"), release).where("blocked != stored").drop("stored")
+def changed_accounts(flags: DataFrame, accounts: DataFrame, release: Release) -> DataFrame:
+    """The accounts that are new, or whose ``host`` or ``blocked`` flag is not the stored one, with ``was_blocked``.
+
+    A stored account whose sign-ups are no longer on record keeps its host.
+    """
+    key = ["site_id", "account_id"]
+    both = accounts.selectExpr(*key, "struct(host) AS now").join(
+        flags.selectExpr(*key, "struct(host, blocked) AS stored"), key, "full"
+    )
+    screened = block_flags(both.selectExpr(*key, "if(now IS NULL, stored.host, now.host) AS host", "stored"), release)
+    changed = screened.where("NOT (host <=> stored.host AND blocked <=> stored.blocked)")
+    return changed.selectExpr(*key, "host", "blocked", "coalesce(stored.blocked, false) AS was_blocked")
 
 
 def deliverability(signups: DataFrame, release: Release, mx_verdicts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Keeping the list current by merging new polls into a stored host table, in place of a rebuild."""
+"""Keeping the list current by merging new and changed polls into a stored host table, in place of a rebuild."""
 
+from collections.abc import Mapping
 from itertools import batched
 from math import ceil
 
@@ -9,92 +10,139 @@ from postsieve.functions.sql import exprs, one_of
 from postsieve.functions.times import instant_literal, utc_day
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.lists import hash_list, host_list
-from postsieve.operators.payloads import extract_hosts
+from postsieve.operators.payloads import valid_hosts
 from postsieve.operators.scrape import POLL
 from postsieve.plans.file_sets import FileSet
-from postsieve.scale.joins import lookup
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.scale.stages import pin, together
+from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches, read_with_suffixes
-from postsieve.sources.suffixes import SuffixRules
+from postsieve.sources.suffixes import Suffixes
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder, Versions
-from postsieve.storage.tables import KeyedTable, LogTable
+from postsieve.storage.tables import KeyedTable, LogTable, bucket_of
 
+DAYS_PER_BATCH = 14
+_LOADING = [*POLL, "batch_no"]
 _HOST_SCHEMA = "host string, first_seen timestamp, last_seen timestamp, sightings bigint, allowed boolean, grey boolean"
+_HOST_MERGES = {"first_seen": "min", "last_seen": "max", "sightings": "sum", "allowed": "max", "grey": "max"}
 
 
 class HostStore:
     """All that the polls loaded so far have said about hosts and hashes.
 
-    A poll is loaded whole and only once. Recording its batch's polls is a batch's last step, and the
-    other tables are read only up to the last recorded batch, so a batch that was cut short leaves no trace.
+    A poll is loaded whole, and again if its payloads have changed since; what it said before is then replaced.
+    Recording its polls is a batch's last step, and the other tables are read only up to the last recorded batch,
+    so a batch that was cut short leaves no trace.
     """
 
     def __init__(self, folder: Folder):
-        self.hosts = KeyedTable(folder / "hosts", _HOST_SCHEMA, ["host"])
-        self.hashes = KeyedTable(folder / "feed_hashes", "sha1 string", ["sha1"])
-        self.loaded_polls = LogTable(folder / "loaded_polls", "feed_id bigint, poll_id bigint, day date")
+        self.hosts = _Tally(folder / "hosts", _HOST_SCHEMA, _HOST_MERGES)
+        self.hashes = _Tally(folder / "feed_hashes", "sha1 string, named boolean", {"named": "max"})
+        loaded = "poll_id bigint, feed_id bigint, digest bigint, batch_no int"
+        self.loaded_polls = KeyedTable(folder / "loaded_polls", loaded, ["poll_id", "feed_id"])
         self.releases = Versions(folder / "lists")
 
-    def catch_up(self, fetches: Fetches, suffixes: SuffixRules, batches: int = 2, stop_after: int | None = None) -> int:
-        """Load the polls not loaded yet, in batches of whole UTC days, and return how many batches it took."""
-        polls = pin(
-            fetches.payloads.groupBy(POLL)
-            .agg(*exprs(f"{utc_day('min(fetched_at)')} AS day", "min(fetched_at) AS began", "max(fetched_at) AS ended"))
-            .join(self.loaded_polls.read(), POLL, "left_anti")
-        )
+    def catch_up(
+        self,
+        fetches: Fetches,
+        suffixes: Suffixes,
+        days_per_batch: int = DAYS_PER_BATCH,
+        stop_after: int | None = None,
+    ) -> int:
+        """Load the new and changed polls by the UTC days on which they began, and return how many batches it took."""
+        polls = pin(self._pending(fetches))
         spans = exprs("unix_micros(min(began)) AS began", "unix_micros(max(ended)) AS ended")
-        days = sorted(polls.groupBy(*exprs("unix_date(day) AS day")).agg(*spans).collect())
-        plan = list(batched(days, ceil(len(days) / batches) or 1))[:stop_after]
+        days = sorted(polls.groupBy(*exprs(f"unix_date({utc_day('began')}) AS day")).agg(*spans).collect())
+        if stop_after is not None:
+            # A run that is to stop early leaves some of the days to the next one.
+            days_per_batch = min(days_per_batch, ceil(len(days) / (stop_after + 1)) or 1)
+        plan = list(batched(days, days_per_batch))[:stop_after]
         for batch in plan:
             # The time span lets the scan skip other days.
             began, ended = instant_literal(batch[0].began), instant_literal(max(day.ended for day in batch))
             in_span = fetches.payloads.where(f"fetched_at >= {began} AND fetched_at <= {ended}")
-            due = polls.where(one_of("unix_date(day)", (day.day for day in batch)))
-            parsed = extract_hosts(Fetches(fetches.feeds, in_span), suffixes.is_valid_host)
+            due = polls.where(one_of(f"unix_date({utc_day('began')})", (day.day for day in batch)))
+            parsed = valid_hosts(Fetches(fetches.feeds, in_span), suffixes)
             # Spark would move a semi join ahead of the parsing, where it might shuffle bodies.
-            self._merge(Harvest(fetches.feeds, pin(lookup(parsed, due.select(POLL), POLL, "inner"))), due)
+            self._merge(Harvest.store(fetches.feeds, lookup(parsed, due.select(POLL), POLL, "inner")), due)
         return len(plan)
 
-    def _merge(self, harvest: Harvest, polls: DataFrame) -> None:
-        batch_no = self.loaded_polls.versions.next_number()
-
-        def merge_hosts() -> None:
-            seen = "if(named, fetched_at, NULL)"
-            mentions = harvest.mentions(once=True).selectExpr(
-                "host", f"{seen} AS first_seen", f"{seen} AS last_seen", "bigint(named) AS sightings", "allowed", "grey"
-            )
-            new = pin(_combine(mentions))
-            stored = self.hosts.read(before=batch_no, matching=new.select("host"))
-            self.hosts.upsert(_combine(new.unionByName(stored)), batch_no)
-
-        together(merge_hosts, lambda: self.hashes.upsert(harvest.feed_hashes().distinct(), batch_no))
-        self.loaded_polls.append(polls, batch_no)
-
     def publish(self) -> DataFrame:
         """Publish the list and hash files from the stored tables, and return the list."""
         finished = self.loaded_polls.versions.next_number()
-        pool = pin(self.hosts.read(before=finished).selectExpr("*", "sightings > 0 AS named"))
-        files = FileSet.sort(host_list(pool).select("host"), hash_list(pool, self.hashes.read(before=finished)))
+        pool = pin(self.hosts.totals.read(before=finished).selectExpr("*", "sightings > 0 AS named"))
+        files = FileSet.sort(host_list(pool).select("host"), hash_list(pool, self.hashes.totals.read(before=finished)))
         with self.releases.writing() as folder:
             files.write(folder, "domains")
         return host_list(pool).select("host", "first_seen", "last_seen", "sightings")
 
+    def _pending(self, fetches: Fetches) -> DataFrame:
+        """The polls whose ``digest`` is not the recorded one. Only a socket's body, made of frames, can change."""
+        of_socket, columns = fetches.feeds.of_type("ws").condition, [*POLL, "fetched_at"]
+        fixed = fetches.payloads.where(f"NOT {of_socket}").selectExpr(*columns, "xxhash64(payload_id) AS digest")
+        framed = fetches.payloads.where(of_socket).selectExpr(*columns, "xxhash64(payload_id, body)")
+        summary = exprs("bit_xor(digest) AS digest", "min(fetched_at) AS began", "max(fetched_at) AS ended")
+        polls = fixed.union(framed).distinct().groupBy(POLL).agg(*summary)
+        loaded = self.loaded_polls.read().selectExpr(*POLL, "digest AS loaded_digest")
+        return polls.join(loaded, POLL, "left").where("NOT digest <=> loaded_digest")
 
-def _combine(hosts: DataFrame) -> DataFrame:
-    merges = {"first_seen": "min", "last_seen": "max", "sightings": "sum", "allowed": "max", "grey": "max"}
-    return hosts.groupBy("host").agg(*exprs(*(f"{merge}({column}) AS {column}" for column, merge in merges.items())))
+    def _merge(self, harvest: Harvest, polls: DataFrame) -> None:
+        batch_no = self.loaded_polls.versions.next_number()
+        changed = polls.where("loaded_digest IS NOT NULL").select(POLL)
+        outdated = current = None
+        if not changed.isEmpty():
+            loaded = self.loaded_polls.read(before=batch_no).select(_LOADING)
+            outdated, current = (JoinSide.of(loaded.join(changed, POLL, how)) for how in ("left_semi", "left_anti"))
+        seen = (f"if(named, fetched_at, NULL) AS {end}_seen" for end in ("first", "last"))
+        hosts = harvest.mentions(once=True).selectExpr("*", *seen, "bigint(named) AS sightings")
+        hashes = harvest.feed_hashes().selectExpr("*", "true AS named")
+        together(
+            lambda: self.hosts.add(hosts, batch_no, outdated, current),
+            lambda: self.hashes.add(hashes, batch_no, outdated, current),
+        )
+        self.loaded_polls.upsert(polls.selectExpr("*", f"{batch_no} AS batch_no"), batch_no)
+
+
+class _Tally:
+    """The ``totals`` per value of a schema's first column, and what each loading of a poll has contributed to them."""
+
+    def __init__(self, folder: Folder, schema: str, merges: Mapping[str, str]):
+        self._key, self._merges = schema.split()[0], merges
+        self.totals = KeyedTable(folder / "totals", schema, [self._key])
+        contribution = f"{schema}, feed_id bigint, poll_id bigint, batch_no int"
+        self._contributions = LogTable(folder / "by_poll", contribution, bucket_of(folder.spark, self._key))
+
+    def add(self, rows: DataFrame, batch_no: int, outdated: JoinSide | None, current: JoinSide | None) -> None:
+        """Merge in a batch. What ``outdated`` loadings named is first totalled anew from the ``current`` ones."""
+        by_poll = self._combined(rows, *POLL).selectExpr("*", f"{batch_no} AS batch_no")
+        new = self._contributions.append(by_poll, batch_no).select(self.totals.columns)
+        earlier = self.totals.read(before=batch_no, matching=new.select(self._key))
+        if outdated is None:
+            self.totals.upsert(self._combined(new.union(earlier)), batch_no)
+            return
+        named = lookup(self._contributions.read(batch_no), outdated, _LOADING, "left_semi")
+        doubtful = JoinSide.of(named.select(self._key).distinct())
+        about_them = lookup(self._contributions.read(batch_no, near=doubtful.table), doubtful, self._key, "left_semi")
+        standing = lookup(about_them, current, _LOADING, "left_semi").select(self.totals.columns)
+        totals = self._combined(new.union(lookup(earlier, doubtful, self._key, "left_anti")).union(standing))
+        with_gone = totals.selectExpr("*", "true AS stands").join(doubtful.table, self._key, "full")
+        self.totals.upsert(with_gone.selectExpr("*", "stands IS NULL AS deleted"), batch_no)
+
+    def _combined(self, rows: DataFrame, *per: str) -> DataFrame:
+        merged = exprs(*(f"{merge}({column}) AS {column}" for column, merge in self._merges.items()))
+        return rows.groupBy(self._key, *per).agg(*merged)
 
 
 def list_build_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Bring the stored host table up to date, batch by batch, and publish the list from it.
 
-    Each batch opens the store afresh and knows only what the store has recorded, as after a restart.
+    After its first batch the job opens the store afresh and knows only what that has recorded, as after a restart.
     """
     folder = Folder.for_job(spark, "host-store", out_dir)
-    fetches, suffixes = read_with_suffixes(Tables(spark, data_dir), lambda feeds: feeds.known())
-    for remaining in range(batches, 0, -1):
-        HostStore(folder).catch_up(fetches, suffixes, remaining, stop_after=1)
+    fetches, suffixes = read_with_suffixes(Tables(spark, data_dir), Feeds.known)
+    if HostStore(folder).catch_up(fetches, suffixes, days_per_batch, stop_after=1):
+        HostStore(folder).catch_up(fetches, suffixes, days_per_batch)
     return HostStore(folder).publish()

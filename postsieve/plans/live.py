@@ -40,7 +40,7 @@ def dns_resolve_live(
 
 
 def dns_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut from the DNS log just the current answers that decide about the listed hosts, and land those."""
+    """Cut from the DNS log just the current answers that decide about the listed hosts, and land each of them once."""
     tables = Tables(spark, data_dir)
     return _land_answers(tables, from_log(tables["dns_lookups"]), out_dir)
 
@@ -48,5 +48,6 @@ def dns_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def _land_answers(tables: Tables, answer: Answerer, out_dir: str | None) -> DataFrame:
     landing = Tables(tables.spark, Folder.for_job(tables.spark, "resolved", out_dir).path)
     answers = pin(resolve_for_mail(Release.read(tables).listed(), answer))
-    answers.write.mode("append").parquet(landing.path("dns_lookups"))
+    new = answers.join(landing.or_empty("dns_lookups"), "lookup_id", "left_anti")
+    new.write.mode("append").parquet(landing.path("dns_lookups"))
     return answers

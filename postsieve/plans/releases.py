@@ -1,6 +1,9 @@
 """Jobs on published releases."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
 from postsieve.functions.sql import exprs
 from postsieve.functions.times import instant_literal
@@ -31,26 +34,41 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.compare(lists.list_values(release.listed(), release.hashes()), new).where("change != 'kept'")
 
 
-def release_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a release with all its files, and append it to the table ``published_lines`` in ``out_dir``.
+def release_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, released_at: datetime | None = None
+) -> DataFrame:
+    """Build a release with all its files, and make it the newest in the table ``published_lines`` in ``out_dir``.
 
-    That table is what screening and triage read. The release is dated by the newest payload, and is
-    not appended if the table has that date already.
+    That table is what screening and triage read. Nothing is appended if its newest release has just these lines.
+    A release is dated ``released_at``, by default like the newest payload but after the release before. It gets a
+    marker once it is whole, and one that was cut short is completed by the next run.
     """
     out = Folder.for_job(spark, "archive", out_dir)
-    archive = Tables(spark, out.path)
-    (newest,) = Tables(spark, data_dir)["payloads"].selectExpr("unix_micros(max(fetched_at))").first()
-    released_at = instant_literal(newest)
-
-    def archived() -> DataFrame:
-        return archive.or_empty("published_lines").where(f"released_at = {released_at}")
-
-    if archived().isEmpty():
-        options = BuildOptions(add_grey=True, verify_mx=True, source_map=True, quiet=True)
-        files = Release.from_folder(build_lists(spark, data_dir, (out / "lists").path, options).folder)
-        lines = files.raw_lines.selectExpr(f"{released_at} AS released_at", "*")
-        lines.write.mode("append").parquet(archive.path("published_lines"))
-    return archived()
+    archive, markers = Tables(spark, out.path), out / "archived"
+    options = BuildOptions(add_grey=True, verify_mx=True, source_map=True, quiet=True)
+    built = Release.from_folder(build_lists(spark, data_dir, (out / "lists").path, options).folder).raw_lines
+    last = Release.current(archive.or_empty("published_lines"))
+    micros, lines = last.released_micros, pin(built.exceptAll(last.raw_lines))
+    within_built = micros is not None and last.raw_lines.exceptAll(built).isEmpty()
+    if not within_built or ((markers / str(micros)).exists() and not lines.isEmpty()):
+        micros, lines = _release_time(Tables(spark, data_dir), released_at, micros), built
+    if not lines.isEmpty():
+        dated = lines.selectExpr(f"{instant_literal(micros)} AS released_at", "*")
+        dated.write.mode("append").parquet(archive.path("published_lines"))
+    if not (markers / str(micros)).exists():
+        markers.mark(str(micros))
+    return archive.or_empty("published_lines").where(f"released_at = {instant_literal(micros)}")
+
+
+def _release_time(tables: Tables, wanted: datetime | None, last_micros: int | None) -> int:
+    earliest = 0 if last_micros is None else last_micros + 1
+    if wanted is None:
+        (newest_payload,) = tables["payloads"].selectExpr("unix_micros(max(fetched_at))").first()
+        return max(newest_payload or 0, earliest)
+    micros = TimestampType().toInternal(wanted)
+    if micros < earliest:
+        raise ValueError(f"The archive already has a release from {wanted} or later.")
+    return micros
 
 
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,21 +76,23 @@ def account_real_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_rescreen_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored ``block_flags`` to the current release, and return the accounts that changed.
+    """Bring the stored ``block_flags`` up to the sign-ups and the current release, and return the flags that changed.
 
-    If no flags are stored yet, they are first set under the release before.
+    If no flags are stored yet, they are first set under the release before. A new account starts unblocked.
     """
     tables = Tables(spark, data_dir)
     release = Release.read(tables)
     folder = Folder.for_job(spark, "accounts", out_dir) / "block_flags"
-    flags = KeyedTable(folder, BLOCK_FLAG_SCHEMA, ["site_id", "account_id"])
+    flags = KeyedTable(folder, BLOCK_FLAG_SCHEMA, ["account_id", "site_id"])
+    accounts = signups.account_hosts(tables["signups"])
     if flags.versions.latest() is None:
-        previous = release.previous(tables["published_lines"])
-        flags.replace(signups.block_flags(signups.account_hosts(tables["signups"]), previous))
-    changes, measured = pin_measured(signups.changed_flags(flags.read(), release), accounts="count(*)")
+        flags.upsert(signups.block_flags(accounts, release.previous(tables["published_lines"])))
+        accounts = flags.read()
+    changes, measured = pin_measured(signups.changed_accounts(flags.read(), accounts, release), accounts="count(*)")
     if measured["accounts"]:
         flags.upsert(changes)
-    return changes.selectExpr("site_id", "account_id", "host", "if(blocked, 'block', 'unblock') AS action")
+    flipped = changes.where("blocked != was_blocked")
+    return flipped.selectExpr("site_id", "account_id", "host", "if(blocked, 'block', 'unblock') AS action")
 
 
 def signup_deliverability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +133,13 @@ def host_idna_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.hash_hosts(signups.distinct_hosts(Tables(spark, data_dir)["signups"]))
 
 
+def hash_list_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domains that are blocked by their hash alone, named where they are known, so that they can be reviewed."""
+    tables = Tables(spark, data_dir)
+    known = (tables[name] for name in ("signups", "dns_lookups", "services"))
+    return signup_hosts.resolve_hashes(Release.read(tables), *known)
+
+
 def signup_subdomain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exact matching lets through: unlisted sign-up domains that have a listed parent."""
     tables = Tables(spark, data_dir)

@@ -5,15 +5,14 @@ from dataclasses import replace
 
 import pytest
 
-from postsieve.plans import lists, releases
+from postsieve.plans import lists, parsing, releases
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
-from postsieve.plans.incremental import HostStore
+from postsieve.plans.incremental import HostStore, list_build_incremental
 from postsieve.sources.fetches import read_with_suffixes
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder, Versions
-from postsieve.storage.tables import LogTable
-from tests.support.model import group, sha1
-from tests.support.rows import assert_same_rows, at, file_text, local, tuples, write_tables
+from tests.support.model import Model, group, sha1
+from tests.support.rows import assert_same_rows, at, file_text, frame, local, tuples, write_tables
 
 BODIES = {
     ("grey", "greylist"): b"grey.test\nboth.test\nunnamed.test",
@@ -162,16 +161,83 @@ def test_the_host_store_survives_a_stop_a_crash_and_late_days(spark, data, out,
 
     fetches, suffixes = read_with_suffixes(Tables(spark, data()))
     later_days = replace(fetches, payloads=fetches.payloads.where("payload_id <= 2"))
-    assert store().catch_up(later_days, suffixes, batches=3, stop_after=1) == 1
+    assert store().catch_up(later_days, suffixes, days_per_batch=1, stop_after=1) == 1
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LogTable, "append", lambda *arguments: 1 / 0)
-        store().catch_up(fetches, suffixes, batches=1)
-    assert store().catch_up(fetches, suffixes, batches=1) == 1
+        dying = store()
+        patch.setattr(dying.loaded_polls, "upsert", lambda *arguments: 1 / 0)
+        dying.catch_up(fetches, suffixes)
+    assert store().catch_up(fetches, suffixes) == 1
     assert store().catch_up(fetches, suffixes) == 0
     assert_same_rows(store().publish(), [("dead.test", at(2), at(2), 2), ("live.test", at(1), at(2), 2)])
     assert published_files(store().releases.latest()) == {"domains": LISTED, "domains_sha1": hashes_of(*LISTED)}
 
 
+def test_late_payloads_of_a_loaded_poll_replace_what_it_said(spark, data, out):
+    feeds = [*TABLES["feeds"], (7, "rotating", "list", None, True), (8, "socket", "ws")]
+    frames = [(40, seq, at(), "Dframed.test") for seq in range(3)]
+    early = [(21, 20, 7, 1, at(1), 200, b"a.test"), (32, 30, 7, 2, at(3), 200, b"gone.test\nlive.test")]
+    early += [*TABLES["payloads"], (40, 40, 8, 1, at(1))]
+    # The empty first round of poll 30 stops that poll, so its second round no longer counts.
+    late = [(22, 20, 7, 2, at(2), 200, b"a.test\nb.test"), (31, 30, 7, 1, at(0), 200, b"")]
+    late.append((50, 4, 4, 2, at(1), 200, sha1("late.test").encode()))
+    for payloads, socket_frames in [(early, frames[:2]), (early + late, frames), (early + late * 2, frames)]:
+        model = Model(data(feeds=feeds, payloads=payloads, socket_frames=socket_frames))
+        assert_same_rows(list_build_incremental(spark, model.folder, out), model.list_build_incremental())
+        stored = published_files(HostStore(Folder(spark, out)).releases.latest())
+        assert stored["domains_sha1"] == [row[0] for row in model.hash_list_build()]
+    assert stored["domains"] == ["a.test", "b.test", "dead.test", "framed.test", "live.test"]
+
+
+def test_a_long_page_under_a_repeated_group_is_read_whole(spark, data, out):
+    hosts = [f"h{n}.test" for n in range(2000)]
+    page = "<ul>" + "".join(f"<li>@{host}</li>{' ' * 500}\n" for host in hosts) + "</ul>"
+    folder = data(
+        feeds=[(1, "long", "html", None, None, None, [r"<ul>((?:.|\n)+)</ul>", "@([^<]+)"])],
+        payloads=[(1, 1, 1, 1, at(), 200, page.encode())],
+    )
+    assert len(page) > 10**6
+    assert_same_rows(parsing.html_entries(spark, folder), [(1, n, host) for n, host in enumerate(hosts, 1)])
+    assert published_files(build_lists(spark, folder, out).folder)["domains"] == sorted(hosts)
+
+
+def test_every_build_reports_and_warns_of_feeds_that_gave_nothing(spark, data, out, caplog):
+    folder = data(
+        feeds=[*TABLES["feeds"], (7, "silent", "json"), (8, "redesigned", "html")],
+        payloads=[*TABLES["payloads"], (8, 8, 8, 1, at(), 200, b"<p>moved</p>")],
+    )
+    build = build_lists(spark, folder, out)
+    assert_same_rows(spark.read.parquet((build.folder / "feed_report").path), Model(folder).build_feed_report())
+    warnings = sorted(record.message for record in caplog.records if record.levelname == "WARNING")
+    assert warnings == ["Feed redesigned: no_result", "Feed silent: not_fetched"]
+
+
+def test_plain_files_serve_as_the_last_release_under_any_stem(spark, data, out, tmp_path):
+    (tmp_path / "burners.txt").write_text("dead.test \r\n\nlive.test")
+    options = BuildOptions(stem="burners", previous=str(tmp_path))
+    first = build_lists(spark, data(), out, options)
+    assert tuples(first.summary) == [(2, 3, 0, 0, 0, 3, 0, True)]
+    assert published_files(first.folder) == {"burners": LISTED, "burners_sha1": hashes_of(*LISTED)}
+    assert not build_lists(spark, data(), out, BuildOptions(stem="burners")).published
+    (tmp_path / "burners_sha1.txt").write_text("\n".join(hashes_of(*LISTED)))
+    assert not build_lists(spark, data(), str(tmp_path / "elsewhere"), options).published
+
+
+def test_the_archive_goes_by_content_and_completes_a_release_that_was_cut_short(spark, data, out):
+    def stored():
+        return tuples(Tables(spark, out)["published_lines"])
+
+    half = frame("published_lines", [(at(4), "domains.txt", "dead.test")])
+    half.write.parquet(Tables(spark, out).path("published_lines"))
+    first = tuples(releases.release_archive(spark, data(), out))
+    assert_same_rows(stored(), tuples(releases.release_archive(spark, data())))
+
+    late = data(payloads=[*TABLES["payloads"], (7, 7, 2, 1, at(1), 200, b"late.test")])
+    with pytest.raises(ValueError, match="already has a release"):
+        releases.release_archive(spark, late, out, released_at=at(4))
+    releases.release_archive(spark, late, out)
+    assert_same_rows(stored(), first + tuples(releases.release_archive(spark, late, released_at=at(4, microseconds=1))))
+
+
 def test_an_archived_release_holds_its_files_once_and_passes_the_audit(spark, data, out):
     releases.release_archive(spark, data(), out)
     lines = group(tuples(releases.release_archive(spark, data(), out)), lambda row: row[:2])
