@@ -1,49 +1,17 @@
 """Jobs give the same rows when shuffle output vanishes under them, as it does when executors are lost."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from postsieve.plans import dns, feeds, lists
+from tests.support.faults import lose_shuffle_output, losing_shuffle_output
 from tests.support.model import Model
 from tests.support.rows import assert_same_rows, tuples
 
 
-def stages_of(spark, job_id):
-    status = spark.sparkContext.statusTracker()
-    job = status.getJobInfo(job_id)
-    return filter(None, map(status.getStageInfo, job.stageIds if job else ()))
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Forget all shuffle output whenever a stage is seen half done, once per job. Yields those jobs."""
-    map_outputs, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
-    hit, done = set(), Event()
-
-    def half_done(job_id):
-        return any(0 < stage.numCompletedTasks < stage.numTasks for stage in stages_of(spark, job_id))
-
-    def sabotage():
-        while not done.wait(0.02):
-            for job_id in filter(half_done, set(status.getActiveJobsIds()) - hit):
-                hit.add(job_id)
-                map_outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
-
-    thread = Thread(target=sabotage)
-    thread.start()
-    try:
-        yield hit
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("job", [lists.list_build, feeds.feed_lead_time, dns.host_risk_propagation])
 def test_lost_shuffle_output_changes_no_row(spark, data_folder, settings, job):
     settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    with losing_shuffle_output(spark) as hit:
-        rows = tuples(job(spark, data_folder("sf0.001")))
-    assert any(stage.currentAttemptId > 0 for job_id in hit for stage in stages_of(spark, job_id))
+    with losing_shuffle_output(spark) as retried:
+        rows = tuples(lose_shuffle_output(job(spark, data_folder("sf0.001"))))
+    assert retried
     assert_same_rows(rows, getattr(Model(data_folder("sf0.001")), job.__name__)())
