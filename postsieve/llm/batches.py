@@ -41,6 +41,7 @@ def lengths_of(column: pa.Array) -> np.ndarray:
 
 def bytes_of(column: pa.Array) -> np.ndarray:
     """The bytes of all values of a string or binary column, end to end, without a copy."""
+    column = column.cast(pa.binary())
     _, offsets, data = column.buffers()
     first, last = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
     return np.frombuffer(data or b"", np.uint8)[first:last]

@@ -12,7 +12,7 @@ Unless an operator says otherwise:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.scale.joins import JoinSide, lookup
+from postsieve.scale.joins import lookup
 from postsieve.storage.folders import Folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -31,15 +31,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     if not repeated.count():
         return rows
     repeated = stored(repeated, "repeated_ids")
-    preferred = Window.partitionBy(f"row.{key}").orderBy(F.desc(f"row.{content}"), F.col("row").cast("string"))
-    chosen = (
-        rows.join(repeated, key, "left_semi")
-        .select(F.struct("*").alias("row"))
-        .withColumn("rank", F.row_number().over(preferred))
-        .where("rank = 1")
-        .select("row.*")
-    )
-    return rows.join(repeated, key, "left_anti").union(chosen)
+    preferred = Window.partitionBy(key).orderBy(F.desc(f"row.{content}"), F.col("row").cast("string"))
+    single, copies = (wrapped(rows, key).join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    chosen = copies.withColumn("rank", F.row_number().over(preferred)).where("rank = 1")
+    return single.select("row.*").union(chosen.select("row.*"))
+
+
+def wrapped(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The key and the whole ``row`` as a struct, in which no name can clash with a column that a step adds."""
+    return rows.select(key, F.struct("*").alias("row"))
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -49,9 +49,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents that ``dropped`` does not name. Texts are shuffled only if its ids are too many to broadcast."""
-    ids = JoinSide.of(dropped.select("doc_id"))
-    wrapped = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return lookup(wrapped, ids, "doc_id", "left_anti").select("row.*")
+    return lookup(wrapped(one_row_per_id(docs)), dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
