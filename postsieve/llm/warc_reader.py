@@ -16,16 +16,18 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.llm.batches import Batches, columns_of, map_batches, rows_of
 from postsieve.llm.corpus import stored
-from postsieve.llm.warc_writer import file_system_of
+from postsieve.storage.folders import Folder, arrow_uri
 
 RECORD = (
-    "path string, offset bigint, record_type string, record_id string, url string, date string, refers_to string, "
+    "file string, offset bigint, record_type string, record_id string, url string, date string, refers_to string, "
     "payload_bytes bigint, payload_digest string, payload binary"
 )
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -36,18 +38,25 @@ _INFLATE_BYTES = 2**13
 _BATCH_BYTES = 2**22
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = 2**26, skip_damage: bool = False) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, split_bytes: int | None = None, skip_damage: bool = False
+) -> DataFrame:
     """One ``RECORD`` row per record of the ``*.warc.gz`` files in a folder, each in its own gzip member.
 
     ``payload`` is the block without any HTTP header; ``payload_digest`` is its SHA-1 in hex. A revisit has no payload,
     and gives the size and digest that its headers state. Bytes that are no record fail the job. With ``skip_damage``
-    they are passed over instead, which may also cost the records in the 64 KiB before them.
+    they are passed over instead, which may also cost the records in the 64 KiB before them. By default a range
+    has from 1 to 64 MiB, so that every core gets several.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    folder = Folder.for_job(spark, "archives", path)
+    if split_bytes is None:
+        split_bytes = min(max(folder.size() // (4 * spark.sparkContext.defaultParallelism), 2**20), 2**26)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder.uri())
+    name = f"substring(path, {len(folder.uri()) + 2}) AS file"
     starts = f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
-    ranges = stored(files.where("length > 0").selectExpr("path", starts), "archive_ranges")
-    one_per_task = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")
-    return map_batches(one_per_task, partial(_read, split_bytes, skip_damage), RECORD)
+    ranges = stored(files.where("length > 0").selectExpr(name, starts), "archive_ranges")
+    one_per_task = ranges.repartitionByRange(max(ranges.count(), 1), "file", "start")
+    return map_batches(one_per_task, partial(_read, arrow_uri(folder.uri()), split_bytes, skip_damage), RECORD)
 
 
 class _Record(NamedTuple):
@@ -127,9 +136,9 @@ class _Archive:
         return self._buffer[at - self._buffer_start : at - self._buffer_start + size]
 
 
-def _read(split_bytes: int, skip_damage: bool, batches: Batches):
+def _read(folder: str, split_bytes: int, skip_damage: bool, batches: Batches):
     for path, start in (row for batch in batches for row in rows_of(batch)):
-        system, name = file_system_of(path)
+        system, name = FileSystem.from_uri(f"{folder}/{quote(path)}")
         rows, held = [], 0
         with system.open_input_file(name) as file:
             for record in _Archive(path, file).records(start, start + split_bytes, skip_damage):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postsieve.llm.batches import Batches, blocks, map_batches, rows_of
 from postsieve.llm.corpus import one_row_per_id, stored
 from postsieve.scale.joins import lookup
-from postsieve.storage.folders import Folder
+from postsieve.storage.folders import Folder, arrow_uri
 
 RECORD_ID_PREFIX = "urn:postsieve:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,18 +51,12 @@ def write_archives(
     pages = one_row_per_id(pages.selectExpr(*columns), "page_id")
     records = lookup(pages, _revisits(pages, min_revisit_bytes), "page_id")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writing = partial(_write, folder.uri(), partial(_record, id_prefix, date))
+    writing = partial(_write, arrow_uri(folder.uri()), partial(_record, id_prefix, date))
     archives = stored(map_batches(records, writing, "path string, records bigint"), "archive_list")
     folder.mark("_SUCCESS")
     return archives
 
 
-def file_system_of(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path behind a path as Hadoop spells it."""
-    scheme, rest = uri.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each page that is a copy, with the id and URL of its original. Only digests are shuffled."""
     large = pages.where(f"length(text) >= {min_bytes}")
@@ -83,7 +77,7 @@ def _write(folder: str, record, batches: Batches):
     if first is None:
         return
     task = TaskContext.get()
-    system, path = file_system_of(folder)
+    system, path = FileSystem.from_uri(folder)
     name = f"part-{task.partitionId():06d}.warc.gz"
     unfinished = f"{path}/.{name}.attempt-{task.taskAttemptId()}"
     system.create_dir(path)
