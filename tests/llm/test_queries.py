@@ -1,10 +1,10 @@
 """The reports and the pipeline, on stored tables."""
 
 import hashlib
-import re
 import zlib
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from postsieve.llm import queries
+from postsieve.llm import queries, statements
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose, without_repeats
 from tests.llm.test_packing import tokenizer_file
 from tests.llm.test_pii import slow_spans
 from tests.llm.test_quality import counts_of
 from tests.llm.test_simhash import slow_groups
+from tests.support.faults import lose_shuffle_output, losing_shuffle_output
+from tests.support.rows import assert_same_rows, tuples
 
 REPORTS = [
     queries.domain_mix,
@@ -57,11 +59,26 @@ def test_empty_tables_give_empty_reports(spark, folder, tmp_path, report):
     assert report(spark, str(tmp_path)).collect() == []
 
 
-def test_exact_copies(spark, folder, corpus):
-    digests = {doc_id: sha256(re.sub(r"[\x20\x09-\x0D]", "", text)) for doc_id, text in corpus.items()}
-    found = by_id(queries.exact_copies(spark, folder))
-    assert {doc_id: row.text_sha256 for doc_id, row in found.items()} == digests
-    assert sorted(row.text_sha256 for row in found.values() if row.kept) == sorted(set(digests.values()))
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (queries.exact_copies, statements.EXACT_COPIES),
+        (queries.repeated_passages, statements.REPEATED_PASSAGES),
+        (queries.archived_pages, statements.ARCHIVED_PAGES),
+    ],
+    ids=["exact copies", "repeated passages", "archived pages"],
+)
+def test_reports_equal_their_sql_even_when_shuffle_output_is_lost(spark, folder, tmp_path, report, statement):
+    duck = duckdb.connect()
+    for name, key in (("documents", "doc_id"), ("pages", "page_id")):
+        rows = f"FROM '{folder}/{name}.parquet'"
+        copies = f"SELECT * REPLACE (-{key} AS {key}) {rows} WHERE {key} % 9 = 1"
+        duck.sql(f"CREATE TABLE {name} AS {rows} UNION ALL {copies}")
+        duck.table(name).write_parquet(str(tmp_path / f"{name}.parquet"))
+    with losing_shuffle_output(spark) as retried:
+        found = tuples(lose_shuffle_output(report(spark, str(tmp_path))))
+    assert retried
+    assert_same_rows(found, duck.sql(statement).fetchall())
 
 
 def test_personal_data(spark, folder, corpus):
@@ -73,14 +90,6 @@ def test_personal_data(spark, folder, corpus):
         assert found[doc_id] == (doc_id, *counts, sha256(listed), listed, 0)
 
 
-def test_repeated_passages(spark, folder, corpus):
-    words = {doc_id: tuple(text.encode().split()) for doc_id, text in corpus.items()}
-    assert by_id(queries.repeated_passages(spark, folder)) == {
-        doc_id: (doc_id, len(words[doc_id]), len(words[doc_id]) - len(kept), sha256(b" ".join(kept)))
-        for doc_id, (_, kept) in without_repeats(words, 20).items()
-    }
-
-
 def test_repeated_bytes(spark, folder, corpus):
     encoded = {doc_id: text.encode() for doc_id, text in corpus.items()}
     assert by_id(queries.repeated_bytes(spark, folder)) == {
