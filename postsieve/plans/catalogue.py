@@ -130,9 +130,15 @@ def catalogue_table_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_files.table_errors(Tables(spark, data_dir)["services"])
 
 
-def catalogue_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the catalogue as the one document ``catalogue.json``, in the form that people edit and hand in."""
-    ordered = number_rows(Tables(spark, data_dir)["services"], "service")
+def catalogue_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, edited_in: str | None = None
+) -> DataFrame:
+    """Write the catalogue as the one document ``catalogue.json``, in the form that people edit and hand in.
+
+    The catalogue is the ``services`` table, or the one that edits have left in the folder ``edited_in``.
+    """
+    stored = None if edited_in is None else EditCatalogue(Folder(spark, edited_in))
+    ordered = number_rows(Tables(spark, data_dir)["services"] if stored is None else stored.result(), "service")
     entry = "struct(hosts, mx_hosts, service_type AS type, signup_verification)"
     with Versions(Folder.for_job(spark, "catalogue-document", out_dir)).writing() as folder:
         write_json_object(ordered, "service", entry, folder / "catalogue.json")

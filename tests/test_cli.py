@@ -1,10 +1,11 @@
 import io
+import json
 
 import pytest
 
 from postsieve.cli import jobs, main
 from postsieve.storage.tables import current_path, load_table
-from tests.support.rows import at, write_tables
+from tests.support.rows import at, file_text, local, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -52,3 +53,11 @@ def test_edits_add_up_in_the_stored_catalogue(spark, tmp_path, monkeypatch):
     assert main([*edit, "--stdin", "--server", "mx.test"]) == 0
     (saved,) = spark.read.json(current_path(spark, tmp_path / "out" / "services")).collect()
     assert (saved.hosts, saved.mx_hosts, saved.service_type) == (["a.test", "b.test"], ["mx.test"], "free")
+
+
+def test_a_catalogue_document_is_edited(spark, tmp_path):
+    (tmp_path / "services.json").write_text('{"Post": {"hosts": ["b.test"], "since": 1999}}')
+    folders = ["--data", str(tmp_path / "services.json"), "--out", str(tmp_path / "out")]
+    assert main(["edit", "Post", "--host", "a.test", *folders]) == 0
+    saved = file_text(local(current_path(spark, tmp_path / "out")) / "catalogue.json")
+    assert json.loads(saved) == {"Post": {"hosts": ["a.test", "b.test"], "since": 1999}}
