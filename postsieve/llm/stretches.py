@@ -153,19 +153,27 @@ def _recut(windows: Windows, anchor_width: int, batches: Batches):
 
 def _anchors(texts: list[bytes], windows: Windows, anchor_width: int) -> list[np.ndarray]:
     """For every stretch: the index of its text, its anchor, its start and its number of windows."""
-    found = []
+    found, reach = [], windows.width - anchor_width + 1
     for portion in portions([len(text) for text in texts], _CACHED_BYTES):
         numbers = [windows.numbers(windows.split(text)) for text in texts[portion]]
         bounds = bounds_of([len(of_text) for of_text in numbers])
         hashes = window_hashes(np.concatenate(numbers), anchor_width)
-        least = window_minima(hashes, windows.width - anchor_width + 1)
-        # A stretch opens with each text, where a lesser hash enters the window, and where the anchor leaves it.
-        opens = np.ones(len(least), bool)
-        opens[1:] = (least[1:] != least[:-1]) | (hashes[: len(least)] == least)[:-1]
-        opens[bounds[bounds < len(least)]] = True
-        start = np.flatnonzero(opens)
+        least = window_minima(hashes, reach)
+        start = _stretch_starts(hashes, least, bounds, reach)
         row = np.searchsorted(bounds, start, "right") - 1
         n_windows = np.minimum(np.diff(start, append=len(least)), bounds[row + 1] - windows.width + 1 - start)
         columns = (row + portion.start, least[start].view(np.int64), start - bounds[row], n_windows)
         found.append([column[n_windows > 0] for column in columns])
     return [np.concatenate(column) for column in zip(*found)]
+
+
+def _stretch_starts(hashes: np.ndarray, least: np.ndarray, text_starts: np.ndarray, reach: int) -> np.ndarray:
+    """A stretch opens with each text, with each new anchor, and where an anchor hands over to its next occurrence."""
+    fresh = np.ones(len(least), bool)
+    fresh[1:] = least[1:] != least[:-1]
+    fresh[text_starts[text_starts < len(least)]] = True
+    starts = np.flatnonzero(fresh | np.roll(hashes[: len(least)] == least, 1))
+    # Periodic text hands over at every step. Once shows that the anchor recurs, and then once per reach will do.
+    handover = ~fresh[starts]
+    needless = handover & np.roll(handover, 1) & (starts // reach == np.roll(starts, 1) // reach)
+    return starts[~needless]

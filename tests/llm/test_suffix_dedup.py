@@ -45,3 +45,8 @@ def test_a_line_that_all_documents_share_does_not_fill_one_shard(spark):
     corpus = docs.selectExpr("doc_id", "binary(text) AS text")
     shards = find_stretches(corpus, Windows.of_bytes(100), per_anchor=20).shards()
     assert 0 < max(row["count"] for row in shards.groupBy("anchor").count().collect()) <= 20
+
+
+def test_a_long_run_of_one_byte_gives_no_more_stretches_than_prose(spark):
+    corpus = frame(spark, [(1, "a" * 1_000_000)]).selectExpr("doc_id", "binary(text) AS text")
+    assert find_stretches(corpus, Windows.of_bytes(100)).occurrences.count() < 20_000
