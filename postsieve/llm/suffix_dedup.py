@@ -31,6 +31,8 @@ from postsieve.llm.stretches import STRETCHES_PER_ANCHOR, Windows, find_stretche
 
 # A sort key holds this many bytes of a suffix, and in its last byte how many of them exist.
 _KEY_BYTES = 7
+# The arrays for a shard of about this size stay in a core's cache.
+_SHARD_BYTES = 2**17
 _BLOCK_BYTES = 2**21
 
 
@@ -67,19 +69,17 @@ class SuffixArray:
 
     def common_prefixes(self) -> np.ndarray:
         """How many bytes, up to the depth, each suffix in the order shares with the one before it."""
-        shared = np.zeros(len(self.order), np.int32)
-        rank = np.arange(1, len(self.order))
-        left, right = self.order[:-1], self.order[1:]
+        shared, difference = np.zeros(len(self.order), np.int64), np.zeros(len(self.order), np.uint64)
+        rank, left, right = np.arange(1, len(self.order)), self.order[:-1], self.order[1:]
         for offset in range(0, self._depth, _KEY_BYTES):
-            difference = self._keys[left + offset] ^ self._keys[right + offset]
-            equal_bytes = np.zeros(len(rank), np.uint8)
-            for byte in range(1, _KEY_BYTES + 1):
-                equal_bytes += difference < 256**byte
-            shared[rank] += equal_bytes
-            tied = np.flatnonzero(difference == 0)
-            rank, left, right = rank[tied], left[tied], right[tied]
-        shared[1:] = np.minimum(shared[1:], len(self._data) - np.maximum(self.order[:-1], self.order[1:]))
-        return np.minimum(shared, self._depth)
+            keys = self._keys[offset:]
+            difference[rank] = latest = keys.take(left) ^ keys.take(right)
+            shared[rank] = offset
+            tied = np.flatnonzero(latest == 0)
+            rank, left, right = rank.take(tied), left.take(tied), right.take(tied)
+        shared += sum((difference < 256**byte).view(np.uint8) for byte in range(1, _KEY_BYTES + 1))
+        shorter = len(self._data) - np.maximum(np.append(len(self._data), self.order[:-1]), self.order)
+        return np.minimum(shared, np.minimum(shorter, self._depth))
 
     def _smaller_than_successor(self) -> np.ndarray:
         """Within a run of one byte, the byte after the run decides. The last run is followed by nothing."""
@@ -141,7 +141,7 @@ def _stable_order(numbers: np.ndarray) -> np.ndarray:
 
 def _earliest_strings(length: int, batches: Batches):
     """The runs of places at which a string occurs for the first time."""
-    for shard in whole_groups(batches, "anchor"):
+    for shard in whole_groups(blocks(batches, _SHARD_BYTES), "anchor"):
         data, lengths = bytes_of(shard["text"]), lengths_of(shard["text"])
         bounds = bounds_of(lengths)
         suffixes = SuffixArray(data, length)
