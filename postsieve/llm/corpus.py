@@ -12,7 +12,7 @@ Unless an operator says otherwise:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.scale.joins import lookup
+from postsieve.llm.id_filter import probably_among
 from postsieve.storage.folders import Folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -48,8 +48,17 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents that ``dropped`` does not name. Texts are shuffled only if its ids are too many to broadcast."""
-    return lookup(wrapped(one_row_per_id(docs)), dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    """The documents that ``dropped`` does not name."""
+    return with_copies(docs, dropped.selectExpr("doc_id", "0 AS copies"))
+
+
+def with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each document as many times as its ``copies`` in ``changes`` say, or once. Only changed ones are shuffled."""
+    changes = stored(changes.select("doc_id", "copies"), "changes")
+    probed = probably_among(wrapped(one_row_per_id(docs)), changes)
+    concerned = probed.where("among").join(changes.hint("merge"), "doc_id", "left")
+    repeated = concerned.selectExpr("inline(array_repeat(row, coalesce(copies, 1)))")
+    return probed.where("NOT among").select("row.*").union(repeated)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.corpus import WHITE_SPACE, stored, texts, without
+from postsieve.llm.id_filter import probably_among
 from postsieve.scale.joins import lookup
 
 NORMALISED = f"regexp_replace(text, r'{WHITE_SPACE}', '')"
 DIGEST = f"sha2({NORMALISED}, 256)"
-# The filter of surviving ids has at most this many 64-bit words, whatever the size of the corpus.
-FILTER_WORDS = 2**21
 
 
 def copy_groups(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
@@ -28,7 +27,7 @@ def copy_groups(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
     )
     same_length = stored(_with_company(outlines, "length"), "same_length")
     same_opening = stored(_with_company(same_length, "length", "opening").select("doc_id", "n_chars"), "same_opening")
-    digests = _probably_among(corpus, same_opening).selectExpr("doc_id", f"unhex({DIGEST}) AS digest")
+    digests = probably_among(corpus, same_opening).where("among").selectExpr("doc_id", f"unhex({DIGEST}) AS digest")
     hashed = stored(digests.join(same_opening, "doc_id"), "digests")
     keepers = hashed.groupBy("digest").agg(
         F.expr("min_by(doc_id, struct(-n_chars, doc_id)) AS keep_id"), F.expr("count(*) AS group_size")
@@ -50,14 +49,3 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def _with_company(rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose key is that of another row too."""
     return lookup(rows, rows.groupBy(*key).count().where("count > 1").select(*key), key, "left_semi")
-
-
-def _probably_among(corpus: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All chosen documents and a few others, picked in the scan by a Bloom filter of bounded size.
-
-    A fuller filter lets more others pass, which costs their hashing and changes no result.
-    """
-    word = f"pmod(xxhash64(doc_id), {FILTER_WORDS}) AS word"
-    bits = "(shiftleft(1L, hash(doc_id) & 63) | shiftleft(1L, hash(1, doc_id) & 63))"
-    bloom = chosen.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS set_bits"))
-    return corpus.selectExpr("*", word).join(F.broadcast(bloom), "word").where(f"({bits} & ~set_bits) = 0")

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.sql import exprs, string_array
-from postsieve.llm.corpus import one_row_per_id, stored, texts, words
-from postsieve.scale.joins import lookup
+from postsieve.llm.corpus import stored, texts, with_copies, words
 from postsieve.scale.ordering import first_rows
 
 log = logging.getLogger(__name__)
@@ -84,9 +83,7 @@ def fit_mixture(
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document as many times as it was drawn, with all its columns."""
-    wrapped = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    changed = mixture.rates.where("copies != 1").select("doc_id", "copies")
-    return lookup(wrapped, changed, "doc_id").selectExpr("inline(array_repeat(row, coalesce(copies, 1)))")
+    return with_copies(docs, mixture.rates.where("copies != 1"))
 
 
 def _buckets(docs: DataFrame, keep: str) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from postsieve.llm import exact_dedup
+from postsieve.llm import exact_dedup, id_filter
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose
 
 LONG = prose(1, 100_000)
@@ -33,7 +33,7 @@ def expected_groups() -> dict[int, tuple]:
 def test_groups_equal_brute_force(spark, settings, monkeypatch, large):
     if large:
         settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-        monkeypatch.setattr(exact_dedup, "FILTER_WORDS", 1)
+        monkeypatch.setattr(id_filter, "MAX_WORDS", 1)
     assert by_id(exact_dedup.copy_groups(frame(spark, ROWS))) == expected_groups()
 
 
