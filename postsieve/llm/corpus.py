@@ -9,6 +9,8 @@ Unless an operator says otherwise:
 - An empty table gives an empty result with the usual columns.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ from postsieve.llm.id_filter import probably_among
 from postsieve.storage.folders import Folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A job then needs the local disk of its largest step, and not that of all its steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and Python each hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def words(text: str) -> str:
@@ -62,17 +69,12 @@ def with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a step's result to the shared folder and read it back, so that a lost executor costs only its tasks.
-
-    The step's shuffle files are released as soon as it ends. A job thus needs the local disk of its largest step
-    and not that of all its steps.
-    """
+    """Write a step's result to the shared folder and read it back, so that a lost executor costs only its tasks."""
     spark = rows.sparkSession
     folder = Folder.for_job(spark, name)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as afterwards:
+        for setting, value in _STEP_SETTINGS.items():
+            afterwards.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
         rows.write.parquet(folder.path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder.path)
