@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.sql import exprs, string_array
 from postsieve.llm.corpus import stored, texts, with_copies, words
-from postsieve.scale.ordering import first_rows
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +95,10 @@ def _buckets(docs: DataFrame, keep: str) -> DataFrame:
 def _train(corpus: DataFrame, labels: DataFrame, wanted: list[str], per_domain: int) -> tuple[list[str], DataFrame]:
     """Multinomial naive Bayes: the domains that it knows, and per ``bucket`` its log-likelihood ratios ``w0``..."""
     place = f"int(array_position({string_array(wanted)}, string(domain))) - 1 AS domain"
-    known = labels.selectExpr("doc_id", place).where("domain >= 0").join(corpus, "doc_id", "left_semi").distinct()
-    examples = first_rows(known, ["domain"], "xxhash64(doc_id), doc_id", per_domain).select("doc_id", "domain")
+    known = labels.selectExpr("doc_id", place).where("domain >= 0").join(corpus, "doc_id", "left_semi")
+    # One example from each of a fixed number of hash slots: a bounded sample for which no domain is ever gathered.
+    slots = known.groupBy("domain", F.expr(f"pmod(xxhash64(doc_id), {per_domain})"))
+    examples = slots.agg(F.expr("min_by(doc_id, xxhash64(doc_id)) AS doc_id")).select("doc_id", "domain")
     sample = corpus.join(F.broadcast(examples), "doc_id")
     counts = stored(_buckets(sample, "domain").dropna().groupBy("domain", "bucket").count(), "domain_words")
     sizes = dict(sorted(counts.groupBy("domain").sum("count").collect())) or dict.fromkeys(range(len(wanted)), 1)
