@@ -8,6 +8,11 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS int))"
 
 
+def utc_week(instant: str) -> str:
+    """The number of the seven-day period, counted from the epoch, that holds the instant."""
+    return f"floor(unix_seconds({instant}) / {7 * 86400})"
+
+
 def on_days(instant: str, days: Iterable[date]) -> str:
     """Whether the instant falls on one of the days, as plain comparisons that a scan can use."""
     return " OR ".join(

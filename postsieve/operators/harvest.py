@@ -10,7 +10,7 @@ from postsieve.operators.payloads import quarantine, valid_hosts
 from postsieve.operators.scrape import POLL, mark_stops
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.repeats import once_per_key
-from postsieve.scale.stages import write_out
+from postsieve.scale.stages import together, write_out
 from postsieve.sources.feeds import Feed, Feeds
 from postsieve.sources.fetches import Fetches, Pick, read_with_suffixes
 from postsieve.sources.suffixes import Suffixes
@@ -66,15 +66,11 @@ class Harvest:
         """
         scraped = feeds.scraped()
         plain = self._payloads_of(feeds.where(lambda feed: _kind(feeds, feed) != "scraped"))
-        if once:
-            plain = once_per_key(plain, "payload_id")
-        if not scraped:
-            return plain
-        if self.scrape:
-            polled = self.scraped.where(f"used AND {scraped.condition}")
-        else:
-            polled = first_rows(self._payloads_of(scraped), POLL, "round_no, payload_id", 1)
-        return plain.union(polled.select(_COUNTED_COLUMNS))
+        plain, polled = together(
+            lambda: once_per_key(plain, "payload_id") if once else plain,
+            lambda: self._up_to_stops(scraped) if scraped else None,
+        )
+        return plain if polled is None else plain.union(polled.select(_COUNTED_COLUMNS))
 
     def sightings(self, once: bool = True) -> DataFrame:
         """One row per occurrence of a ``host`` in a counted payload of a feed that names throwaway hosts."""
@@ -115,7 +111,7 @@ class Harvest:
 
     def feed_hashes(self) -> DataFrame:
         """One row per ``sha1`` line of the hash feeds."""
-        return self.payloads.where("kind = 'hashes'").selectExpr(*POLL, "explode(hashes) AS sha1")
+        return self.payloads.where("kind = 'other'").selectExpr(*POLL, "explode(hashes) AS sha1")
 
     def payload_hosts(self) -> DataFrame:
         """The distinct hosts of each payload, counted or not, with their ``occurrences`` in it."""
@@ -149,11 +145,17 @@ class Harvest:
     def quarantine(self) -> DataFrame:
         return quarantine(self.payloads)
 
+    def _up_to_stops(self, scraped: Feeds) -> DataFrame:
+        if self.scrape:
+            return self.scraped.where(f"used AND {scraped.condition}")
+        return first_rows(self._payloads_of(scraped), POLL, "round_no, payload_id", 1)
+
     def _payloads_of(self, feeds: Feeds) -> DataFrame:
         kinds = one_of("kind", sorted({_kind(feeds, feed) for feed in feeds}))
         return self.payloads.where(f"{kinds} AND {feeds.condition}").selectExpr(*_COUNTED_COLUMNS)
 
 
 def _kind(feeds: Feeds, feed: Feed) -> str:
-    role = feeds.types[feed.feed_type].role if feed.feed_type in feeds.types else "unknown"
-    return "scraped" if role == "hosts" and feed.scrape else role
+    if feed.feed_type not in feeds.types or feeds.types[feed.feed_type].role != "hosts":
+        return "other"
+    return "scraped" if feed.scrape else "plain"

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,13 +99,16 @@ def build_lists(
         lambda: _collect(tables, options),
         lambda: pin(dns.mx_verdicts(tables["dns_lookups"]).drop("servers")) if options.verify_mx else None,
     )
-    report, (pool, measured) = together(
-        lambda: _checked_report(harvest, options.debug),
-        lambda: pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)"),
-    )
+    pool, measured = pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)")
     draft = _Draft(harvest, pool, measured["no_mx"], options)
-    summary = None if options.quiet else draft.compare_with(_last_published(tables, releases, options))
-    if summary is not None:
+    if options.debug and (silent := draft.feeds_without_result()):
+        raise FeedWithoutResult("No result from " + ", ".join(silent))
+
+    summary = None
+    if not options.quiet:
+        summary, report = together(
+            lambda: draft.compare_with(_last_published(tables, releases, options)), lambda: draft.feed_report
+        )
         counts = summary.first()
         log.info("Compared with the last release: %s", counts.asDict())
         if not counts.changed and options.only_src is None:
@@ -113,15 +116,12 @@ def build_lists(
 
     with releases.writing() as folder:
         normal, strict, _ = together(
-            lambda: draft.file_set(add_grey=False),
-            lambda: draft.file_set(add_grey=True) if options.add_grey else None,
-            lambda: draft.write_findings(folder, report, verdicts),
+            lambda: draft.write_files(folder, add_grey=False),
+            lambda: draft.write_files(folder, add_grey=True) if options.add_grey else None,
+            lambda: draft.write_findings(folder, verdicts),
         )
-        normal.write(folder, options.stem)
-        if strict is not None:
-            strict.write(folder, f"{options.stem}_strict")
     log.info("Published %d hosts and %d hashes in %s", normal.hosts.count, normal.hashes.count, folder.path)
-    return BuildResult(pool, report, summary, folder, normal, strict)
+    return BuildResult(pool, draft.feed_report, summary, folder, normal, strict)
 
 
 @dataclass(frozen=True)
@@ -133,6 +133,18 @@ class _Draft:
     hosts_without_mx: int
     options: BuildOptions
 
+    @cached_property
+    def feed_report(self) -> DataFrame:
+        report = pin(self.harvest.feed_report())
+        for feed in report.where("outcome != 'ok'").toLocalIterator():
+            log.warning("Feed %s: %s", feed.src, feed.outcome)
+        return report
+
+    def feeds_without_result(self) -> list[str]:
+        """The sources that should name hosts, or have an unknown type, and gave none."""
+        silent = self.feed_report.where(f"failed = payloads AND NOT {self.harvest.feeds.overriding().condition}")
+        return sorted(feed.src for feed in silent.toLocalIterator())
+
     def hosts(self, add_grey: bool = False) -> DataFrame:
         return lists.host_list(self.pool, self.options.keep_grey, add_grey)
 
@@ -144,17 +156,19 @@ class _Draft:
         no_mx = f"{self.hosts_without_mx}L AS no_mx"
         return pin(counts.selectExpr("hosts", "hashes", no_mx, "* EXCEPT (hosts, hashes)"))
 
-    def file_set(self, add_grey: bool) -> FileSet:
+    def write_files(self, folder: Folder, add_grey: bool) -> FileSet:
         hosts, claims = self.hosts(add_grey), None
         with_mx = hosts.where("NOT no_mx").select("host") if self.hosts_without_mx else None
         if self.options.source_map:
             claims = lists.source_claims(self.harvest)
             if add_grey:
                 claims = lists.with_grey_claims(claims, self.pool)
-        return FileSet.sort(hosts.select("host", "grey"), self.hashes(add_grey), with_mx, claims)
+        files = FileSet.sort(hosts.select("host", "grey"), self.hashes(add_grey), with_mx, claims)
+        files.write(folder, f"{self.options.stem}_strict" if add_grey else self.options.stem)
+        return files
 
-    def write_findings(self, folder: Folder, report: DataFrame, verdicts: DataFrame | None) -> None:
-        findings = {"feed_report": report, "quarantine": self.harvest.quarantine()}
+    def write_findings(self, folder: Folder, verdicts: DataFrame | None) -> None:
+        findings = {"feed_report": self.feed_report, "quarantine": self.harvest.quarantine()}
         if verdicts is not None and self.options.list_no_mx:
             findings["no_mx"] = self.pool.where("no_mx").select("host", "reason")
             findings["overrides_no_mx"] = dns.overrides_without_mx(self.pool, verdicts, self.options.keep_grey)
@@ -179,17 +193,6 @@ def _collect(tables: Tables, options: BuildOptions) -> Harvest:
     return Harvest.of(fetches.without(skipped), suffixes, options.scrape)
 
 
-def _checked_report(harvest: Harvest, debug: bool) -> DataFrame:
-    report = pin(harvest.feed_report())
-    for feed in report.where("outcome != 'ok'").toLocalIterator():
-        log.warning("Feed %s: %s", feed.src, feed.outcome)
-    if debug:
-        silent = report.where(f"failed = payloads AND NOT {harvest.feeds.overriding().condition}").orderBy("feed_id")
-        if sources := ", ".join(feed.src for feed in silent.toLocalIterator()):
-            raise FeedWithoutResult(f"No result from {sources}")
-    return report
-
-
 def _flag_no_mx(pool: DataFrame, verdicts: DataFrame | None, options: BuildOptions) -> DataFrame:
     """Flag the listed hosts that take no mail. Grey hosts that only the strict set adds go unverified."""
     if verdicts is None:

@@ -7,7 +7,7 @@ from postsieve.functions.sql import exprs
 from postsieve.operators import payloads
 from postsieve.operators.harvest import Harvest
 from postsieve.scale.repeats import once_per_key
-from postsieve.scale.stages import pin, spread
+from postsieve.scale.stages import pin, spread, together
 from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import Fetches, read_with_suffixes
 from postsieve.sources.suffixes import SuffixRules, parse_rules
@@ -94,8 +94,9 @@ def entry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_hosts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The valid hosts of each payload. Payloads that gave none are listed in ``payloads_without_hosts``."""
     harvest = Harvest.read(Tables(spark, data_dir))
-    save_table(harvest.payloads_without_hosts(), Folder.for_job(spark, "hosts", out_dir) / "payloads_without_hosts")
-    return harvest.payload_hosts()
+    folder = Folder.for_job(spark, "hosts", out_dir) / "payloads_without_hosts"
+    hosts, _ = together(harvest.payload_hosts, lambda: save_table(harvest.payloads_without_hosts(), folder))
+    return hosts
 
 
 def page_host_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -62,13 +62,18 @@ def lookup(rows: DataFrame, table: DataFrame | JoinSide, on: str | Sequence[str]
     return left.join(right.hint("merge"), [*keys, "_extra_key"], how).drop("_extra_key")
 
 
-def narrowed(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def key_span(batch: DataFrame, key: str) -> Row:
+    """The least and the greatest of a batch's numeric keys, and their number."""
+    return batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+
+
+def narrowed(history: DataFrame, batch: DataFrame, key: str, span: Row | None = None) -> DataFrame:
     """A part of a long history that has all its rows with a numeric key of the batch, found without a shuffle.
 
-    The range of the keys lets the scan skip old files, since ids tend to grow with time. If the keys fit
+    The ``key_span`` lets the scan skip old files, since ids tend to grow with time. If the keys fit
     in a broadcast, no other rows remain.
     """
-    low, high, keys = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    low, high, keys = span or key_span(batch, key)
     in_range = history.where(f"{key} >= {low} AND {key} <= {high}" if keys else "false")
     if keys * (_ROW_BYTES + _FIELD_BYTES) > broadcast_limit(history.sparkSession):
         return in_range

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.scale.joins import JoinSide, lookup, narrowed
-from postsieve.scale.stages import pin
+from postsieve.scale.joins import JoinSide, key_span, lookup, narrowed
+from postsieve.scale.stages import pin, together
 from postsieve.storage.folders import Folder, Versions
 
 _LAYOUT = "_LAYOUT.json"
@@ -131,9 +131,10 @@ class LogTable(_Table):
 
     def earlier_rows(self, batch: DataFrame, key: str, before: int) -> DataFrame:
         """At least the rows that share their partition and a numeric key with a row of a batch; see ``narrowed``."""
-        layout = self._layout(before)
-        pieces = layout.of(layout.touched_by(batch))
-        return narrowed(self._scan(pieces), batch, key) if pieces else self._scan(())
+        if self.versions.latest(before) is None:
+            return self._scan(())
+        nearby, span = together(lambda: self.read(before, near=batch), lambda: key_span(batch, key))
+        return narrowed(nearby, batch, key, span)
 
 
 class DailyTable(_Table):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postsieve.functions.times import utc_day
+from postsieve.functions.times import utc_week
 from postsieve.operators.catalogue import (
     CATALOGUE_COLUMNS,
     ENTRY_SCHEMA,
@@ -26,7 +26,7 @@ class EditCatalogue:
 
     def __init__(self, folder: Folder, services: DataFrame | None = None):
         self.folder = folder
-        self.edits = LogTable(folder / "edits", f"{SCHEMAS['service_edits']}, reason string", utc_day("edited_at"))
+        self.edits = LogTable(folder / "edits", f"{SCHEMAS['service_edits']}, reason string", utc_week("edited_at"))
         # Version 0 is the starting catalogue, so batch n writes version n + 1.
         self.entries = KeyedTable(folder / "catalogue", ENTRY_SCHEMA, ["service"])
         if services is not None and self.entries.versions.latest() is None:

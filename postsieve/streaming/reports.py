@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postsieve.functions.times import utc_day
+from postsieve.functions.times import utc_week
 from postsieve.operators.reports import read_sections, triage
 from postsieve.scale.joins import lookup
 from postsieve.sources.feeds import Feeds
@@ -26,7 +26,7 @@ class TriageReports:
         self.newest_release = ReleaseWatch(tables)
         self.feeds = Feeds.load(tables["feeds"])
         report = "report_id bigint, opened_at timestamp, domain string"
-        self.verdicts = LogTable(folder / "verdicts", f"{report}, verdict string", utc_day("opened_at"))
+        self.verdicts = LogTable(folder / "verdicts", f"{report}, verdict string", utc_week("opened_at"))
         self.firsts = KeyedTable(folder / "first_reports", report, ["domain"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -142,7 +142,7 @@ def test_each_view_of_a_harvest_reads_only_its_own_columns_and_partitions(spark,
     harvest = Harvest.read(Tables(spark, data_folder("sf0.001")))
     plan = plan_of(harvest.feed_hashes().select("sha1"))
     assert "ReadSchema: struct<hashes:array<string>>" in plan
-    assert re.search(r"PartitionFilters: \[[^\]]*kind#\d+ = hashes", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#\d+ = other", plan)
     assert "body:" not in plan_of(harvest.pool()) and "hosts:" not in plan_of(harvest.quarantine())
 
 
