@@ -8,7 +8,7 @@ Words are compared unchanged, and the white space between them is ignored. A tex
 whole. Other odd rows are read as ``corpus`` says, so a repeated row does not repeat itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import compress, groupby
 from operator import itemgetter
@@ -26,6 +26,8 @@ from postsieve.scale.joins import lookup
 _SHARD_BYTES = 2**17
 # An automaton takes about 100 bytes for each byte of its passages.
 _AUTOMATON_BYTES = 2**19
+_PART = "doc_id bigint, start int, passage binary, first_doc bigint, first_start int"
+_PASSAGES_OF_DOCUMENT = "doc_id bigint, passages array<binary>, first_docs array<bigint>, first_starts array<int>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, per_anchor: int = STRETCHES_PER_ANCHOR) -> DataFrame:
@@ -36,21 +38,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, per_anchor: int
     """
     corpus = texts(docs).selectExpr("doc_id", "binary(text) AS text")
     stretches = find_stretches(corpus, Windows.of_words(window), per_anchor)
-    wanted = (
-        _recurring_passages(stretches, window)
-        .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_set(struct(first_doc, first_start, passage))) AS wanted"))
-        .select("doc_id", "wanted.passage", "wanted.first_doc", "wanted.first_start")
-    )
+    parts = _recurring_parts(stretches, window).repartition("doc_id")
+    in_line = parts.sortWithinPartitions("doc_id", "first_doc", F.col("first_start") - F.col("start"), "start")
+    wanted = map_batches(in_line, _join_parts, _PASSAGES_OF_DOCUMENT)
     schema = "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     rewritten = map_batches(corpus.join(stored(wanted, "passages"), "doc_id", "left"), _rewrite, schema)
     return rewritten.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _recurring_passages(stretches: Stretches, window: int) -> DataFrame:
-    """Each confirmed ``passage`` with its first place, once for every ``doc_id`` whose automaton needs it.
+def _recurring_parts(stretches: Stretches, window: int) -> DataFrame:
+    """Each confirmed part of a passage with its first place, addressed to every document whose automaton needs it.
 
-    A passage is a whole stretch that has copies, or a part that different stretches share.
+    A part is a whole stretch that has copies, or what different stretches share.
     """
     key = "xxhash64(anchor, text) AS key"
     copied = stretches.distinct.where("copies > 1").selectExpr(
@@ -59,11 +58,10 @@ def _recurring_passages(stretches: Stretches, window: int) -> DataFrame:
     wholes = (
         lookup(stretches.occurrences.selectExpr(key, "doc_id", "start"), copied, "key", "inner")
         .where("doc_id != first_doc OR start != first_start")
-        .select("doc_id", "passage", "first_doc", "first_start")
+        .select("doc_id", "start", "passage", "first_doc", "first_start")
     )
-    schema = "doc_id bigint, passage binary, first_doc bigint, first_start int"
-    parts = map_batches(stretches.shards(), partial(_confirm, window), schema)
-    return stored(wholes, "copied_passages").union(stored(parts, "shared_passages"))
+    shared = map_batches(stretches.shards(), partial(_confirm, window), _PART)
+    return stored(wholes, "copied_parts").union(stored(shared, "shared_parts"))
 
 
 def _confirm(window: int, batches: Batches):
@@ -84,7 +82,28 @@ def _shared_parts(stretches: list[tuple], window: int) -> Iterator[tuple]:
         for (first_doc, origin), run in groupby(range(len(origins)), origins.__getitem__):
             if (first_doc, origin) != (doc_id, start):
                 offsets = list(run)
-                yield doc_id, b" ".join(words[offsets[0] : offsets[-1] + window]), first_doc, origin + offsets[0]
+                passage = b" ".join(words[offsets[0] : offsets[-1] + window])
+                yield doc_id, start + offsets[0], passage, first_doc, origin + offsets[0]
+
+
+def _join_parts(batches: Batches):
+    for batch in whole_groups(batches, "doc_id"):
+        by_document = groupby(rows_of(batch), itemgetter(0))
+        yield columns_of((doc_id, *zip(*sorted(set(_longest_passages(parts))))) for doc_id, parts in by_document)
+
+
+def _longest_passages(parts: Iterable[tuple]) -> Iterator[tuple[bytes, int, int]]:
+    """Parts that overlap alike here and in their first place are one passage, which takes far fewer automaton nodes."""
+    pieces, first_place, alignment, end = [], None, None, 0
+    for _, start, passage, first_doc, first_start in parts:
+        if (first_doc, first_start - start) != alignment or start > end:
+            if pieces:
+                yield b" ".join(pieces), *first_place
+            pieces, first_place, alignment, end = [], (first_doc, first_start), (first_doc, first_start - start), start
+        for further_words in passage.split(b" ", end - start)[end - start :]:
+            pieces.append(further_words)
+            end += further_words.count(b" ") + 1
+    yield b" ".join(pieces), *first_place
 
 
 def _rewrite(batches: Batches):
@@ -93,7 +112,7 @@ def _rewrite(batches: Batches):
         for doc_id, text, passages, first_docs, first_starts in rows_of(shard):
             documents.append(_Document(doc_id, text))
             for passage, place in zip(passages or (), zip(first_docs or (), first_starts or ())):
-                # A whole stretch may have occurred still earlier as a part of another.
+                # A passage may have occurred still earlier, inside other stretches.
                 first_places[passage] = min(place, first_places.get(passage, place))
         for automaton in _automata(first_places):
             for document in documents:
