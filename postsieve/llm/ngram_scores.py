@@ -14,11 +14,13 @@ Other odd rows are read as ``corpus`` says.
 
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postsieve.llm.batches import Batches, binary_column, blocks, bounds_of, bytes_of, groups, lengths_of, map_batches
 from postsieve.llm.corpus import stored, texts
@@ -28,6 +30,8 @@ from postsieve.scale.joins import union_all
 BACKOFF = 0.4
 BLOCK_BYTES = 2**22
 WORDS_PER_PARTITION = 2**19
+_PARTS_PER_TASK = 4
+_BLOCKS_PER_TASK = 2
 _GRAM_BYTES = 6
 _COUNT_BYTES = 6
 _BLOCK = "block bigint, n_words bigint, doc_ids binary, lengths binary, vocabulary binary, words binary"
@@ -72,6 +76,11 @@ def _exploded(encoded: DataFrame, n: int, n_parts: int) -> DataFrame:
     return map_batches(encoded, partial(_explode, n, n_parts), "part bigint, block bigint, grams binary, counts binary")
 
 
+def _dealt_by_part(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Each task gets the same few partitions of every table, so the number of tasks follows the corpus."""
+    return rows.repartitionById(ceil(n_parts / _PARTS_PER_TASK), F.col("part").cast("int"))
+
+
 def _count(encoded: DataFrame, order: int, min_count: int) -> NgramCounts:
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -79,7 +88,7 @@ def _count(encoded: DataFrame, order: int, min_count: int) -> NgramCounts:
     n_parts = n_words // WORDS_PER_PARTITION + 1
     tables = []
     for n in range(1, order + 1):
-        by_part = _exploded(encoded, n, n_parts).drop("block").repartition("part").sortWithinPartitions("part")
+        by_part = _dealt_by_part(_exploded(encoded, n, n_parts).drop("block"), n_parts).sortWithinPartitions("part")
         summed = map_batches(by_part, partial(_sum_counts, min_count), "part bigint, grams binary, counts binary")
         tables.append(stored(summed, f"counts_{n}"))
     return NgramCounts(tables, n_words, n_parts)
@@ -90,10 +99,11 @@ def _score(encoded: DataFrame, model: NgramCounts, held_out: bool) -> DataFrame:
     found = []
     for n, table in enumerate(model.tables, 1):
         sides = union_all(table, _exploded(encoded, n, model.n_parts).drop("counts"))
-        by_part = sides.repartition("part").sortWithinPartitions("part", "block")
+        by_part = _dealt_by_part(sides, model.n_parts).sortWithinPartitions("part", "block")
         joined = map_batches(by_part, _join_counts, "block bigint, part bigint, counts binary")
         found.append(stored(joined, f"found_{n}").selectExpr("*", f"{n} AS n"))
-    by_block = union_all(encoded, *found).repartition("block").sortWithinPartitions("block", "n", "part")
+    tasks = max(1, encoded.count() // _BLOCKS_PER_TASK)
+    by_block = union_all(encoded, *found).repartitionByRange(tasks, "block").sortWithinPartitions("block", "n", "part")
     summing = partial(_sum_scores, len(model.tables), model.n_words, held_out)
     scores = map_batches(by_block, summing, "doc_id bigint, n_words bigint, matches array<bigint>, log10_score double")
     return scores.selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
