@@ -125,7 +125,7 @@ class _Block:
         )
         self._words = vocabulary.view(np.uint64)[words]
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.place = np.arange(len(words)) - bounds_of(self.lengths)[self.document]
+        self.place = np.arange(len(words)) - np.repeat(bounds_of(self.lengths)[:-1], self.lengths)
 
     def grams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends at each word whose ``place`` is at least n - 1."""
@@ -152,7 +152,7 @@ def _sum_counts(min_count: int, batches: Batches):
             grams = np.concatenate((grams, _unpacked(piece["grams"], _GRAM_BYTES)))
             counts = np.concatenate((counts, _unpacked(piece["counts"], _COUNT_BYTES)))
             order = np.argsort(grams)
-            firsts = np.flatnonzero(np.diff(grams[order], prepend=-1))
+            firsts = np.flatnonzero(_opens_run(grams[order]))
             grams, counts = grams[order[firsts]], np.add.reduceat(counts[order], firsts)
         grams, counts = grams[counts >= min_count], counts[counts >= min_count]
         yield [part], _packed(grams, _GRAM_BYTES, [len(grams)]), _packed(counts, _COUNT_BYTES, [len(grams)])
@@ -194,16 +194,26 @@ def _sum_scores(order: int, n_words: int, held_out: bool, batches: Batches):
 
 def _counts_by_word(block: _Block, n: int, found: pa.Array, held_out: bool) -> np.ndarray:
     """The count of the n-gram that ends at each word, or 0. ``found`` has those of the block's sorted n-grams."""
-    ends = np.flatnonzero(block.place >= n - 1)
-    _, gram = np.unique(block.grams(n), return_inverse=True)
+    grams = block.grams(n)
+    order = np.argsort(grams)
+    gram = np.cumsum(_opens_run(np.sort(grams))) - 1
+    of_gram = _unpacked(found, _COUNT_BYTES)
+    known = np.flatnonzero(of_gram[gram])
+    # Sorted by n-gram and then by word, the occurrences in one document lie side by side.
+    occurrences = np.sort(gram[known] << 32 | np.flatnonzero(block.place >= n - 1)[order[known]])
+    gram, word = occurrences >> 32, occurrences & 0xFFFFFFFF
+    own = np.diff(np.flatnonzero(_opens_run(gram) | _opens_run(block.document[word])), append=len(word))
     counts = np.zeros(len(block.place), np.int64)
-    counts[ends] = _unpacked(found, _COUNT_BYTES)[gram]
-    if held_out:
-        _, pair, own = np.unique(block.document[ends] << 32 | gram, return_inverse=True, return_counts=True)
-        counts[ends] = np.maximum(counts[ends] - own[pair], 0)
+    counts[word] = np.maximum(of_gram[gram] - held_out * np.repeat(own, own), 0)
     return counts
 
 
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
 def _packed(values: np.ndarray, width: int, sizes) -> pa.Array:
     """Binary values that hold ``sizes`` numbers each, by their low ``width`` bytes."""
     low_bytes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
@@ -222,4 +232,5 @@ def _compressed(values: np.ndarray) -> bytes:
 
 
 def _decompressed(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.ravel().view("<i8")
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.stack(planes, axis=1).view("<i8").ravel()
