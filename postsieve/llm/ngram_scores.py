@@ -18,6 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,9 +113,12 @@ def _score(encoded: DataFrame, model: NgramCounts, held_out: bool) -> DataFrame:
 def _encode_blocks(size: int, batches: Batches):
     """A block is named after its first document, and holds its words as places in its own vocabulary of hashes."""
     for block in blocks(batches, size):
-        hashes = [word_hashes(text.lower().split()) for text in block["text"].to_pylist()]
-        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-        doc_ids, lengths = block["doc_id"].to_numpy(), np.array([len(of_text) for of_text in hashes])
+        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].cast(pa.binary()).view(pa.string())))
+        # White space at either end of a text leaves an empty piece there.
+        is_word = lengths_of(split.values) > 0
+        coded = split.values.view(pa.binary()).dictionary_encode()
+        vocabulary, words = word_hashes(coded.dictionary.to_numpy(False)), coded.indices.to_numpy()[is_word]
+        doc_ids, lengths = block["doc_id"].to_numpy(), np.diff(bounds_of(is_word)[split.offsets.to_numpy()])
         yield [doc_ids[0]], [len(words)], *([_compressed(array)] for array in (doc_ids, lengths, vocabulary, words))
 
 
