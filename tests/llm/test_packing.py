@@ -40,7 +40,7 @@ def slow_best_fit(lengths: list[int], capacity: int) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@hypothesis_settings(max_examples=400, deadline=None, database=None)
+@hypothesis_settings(max_examples=400, deadline=None, derandomize=True)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_the_tokenizer(name, texts):
     tokenizer, encoder = tokenizer_and_encoder(name)
@@ -49,7 +49,7 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name, texts):
     assert [of_text.tolist() for of_text in np.split(ids, bounds[1:-1])] == expected
 
 
-@hypothesis_settings(max_examples=300, deadline=None, database=None)
+@hypothesis_settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_on_counts_fills_sequences_like_best_fit_on_pieces(histogram):
     fills, placed = defaultdict(int), Counter()

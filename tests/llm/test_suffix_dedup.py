@@ -13,7 +13,7 @@ from tests.llm.support import by_id, corpus_of, frame, prose, rows_with_repeats,
 PIECES = st.sampled_from([b"\x00", b"\xff", b"a", b"b", b"ab" * 9, b"\x00" * 9, b"b" * 15])
 
 
-@hypothesis_settings(max_examples=300, deadline=None, database=None)
+@hypothesis_settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.binary() | st.lists(PIECES, max_size=30).map(b"".join), st.integers(1, 200))
 def test_two_stage_sort_orders_suffixes_like_a_plain_sort(data, depth):
     suffixes = SuffixArray(np.frombuffer(data, np.uint8), depth)
