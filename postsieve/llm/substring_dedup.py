@@ -2,7 +2,8 @@
 
 Recurring passages are confirmed word for word, each with the place where it first occurs. Then all documents are
 streamed through automata. A shard of documents gets the automaton of those passages that can repeat in it, so no
-automaton grows with the corpus and each document is read by few of them.
+automaton grows with the corpus and each document is read by few of them. An automaton's letters are whole words,
+and long passages enter it in overlapping pieces, so neither a long word nor a copy of a long text makes it deep.
 
 Words are compared unchanged, and the white space between them is ignored. A text shorter than the window stays
 whole. Other odd rows are read as ``corpus`` says, so a repeated row does not repeat itself.
@@ -10,7 +11,7 @@ whole. Other odd rows are read as ``corpus`` says, so a repeated row does not re
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress, groupby
+from itertools import chain, compress, count, groupby, repeat
 from operator import itemgetter
 
 import ahocorasick
@@ -24,8 +25,10 @@ from postsieve.llm.stretches import STRETCHES_PER_ANCHOR, Stretches, Windows, fi
 from postsieve.scale.joins import lookup
 
 _SHARD_BYTES = 2**17
-# An automaton takes about 100 bytes for each byte of its passages.
-_AUTOMATON_BYTES = 2**19
+# Passages of this size have fewer distinct words than there are code points to stand for them.
+_AUTOMATON_BYTES = 2**21
+# An automaton is freed by recursion, which overflows the stack if a key has some 100,000 letters.
+_PASSAGE_WORDS = 2**12
 _PART = "doc_id bigint, start int, passage binary, first_doc bigint, first_start int"
 _PASSAGES_OF_DOCUMENT = "doc_id bigint, passages array<binary>, first_docs array<bigint>, first_starts array<int>"
 
@@ -40,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, per_anchor: int
     stretches = find_stretches(corpus, Windows.of_words(window), per_anchor)
     parts = _recurring_parts(stretches, window).repartition("doc_id")
     in_line = parts.sortWithinPartitions("doc_id", "first_doc", F.col("first_start") - F.col("start"), "start")
-    wanted = map_batches(in_line, _join_parts, _PASSAGES_OF_DOCUMENT)
+    wanted = map_batches(in_line, partial(_join_parts, _PASSAGE_WORDS), _PASSAGES_OF_DOCUMENT)
     schema = "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     rewritten = map_batches(corpus.join(stored(wanted, "passages"), "doc_id", "left"), _rewrite, schema)
     return rewritten.withColumn("kept", F.col("kept").cast("string"))
@@ -86,17 +89,18 @@ def _shared_parts(stretches: list[tuple], window: int) -> Iterator[tuple]:
                 yield doc_id, start + offsets[0], passage, first_doc, origin + offsets[0]
 
 
-def _join_parts(batches: Batches):
+def _join_parts(max_words: int, batches: Batches):
     for batch in whole_groups(batches, "doc_id"):
         by_document = groupby(rows_of(batch), itemgetter(0))
-        yield columns_of((doc_id, *zip(*sorted(set(_longest_passages(parts))))) for doc_id, parts in by_document)
+        joined = ((doc_id, set(_longest_passages(parts, max_words))) for doc_id, parts in by_document)
+        yield columns_of((doc_id, *zip(*sorted(passages))) for doc_id, passages in joined)
 
 
-def _longest_passages(parts: Iterable[tuple]) -> Iterator[tuple[bytes, int, int]]:
+def _longest_passages(parts: Iterable[tuple], max_words: int) -> Iterator[tuple[bytes, int, int]]:
     """Parts that overlap alike here and in their first place are one passage, which takes far fewer automaton nodes."""
     pieces, first_place, alignment, end = [], None, None, 0
     for _, start, passage, first_doc, first_start in parts:
-        if (first_doc, first_start - start) != alignment or start > end:
+        if (first_doc, first_start - start) != alignment or start > end or first_start > first_place[1] + max_words:
             if pieces:
                 yield b" ".join(pieces), *first_place
             pieces, first_place, alignment, end = [], (first_doc, first_start), (first_doc, first_start - start), start
@@ -120,36 +124,41 @@ def _rewrite(batches: Batches):
         yield columns_of(document.result() for document in documents)
 
 
-def _automata(first_places: dict[bytes, tuple[int, int]]) -> Iterator[ahocorasick.Automaton]:
-    passages = list(first_places)
-    for portion in portions([len(passage) for passage in passages], _AUTOMATON_BYTES):
-        automaton = ahocorasick.Automaton()
-        for passage in passages[portion]:
-            automaton.add_word(_delimited(passage), (len(passage), first_places[passage]))
-        automaton.make_automaton()
-        yield automaton
+class _Automaton:
+    """Finds passages in lists of words. Each of their words is one letter, and all other words share the letter 0."""
 
+    def __init__(self, first_places: list[tuple[bytes, tuple[int, int]]]):
+        passages = [passage.split() for passage, _ in first_places]
+        self._letters = dict(zip(dict.fromkeys(chain.from_iterable(passages)), map(chr, count(1))))
+        self._machine = ahocorasick.Automaton()
+        for words, (_, first_place) in zip(passages, first_places):
+            self._machine.add_word(self._spelled(words), (len(words), first_place))
+        self._machine.make_automaton()
 
-def _delimited(words: bytes) -> str:
-    """One character per byte, between spaces, so that only whole words match."""
-    return f" {words.decode('latin-1')} "
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, tuple[int, int]]]:
+        """The start and the exclusive end of every occurrence, with the first place of its passage."""
+        for last, (size, first_place) in self._machine.iter(self._spelled(words)):
+            yield last + 1 - size, last + 1, first_place
+
+    def _spelled(self, words: list[bytes]) -> str:
+        return "".join(map(self._letters.get, words, repeat("\0")))
+
+
+def _automata(first_places: dict[bytes, tuple[int, int]]) -> Iterator[_Automaton]:
+    entries = list(first_places.items())
+    for portion in portions([len(passage) for passage in first_places], _AUTOMATON_BYTES):
+        yield _Automaton(entries[portion])
 
 
 class _Document:
     def __init__(self, doc_id: int, text: bytes):
         self._id = doc_id
         self._words = text.split()
-        self._joined = b" ".join(self._words)
         self._covered = None
 
-    def mark_repeats(self, automaton: ahocorasick.Automaton) -> None:
+    def mark_repeats(self, automaton: _Automaton) -> None:
         """Cover every occurrence of a passage but its first."""
-        line = _delimited(self._joined)
-        counted = end = 0
-        for closing_space, (size, first_place) in automaton.iter(line):
-            end += line.count(" ", counted, closing_space)
-            counted = closing_space
-            start = end - line.count(" ", closing_space - size - 1, closing_space)
+        for start, end, first_place in automaton.occurrences(self._words):
             if (self._id, start) > first_place:
                 if self._covered is None:
                     self._covered = np.zeros(len(self._words), bool)
@@ -157,6 +166,6 @@ class _Document:
 
     def result(self) -> tuple:
         if self._covered is None:
-            return self._id, len(self._words), [], self._joined
+            return self._id, len(self._words), [], b" ".join(self._words)
         removed = list(zip(*(edges.tolist() for edges in runs_of(self._covered))))
         return self._id, len(self._words), removed, b" ".join(compress(self._words, (~self._covered).tolist()))

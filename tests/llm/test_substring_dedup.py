@@ -1,7 +1,7 @@
 import pytest
 
 from postsieve.llm import substring_dedup
-from tests.llm.support import by_id, corpus_of, frame, rows_with_repeats, without_repeats
+from tests.llm.support import by_id, corpus_of, frame, prose, rows_with_repeats, without_repeats
 
 
 @pytest.mark.parametrize(("window", "cramped"), [(20, False), (20, True), (3, True)])
@@ -18,3 +18,12 @@ def test_removal_equals_brute_force(spark, settings, monkeypatch, window, crampe
         for doc_id, (runs, kept) in without_repeats(words, window).items()
     }
     assert by_id(substring_dedup.remove_repeated_passages(frame(spark, rows), window, **options)) == expected
+
+
+def test_copies_of_megabyte_texts_and_of_megabyte_words_are_removed(spark):
+    long = " ".join(f"w{n}" for n in range(400_000))
+    around_a_blob = f"{prose(1, 15)} {'x' * 1_500_000} {prose(2, 15)}"
+    rows = [(1, long), (2, f"before {long} after"), (3, around_a_blob), (4, f"{around_a_blob} after")]
+    found = by_id(substring_dedup.remove_repeated_passages(frame(spark, rows)))
+    assert {doc_id: row.removed for doc_id, row in found.items()} == {1: [], 2: [(1, 400_001)], 3: [], 4: [(0, 31)]}
+    assert (found[2].kept, found[4].kept) == ("before after", "after")
