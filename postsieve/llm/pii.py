@@ -3,7 +3,8 @@
 E-mail addresses, IPv4 addresses, card numbers and international phone numbers are found by their formats. They are
 the seeds of a bootstrap in the manner of Snowball (Agichtein and Gravano, 2000): their contexts become patterns, a
 pattern is as good as the values that it matches, and a value is as good as the patterns that match it. That finds
-what no format covers, such as a local number after "call me on". A corpus without telling contexts adds nothing.
+what no format covers, such as a local number after "call me on". A table of known values seeds further kinds, such
+as access tokens or staff numbers. A corpus without telling contexts adds nothing.
 Everything runs on built-in functions, in time linear in the text.
 
 Places count code points from 0, and ends are exclusive. A null or empty text has no spans. A value that two kinds
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import let, literal, string_array
+from postsieve.functions.sql import exprs, let, literal, string_array
 from postsieve.llm.corpus import stored, texts
 from postsieve.scale.joins import JoinSide, lookup
 
@@ -56,22 +57,29 @@ _Z = 1.96
 class Findings:
     spans: DataFrame
     """Per document: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``, ``learned``, ``confidence``), ordered
-    by kind as in ``KINDS`` and then by start. A learned span overlaps no other."""
+    by kind (those of ``KINDS``, then others by name) and then by start. A learned span overlaps no other."""
     patterns: DataFrame
     """Each trusted ``pattern``, with ``_`` for the identifier, its ``kind`` and its ``precision``."""
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, min_precision: float = 0.55) -> Findings:
-    """Find identifiers by format, then run up to ``rounds`` rounds of learning patterns and values from each other."""
+def find_personal_data(
+    docs: DataFrame, rounds: int = 3, min_precision: float = 0.55, known: DataFrame | None = None
+) -> Findings:
+    """Find identifiers by format, then run up to ``rounds`` rounds of learning patterns and values from each other.
+
+    ``known`` has further seeds as ``value`` and ``kind``; rows with a null are ignored. They are found where they look
+    like an identifier, with six or more characters and a digit, "@" or "_" among them, and no format claims the place.
+    """
     if rounds < 1:
         raise ValueError("At least one round is needed.")
     corpus = texts(docs)
-    mentions = stored(_mentions(corpus), "mentions")
+    mentions = stored(_with_known_kinds(_mentions(corpus), known), "mentions")
     learned, patterns = _bootstrap(mentions, rounds, min_precision)
     by_format = mentions.where("kind IS NOT NULL").selectExpr("*", "false AS learned", "1D AS confidence")
     by_context = lookup(mentions.where("kind IS NULL").drop("kind"), learned, "value", "inner")
     span = "struct(kind, start, end, learned, confidence) AS span"
-    ordered = f"sort_array(collect_list(struct(array_position({string_array(KINDS)}, kind), {span}))).span AS spans"
+    place_of_kind = f"array_position(array_append({string_array(KINDS)}, kind), kind)"
+    ordered = f"sort_array(collect_list(struct({place_of_kind}, {span}))).span AS spans"
     found = by_format.unionByName(by_context.selectExpr("*", "true AS learned")).groupBy("doc_id").agg(F.expr(ordered))
     spans = corpus.join(found, "doc_id", "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")
     return Findings(spans, patterns)
@@ -79,17 +87,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_precision: float =
 
 def redact(docs: DataFrame, findings: Findings) -> DataFrame:
     """``doc_id`` and ``text``, with a tag such as ``[email]`` for each span. Overlapping spans share the first tag."""
-    step = (
-        "named_struct('done', concat(state.done, if(span.start < state.at, '', "
-        "concat(substring(text, state.at + 1, span.start - state.at), '[', span.kind, ']'))), "
-        "'at', greatest(state.at, span.end))"
-    )
-    by_start = "sort_array(transform(spans, span -> struct(span.start, span.end, span.kind)))"
-    redacted = (
-        f"aggregate({by_start}, named_struct('done', '', 'at', 0), (state, span) -> {step}, "
-        "state -> concat(state.done, substring(text, state.at + 1))) AS text"
+    earlier = "PARTITION BY doc_id ORDER BY start, end, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    gaps = "sort_array(collect_list(struct(since, start, kind)) FILTER (WHERE start >= since)) AS gaps"
+    layouts = (
+        findings.spans.selectExpr("doc_id", "inline(spans)")
+        .selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS since")
+        .groupBy("doc_id")
+        .agg(*exprs(gaps, "max(end) AS tail"))
     )
-    return texts(docs).join(findings.spans, "doc_id").selectExpr("doc_id", redacted)
+    # In UTF-32 a place is found without counting from the start. The decoder drops one leading byte order mark.
+    kept = "decode(X'0000FEFF' || substring(wide, 4 * gap.since + 1, 4 * (gap.start - gap.since)), 'UTF-32')"
+    tagged = f"array_join(transform(gaps, gap -> {kept} || '[' || gap.kind || ']'), '')"
+    redacted = let("wide", "encode(make_valid_utf8(text), 'UTF-32')", f"{tagged} || substring(text, tail + 1)")
+    laid_out = texts(docs).join(layouts, "doc_id", "left")
+    return laid_out.selectExpr("doc_id", f"if(gaps IS NULL, text, {redacted}) AS text")
 
 
 def _mentions(corpus: DataFrame) -> DataFrame:
@@ -114,6 +125,13 @@ def _mentions(corpus: DataFrame) -> DataFrame:
     )
 
 
+def _with_known_kinds(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return mentions
+    kinds = known.groupBy("value").agg(F.max("kind").alias("known_kind"))
+    return lookup(mentions, kinds, "value").withColumn("kind", F.coalesce("kind", "known_kind")).drop("known_kind")
+
+
 def _matches(kind: str, pattern: str, valid: str) -> str:
     """The matches of a pattern in ``text``. The gaps between them give their places and their contexts."""
     match = (

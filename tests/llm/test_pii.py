@@ -3,7 +3,7 @@
 import random
 import re
 
-from postsieve.llm.pii import find_personal_data, redact
+from postsieve.llm.pii import KINDS, find_personal_data, redact
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose
 
 
@@ -77,3 +77,29 @@ def test_redaction_replaces_spans_and_merges_those_that_overlap(spark):
     docs = frame(spark, [(1, "😀 a@b.example or root@10.0.0.1, +1 202 555 0100."), (2, "nothing"), (3, None)])
     redacted = dict(redact(docs, find_personal_data(docs)).collect())
     assert redacted == {1: "😀 [email] or [email], [phone].", 2: "nothing", 3: ""}
+
+
+def test_redaction_of_a_long_text_full_of_spans_keeps_all_else(spark):
+    docs = frame(spark, [(1, "".join(f"\ufeffé😀 u{n}@mail.example" for n in range(60_000)) + " end")])
+    (redacted,) = redact(docs, find_personal_data(docs, rounds=1)).collect()
+    assert redacted.text.split("[email]") == ["\ufeffé😀 "] * 60_000 + [" end"]
+
+
+def test_known_values_seed_a_new_kind_and_lead_to_all_held_out_ones(spark, data_folder):
+    docs = spark.read.parquet(f"{data_folder('sf0.1')}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
+    places = {
+        (doc_id, *match.span(1)): match[1]
+        for doc_id, text in texts.items()
+        for match in re.finditer('token = "([0-9a-f]{40})"', text)
+    }
+    tokens = sorted(set(places.values()))
+    held_out = set(tokens[::5])
+    seeds = [(token, "access_token") for token in tokens if token not in held_out]
+    known = spark.createDataFrame([*seeds, seeds[0], (None, "other"), (tokens[0], None)], "value string, kind string")
+    rows = find_personal_data(docs, known=known).spans.collect()
+    found = {(row.doc_id, *span[1:3]): span.learned for row in rows for span in row.spans if span.kind not in KINDS}
+    assert len(held_out) > 10
+    assert found.items() >= {place: token in held_out for place, token in places.items()}.items()
+    assert all(re.fullmatch("[0-9a-fA-F]{40}", texts[doc_id][start:end]) for doc_id, start, end in found)
+    assert all(row.spans == sorted(row.spans, key=lambda span: span.kind not in KINDS) for row in rows)
