@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.id_filter import probably_among
+from postsieve.scale.joins import JoinSide, lookup
 from postsieve.storage.folders import Folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -32,14 +33,17 @@ def words(text: str) -> str:
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """The rows that count as documents. Repeats are found from the ids alone, and only they are compared."""
+    """The rows that count as documents. Repeats are found from the ids alone, and only they are compared.
+
+    Each task hands on only its best row of an id, so an id may be repeated any number of times.
+    """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if not repeated.count():
         return rows
-    repeated = stored(repeated, "repeated_ids")
+    repeated = JoinSide.of(repeated)
     preferred = Window.partitionBy(key).orderBy(F.desc(f"row.{content}"), F.col("row").cast("string"))
-    single, copies = (wrapped(rows, key).join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    single, copies = (lookup(wrapped(rows, key), repeated, key, how) for how in ("left_anti", "left_semi"))
     chosen = copies.withColumn("rank", F.row_number().over(preferred)).where("rank = 1")
     return single.select("row.*").union(chosen.select("row.*"))
 

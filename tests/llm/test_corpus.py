@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from postsieve.llm import id_filter
@@ -24,3 +26,10 @@ def test_copies_are_right_however_full_the_filter(spark, monkeypatch, max_words)
     changes = spark.range(0, 1000, 5).selectExpr("id AS doc_id", "int(id % 3) AS copies")
     expected = [("t", n, "own") for n in range(1000) for _ in range(1 if n % 5 else n % 3)]
     assert sorted(with_copies(docs, changes).collect()) == expected
+
+
+def test_the_rows_of_a_hot_id_are_thinned_out_before_they_meet(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    found = one_row_per_id(spark.range(3000).selectExpr("if(id < 1000, 0, id) AS doc_id", "string(id) AS text"))
+    assert re.search(r"WindowGroupLimit .*, Partial", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted(found.collect()) == [(0, "999"), *((n, str(n)) for n in range(1000, 3000))]
