@@ -4,12 +4,12 @@ Best-fit-decreasing treats pieces of one length alike, so it is planned on the h
 the capacity and not that of the corpus. Pieces then take the planned slots by their rank within their length.
 
 A null or empty text is the end token alone. Pieces of equal length rank by id and then by piece. Bytes that are no
-UTF-8 become U+FFFD. Other odd rows are read as ``corpus`` says, so copies that are meant to be packed need own ids.
+UTF-8 become U+FFFD. Other odd rows are read as ``corpus`` says; to pack a document several times, ``repeat_pieces``.
 """
 
 import os
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.batches import Batches, binary_column, blocks, bounds_of, map_batches
-from postsieve.llm.corpus import stored, texts
+from postsieve.llm.corpus import stored, texts, wrapped
 from postsieve.llm.tokens import Encoder
 from postsieve.scale.joins import lookup
 from postsieve.scale.ordering import running_total
 
 ID_TYPE = np.dtype("<u4")
+BY_DOCUMENT = ("doc_id", "piece")
+# All first copies of a length rank before the second ones, which spreads the copies of a piece over the sequences.
+BY_COPY = ("copy", *BY_DOCUMENT)
 _BLOCK_BYTES = 2**22
 
 
@@ -53,9 +56,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     return map_batches(corpus, partial(_pieces, definition, capacity, end_id), schema)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Set ``sequence_id`` and ``offset`` on rows with a ``length`` and a unique pair of ``doc_id`` and ``piece``."""
-    rows = stored(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")), "pieces")
+def repeat_pieces(pieces: DataFrame, draws: DataFrame) -> DataFrame:
+    """Each piece as often as its document's ``copies`` in ``draws`` say, such as the rates of a mixture.
+
+    So a document is tokenized once, however often it is drawn. ``copy`` counts from 0; place the result in the order
+    ``BY_COPY``. A document with several rows in ``draws`` gets the most copies named, and one with none is left out.
+    """
+    copies = draws.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    repeated = wrapped(pieces).join(copies, "doc_id").selectExpr("row", "explode(sequence(0, copies - 1)) AS copy")
+    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+
+
+def place_pieces(pieces: DataFrame, capacity: int = 2048, order: Sequence[str] = BY_DOCUMENT) -> DataFrame:
+    """Set ``sequence_id`` and ``offset`` on rows with a ``length``. Equal lengths take slots in a unique ``order``."""
+    rows = stored(pieces.select("length", *order, F.struct("*").alias("row")), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     plan = plan_slots(dict(rows.groupBy(fitting).count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
@@ -64,7 +78,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .groupBy("length")
         .agg(F.expr("collect_list(struct(*)) AS choices"))
     )
-    ranked = running_total(rows, ["length"], ["doc_id", "piece"], "1").withColumnRenamed("total_before", "rank")
+    ranked = running_total(rows, ["length"], order, "1").withColumnRenamed("total_before", "rank")
     slot = "filter(choices, slots -> rank >= slots.first_rank AND rank < slots.first_rank + slots.count)[0] AS slots"
     sequence_id = F.expr("slots.first_sequence + (rank - slots.first_rank) DIV slots.per_sequence")
     offset = F.expr("slots.offset + (rank - slots.first_rank) % slots.per_sequence * length")

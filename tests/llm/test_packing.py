@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from postsieve.llm.packing import assemble, cut_pieces, place_pieces, plan_slots
+from postsieve.llm.packing import BY_COPY, assemble, cut_pieces, place_pieces, plan_slots, repeat_pieces
 from postsieve.llm.tokens import Encoder
 from tests.llm.support import ODD_ROWS, corpus_of, frame, prose
 
@@ -85,3 +85,15 @@ def test_other_columns_of_the_pieces_survive_and_oversized_pieces_are_refused(sp
     assert sorted(place_pieces(pieces, 10).collect()) == [(0, 0, 5, "r", "s", 0, 0), (1, 0, 5, "r", "s", 5, 0)]
     with pytest.raises(ValueError, match="from 1 to 4 tokens"):
         place_pieces(pieces, 4)
+
+
+def test_documents_are_packed_as_often_as_they_were_drawn(spark):
+    pieces = cut_pieces(frame(spark, [(n, " the" * 11) for n in range(42)]), tokenizer_file(), 8)
+    odd = [(1, 1), (2, 1), (40, None), (None, 2), (777, 2)]
+    draws = spark.createDataFrame([(n, n % 4) for n in range(40)] + odd, "doc_id bigint, copies int")
+    placed = place_pieces(repeat_pieces(pieces.selectExpr("*", "'own' AS copies"), draws), 8, BY_COPY)
+    expected = [(n, copy, piece, "own") for n in range(40) for copy in range(n % 4) for piece in (0, 1)]
+    assert sorted(placed.select("doc_id", "copy", "piece", "copies").collect()) == expected
+    sequences = assemble(placed).collect()
+    assert [len(row.ids) for row in sequences] == [8 * 4] * 90
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in sequences)
