@@ -42,6 +42,8 @@ def spark(pytestconfig):
         .config("spark.stage.maxConsecutiveAttempts", "100")
         # After a failed fetch Spark drops the session's only block manager, so large results must not go through it.
         .config("spark.task.maxDirectResultSize", "100m")
+        # Heartbeats fail from then on too, and by default the 60th failure ends the JVM, ten minutes later.
+        .config("spark.executor.heartbeat.maxFailures", "1000000")
         # Days and hours are in UTC whatever the session's zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf")))
