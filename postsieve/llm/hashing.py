@@ -16,7 +16,7 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive values."""
-    return _slide(values.astype(np.uint64, copy=False), width, _hash_pairs)
+    return _slide(values.astype(np.uint64, copy=False), width, hash_pairs)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -34,7 +34,7 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = left * _FIRST_MULTIPLIER
     mixed ^= mixed >> np.uint64(32)
     mixed += right

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve.functions.sql import string_array
 from postsieve.llm import exact_dedup, mixing, ngram_scores, packing, pii, quality, simhash
 from postsieve.llm.corpus import texts
+from postsieve.llm.line_dedup import remove_common_lines
+from postsieve.llm.merkle import build_manifest
 from postsieve.llm.substring_dedup import remove_repeated_passages
 from postsieve.llm.suffix_dedup import remove_repeated_bytes
 from postsieve.llm.warc_reader import read_archives
@@ -40,6 +42,15 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.place_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
 
 
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row's place in the Merkle manifest of the documents, and whether its row in a copy leads to the root."""
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    audited = build_manifest(docs).audit(copy)
+    return audited.selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
 def domain_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's domain posteriors, and the rate and copies that bring the corpus to ``DOMAIN_WEIGHTS``."""
     docs = documents(spark, sf_dir)
@@ -125,3 +136,10 @@ def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
         "record_type",
         "bigint(substring_index(refers_to, ':', -1)) AS refers_to",
     )
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the long lines that five or more documents share."""
+    return remove_common_lines(documents(spark, sf_dir)).selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "sha2(kept, 256) AS kept_sha256"
+    )

@@ -1,4 +1,4 @@
-"""What three of the reports return, stated in DuckDB SQL over tables with unique ids, as a check on them."""
+"""What four of the reports return, stated in DuckDB SQL over tables with unique ids, as a check on them."""
 
 EXACT_COPIES = r"""
 SELECT doc_id,
@@ -38,3 +38,24 @@ SELECT page_id,
 FROM (SELECT *, max(page_id) OVER (PARTITION BY payload) AS last_id
       FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
 """
+
+COMMON_LINES = r"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+common AS (
+    SELECT key, max(doc_id) AS last_id
+    FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+),
+marked AS (SELECT *, coalesce(doc_id != last_id, false) AS gone FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id,
+       count(*) AS n_lines,
+       count(*) FILTER (gone) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM marked
+GROUP BY doc_id
+"""

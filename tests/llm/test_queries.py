@@ -33,6 +33,7 @@ REPORTS = [
     queries.repeated_bytes,
     queries.quality_verdicts,
     queries.archived_pages,
+    queries.common_lines,
     corpus_pipeline.run,
 ]
 
@@ -65,8 +66,9 @@ def test_empty_tables_give_empty_reports(spark, folder, tmp_path, report):
         (queries.exact_copies, statements.EXACT_COPIES),
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
         (queries.archived_pages, statements.ARCHIVED_PAGES),
+        (queries.common_lines, statements.COMMON_LINES),
     ],
-    ids=["exact copies", "repeated passages", "archived pages"],
+    ids=["exact copies", "repeated passages", "archived pages", "common lines"],
 )
 def test_reports_equal_their_sql_even_when_shuffle_output_is_lost(spark, folder, tmp_path, report, statement):
     duck = duckdb.connect()
