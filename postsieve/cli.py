@@ -18,7 +18,14 @@ from postsieve.live.clients import DnsClient, FeedClient
 from postsieve.live.polling import Pacing
 from postsieve.operators.catalogue import SERVICE_TYPES, VERIFICATIONS
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
-from postsieve.plans.catalogue import Verification, catalogue_upsert, edit_document, verify_files, verify_own_files
+from postsieve.plans.catalogue import (
+    Verification,
+    catalogue_upsert,
+    edit_and_verify,
+    edit_document,
+    verify_files,
+    verify_own_files,
+)
 from postsieve.plans.live import dns_resolve_live, feed_fetch_live
 from postsieve.session import session_builder
 from postsieve.sources.tables import SCHEMAS
@@ -80,6 +87,8 @@ def _edit(spark: SparkSession, args: argparse.Namespace) -> int:
     piped = sys.stdin.read() if args.stdin else None
     edit = (time.time_ns(), datetime.now(UTC), args.service, args.host, piped, args.server, args.type, args.asks_for)
     edits = spark.createDataFrame([edit], SCHEMAS["service_edits"])
+    if args.out is None:
+        return _edit_in_place(spark, args.data, edits)
     if args.data.endswith(".json"):
         services = edit_document(spark, args.data, edits, args.out)
     else:
@@ -88,6 +97,18 @@ def _edit(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _edit_in_place(spark: SparkSession, document: str, edits: DataFrame) -> int:
+    if not document.endswith(".json"):
+        log.error("Only a *.json document can be edited in place; name a folder with --out.")
+        return 2
+    _, edited = edit_and_verify(spark, document, [edits])
+    introduced = edited.errors.where("introduced")
+    if introduced.isEmpty():
+        return 0
+    introduced.show(truncate=60)
+    return 1
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = jobs()[args.job]
     result = job(spark, args.data, **({"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}))
@@ -136,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source-map", action="store_true", help="also publish which source named which host")
     option("--stem", default=BuildOptions.stem, metavar="NAME", help="what the names of the files start with")
     option("--previous", metavar="DIR", help="compare with the plain list and hash files in this folder")
+    option("--export-to", metavar="DIR", help="also keep each published file there, as one plain file")
     option("--quiet", action="store_true", help="skip the comparison with the last release and always publish")
     option("--debug", action="store_true", help="fail without publishing if a feed gives no result")
 
@@ -146,7 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     one_file.add_argument("file", metavar="FILE")
     one_file.set_defaults(action=_verify_file)
 
-    option = command("edit", _edit, "add to one service of the catalogue in --out; --data may be a *.json document")
+    option = command(
+        "edit",
+        _edit,
+        "add to one service of the catalogue in --out; --data may be a *.json document, which without --out is edited "
+        "in place and verified, with the exit status 1 if that brought in an error",
+        False,
+    )
     option("service", metavar="SERVICE")
     option("--host", action="append", help="an address domain; may be repeated")
     option("--server", action="append", help="a mail server; may be repeated")

@@ -8,11 +8,14 @@ A *value* is text whose first character tells its type: ``'`` for a string, ``[`
 object and anything else for a scalar. JSON's null is the value ``null``; SQL's null means "not there".
 """
 
+import json
+
 from postsieve.functions.sql import let, literal
 
 _MARK = "'"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _BLANK = r"\A(?:null|false|'|\[\s*\]|\{\s*\}|-?0(?:\.0+)?(?:[eE][-+]?[0-9]+)?)\z"
+_ESCAPED = ("\\", '"', *map(chr, range(32)), "\x7f")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -62,3 +65,11 @@ def members(value: str) -> str:
 def member(pairs: str, key: str) -> str:
     """The last value of a key among an object's ``members``."""
     return f"try_element_at(filter({pairs}, m -> m.key = {literal(key)}), -1).value"
+
+
+def quoted(text: str) -> str:
+    """Text as a JSON string. Only quotes, backslashes and control characters are escaped, briefly and in lower case."""
+    escaped = text
+    for character in _ESCAPED:
+        escaped = f"replace({escaped}, chr({ord(character)}), {literal(json.dumps(character)[1:-1])})"
+    return rf"""concat('"', if({text} RLIKE r'["\\\p{{Cntrl}}]', {escaped}, {text}), '"')"""

@@ -8,7 +8,7 @@ from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.suffixes import Suffixes
 
 MIN_WORD_LETTERS = 3
-# No label of a domain name is longer.
+# No label of a domain name that can be registered is longer.
 LABEL_LETTERS = 63
 # A word must open or close this many names, however long the list is.
 MIN_NAMES = 4
@@ -26,11 +26,13 @@ def name_families(hosts: DataFrame, suffixes: Suffixes, bulk_hosts: int = 10) ->
     A family is a template in which ``*`` stands for any letters and ``#`` for any digits, such as
     ``snap*#.co.zz``. It keeps the public suffix and the words that many names begin or end with. For a
     subdomain it keeps everything but the first label. A family of ``bulk_hosts`` or more is ``bulk``, unless
-    its hosts have nothing in common but their public suffix.
+    its hosts have nothing in common but their public suffix. A name that is too long for DNS was never registered, so
+    it takes no part in finding words, and its family is just its shape.
     """
     split = pin(suffixes.split(hosts)).where("registrable IS NOT NULL")
     split = split.selectExpr("*", "substring_index(registrable, '.', 1) AS name", "rtrim('0123456789', name) AS stem")
-    stems = split.select("registrable", "stem").distinct().groupBy("stem").agg(F.expr("count(*) AS names"))
+    registered = split.where(f"length(name) <= {LABEL_LETTERS}").select("registrable", "stem").distinct()
+    stems = registered.groupBy("stem").agg(F.expr("count(*) AS names"))
     openers, closers = together(
         lambda: leading_words(stems).toDF("stem", "opener"),
         lambda: leading_words(stems.selectExpr("reverse(stem) AS stem", "names")),
@@ -57,7 +59,7 @@ def leading_words(stems: DataFrame) -> DataFrame:
     Chance is a chain in which each letter depends on the one before. Among nested candidates, such as "sna", "snap"
     and "snapb", a stem takes the one with the most evidence. A word must then stand out by its own stems alone.
     """
-    letters = f"left(regexp_extract(stem, '^[a-z]*', 0), {LABEL_LETTERS}) AS letters"
+    letters = "regexp_extract(stem, '^[a-z]*', 0) AS letters"
     stems, measured = pin_measured(stems.selectExpr("*", letters), names="coalesce(sum(names), 1)")
     openings = stems.where(f"length(letters) >= {MIN_WORD_LETTERS}").selectExpr(
         "*", f"explode(transform(sequence({MIN_WORD_LETTERS}, length(letters)), n -> left(letters, n))) AS word"

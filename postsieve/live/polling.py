@@ -15,7 +15,6 @@ from postsieve.scale.joins import union_all
 from postsieve.scale.stages import pin
 from postsieve.sources.feeds import Feed, Feeds
 from postsieve.sources.fetches import Fetches
-from postsieve.sources.local_files import file_body
 from postsieve.sources.suffixes import Suffixes
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
@@ -71,7 +70,7 @@ def _fetch(spark: SparkSession, feeds: Feeds, client: Client, poll_id: int, roun
     schema = "feed_id bigint, http_status int, body binary, messages array<string>, fetched_at timestamp"
     responses = spark.range(len(remote), numPartitions=max(1, len(remote))).mapInPandas(fetch_all, schema)
     files = (
-        file_body(Folder(spark, feed.src)).selectExpr(f"{feed.feed_id}L AS feed_id", "body", "now() AS fetched_at")
+        _file_body(Folder(spark, feed.src)).selectExpr(f"{feed.feed_id}L AS feed_id", "body", "now() AS fetched_at")
         for feed in feeds
         if feed.is_file
     )
@@ -85,3 +84,13 @@ def _fetch(spark: SparkSession, feeds: Feeds, client: Client, poll_id: int, roun
         "body",
         "messages",
     )
+
+
+def _file_body(file: Folder) -> DataFrame:
+    """One row with the file's bytes as ``body``, which is null if the file is absent."""
+    if not file.exists():
+        return file.spark.sql("SELECT binary(NULL) AS body")
+    contents = file.spark.read.format("binaryFile").load(file.path)
+    if len(contents.inputFiles()) != 1:
+        raise ValueError(f"{file.path} must be a single file whose name starts with neither '.' nor '_'.")
+    return contents.selectExpr("coalesce(first(content), X'') AS body")

@@ -1,48 +1,48 @@
 """The catalogue as the JSON document that people keep: reading it, editing it and writing it back.
 
-An entry travels as its own JSON text, so fields of any name and type survive. A document that this module wrote is
-a folder of pieces with whole entries, and is read piece by piece in parallel. The UDFs are closures over the
-standard library, so executors need not import this package.
+An entry travels as its own JSON text, so fields of any name and type survive. A document of any size is read and
+rendered in parallel, and saved as one regular file.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from decimal import Decimal
+import sys
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.json_values import quoted
 from postsieve.functions.sql import exprs
 from postsieve.operators.catalogue import check_edits, entries_of_edits, entries_of_services, merge_entries
 from postsieve.scale.joins import lookup
 from postsieve.scale.ordering import Numbered, number_rows
-from postsieve.scale.stages import pin, pin_measured
+from postsieve.scale.stages import pin
+from postsieve.sources.json_objects import MEMBER_SCHEMA, dump, load, read_members
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import no_rows
-from postsieve.storage.text_files import write_lines
+from postsieve.storage.text_files import Layout, write_file
 
 ENTRY_FIELDS = "hosts array<string>, mx_hosts array<string>, type string, signup_verification string"
-_MEMBER = "piece string, place bigint, service string, entry string, editable boolean"
+_DOCUMENT = Layout("{\n", ",\n", "\n}\n", "{}\n")
 
-
-class NoCatalogue(ValueError):
-    """A document is no JSON object."""
+# The helpers travel with their tasks, so executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_document(document: Folder) -> DataFrame:
-    """One row per ``service``, with its ``entry``, its ``piece`` and ``place``, and whether it is ``editable``.
+    """One row per ``service``, with its ``key`` and ``entry`` as JSON, its ``place``, and whether it is ``editable``.
 
     A missing document is empty. An entry is editable if it is an object whose names are arrays of strings.
     """
-    if not document.exists():
-        return no_rows(document.spark, _MEMBER)
-    files = document.spark.read.format("binaryFile").load(document.path).select("path", "content")
-    members = files.mapInPandas(_splitter(in_pieces=not document.is_file()), _MEMBER)
-    members, measured = pin_measured(members, broken="count_if(place IS NULL)")
-    if measured["broken"] or files.select("path").isEmpty():
-        raise NoCatalogue(f"{document.path} is no JSON object.")
-    return members
+    members = read_members(document, _is_editable) if document.exists() else no_rows(document.spark, MEMBER_SCHEMA)
+    return members.withColumnsRenamed({"name": "service", "value": "entry", "fits": "editable"})
+
+
+def members_of_services(services: DataFrame) -> Numbered:
+    """The rows of a table in name order, each with an ``entry`` of all its other columns that are not null."""
+    fields = services.withColumnRenamed("service_type", "type")
+    entry = F.to_json(F.struct(*fields.drop("service").columns)).alias("entry")
+    return number_rows(fields.select("service", F.expr(quoted("service")).alias("key"), entry), "service")
 
 
 def edit_members(members: DataFrame, edits: DataFrame) -> tuple[Numbered, DataFrame]:
@@ -64,8 +64,9 @@ def edit_members(members: DataFrame, edits: DataFrame) -> tuple[Numbered, DataFr
         if(signup_verification_stamp IS NULL, NULL, signup_verification) AS signup_verification)) AS new_values"""
     change = "CASE WHEN entry IS NULL THEN 'added' WHEN first_edit IS NULL THEN 'untouched' ELSE 'edited' END AS change"
     both = members.join(after.selectExpr("service", "first_edit", values), "service", "full").selectExpr("*", change)
-    edited = pin(both.withColumn("entry", _updated("entry", "new_values")))
-    return number_rows(edited, F.asc_nulls_last("piece"), "place", "first_edit"), checked.where("reason IS NOT NULL")
+    key, update = F.expr(f"coalesce(key, {quoted('service')})"), F.pandas_udf(_update_entries, "string")
+    edited = pin(both.withColumns({"key": key, "entry": update("entry", "new_values")}).drop("new_values"))
+    return number_rows(edited, F.asc_nulls_last("place"), "first_edit"), checked.where("reason IS NOT NULL")
 
 
 def typed_entries(members: DataFrame) -> DataFrame:
@@ -75,76 +76,24 @@ def typed_entries(members: DataFrame) -> DataFrame:
 
 
 def write_document(ordered: Numbered, file: Folder) -> None:
-    """Write the entries as one object, indented by two spaces."""
-    if not ordered.count:
-        file.spark.sql("SELECT '{}'").write.text(file.path)
-        return
-    key = "btrim(to_json(array(service)), '[]')"
-    opening, closing = r"if(position = 1, '{\n', '')", rf"if(position = {ordered.count}, '\n}}', ',')"
-    write_lines(ordered, f"concat({opening}, '  ', {key}, ': ', entry, {closing})", file)
-
-
-def _json_codec() -> tuple[Callable[[str], object], Callable[[object], str]]:
-    """Functions that load JSON with its numbers exact, and dump an entry as it stands in the document."""
-
-    def load(text: str) -> object:
-        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
-
-    def dump(value: object, margin: str = "\n  ") -> str:
-        inner = margin + "  "
-        if value and isinstance(value, dict):
-            members = (f"{inner}{dump(key)}: {dump(item, inner)}" for key, item in value.items())
-            return "{" + ",".join(members) + margin + "}"
-        if value and isinstance(value, list):
-            return "[" + ",".join(inner + dump(item, inner) for item in value) + margin + "]"
-        if isinstance(value, Decimal):
-            return str(value)
-        # Half a surrogate pair has no UTF-8 form, and so stays escaped.
-        return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()
-
-    return load, dump
-
-
-def _splitter(in_pieces: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    load, dump = _json_codec()
-
-    def is_editable(entry: object) -> bool:
-        arrays = [entry.get(field) for field in ("hosts", "mx_hosts")] if isinstance(entry, dict) else [False]
-        given = (array for array in arrays if array is not None)
-        return all(isinstance(array, list) and all(isinstance(name, str | None) for name in array) for array in given)
-
-    def members_of(path: str, content: bytes) -> list[tuple]:
-        try:
-            text = content.decode().strip()
-            if in_pieces:
-                text = ("" if text.startswith("{") else "{") + (text[:-1] + "}" if text.endswith(",") else text)
-            document = load(text)
-        except (ValueError, RecursionError):
-            document = None
-        if not isinstance(document, dict):
-            return [(path, None, None, None, None)]
-        return [(path, n, name, dump(entry), is_editable(entry)) for n, (name, entry) in enumerate(document.items())]
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from map(pd.DataFrame, filter(None, map(members_of, batch["path"], batch["content"])))
-
-    return split
-
-
-def _updated(entry: str, values: str) -> Column:
-    load, dump = _json_codec()
-
-    def update(old: str | None, new: str | None) -> str:
-        if new is None:
-            return old
-        fields, changes = load(old or "{}"), load(new)
-        if "mx_hosts" not in fields and not changes["mx_hosts"]:
-            del changes["mx_hosts"]
-        return dump(fields | changes)
-
-    @F.pandas_udf("string")
-    def update_entries(olds: pd.Series, news: pd.Series) -> pd.Series:
-        return pd.Series(map(update, olds, news), dtype=object)
-
-    return update_entries(entry, values)
+    """Save the entries as one object in one file. Whoever reads that path meanwhile gets the earlier document."""
+    write_file(ordered.rows.selectExpr("concat('  ', key, ': ', entry)"), file, _DOCUMENT)
+
+
+def _is_editable(entry: object) -> bool:
+    arrays = [entry.get(field) for field in ("hosts", "mx_hosts")] if isinstance(entry, dict) else [False]
+    given = (array for array in arrays if array is not None)
+    return all(isinstance(array, list) and {*map(type, array)} <= {str, type(None)} for array in given)
+
+
+def _update_entries(olds: pd.Series, news: pd.Series) -> pd.Series:
+    return pd.Series(map(_update_entry, olds, news), dtype=object)
+
+
+def _update_entry(old: str | None, new: str | None) -> str:
+    if new is None:
+        return old
+    fields, changes = load(old or "{}"), load(new)
+    if "mx_hosts" not in fields and not changes["mx_hosts"]:
+        del changes["mx_hosts"]
+    return dump(fields | changes)

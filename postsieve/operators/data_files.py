@@ -8,11 +8,15 @@ from postsieve.functions import json_values as js
 from postsieve.functions.hosts import is_hand_kept_name
 from postsieve.functions.parsers import line_entries
 from postsieve.functions.sql import exprs, one_of
+from postsieve.functions.text import split_lines
 from postsieve.operators.catalogue import SERVICE_TYPES, VALUE_ERRORS, VERIFICATIONS
 from postsieve.operators.payloads import UNREADABLE, decode
 from postsieve.scale.joins import lookup, union_all
+from postsieve.scale.stages import pin
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
+from postsieve.sources.json_objects import NoJsonObject, read_members
+from postsieve.storage.folders import Folder
 
 SERVICE_SCHEMA = (
     "file_id bigint, service string, hosts array<string>, mx_hosts array<string>, service_type string, "
@@ -36,18 +40,20 @@ def document_members(files: DataFrame) -> DataFrame:
         WHEN document IS NULL THEN 'bad_json'
         WHEN NOT {js.is_object("document")} THEN 'not_object' END"""
     rejected_body = "if(file_error IS NULL, NULL, body) AS rejected_body"
-    return (
+    return _with_fields(
         files.selectExpr("file_id", "body", f"{js.parse('body')} AS document")
         .selectExpr("file_id", "body", f"{file_error} AS file_error", f"{js.members('document')} AS members")
         .selectExpr("file_id", "file_error", rejected_body, "posexplode_outer(members)")
         .groupBy("file_id", "file_error", "rejected_body", F.expr("col.key AS service"))
         .agg(*exprs("min(pos) AS place", "max_by(col.value, pos) AS value"))
-        .selectExpr("* EXCEPT (value)", f"{js.members('value')} AS members")
-        .selectExpr(
-            "* EXCEPT (members)",
-            "members IS NOT NULL AS is_object",
-            *(f"{js.member('members', field)} AS {field}" for field in _FIELDS),
-        )
+    )
+
+
+def _with_fields(services: DataFrame) -> DataFrame:
+    return services.selectExpr("* EXCEPT (value)", f"{js.members('value')} AS members").selectExpr(
+        "* EXCEPT (members)",
+        "members IS NOT NULL AS is_object",
+        *(f"{js.member('members', field)} AS {field}" for field in _FIELDS),
     )
 
 
@@ -68,6 +74,42 @@ def catalogue_errors(members: DataFrame) -> DataFrame:
 
     A service of the wrong shape gets one error for that, and what follows the wrong part is not checked.
     """
+    # This window never holds more than the elements of one document, which came in as one row.
+    use = "row_number() OVER (PARTITION BY file_id, field, element ORDER BY place, pos)"
+    error = f"coalesce(error, if({use} > 1, 'duplicate', NULL)) AS error"
+    return _findings(members).selectExpr("file_id", "service", error, "field", "pos").where("error IS NOT NULL")
+
+
+def catalogue_file_errors(file: Folder) -> DataFrame:
+    """The ``catalogue_errors`` of a file of any size, with the faulty element as ``host`` if it is a string."""
+    try:
+        members = read_members(file)
+    except NoJsonObject as refusal:
+        nothing = "string(NULL) AS field, int(NULL) AS pos, string(NULL) AS host"
+        return file.spark.sql(f"SELECT string(NULL) AS service, '{refusal.flaw}' AS error, {nothing}")
+    no_file = "NULL AS file_id", "string(NULL) AS file_error"
+    services = members.selectExpr(*no_file, "name AS service", "place", f"{js.parse('value')} AS value")
+    findings = pin(_findings(_with_fields(services)).drop("file_id"))
+    uses = exprs("min(struct(place, pos)) AS first", "count(*) AS uses")
+    repeated = findings.where("error IS NULL").groupBy("field", "element").agg(*uses).where("uses > 1")
+    error = "coalesce(error, if(struct(place, pos) > first, 'duplicate', NULL)) AS error"
+    return (
+        lookup(findings, repeated, ["element", "field"])
+        .selectExpr("service", error, "field", "pos", f"{js.as_string('element')} AS host")
+        .where("error IS NOT NULL")
+    )
+
+
+def with_introduced(errors: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to ``catalogue_file_errors`` whether each was ``introduced`` since. One that only moved was not."""
+    fault = "to_json(struct(service, error, field, host)) AS fault"
+    known = earlier.selectExpr(fault, "true AS known").distinct()
+    compared = lookup(errors.selectExpr("*", fault), known, "fault")
+    return compared.selectExpr(*errors.columns, "known IS NULL AS introduced")
+
+
+def _findings(members: DataFrame) -> DataFrame:
+    """The errors of whole services, and each checked ``element`` with the error that it has by itself, if any."""
     shape_error = f"""CASE
         WHEN service IS NULL THEN file_error
         WHEN NOT is_object THEN 'service_not_object'
@@ -92,15 +134,8 @@ def catalogue_errors(members: DataFrame) -> DataFrame:
         return f"coalesce(transform({checked}, (element, n) -> {finding}), array())"
 
     findings = f"concat({of_service}, {of_elements('hosts')}, {of_elements('mx_hosts')})"
-    # This window never holds more than the elements of one document, which came in as one row.
-    use = "row_number() OVER (PARTITION BY file_id, field, element ORDER BY place, pos)"
-    duplicate = f"if({use} > 1, 'duplicate', NULL)"
-    return (
-        members.selectExpr("*", f"{shape_error} AS shape_error")
-        .selectExpr("file_id", "service", "place", f"inline({findings})")
-        .selectExpr("file_id", "service", f"coalesce(error, {duplicate}) AS error", "field", "pos")
-        .where("error IS NOT NULL")
-    )
+    shaped = members.selectExpr("*", f"{shape_error} AS shape_error")
+    return shaped.selectExpr("file_id", "service", "place", f"inline({findings})")
 
 
 def table_errors(services: DataFrame) -> DataFrame:
@@ -128,7 +163,28 @@ def host_file_errors(fetches: Fetches) -> DataFrame:
         transform({line_entries("text")}, (line, n) -> struct('bad_name' AS error, n + 1 AS line_no, line AS line)),
         found -> NOT {is_hand_kept_name("found.line")})"""
     unreadable = "array(struct(status AS error, int(NULL) AS line_no, string(NULL) AS line))"
-    return decode(fetches).selectExpr("payload_id", f"inline(if({UNREADABLE}, {unreadable}, {bad_lines}))").distinct()
+    errors = f"if({UNREADABLE}, {unreadable}, {bad_lines})"
+    of_whole_files = decode(fetches).selectExpr("payload_id", f"inline({errors})")
+    if fetches.parts is None:
+        return of_whole_files.distinct()
+    return of_whole_files.union(_errors_across_parts(decode(Fetches(fetches.feeds, fetches.parts)), errors)).distinct()
+
+
+def _errors_across_parts(parts: DataFrame, errors: str) -> DataFrame:
+    """Number the lines through, and keep of a file with an unreadable part only that error."""
+    part, file = ["payload_id", "part_no"], "PARTITION BY payload_id"
+    checked = pin(parts.selectExpr(*part, "status", f"size({split_lines('text')}) - 1 AS lines", f"{errors} AS errors"))
+    places = checked.selectExpr(
+        *part,
+        f"sum(lines) OVER ({file} ORDER BY part_no) - lines AS lines_before",
+        f"max({UNREADABLE}) OVER ({file}) AS spoilt",
+    )
+    return (
+        lookup(checked, places, part)
+        .where(f"{UNREADABLE} OR NOT spoilt")
+        .selectExpr("payload_id", "lines_before", "inline(errors)")
+        .selectExpr("payload_id", "error", "lines_before + line_no", "line")
+    )
 
 
 def file_verdicts(files: DataFrame, errors: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Everything that a set of payloads says, from a single pass over their bodies."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from postsieve.functions.sql import exprs, literal, one_of, tally
+from postsieve.operators.large_files import hosts_of_parts
 from postsieve.operators.payloads import quarantine, valid_hosts
 from postsieve.operators.scrape import POLL, mark_stops
+from postsieve.scale.joins import union_all
 from postsieve.scale.ordering import first_rows
 from postsieve.scale.repeats import once_per_key
 from postsieve.scale.stages import together, write_out
@@ -30,10 +32,18 @@ class Harvest:
     payloads: DataFrame
     scrape: bool = True
     """If false, only the first payload of each poll of a rotating site counts."""
+    in_parts: bool = False
+    """Whether some payloads have a row for each ``part_no``. Views then have to be taken with ``once=False``."""
+    store_stops: bool = False
+    """For jobs that take several views: decide once where polls stop, and store that."""
 
     @classmethod
     def of(cls, fetches: Fetches, suffixes: Suffixes, scrape: bool = True) -> "Harvest":
-        return cls.store(fetches.feeds, valid_hosts(fetches, suffixes), scrape)
+        parsed = valid_hosts(fetches, suffixes)
+        if fetches.parts is None:
+            return cls.store(fetches.feeds, parsed, scrape)
+        parsed = union_all(parsed, hosts_of_parts(fetches.feeds, fetches.parts, suffixes))
+        return replace(cls.store(fetches.feeds, parsed, scrape), in_parts=True)
 
     @classmethod
     def store(cls, feeds: Feeds, parsed: DataFrame, scrape: bool = True) -> "Harvest":
@@ -57,7 +67,8 @@ class Harvest:
     @cached_property
     def scraped(self) -> DataFrame:
         """The payloads of rotating sites, marked with where their polls stop."""
-        return mark_stops(self._payloads_of(self.feeds.scraped()))
+        marked = mark_stops(self._payloads_of(self.feeds.scraped()))
+        return write_out(marked, "stops") if self.store_stops else marked
 
     def counted(self, feeds: Feeds, once: bool = True) -> DataFrame:
         """The payloads of these feeds that count: all but those after their poll's stop.
@@ -91,14 +102,13 @@ class Harvest:
 
         A plain host in the text of a hash feed counts as allowed.
         """
-        return self.counted(self.feeds.known(), once).selectExpr(
-            *POLL,
-            "explode(hosts) AS host",
-            "fetched_at",
-            f"{self.feeds.naming_hosts().condition} AS named",
-            f"{self.feeds.with_role('allow', 'hashes').condition} AS allowed",
-            f"{self.feeds.with_role('grey').condition} AS grey",
-        )
+        counted = self.counted(self.feeds.known(), once)
+        return counted.selectExpr(*POLL, "explode(hosts) AS host", "fetched_at", *self.meanings())
+
+    def meanings(self) -> list[str]:
+        """SQL for the flags ``named``, ``allowed`` and ``grey`` that a row's feed gives its hosts."""
+        roles = {"named": ["hosts"], "allowed": ["allow", "hashes"], "grey": ["grey"]}
+        return [f"{self.feeds.with_role(*roles[flag]).condition} AS {flag}" for flag in roles]
 
     def pool(self) -> DataFrame:
         """One row per ``host``: is it ``named`` as throwaway, is it ``allowed``, is it ``grey``?"""
@@ -122,26 +132,6 @@ class Harvest:
     def payloads_without_hosts(self) -> DataFrame:
         return self.payloads.where("size(hosts) = 0").select("payload_id", "feed_id", "status", "usable").distinct()
 
-    def feed_report(self) -> DataFrame:
-        """Per feed: its counted ``payloads`` by how they ended, the ``outcome`` of the latest, and ``last_ok_at``."""
-        summaries = (
-            self.counted(self.feeds, once=False)
-            .select("feed_id", "payload_id", "fetched_at", "outcome")
-            .distinct()
-            .groupBy("feed_id")
-            .agg(
-                *exprs(
-                    "count(*) AS payloads",
-                    "count_if(outcome = 'fallback') AS fallbacks",
-                    "count_if(outcome NOT IN ('ok', 'fallback')) AS failed",
-                    "max_by(outcome, struct(fetched_at, payload_id)) AS outcome",
-                    "max(if(outcome = 'ok', fetched_at, NULL)) AS last_ok_at",
-                )
-            )
-        )
-        every_feed = self.feeds.table(self.payloads.sparkSession).join(summaries, "feed_id", "left")
-        return every_feed.fillna({"payloads": 0, "fallbacks": 0, "failed": 0, "outcome": "not_fetched"})
-
     def quarantine(self) -> DataFrame:
         return quarantine(self.payloads)
 

@@ -1,5 +1,7 @@
 """From the pool of collected hosts to the lists that are published."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,16 @@ from postsieve.functions.hosts import host_sha1
 from postsieve.functions.sql import exprs, literal, tally
 from postsieve.operators.harvest import Harvest
 from postsieve.scale.joins import union_all
-from postsieve.scale.ordering import Numbered, number_rows
 
 GREY_SOURCE = "greylist"
+# How the flags of the hosts that have a hash, and of the lines that a hash feed has ``fed``, add up for that hash.
+HASH_FLAGS = (
+    "max(named) AS from_host",
+    "max(fed) AS from_hash_feed",
+    "max(named OR fed) AS named",
+    "max(allowed) AS allowed",
+    "max(grey) AS grey",
+)
 
 
 def is_listed(keep_grey: bool) -> str:
@@ -30,14 +39,7 @@ def hash_list(pool: DataFrame, feed_hashes: DataFrame, keep_grey: bool = False,
     """The hashes of named hosts and of hash feeds, under the same overrides as ``host_list``."""
     of_hosts = pool.selectExpr(f"{host_sha1('host')} AS sha1", "named", "allowed", "grey", "false AS fed")
     of_feeds = feed_hashes.selectExpr("sha1", "false AS named", "false AS allowed", "false AS grey", "true AS fed")
-    flags = exprs(
-        "max(named) AS from_host",
-        "max(fed) AS from_hash_feed",
-        "max(named OR fed) AS named",
-        "max(allowed) AS allowed",
-        "max(grey) AS grey",
-    )
-    hashes = of_hosts.union(of_feeds).groupBy("sha1").agg(*flags).where("sha1 IS NOT NULL")
+    hashes = of_hosts.union(of_feeds).groupBy("sha1").agg(*exprs(*HASH_FLAGS)).where("sha1 IS NOT NULL")
     return host_list(hashes, keep_grey, add_grey).select("sha1", "from_host", "from_hash_feed")
 
 
@@ -48,14 +50,17 @@ def source_claims(harvest: Harvest) -> DataFrame:
     """
     feeds = harvest.feeds.naming_hosts()
     as_set = feeds.scraped().condition if harvest.scrape else "false"
-    return (
+    tallies = (
         feeds.with_src(harvest.counted(feeds, once=False))
         .selectExpr("src", f"if({as_set}, array_distinct(hosts), hosts) AS hosts")
         .selectExpr("src", f"inline_outer({tally('hosts')}) AS (host, copies)")
         .where("host IS NOT NULL")
-        .groupBy("src", "host")
-        .agg(F.expr("max(copies) AS copies"))
     )
+    if harvest.in_parts:
+        parts = feeds.with_src(harvest.payloads.where(f"part_no IS NOT NULL AND {feeds.condition}"))
+        mentions = parts.selectExpr("payload_id", "src", "explode(hosts) AS host")
+        tallies = tallies.union(mentions.groupBy(mentions.columns).count().drop("payload_id"))
+    return tallies.groupBy("src", "host").agg(F.expr("max(copies) AS copies"))
 
 
 def with_grey_claims(claims: DataFrame, pool: DataFrame) -> DataFrame:
@@ -64,10 +69,18 @@ def with_grey_claims(claims: DataFrame, pool: DataFrame) -> DataFrame:
     return claims.where(f"src != {literal(GREY_SOURCE)}").union(grey)
 
 
-def source_map(claims: DataFrame) -> Numbered:
-    """The ``src:host`` lines of the source map, one row per ``copy``, ordered by source and then host."""
-    lines = number_rows(claims.selectExpr("*", "explode(sequence(1L, copies)) AS copy"), "src", "host", "copy")
-    return Numbered(lines.rows.selectExpr("*", "concat(src, ':', host) AS line"), lines.count)
+def source_map(claims: DataFrame) -> DataFrame:
+    """The lines of the source map: one row per ``copy`` of a claim, with its host as ``value``."""
+    return claims.selectExpr("src", "host AS value", "copies", "explode(sequence(1L, copies)) AS copy")
+
+
+def set_digest(value: str, member: str) -> str:
+    """A SQL aggregate that tells sets apart whatever their order: the size, and the sums of two hashes of the values.
+
+    The rows for which ``member`` holds must have distinct values.
+    """
+    sums = (f"sum(if({member}, CAST(xxhash64({seed}, {value}) AS decimal(20)), NULL))" for seed in (1, 2))
+    return f"concat_ws(':', count_if({member}), {', '.join(sums)})"
 
 
 def compare(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,13 +95,7 @@ def list_values(hosts: DataFrame, hashes: DataFrame) -> DataFrame:
     return hosts.selectExpr("'host' AS kind", "host AS value").union(hashes.selectExpr("'hash'", "sha1"))
 
 
-def count_changes(compared: DataFrame) -> DataFrame:
-    """One row with the sizes of the new lists and what they add and remove."""
-    kinds = {"hosts": "kind = 'host'", "hashes": "kind = 'hash'"}
-    sizes = [f"count_if({kind} AND change != 'removed') AS {name}" for name, kind in kinds.items()]
-    changes = [
-        f"count_if({kind} AND change = '{change}') AS {name}_{change}"
-        for name, kind in kinds.items()
-        for change in ("added", "removed")
-    ]
-    return compared.agg(*exprs(*sizes, *changes, "count_if(change != 'kept') > 0 AS changed"))
+def count_changes(old: DataFrame, new: DataFrame) -> Counter[tuple[str, str]]:
+    """How many values of each kind the new side adds, removes and keeps."""
+    counts = compare(old, new).groupBy("kind", "change").count().collect()
+    return Counter({(kind, change): count for kind, change, count in counts})

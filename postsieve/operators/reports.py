@@ -49,12 +49,17 @@ class Forge:
 
 def read_sections(reports: DataFrame, *columns: str) -> DataFrame:
     """Each report once, with the given columns, its ``domain`` and its ``claimed_source``."""
+    return sections_of(reports, *columns).distinct()
+
+
+def sections_of(reports: DataFrame, *columns: str) -> DataFrame:
+    """Like ``read_sections``, with repeated rows left in."""
     return reports.selectExpr(
         "report_id",
         *columns,
         f"{markdown_section('body', 'Domain name')} AS domain",
         f"{markdown_section('body', 'Source list')} AS claimed_source",
-    ).distinct()
+    )
 
 
 def triage(sections: DataFrame, release: Release, feeds: Feeds) -> DataFrame:

@@ -1,15 +1,19 @@
 """The list build: the one entry point behind every variant of it."""
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.functions.sql import one_of
 from postsieve.operators import dns, lists
 from postsieve.operators.harvest import Harvest
-from postsieve.plans.file_sets import FileSet
+from postsieve.operators.ledger import LIST_KINDS, Ledger
+from postsieve.plans.file_sets import SOURCE_MAP, FileSet
 from postsieve.scale.stages import pin, pin_measured, together
 from postsieve.sources.feeds import Feeds, Parser
 from postsieve.sources.fetches import read_with_suffixes
@@ -60,6 +64,8 @@ class BuildOptions:
     """What the names of the files start with, in the last release and in the new one."""
     previous: str | None = None
     """A folder with plain list and hash files from elsewhere, to be taken as the last release."""
+    export_to: str | None = None
+    """A folder in which each published file is also kept as one regular file, at a path that never changes."""
 
 
 @dataclass(frozen=True)
@@ -68,11 +74,10 @@ class BuildResult:
     """Every collected host with its flags ``named``, ``allowed``, ``grey`` and ``no_mx``."""
     feed_report: DataFrame
     """One row per feed, which tells whether it gave nothing and why."""
-    summary: DataFrame | None
+    summary: DataFrame | None = None
     """One row with the counts of the comparison with the last release; None in quiet mode."""
     folder: Folder | None = None
-    normal: FileSet | None = None
-    strict: FileSet | None = None
+    files: FileSet | None = None
 
     @property
     def published(self) -> bool:
@@ -91,37 +96,39 @@ def build_lists(
     A version appears whole or not at all, and replaces every file of the one before. It also holds the
     ``feed_report`` and the ``quarantine`` of unreadable payloads and missing files, which never fail a run. A feed
     whose latest payload was not ``ok`` is logged as a warning. Unless the options name another, the last release is
-    the newest version in ``out_dir``, or else the newest one in the ``published_lines`` table.
+    the newest version in ``out_dir``, or else the newest one in the ``published_lines`` table. Each version notes a
+    digest of its lists, so a run that changes nothing ends without reading the old lists or sorting the new ones.
     """
     tables = Tables(spark, data_dir)
     releases = Versions(Folder.for_job(spark, "lists", out_dir))
-    harvest, verdicts = together(
-        lambda: _collect(tables, options),
+    draft, verdicts, last = together(
+        lambda: _Draft.of(_collect(tables, options), options),
         lambda: pin(dns.mx_verdicts(tables["dns_lookups"]).drop("servers")) if options.verify_mx else None,
+        lambda: None if options.quiet else _last_release(tables, releases, options),
     )
-    pool, measured = pin_measured(_flag_no_mx(harvest.pool(), verdicts, options), no_mx="count_if(no_mx)")
-    draft = _Draft(harvest, pool, measured["no_mx"], options)
     if options.debug and (silent := draft.feeds_without_result()):
         raise FeedWithoutResult("No result from " + ", ".join(silent))
 
-    summary = None
-    if not options.quiet:
-        summary, report = together(
-            lambda: draft.compare_with(_last_published(tables, releases, options)), lambda: draft.feed_report
-        )
-        counts = summary.first()
-        log.info("Compared with the last release: %s", counts.asDict())
-        if not counts.changed and options.only_src is None:
-            return BuildResult(pool, report, summary)
+    draft, changes, _ = together(partial(draft.verified, verdicts), partial(draft.changes, last), draft.warn_of_feeds)
+    result = BuildResult(draft.pool, draft.ledger.feed_report())
+    if last is not None:
+        summary = draft.summary(changes)
+        log.info("Compared with the last release: %s", summary)
+        result = replace(result, summary=_as_row(spark, summary))
+        if not summary["changed"] and options.only_src is None:
+            return result
 
     with releases.writing() as folder:
-        normal, strict, _ = together(
-            lambda: draft.write_files(folder, add_grey=False),
-            lambda: draft.write_files(folder, add_grey=True) if options.add_grey else None,
-            lambda: draft.write_findings(folder, verdicts),
-        )
-    log.info("Published %d hosts and %d hashes in %s", normal.hosts.count, normal.hashes.count, folder.path)
-    return BuildResult(pool, draft.feed_report, summary, folder, normal, strict)
+        files, _ = together(lambda: draft.write_files(folder), lambda: draft.write_findings(folder, verdicts))
+    log.info("Published %d hosts and %d hashes in %s", *map(draft.ledger.listed, LIST_KINDS), folder.path)
+    return replace(result, folder=folder, files=files)
+
+
+@dataclass(frozen=True)
+class _LastRelease:
+    values: DataFrame
+    digests: Mapping[str, str]
+    """Those that were noted with it, by kind of list."""
 
 
 @dataclass(frozen=True)
@@ -129,51 +136,87 @@ class _Draft:
     """A build that is not published yet."""
 
     harvest: Harvest
-    pool: DataFrame
-    hosts_without_mx: int
+    ledger: Ledger
     options: BuildOptions
-
-    @cached_property
-    def feed_report(self) -> DataFrame:
-        report = pin(self.harvest.feed_report())
-        for feed in report.where("outcome != 'ok'").toLocalIterator():
+    pool: DataFrame
+    hosts_without_mx: int = 0
+
+    @classmethod
+    def of(cls, harvest: Harvest, options: BuildOptions) -> "_Draft":
+        harvest = replace(harvest, store_stops=options.source_map)
+        ledger = Ledger.of(harvest, options.keep_grey)
+        return cls(harvest, ledger, options, ledger.pool().selectExpr("*", "false AS no_mx"))
+
+    def verified(self, verdicts: DataFrame | None) -> "_Draft":
+        """Flag the listed hosts that take no mail. Grey hosts that only the strict set adds go unverified."""
+        if verdicts is None:
+            return self
+        no_mx = f"{lists.is_listed(self.options.keep_grey)} AND NOT has_mx AS no_mx"
+        flagged = dns.with_mx(self.ledger.pool(), verdicts).selectExpr("*", no_mx)
+        pool, measured = pin_measured(flagged, no_mx="count_if(no_mx)")
+        return replace(self, pool=pool, hosts_without_mx=measured["no_mx"])
+
+    def warn_of_feeds(self) -> None:
+        for feed in self.ledger.feed_report().where("outcome != 'ok'").select("src", "outcome").collect():
             log.warning("Feed %s: %s", feed.src, feed.outcome)
-        return report
 
     def feeds_without_result(self) -> list[str]:
         """The sources that should name hosts, or have an unknown type, and gave none."""
-        silent = self.feed_report.where(f"failed = payloads AND NOT {self.harvest.feeds.overriding().condition}")
-        return sorted(feed.src for feed in silent.toLocalIterator())
-
-    def hosts(self, add_grey: bool = False) -> DataFrame:
-        return lists.host_list(self.pool, self.options.keep_grey, add_grey)
-
-    def hashes(self, add_grey: bool = False) -> DataFrame:
-        return lists.hash_list(self.pool, self.harvest.feed_hashes(), self.options.keep_grey, add_grey)
-
-    def compare_with(self, old_values: DataFrame) -> DataFrame:
-        counts = lists.count_changes(lists.compare(old_values, lists.list_values(self.hosts(), self.hashes())))
-        no_mx = f"{self.hosts_without_mx}L AS no_mx"
-        return pin(counts.selectExpr("hosts", "hashes", no_mx, "* EXCEPT (hosts, hashes)"))
-
-    def write_files(self, folder: Folder, add_grey: bool) -> FileSet:
-        hosts, claims = self.hosts(add_grey), None
-        with_mx = hosts.where("NOT no_mx").select("host") if self.hosts_without_mx else None
-        if self.options.source_map:
-            claims = lists.source_claims(self.harvest)
-            if add_grey:
-                claims = lists.with_grey_claims(claims, self.pool)
-        files = FileSet.sort(hosts.select("host", "grey"), self.hashes(add_grey), with_mx, claims)
-        files.write(folder, f"{self.options.stem}_strict" if add_grey else self.options.stem)
+        overriding = self.harvest.feeds.overriding().condition
+        silent = self.ledger.feed_report().where(f"failed = payloads AND NOT {overriding}")
+        return sorted(feed.src for feed in silent.select("src").collect())
+
+    def changes(self, last: _LastRelease | None) -> Counter[tuple[str, str]]:
+        """How many values of each kind are added and removed. Only a list whose digest differs is read for that."""
+        doubtful = [kind for kind in LIST_KINDS if last and self.ledger.digests[kind] != last.digests.get(kind)]
+        if not doubtful:
+            return Counter()
+        new = lists.host_list(self.ledger.rows, self.options.keep_grey).select("kind", "value")
+        return lists.count_changes(*(side.where(one_of("kind", doubtful)) for side in (last.values, new)))
+
+    def summary(self, changes: Counter[tuple[str, str]]) -> dict[str, int | bool]:
+        names = dict(zip(("hosts", "hashes"), LIST_KINDS))
+        sizes = {name: self.ledger.listed(kind) for name, kind in names.items()}
+        moves = {f"{name}_{way}": changes[kind, way] for name, kind in names.items() for way in ("added", "removed")}
+        return {**sizes, "no_mx": self.hosts_without_mx, **moves, "changed": any(moves.values())}
+
+    def write_files(self, folder: Folder) -> FileSet:
+        stem = self.options.stem
+        strict = self._lists(f"{stem}_strict", add_grey=True) if self.options.add_grey else {}
+        files = FileSet.sort(self._lists(stem, add_grey=False) | strict)
+        together(lambda: files.write(folder), lambda: self._export(files))
+        folder.mark(_digest_note(stem), json.dumps(self.ledger.digests))
         return files
 
     def write_findings(self, folder: Folder, verdicts: DataFrame | None) -> None:
-        findings = {"feed_report": self.feed_report, "quarantine": self.harvest.quarantine()}
+        findings = {"feed_report": self.ledger.feed_report(), "quarantine": self.harvest.quarantine()}
         if verdicts is not None and self.options.list_no_mx:
             findings["no_mx"] = self.pool.where("no_mx").select("host", "reason")
             findings["overrides_no_mx"] = dns.overrides_without_mx(self.pool, verdicts, self.options.keep_grey)
         together(*(partial(rows.write.parquet, (folder / name).path) for name, rows in findings.items()))
 
+    def _lists(self, stem: str, add_grey: bool) -> dict[str, DataFrame]:
+        listed = partial(lists.host_list, keep_grey=self.options.keep_grey, add_grey=add_grey)
+        found = {
+            stem: listed(self.pool).selectExpr("host AS value", "grey"),
+            f"{stem}_sha1": listed(self.ledger.hashes()).selectExpr("sha1 AS value", "from_host", "from_hash_feed"),
+        }
+        if self.hosts_without_mx:
+            found[f"{stem}_mx"] = listed(self.pool).where("NOT no_mx").selectExpr("host AS value")
+        if self.options.source_map:
+            claims = lists.source_claims(self.harvest)
+            claims = lists.with_grey_claims(claims, self.pool) if add_grey else claims
+            found[stem + SOURCE_MAP] = lists.source_map(claims)
+        return found
+
+    def _export(self, files: FileSet) -> None:
+        if self.options.export_to is None:
+            return
+        target, verified = Folder(self.pool.sparkSession, self.options.export_to), f"{self.options.stem}_mx"
+        files.export(target)
+        if verified not in files.sizes and (target / f"{verified}.txt").exists():
+            log.warning("This build has no list %s, so its files in %s are from an earlier one.", verified, target.path)
+
 
 def _collect(tables: Tables, options: BuildOptions) -> Harvest:
     def chosen(feeds: Feeds) -> Feeds:
@@ -193,21 +236,24 @@ def _collect(tables: Tables, options: BuildOptions) -> Harvest:
     return Harvest.of(fetches.without(skipped), suffixes, options.scrape)
 
 
-def _flag_no_mx(pool: DataFrame, verdicts: DataFrame | None, options: BuildOptions) -> DataFrame:
-    """Flag the listed hosts that take no mail. Grey hosts that only the strict set adds go unverified."""
-    if verdicts is None:
-        return pool.selectExpr("*", "false AS no_mx")
-    return dns.with_mx(pool, verdicts).selectExpr("*", f"{lists.is_listed(options.keep_grey)} AND NOT has_mx AS no_mx")
-
-
-def _last_published(tables: Tables, releases: Versions, options: BuildOptions) -> DataFrame:
-    names = f"{options.stem}.txt", f"{options.stem}_sha1.txt"
+def _last_release(tables: Tables, releases: Versions, options: BuildOptions) -> _LastRelease:
+    names, note, digests = (f"{options.stem}.txt", f"{options.stem}_sha1.txt"), _digest_note(options.stem), {}
     if options.previous is not None:
         hosts, hashes = (stripped_lines(read_lines(Folder(tables.spark, options.previous) / name)) for name in names)
     elif latest := releases.latest():
         # Own files are read as written. A hash line may end in spaces, and stripped it would count as changed forever.
         hosts, hashes = (read_lines(latest / name) for name in names)
+        digests = json.loads(latest.note(note)) if (latest / note).exists() else {}
     else:
         archived = Release.current(tables.or_empty("published_lines"))
         hosts, hashes = (archived.lines(name).select("line") for name in names)
-    return lists.list_values(hosts.toDF("host"), hashes.toDF("sha1"))
+    return _LastRelease(lists.list_values(hosts.toDF("host"), hashes.toDF("sha1")), digests)
+
+
+def _digest_note(stem: str) -> str:
+    return f"_{stem}.digests"
+
+
+def _as_row(spark: SparkSession, counts: Mapping[str, int | bool]) -> DataFrame:
+    values = ", ".join(str(count) if isinstance(count, bool) else f"{count}L" for count in counts.values())
+    return spark.sql(f"VALUES ({values})").toDF(*counts)

@@ -1,24 +1,29 @@
 """Jobs on hand-kept data: the service catalogue and the host lists."""
 
+import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.functions.encodings import decode_in_jvm
 from postsieve.operators import catalogue, catalogue_documents, data_files
 from postsieve.scale.joins import union_all
-from postsieve.scale.ordering import number_rows
+from postsieve.scale.ordering import Numbered
 from postsieve.scale.stages import pin, pin_measured, spread, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.fetches import Fetches
-from postsieve.sources.local_files import file_body, with_own_file
+from postsieve.sources.local_files import with_own_file
 from postsieve.sources.releases import Release
 from postsieve.sources.tables import SCHEMAS, Tables
 from postsieve.storage.folders import Folder, Versions
 from postsieve.storage.tables import no_rows, save_table
-from postsieve.storage.text_files import write_json_object
 from postsieve.streaming.catalogue import EditCatalogue
 
+log = logging.getLogger(__name__)
+
+_CATALOGUE = "'catalogue' AS kind"
+
 
 def _document_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_files.document_members(spread(Tables(spark, data_dir)["catalogue_files"]))
@@ -62,40 +67,42 @@ def verify_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, catalogues: bool = True, host_files: bool = True
 ) -> Verification:
     """Check the tables' catalogue documents, host lists or both, and write every error to ``errors``."""
-    tables = Tables(spark, data_dir)
-    return _verify(
-        spread(tables["catalogue_files"]) if catalogues else None,
-        Fetches.read(tables, data_files.hand_kept) if host_files else None,
-        Folder.for_job(spark, "verify", out_dir),
-    )
+    tables, checks = Tables(spark, data_dir), []
+    if catalogues:
+        errors = catalogue_errors(spark, data_dir)
+        checks.append((tables["catalogue_files"].selectExpr(_CATALOGUE, "file_id"), errors.selectExpr(_CATALOGUE, "*")))
+    if host_files:
+        checks.append(_check_host_lists(Fetches.read(tables, data_files.hand_kept)))
+    return _verify(checks, Folder.for_job(spark, "verify", out_dir))
 
 
 def verify_own_files(
     spark: SparkSession, catalogue_file: str | None = None, host_file: str | None = None, out_dir: str | None = None
 ) -> Verification:
-    """Like ``verify_files``, for a catalogue document, a host list or both that are given by their paths."""
-    documents = host_lists = None
+    """Like ``verify_files``, for a catalogue document, a host list or both, of any size and given by their paths."""
+    checks = []
     if catalogue_file is not None:
-        document = file_body(Folder(spark, catalogue_file))
-        documents = document.selectExpr("-1L AS file_id", f"{decode_in_jvm('body', 'utf-8')} AS body")
+        file = _CATALOGUE, "-1L AS file_id"
+        errors = data_files.catalogue_file_errors(Folder(spark, catalogue_file))
+        checks.append((spark.range(1).selectExpr(*file), errors.selectExpr(*file, "*")))
     if host_file is not None:
         nothing = Fetches(Feeds(()), no_rows(spark, SCHEMAS["payloads"]))
-        host_lists = with_own_file(nothing, "file", Folder(spark, host_file))
-    return _verify(documents, host_lists, Folder.for_job(spark, "verify", out_dir))
-
-
-def _verify(documents: DataFrame | None, host_lists: Fetches | None, out: Folder) -> Verification:
-    files, errors = [], []
-    if documents is not None:
-        kind = "'catalogue' AS kind"
-        files.append(documents.selectExpr(kind, "file_id"))
-        errors.append(data_files.catalogue_errors(data_files.document_members(documents)).selectExpr(kind, "*"))
-    if host_lists is not None:
-        as_file = ("'host_file' AS kind", "payload_id AS file_id")
-        files.append(host_lists.payloads.selectExpr(*as_file))
-        errors.append(data_files.host_file_errors(host_lists).selectExpr(*as_file, "* EXCEPT (payload_id)"))
-    if not files:
+        checks.append(_check_host_lists(with_own_file(nothing, "file", Folder(spark, host_file))))
+    return _verify(checks, Folder.for_job(spark, "verify", out_dir))
+
+
+def _check_host_lists(host_lists: Fetches) -> tuple[DataFrame, DataFrame]:
+    as_file = "'host_file' AS kind", "payload_id AS file_id"
+    files = host_lists.payloads if host_lists.parts is None else union_all(host_lists.payloads, host_lists.parts)
+    errors = data_files.host_file_errors(host_lists)
+    return files.selectExpr(*as_file), errors.selectExpr(*as_file, "* EXCEPT (payload_id)")
+
+
+def _verify(checks: list[tuple[DataFrame, DataFrame]], out: Folder) -> Verification:
+    """Each check is a table of files and one of their errors."""
+    if not checks:
         raise ValueError("Choose catalogues, host files or both.")
+    files, errors = zip(*checks)
     stored = save_table(union_all(*errors), out / "errors")
     verdicts = data_files.file_verdicts(union_all(*files), stored)
     verdicts, measured = pin_measured(verdicts, invalid="count_if(NOT valid)")
@@ -138,11 +145,11 @@ def catalogue_export(
     The catalogue is the ``services`` table, or the one that edits have left in the folder ``edited_in``.
     """
     stored = None if edited_in is None else EditCatalogue(Folder(spark, edited_in))
-    ordered = number_rows(Tables(spark, data_dir)["services"] if stored is None else stored.result(), "service")
-    entry = "struct(hosts, mx_hosts, service_type AS type, signup_verification)"
+    services = Tables(spark, data_dir)["services"] if stored is None else stored.result().drop("edits")
+    ordered = catalogue_documents.members_of_services(services)
     with Versions(Folder.for_job(spark, "catalogue-document", out_dir)).writing() as folder:
-        write_json_object(ordered, "service", entry, folder / "catalogue.json")
-    return ordered.rows.selectExpr("service", "position", f"to_json({entry}) AS entry")
+        catalogue_documents.write_document(ordered, folder / "catalogue.json")
+    return ordered.rows.select("service", "position", "entry")
 
 
 def edit_document(spark: SparkSession, document: str, edits: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -158,9 +165,53 @@ def edit_document(spark: SparkSession, document: str, edits: DataFrame, out_dir:
     with saved.writing() as folder:
         catalogue_documents.write_document(edited, folder / "catalogue.json")
         rejected.write.parquet((folder / "rejected_edits").path)
+    return _entries(edited)
+
+
+def edit_in_place(spark: SparkSession, document: str, edits: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Like ``edit_document``, but the edited file replaces the one at ``document``, at one stroke and as the last step.
+
+    Only ``rejected_edits`` goes to ``out_dir``.
+    """
+    file = Folder(spark, document)
+    edited, rejected = catalogue_documents.edit_members(catalogue_documents.read_document(file), edits)
+    save_table(rejected, Folder.for_job(spark, "catalogue-edits", out_dir) / "rejected_edits")
+    catalogue_documents.write_document(edited, file)
+    return _entries(edited)
+
+
+def _entries(edited: Numbered) -> DataFrame:
     return catalogue_documents.typed_entries(edited.rows.select("service", "position", "change", "entry"))
 
 
+@dataclass(frozen=True)
+class Stage:
+    number: int
+    valid: bool
+    errors: DataFrame
+    """The errors of the saved file, each with its ``stage`` and whether that stage ``introduced`` it."""
+
+
+def edit_and_verify(
+    spark: SparkSession, document: str, batches: Iterable[DataFrame], out_dir: str | None = None
+) -> Iterator[Stage]:
+    """Verify a catalogue file as it is, which is stage 0, and again after each batch of edits has been saved in it.
+
+    Errors neither stop nor undo edits, but the next batch is applied only when the caller asks for the next stage.
+    Each stage's ``errors`` and ``rejected_edits`` are kept under ``stage=N`` in ``out_dir``.
+    """
+    out, earlier = Folder.for_job(spark, "catalogue-stages", out_dir), None
+    for number, edits in enumerate(chain([None], batches)):
+        folder = (out / f"stage={number}").path
+        if edits is not None:
+            edit_in_place(spark, document, edits, folder)
+        checked = verify_own_files(spark, catalogue_file=document, out_dir=folder)
+        log.info("After stage %d, %s is %s.", number, document, "valid" if checked.all_valid else "invalid")
+        errors = checked.errors.selectExpr(f"{number} AS stage", "* EXCEPT (kind, file_id)")
+        yield Stage(number, checked.all_valid, data_files.with_introduced(errors, earlier or errors))
+        earlier = errors
+
+
 def catalogue_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the catalogue and the published lists contradict each other.
 

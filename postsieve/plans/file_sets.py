@@ -1,48 +1,95 @@
-"""The files that make up a published list."""
+"""The files of a release. All its lists are sorted in one shuffle and written in one pass, however many they are."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postsieve.operators.lists import source_map
-from postsieve.scale.ordering import Numbered, number_rows
+from postsieve.functions.json_values import quoted
+from postsieve.functions.sql import string_array
+from postsieve.scale.joins import union_all
+from postsieve.scale.ordering import number_rows
 from postsieve.scale.stages import together
 from postsieve.storage.folders import Folder
-from postsieve.storage.text_files import write_json_array, write_lines
+from postsieve.storage.tables import no_rows
+from postsieve.storage.text_files import Layout, join_pieces, replacing, write_pieces
+
+SOURCE_MAP = "_source_map"
+_TEXT_LIST = Layout()
+_TEXT_MAP = Layout(closing="\n")
+_JSON_LIST = Layout("[", ", ", "]", "[]")
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """The sorted rows of each file; None for a file that is not wanted."""
+    """Sorted lists by name. Each makes a text file and, unless it is a ``SOURCE_MAP``, a JSON array."""
 
-    hosts: Numbered
-    hashes: Numbered
-    hosts_with_mx: Numbered | None
-    source_map: Numbered | None
+    rows: DataFrame
+    sizes: Mapping[str, int]
 
     @classmethod
-    def sort(
-        cls, hosts: DataFrame, hashes: DataFrame, with_mx: DataFrame | None = None, claims: DataFrame | None = None
-    ) -> "FileSet":
-        return cls(
-            *together(
-                lambda: number_rows(hosts, "host"),
-                lambda: number_rows(hashes, "sha1"),
-                lambda: None if with_mx is None else number_rows(with_mx, "host"),
-                lambda: None if claims is None else source_map(claims),
-            )
+    def sort(cls, lists: Mapping[str, DataFrame]) -> "FileSet":
+        """Sort each list by its ``value``, and a source map by ``src``, ``value`` and ``copy``. Other columns stay."""
+        tagged = [rows.selectExpr(f"{n} AS list_no", "*") for n, rows in enumerate(lists.values())]
+        stacked = union_all(*tagged, no_rows(tagged[0].sparkSession, "src string, copy bigint"))
+        counts = {f"size_{n}": f"count_if(list_no = {n})" for n in range(len(lists))}
+        numbered = number_rows(stacked, "list_no", "src", "value", "copy", **counts)
+        sizes = list(numbered.measured.values())
+        rows = numbered.rows.selectExpr(
+            "* EXCEPT (position)",
+            f"position - {_numbers(accumulate(sizes, initial=0))}[list_no] AS position",
+            f"{_numbers(sizes)}[list_no] AS size",
+            f"{string_array(lists)}[list_no] AS name",
+            "concat_ws(':', src, value) AS line",
         )
+        return cls(rows, dict(zip(lists, sizes)))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The rows of one list, each with its ``position`` from 1 and its ``line``."""
+        return self.rows.where(f"list_no = {list(self.sizes).index(name)}")
+
+    def write(self, folder: Folder) -> None:
+        """Write every file as a folder of pieces, with one value per line."""
+        element = f"concat(if(position = 1, '[', ''), {quoted('value')}, if(position = size, ']', ','))"
+        both = f"stack(2, name || '.txt', line, name || '.json', if(src IS NULL, {element}, NULL)) AS (file, line)"
+        write_pieces(self.rows.selectExpr("position", both).where("line IS NOT NULL"), folder)
+        for file, size, layout in self._files():
+            if not size:
+                (folder / file).mark("part-00000", layout.empty)
+
+    def export(self, folder: Folder) -> None:
+        """Put every file into a folder as one regular file, in place of that of an earlier export.
+
+        A text list has no final line feed, and a JSON array is one line.
+        """
+        texts = self.rows.selectExpr("name || '.txt' AS file", "position", "line")
+        element = f"{quoted('value')} AS line"
+        arrays = self.rows.where("src IS NULL").selectExpr("name || '.json' AS file", "position", element)
+        with Folder.shared(folder.spark).scratch() as pieces, replacing(folder) as drafts:
+            together(lambda: write_pieces(texts, pieces), lambda: write_pieces(arrays, pieces, _JSON_LIST.separator))
+            together(*(partial(join_pieces, pieces / file, drafts / file, layout) for file, _, layout in self._files()))
+
+    def describe(self, folder: Folder) -> DataFrame:
+        """Each exported ``file_name`` with its ``entries``, and the ``bytes`` and ``sha256`` that it has there."""
+
+        def described(file: str, size: int) -> dict:
+            found = folder / file
+            return {"file_name": file, "entries": size, "bytes": found.size(), "sha256": found.sha256()}
+
+        rows = together(*(partial(described, file, size) for file, size, _ in self._files()))
+        return folder.spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    def _files(self) -> Iterator[tuple[str, int, Layout]]:
+        for name, size in self.sizes.items():
+            if name.endswith(SOURCE_MAP):
+                yield f"{name}.txt", size, _TEXT_MAP
+            else:
+                yield f"{name}.txt", size, _TEXT_LIST
+                yield f"{name}.json", size, _JSON_LIST
+
 
-    def write(self, folder: Folder, stem: str) -> None:
-        """Write each list as text and as JSON, and the source map as text, all side by side."""
-        writes = []
-        lists = [(stem, self.hosts, "host"), (f"{stem}_sha1", self.hashes, "sha1")]
-        if self.hosts_with_mx is not None:
-            lists.append((f"{stem}_mx", self.hosts_with_mx, "host"))
-        for name, rows, column in lists:
-            writes.append(partial(write_lines, rows, column, folder / f"{name}.txt"))
-            writes.append(partial(write_json_array, rows, column, folder / f"{name}.json"))
-        if self.source_map is not None:
-            writes.append(partial(write_lines, self.source_map, "line", folder / f"{stem}_source_map.txt"))
-        together(*writes)
+def _numbers(values) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"

@@ -5,8 +5,9 @@ from itertools import batched
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postsieve.functions.sql import exprs, one_of
+from postsieve.functions.sql import exprs, literal, one_of
 from postsieve.functions.times import instant_literal, utc_day
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.lists import hash_list, host_list
@@ -31,7 +32,8 @@ _HOST_MERGES = {"first_seen": "min", "last_seen": "max", "sightings": "sum", "al
 class HostStore:
     """All that the polls loaded so far have said about hosts and hashes.
 
-    A poll is loaded whole, and again if its payloads have changed since; what it said before is then replaced.
+    A poll is loaded whole, and again if its payloads, its feed's settings or the suffix rules have changed since; what
+    it said before is then replaced. What the polls of a feed said is taken back once that feed is gone.
     Recording its polls is a batch's last step, and the other tables are read only up to the last recorded batch,
     so a batch that was cut short leaves no trace.
     """
@@ -51,7 +53,8 @@ class HostStore:
         stop_after: int | None = None,
     ) -> int:
         """Load the new and changed polls by the UTC days on which they began, and return how many batches it took."""
-        polls = pin(self._pending(fetches))
+        self._forget_other_feeds(fetches, suffixes)
+        polls = pin(self._pending(fetches, suffixes))
         spans = exprs("unix_micros(min(began)) AS began", "unix_micros(max(ended)) AS ended")
         days = sorted(polls.groupBy(*exprs(f"unix_date({utc_day('began')}) AS day")).agg(*spans).collect())
         if stop_after is not None:
@@ -72,18 +75,29 @@ class HostStore:
         """Publish the list and hash files from the stored tables, and return the list."""
         finished = self.loaded_polls.versions.next_number()
         pool = pin(self.hosts.totals.read(before=finished).selectExpr("*", "sightings > 0 AS named"))
-        files = FileSet.sort(host_list(pool).select("host"), hash_list(pool, self.hashes.totals.read(before=finished)))
+        hashes = hash_list(pool, self.hashes.totals.read(before=finished)).selectExpr("sha1 AS value")
+        files = FileSet.sort({"domains": host_list(pool).selectExpr("host AS value"), "domains_sha1": hashes})
         with self.releases.writing() as folder:
-            files.write(folder, "domains")
+            files.write(folder)
         return host_list(pool).select("host", "first_seen", "last_seen", "sightings")
 
-    def _pending(self, fetches: Fetches) -> DataFrame:
+    def _forget_other_feeds(self, fetches: Fetches, suffixes: Suffixes) -> None:
+        """Load the polls of feeds that are gone as if they said nothing, and strike them from the record."""
+        gone = self.loaded_polls.read().where(f"NOT {fetches.feeds.known().condition}")
+        if not gone.isEmpty():
+            nothing = Harvest.of(Fetches(fetches.feeds, fetches.payloads.limit(0)), suffixes)
+            self._merge(nothing, pin(gone.selectExpr("*", "digest AS loaded_digest", "true AS deleted")))
+
+    def _pending(self, fetches: Fetches, suffixes: Suffixes) -> DataFrame:
         """The polls whose ``digest`` is not the recorded one. Only a socket's body, made of frames, can change."""
-        of_socket, columns = fetches.feeds.of_type("ws").condition, [*POLL, "fetched_at"]
-        fixed = fetches.payloads.where(f"NOT {of_socket}").selectExpr(*columns, "xxhash64(payload_id) AS digest")
-        framed = fetches.payloads.where(of_socket).selectExpr(*columns, "xxhash64(payload_id, body)")
+        feeds, columns = fetches.feeds.known(), [*POLL, "fetched_at"]
+        payloads, of_socket = fetches.payloads.where(feeds.condition), feeds.of_type("ws").condition
+        fixed = payloads.where(f"NOT {of_socket}").selectExpr(*columns, "xxhash64(payload_id) AS digest")
+        framed = payloads.where(of_socket).selectExpr(*columns, "xxhash64(payload_id, body)")
         summary = exprs("bit_xor(digest) AS digest", "min(fetched_at) AS began", "max(fetched_at) AS ended")
-        polls = fixed.union(framed).distinct().groupBy(POLL).agg(*summary)
+        settings = feeds.choose(lambda feed: literal(feed.reading))
+        as_read = F.expr(f"xxhash64(digest, {settings}, {literal(suffixes.digest())})")
+        polls = fixed.union(framed).distinct().groupBy(POLL).agg(*summary).withColumn("digest", as_read)
         loaded = self.loaded_polls.read().selectExpr(*POLL, "digest AS loaded_digest")
         return polls.join(loaded, POLL, "left").where("NOT digest <=> loaded_digest")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.functions.hosts import host_sha1
 from postsieve.plans.build import BuildOptions, BuildResult, build_lists
-from postsieve.scale.ordering import Numbered
+from postsieve.storage.folders import Folder, releasing_steps
 
 # The largest outside list and its fork: the first feeds to inspect alone, or to do without.
 LARGEST_LIST = "https://raw.forge.example/tozemi/burnlist/main/hosts.txt"
@@ -17,19 +17,19 @@ def _publish(spark: SparkSession, data_dir: str, out_dir: str | None, **options)
     return build_lists(spark, data_dir, out_dir, BuildOptions(quiet=True, **options))
 
 
-def _with_hashes(hosts: Numbered, *columns: str) -> DataFrame:
-    return hosts.rows.selectExpr("host", *columns, "position", f"{host_sha1('host')} AS sha1")
+def _with_hashes(build: BuildResult, *columns: str, name: str = "domains") -> DataFrame:
+    return build.files[name].selectExpr("value AS host", *columns, "position", f"{host_sha1('value')} AS sha1")
 
 
 def list_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the sorted list of all hosts that feeds name and that are neither allowed nor grey."""
-    return _with_hashes(_publish(spark, data_dir, out_dir).normal.hosts)
+    return _with_hashes(_publish(spark, data_dir, out_dir))
 
 
 def hash_list_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the normal build and return its hash list, with which a site can screen without holding any host."""
-    hashes = _publish(spark, data_dir, out_dir).normal.hashes
-    return hashes.rows.select("sha1", "position", "from_host", "from_hash_feed")
+    hashes = _publish(spark, data_dir, out_dir).files["domains_sha1"]
+    return hashes.selectExpr("value AS sha1", "position", "from_host", "from_hash_feed")
 
 
 def build_feed_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,8 +39,8 @@ def build_feed_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def source_map_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the normal build with its source map, which triage needs, and return the map's lines and their places."""
-    lines = _publish(spark, data_dir, out_dir, source_map=True).normal.source_map
-    return lines.rows.where("copy = 1").select("src", "host", "line", "copies", "position")
+    lines = _publish(spark, data_dir, out_dir, source_map=True).files["domains_source_map"].where("copy = 1")
+    return lines.selectExpr("src", "value AS host", "line", "copies", "position")
 
 
 def list_build_mx_verified(
@@ -48,26 +48,26 @@ def list_build_mx_verified(
 ) -> DataFrame:
     """Run the build with a shorter second list of the hosts that still take mail, and return which those are."""
     build = _publish(spark, data_dir, out_dir, verify_mx=True, list_no_mx=list_no_mx)
-    verified = (build.normal.hosts_with_mx or build.normal.hosts).rows
+    verified = build.files["domains_mx" if "domains_mx" in build.files.sizes else "domains"]
     failed = build.pool.where("no_mx").selectExpr("host", "false", "bigint(NULL)")
-    return verified.selectExpr("host", "true AS has_mx", "position AS mx_position").union(failed)
+    return verified.selectExpr("value AS host", "true AS has_mx", "position AS mx_position").union(failed)
 
 
 def list_build_keep_grey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run a strict build, for sites that also refuse anonymous providers: only allowed hosts are taken off."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, keep_grey=True).normal.hosts, "grey")
+    return _with_hashes(_publish(spark, data_dir, out_dir, keep_grey=True), "grey")
 
 
 def list_build_add_grey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run a build that serves both kinds of site: the normal list, and a strict one that includes the grey list."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, add_grey=True).strict.hosts, "grey")
+    return _with_hashes(_publish(spark, data_dir, out_dir, add_grey=True), "grey", name="domains_strict")
 
 
 def list_build_single_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, src: str = LARGEST_LIST
 ) -> DataFrame:
     """Try out one source: publish all its hosts and nothing else, with no override applied."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, only_src=src).normal.hosts)
+    return _with_hashes(_publish(spark, data_dir, out_dir, only_src=src))
 
 
 def list_build_skip_feeds(
@@ -78,14 +78,25 @@ def list_build_skip_feeds(
     scrape: bool = False,
 ) -> DataFrame:
     """Publish the list without some sources, and from just the first look at each rotating site."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, skip_src=skip_src, scrape=scrape).normal.hosts)
+    return _with_hashes(_publish(spark, data_dir, out_dir, skip_src=skip_src, scrape=scrape))
 
 
 def list_build_from_files(
     spark: SparkSession, data_dir: str, file_folder: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the list with the user's host, allow and grey files in place of the remote allow and grey lists."""
-    return _with_hashes(_publish(spark, data_dir, out_dir, file_folder=file_folder).normal.hosts)
+    return _with_hashes(_publish(spark, data_dir, out_dir, file_folder=file_folder))
+
+
+def plain_files_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver a build with all its files to ``out_dir`` as plain files, such as a web server hands out.
+
+    Each file is returned with its number of entries, and its size and SHA-256 as read back from there.
+    """
+    target = Folder.for_job(spark, "plain-files", out_dir)
+    with releasing_steps(spark):
+        build = _publish(spark, data_dir, None, add_grey=True, verify_mx=True, source_map=True, export_to=target.path)
+    return build.files.describe(target)
 
 
 def list_publish_if_changed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

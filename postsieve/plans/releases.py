@@ -40,26 +40,37 @@ def release_archive(
     """Build a release with all its files, and make it the newest in the table ``published_lines`` in ``out_dir``.
 
     That table is what screening and triage read. Nothing is appended if its newest release has just these lines.
-    A release is dated ``released_at``, by default like the newest payload but after the release before. It gets a
-    marker once it is whole, and one that was cut short is completed by the next run.
+    A release is dated ``released_at``, by default like the newest payload but after the release before. If a run was
+    cut short, the next one first completes that release from its own files. No other release is ever altered.
     """
     out = Folder.for_job(spark, "archive", out_dir)
-    archive, markers = Tables(spark, out.path), out / "archived"
+    archive = Tables(spark, out.path)
+    _complete_begun_releases(out)
     options = BuildOptions(add_grey=True, verify_mx=True, source_map=True, quiet=True)
-    built = Release.from_folder(build_lists(spark, data_dir, (out / "lists").path, options).folder).raw_lines
-    last = Release.current(archive.or_empty("published_lines"))
-    micros, lines = last.released_micros, pin(built.exceptAll(last.raw_lines))
-    within_built = micros is not None and last.raw_lines.exceptAll(built).isEmpty()
-    if not within_built or ((markers / str(micros)).exists() and not lines.isEmpty()):
-        micros, lines = _release_time(Tables(spark, data_dir), released_at, micros), built
-    if not lines.isEmpty():
-        dated = lines.selectExpr(f"{instant_literal(micros)} AS released_at", "*")
-        dated.write.mode("append").parquet(archive.path("published_lines"))
-    if not (markers / str(micros)).exists():
-        markers.mark(str(micros))
+    files = build_lists(spark, data_dir, (out / "lists").path, options).folder
+    built, last = Release.from_folder(files).raw_lines, Release.current(archive.or_empty("published_lines"))
+    micros = last.released_micros
+    if built.isEmpty():
+        micros = None
+    elif not (built.exceptAll(last.raw_lines).isEmpty() and last.raw_lines.exceptAll(built).isEmpty()):
+        micros = _release_time(Tables(spark, data_dir), released_at, micros)
+        (out / "begun").mark(str(micros), files.name)
+        _complete_begun_releases(out)
     return archive.or_empty("published_lines").where(f"released_at = {instant_literal(micros)}")
 
 
+def _complete_begun_releases(out: Folder) -> None:
+    """A marker in ``begun`` names the files of a release, and one in ``archived`` says that all their lines are in."""
+    archive, begun, archived = Tables(out.spark, out.path), out / "begun", out / "archived"
+    for name in sorted(set(begun.find("*")) - set(archived.find("*"))):
+        released_at = instant_literal(int(name))
+        lines = Release.from_folder(out / "lists" / begun.note(name)).raw_lines
+        stored = archive.or_empty("published_lines").where(f"released_at = {released_at}")
+        missing = pin(lines.selectExpr(f"{released_at} AS released_at", "*").exceptAll(stored))
+        missing.write.mode("append").parquet(archive.path("published_lines"))
+        archived.mark(name)
+
+
 def _release_time(tables: Tables, wanted: datetime | None, last_micros: int | None) -> int:
     earliest = 0 if last_micros is None else last_micros + 1
     if wanted is None:

@@ -4,9 +4,10 @@ Rows are range-partitioned into *slices* of the order. Each slice is handled alo
 by the total of the slices before it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +25,23 @@ class Numbered:
 
     rows: DataFrame
     count: int
+    measured: Mapping[str, Any] = field(default_factory=dict)
 
 
-def number_rows(rows: DataFrame, *order: str | Column) -> Numbered:
-    """Sort the rows and number them. Only one count per slice is collected."""
+def number_rows(rows: DataFrame, *order: str | Column, **measures: str) -> Numbered:
+    """Sort and number the rows, and compute the named aggregates on the way. Only one count per slice is collected."""
     sliced, measured = pin_measured(
         rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{_INDEX_IN_SLICE} AS _index"),
         total="count(*)",
         last_slice="max(_slice)",
+        **measures,
     )
     last_slice = measured["last_slice"] or 0
     sizes = dict(sliced.groupBy("_slice").count().collect()) if last_slice else {}
     starts = accumulate((sizes.get(n, 0) for n in range(last_slice)), initial=1)
     position = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _index AS position"
-    return Numbered(sliced.selectExpr(*rows.columns, position), measured["total"])
+    asked_for = {name: measured[name] for name in measures}
+    return Numbered(sliced.selectExpr(*rows.columns, position), measured["total"], asked_for)
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:

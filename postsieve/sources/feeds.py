@@ -5,6 +5,7 @@ Parquet scan, so payloads are routed to their parser without a join and unwanted
 Of a catalogue too large for that only the distinct settings are compiled, and the predicates become joins.
 """
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -48,6 +49,11 @@ class Feed:
     def is_file(self) -> bool:
         return self.feed_type.endswith("file")
 
+    @property
+    def reading(self) -> str:
+        """The settings on which the hosts of the feed's payloads depend, as text."""
+        return json.dumps([self.feed_type, bool(self.scrape), self.encoding, self.patterns or None])
+
     @property
     def chain(self) -> list[Pattern | None]:
         return [checked_pattern(regex) for regex in self.patterns or [DEFAULT_PAGE_PATTERN]]

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postsieve.scale.ordering import first_rows
+from postsieve.functions.sql import exprs
+from postsieve.scale.joins import union_all
 from postsieve.scale.stages import pin, spread, together
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.suffixes import Suffixes, SuffixRules
@@ -23,14 +23,15 @@ class Fetches:
 
     feeds: Feeds
     payloads: DataFrame
+    parts: DataFrame | None = None
+    """Further payloads that are too large for one row: each row has some whole lines, and their ``part_no``."""
 
     @classmethod
     def of(cls, feeds: Feeds, payloads: DataFrame, frames: DataFrame | None) -> "Fetches":
         """Prepare a scan of payloads. Frames are needed only if there are socket feeds."""
         sockets = feeds.of_type("ws")
         if sockets:
-            of_sockets = payloads.where(sockets.condition).drop("body").dropDuplicates(["payload_id"])
-            with_bodies = pin(of_sockets.join(_opening_messages(frames).hint("merge"), "payload_id", "left"))
+            with_bodies = pin(_with_opening_messages(payloads.where(sockets.condition), frames))
             payloads = payloads.where(f"NOT {sockets.condition}").unionByName(with_bodies)
         return cls(feeds, spread(payloads))
 
@@ -46,7 +47,8 @@ class Fetches:
     def without(self, dropped: Feeds) -> "Fetches":
         ids = {feed.feed_id for feed in dropped}
         kept = self.feeds.where(lambda feed: feed.feed_id not in ids)
-        return Fetches(kept, self.payloads.where(f"NOT {dropped.condition}")) if ids else self
+        others = f"NOT {dropped.condition}"
+        return Fetches(kept, self.payloads.where(others), self.parts and self.parts.where(others)) if ids else self
 
 
 def read_with_suffixes(tables: Tables, pick: Pick | None = None, apart: Iterable[str] = ()) -> tuple[Fetches, Suffixes]:
@@ -57,12 +59,19 @@ def read_with_suffixes(tables: Tables, pick: Pick | None = None, apart: Iterable
     return fetches, suffixes
 
 
-def _opening_messages(frames: DataFrame) -> DataFrame:
-    """The first messages of each payload, joined by LF, or null if one of them never came."""
-    frames = frames.select("payload_id", "seq", "body").distinct()
-    joined = r"binary(array_join(sort_array(collect_list(struct(seq, body))).body, '\n'))"
+def _with_opening_messages(payloads: DataFrame, frames: DataFrame) -> DataFrame:
+    """Each payload once. Its body is its first messages, joined by LF, or null if one of them never came."""
+    headers = payloads.drop("body").selectExpr("payload_id", "struct(*) AS header")
+    # A header has no seq and so ranks first. Spark drops the later frames ahead of the one shuffle.
+    rank = "dense_rank() OVER (PARTITION BY payload_id ORDER BY seq) AS rank"
+    messages = "sort_array(collect_set(struct(seq, body)) FILTER (WHERE body IS NOT NULL)).body AS messages"
+    body = rf"if(size(messages) = {SOCKET_MESSAGES}, binary(array_join(messages, '\n')), NULL) AS body"
     return (
-        first_rows(frames, ["payload_id"], "seq", SOCKET_MESSAGES)
+        union_all(headers, frames.select("payload_id", "seq", "body"))
+        .selectExpr("*", rank)
+        .where(f"rank <= {SOCKET_MESSAGES + 1}")
         .groupBy("payload_id")
-        .agg(F.expr(f"if(count(body) = {SOCKET_MESSAGES}, {joined}, NULL) AS body"))
+        .agg(*exprs("max(header) AS header", messages))
+        .where("header IS NOT NULL")
+        .selectExpr("header.*", body)
     )

@@ -1,21 +1,38 @@
-"""The user's own host, allow and grey files, as payloads."""
+"""The user's own host, allow and grey files, as payloads.
 
+Tasks open the files themselves, through ``pyarrow.fs``. A large file is cut into ranges of bytes, and each task takes
+the lines that start in its range, so no task holds more than a range and one line.
+"""
+
+import re
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
+from postsieve.functions.encodings import decode_in_jvm
+from postsieve.functions.sql import literal
 from postsieve.scale.joins import union_all
-from postsieve.sources.feeds import Feed
+from postsieve.scale.stages import pin_measured
+from postsieve.sources.feeds import Feed, Feeds
 from postsieve.sources.fetches import Fetches
 from postsieve.storage.folders import Folder, arrow_uri
 
 FILE_TYPES = ("file", "whitelist_file", "greylist_file")
 FILE_NAME = "concat(payload_id, '.txt')"
+PART_BYTES = 2**23
 # A local allow or grey file stands in for the remote list of its kind.
 _REPLACED_TYPES = {"whitelist_file": "whitelist", "greylist_file": "greylist"}
+_LINE_END = rb"\n|\r(?=[^\n])"
+_STRIDE = 2**16
+
+# The readers travel with their tasks, so executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_own_file(fetches: Fetches, feed_type: str, file: Folder) -> Fetches:
@@ -23,50 +40,81 @@ def with_own_file(fetches: Fetches, feed_type: str, file: Folder) -> Fetches:
 
     The feed and its one payload get a negative id.
     """
+    if file.exists() and not file.is_file():
+        raise ValueError(f"{file.path} must be a single file.")
     feed = Feed(min([0, *(feed.feed_id for feed in fetches.feeds)]) - 1, file.path, feed_type)
     others = fetches.without(fetches.feeds.of_type(_REPLACED_TYPES.get(feed_type)))
-    ids = (f"{feed.feed_id}L AS {name}" for name in ("payload_id", "poll_id", "feed_id"))
-    payload = file_body(file).selectExpr(*ids, "1 AS round_no", "current_timestamp() AS fetched_at", "body")
-    return Fetches(replace(others.feeds, members=(feed, *others.feeds)), union_all(others.payloads, payload))
-
-
-def file_body(file: Folder) -> DataFrame:
-    """One row with the file's bytes as ``body``, which is null if the file is absent."""
-    if not file.exists():
-        return file.spark.sql("SELECT binary(NULL) AS body")
-    contents = file.spark.read.format("binaryFile").load(file.path)
-    if len(contents.inputFiles()) != 1:
-        raise ValueError(f"{file.path} must be a single file whose name starts with neither '.' nor '_'.")
-    return contents.selectExpr("coalesce(first(content), X'') AS body")
+    ids = ", ".join(f"{feed.feed_id}L AS {name}" for name in ("payload_id", "poll_id", "feed_id"))
+    expected = file.spark.sql(f"SELECT {ids}, 1 AS round_no, now() AS fetched_at, {literal(file.name)} AS file")
+    feeds = replace(others.feeds, members=(feed, *others.feeds))
+    return _with_files(replace(others, feeds=feeds), expected, file.parent)
 
 
 def with_file_folder(fetches: Fetches, folder: Folder) -> Fetches:
     """Take the bodies of all file feeds from a folder, and leave out the remote allow and grey lists.
 
-    The payloads of those feeds say which files to expect, each under its ``FILE_NAME``. An absent file
-    gives a null body, which decoding reports as missing unless the feed may do without. The folder is never listed:
-    each task opens the files of its own rows, through ``pyarrow.fs``.
+    The payloads of those feeds say which files to expect, each under its ``FILE_NAME``, so the folder is never listed.
+    An absent file gives a null body, which decoding reports as missing unless the feed may do without.
     """
     fetches = fetches.without(fetches.feeds.of_type(*_REPLACED_TYPES.values()))
     from_files = fetches.feeds.of_type(*FILE_TYPES).condition
-    expected = fetches.payloads.where(from_files).withColumn("body", _content(folder, FILE_NAME))
-    return Fetches(fetches.feeds, union_all(fetches.payloads.where(f"NOT {from_files}"), expected))
+    expected = fetches.payloads.where(from_files).selectExpr("* EXCEPT (body)", f"{FILE_NAME} AS file").distinct()
+    return _with_files(replace(fetches, payloads=fetches.payloads.where(f"NOT {from_files}")), expected, folder)
 
 
-def _content(folder: Folder, name: str) -> Column:
+def _with_files(fetches: Fetches, expected: DataFrame, folder: Folder) -> Fetches:
+    """Add the payloads that name a ``file`` in a folder: small files whole, and large ones as ``parts``."""
     uri = arrow_uri(folder.uri())
-
-    @F.pandas_udf("binary")
-    def read_files(names: pd.Series) -> pd.Series:
-        system, root = FileSystem.from_uri(uri)
-
-        def read(file_name: str) -> bytes | None:
-            try:
-                with system.open_input_file(f"{root}/{file_name}") as file:
-                    return file.read()
-            except FileNotFoundError:
-                return None
-
-        return names.map(read)
-
-    return read_files(F.expr(name))
+    sized = expected.mapInArrow(partial(_add_sizes, uri), f"{expected.schema.toDDL()}, size bigint")
+    split = f"coalesce(size > {PART_BYTES}, false) AND {_splittable(fetches.feeds).condition} AS split"
+    part_no = f"explode(sequence(0L, if(split, (size - 1) div {PART_BYTES}, 0L))) AS part_no"
+    bounds = f"part_no * {PART_BYTES} AS start", f"if(split, least((part_no + 1) * {PART_BYTES}, size), size) AS end"
+    ranges = sized.selectExpr("*", split).selectExpr("*", part_no).selectExpr("*", *bounds)
+    ranges, measured = pin_measured(ranges, parts="count_if(split)", whole="coalesce(sum(if(split, 0, size)), 0)")
+
+    def read(rows: DataFrame, tasks: int) -> DataFrame:
+        bodies = rows.repartition(tasks).mapInArrow(partial(_add_bodies, uri), f"{rows.schema.toDDL()}, body binary")
+        return bodies.drop("file", "size", "split", "start", "end")
+
+    tasks = max(measured["whole"] // PART_BYTES, folder.spark.sparkContext.defaultParallelism)
+    payloads, parts = union_all(fetches.payloads, read(ranges.where("NOT split").drop("part_no"), tasks)), fetches.parts
+    if measured["parts"]:
+        large = read(ranges.where("split"), measured["parts"])
+        parts = large if parts is None else union_all(parts, large)
+    return Fetches(fetches.feeds, payloads, parts)
+
+
+def _splittable(feeds: Feeds) -> Feeds:
+    """The feeds in whose charset a line end can be told from its bytes alone, and whose payloads are no rounds."""
+    files = feeds.of_type(*FILE_TYPES)
+    return files.where(lambda feed: not feed.scrape and decode_in_jvm("body", feeds.charset_of(feed)))
+
+
+def _add_sizes(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        found = system.get_file_info([f"{root}/{name}" for name in batch["file"].to_pylist()])
+        yield batch.append_column("size", pa.array([info.size for info in found], pa.int64()))
+
+
+def _add_bodies(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for n, row in enumerate(batch.select(["file", "size", "start", "end"]).to_pylist()):
+            body = None
+            if row["size"] is not None:
+                with system.open_input_file(f"{root}/{row['file']}") as file:
+                    first = _line_start(file, row["start"], row["end"])
+                    last = _line_start(file, row["end"], row["size"]) if first < row["end"] else first
+                    body = file.read_at(last - first, first)
+            yield batch[n : n + 1].append_column("body", pa.array([body], pa.binary()))
+
+
+def _line_start(file: pa.NativeFile, start: int, limit: int) -> int:
+    """Where the first line begins at or after ``start``, or the ``limit`` if none does before that."""
+    if start == 0:
+        return 0
+    for offset in range(start - 1, limit, _STRIDE):
+        if found := re.search(_LINE_END, file.read_at(_STRIDE + 1, offset)):
+            return min(offset + found.end(), limit)
+    return limit

@@ -1,5 +1,6 @@
 """Public-suffix rules: where the part of a host begins that someone can register."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -60,6 +61,10 @@ class Suffixes(ABC):
             ELSE 'valid' END"""
         return self.split(hosts).selectExpr(*hosts.columns, f"{status} AS status")
 
+    @abstractmethod
+    def digest(self) -> str:
+        """A short text that changes whenever the rules do."""
+
     @abstractmethod
     def _with_labels(self, hosts: DataFrame) -> DataFrame:
         """Add ``_labels``: how many labels the public suffix of each ``host`` has; null if no rule matches."""
@@ -72,6 +77,9 @@ class SuffixTable(Suffixes):
         self._rules = JoinSide.of(rules.select("rule", "kind"))
         (self._depth,) = self._rules.table.selectExpr("coalesce(max(size(split(rule, '[.]'))), 1)").first()
 
+    def digest(self) -> str:
+        return str(self._rules.table.selectExpr("bit_xor(xxhash64(rule, kind))").first()[0])
+
     def _with_labels(self, hosts: DataFrame) -> DataFrame:
         hosts = pin(hosts)
         depths = f"explode(sequence(1, least(size(split(host, '[.]')), {self._depth}))) AS depth"
@@ -92,6 +100,7 @@ class SuffixRules(Suffixes):
 
     def __init__(self, rules: Iterable[tuple[str, str]]):
         rules = sorted(set(rules))
+        self._digest = hashlib.sha256(ascii(rules).encode()).hexdigest()
         rules_under = Counter(rule.rpartition(".")[2] for rule, _ in rules)
         # Most hosts lie under a top-level domain that is its own only rule, and need just one test.
         self._plain_top_levels = []
@@ -112,6 +121,9 @@ class SuffixRules(Suffixes):
         last_public = min((row.line_no for row in rows if row.opens_private), default=inf)
         return cls((row.rule, row.kind) for row in rows if row.kind and row.line_no <= last_public)
 
+    def digest(self) -> str:
+        return self._digest
+
     def suffix_labels(self, host: str) -> str:
         """How many labels the host's public suffix has; null if no rule matches."""
         tests = []

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or renames."""
+"""Folders on any file system that Spark can reach. Nothing here deletes but the scratch folders that it made."""
 
 import re
 import tempfile
@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from itertools import count, takewhile
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 _DONE = "_DONE"
+_STEPS_PROPERTY = "postsieve.steps"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of the jobs in a block in one scratch folder, and remove it afterwards.
+
+    A job's result may be read from these tables, so write it out within the block. Other threads are not affected.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEPS_PROPERTY)
+    with Folder.shared(spark).scratch() as steps:
+        context.setLocalProperty(_STEPS_PROPERTY, steps.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEPS_PROPERTY, outer)
+
+
 def arrow_uri(uri: str) -> str:
     """A path with its scheme as Hadoop spells it, spelled for ``pyarrow.fs.FileSystem.from_uri``."""
     scheme, rest = uri.split(":", 1)
@@ -45,16 +63,30 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def shared(cls, spark: SparkSession) -> "Folder":
+        return cls(spark, f"{shared_folder(spark)}/postsieve")
+
     @classmethod
     def for_job(cls, spark: SparkSession, name: str, out_dir: str | None = None) -> "Folder":
-        """The caller's output folder, or else a new one in the shared folder."""
+        """The caller's output folder, or else a new one in the shared folder; see ``releasing_steps``."""
         if out_dir is not None:
             return cls(spark, str(out_dir).rstrip("/"))
-        return cls(spark, f"{shared_folder(spark)}/postsieve/{name}-{uuid.uuid4().hex}")
+        steps = spark.sparkContext.getLocalProperty(_STEPS_PROPERTY)
+        return (cls(spark, steps) if steps else cls.shared(spark)) / f"{name}-{uuid.uuid4().hex}"
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        system, path = self._resolve(self.path)
+        return Folder(self.spark, system.makeQualified(path).getParent().toString())
+
     def uri(self) -> str:
         """The path with the scheme of its file system."""
         system, path = self._resolve(self.path)
@@ -96,10 +128,67 @@ class Folder:
         with closing(system.open(path)) as file:
             return file.readAllBytes().decode()
 
+    def make(self) -> None:
+        system, path = self._resolve(self.path)
+        system.mkdirs(path)
+
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Hand out a new path in this folder, which Spark's readers pass over, and remove what is there afterwards."""
+        folder = self / f"_scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            system, path = self._resolve(folder.path)
+            system.delete(path, True)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder a path that is still free."""
+        system, path = self._resolve(self.path)
+        if target.exists() or not system.rename(path, self._resolve(target.path)[1]):
+            raise OSError(f"Cannot move {self.path} to {target.path}.")
+
+    def replace(self, target: "Folder") -> None:
+        """Put this file in the place of another, if there is one, at one stroke and with that one's permissions."""
+        (system, path), (_, target_path) = self._resolve_plain(), target._resolve_plain()
+        if target.exists():
+            if not target.is_file():
+                raise IsADirectoryError(f"{target.path} is a folder, which no file can replace.")
+            system.setPermission(path, system.getFileStatus(target_path).getPermission())
+        if system.getUri().getScheme() != "file":
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(path, target_path, options)
+        elif not system.rename(path, target_path):
+            raise OSError(f"Cannot replace {target.path}.")
+
+    def creating(self) -> closing[JavaObject]:
+        """A stream into a new file at this path."""
+        system, path = self._resolve_plain()
+        return closing(system.create(path, False))
+
+    def copy_start(self, size: int, out: JavaObject) -> None:
+        """Copy the first bytes of this file into a stream that ``creating`` gave."""
+        system, path = self._resolve(self.path)
+        with closing(system.open(path)) as file:
+            getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").copyLarge(file, out, 0, size)
+
+    def sha256(self) -> str:
+        system, path = self._resolve_plain()
+        with closing(system.open(path)) as file:
+            return getattr(self.spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(file)
+
     def _resolve(self, text: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _resolve_plain(self):
+        """Without the checksum files that Hadoop keeps beside local ones, and that an edit by hand would falsify."""
+        system, path = self._resolve(self.path)
+        checked = is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+        return system.getRawFileSystem() if checked else system, path
+
 
 class Versions:
     """The numbered, write-once sub-folders of one output, for one writer at a time.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.functions.sql import one_of
 from postsieve.scale.joins import JoinSide, key_span, lookup, narrowed
 from postsieve.scale.stages import pin, together
 from postsieve.storage.folders import Folder, Versions
@@ -70,8 +71,9 @@ class _Table:
     """A table in partitions, named by a SQL expression over its columns.
 
     A write adds one *piece*, a folder, to each partition that it touches, and notes in its version which pieces are
-    live. A partition that has ``max_pieces`` is first merged into one. So a job opens a bounded number of folders
-    for each partition that it needs, and none for the others, however long the table's history.
+    live. A partition that has ``max_pieces`` first has its newest ones merged; a piece that outweighs all newer ones
+    is left alone. So a job opens a bounded number of folders for each partition that it needs, and a small write
+    does not rewrite a large table.
     """
 
     def __init__(self, folder: Folder, schema: str, partition: str, max_pieces: int = 8, hidden: str = ""):
@@ -97,12 +99,23 @@ class _Table:
             added = self._store(rows, layout, folder / "added")
             full = [name for name in added if len(layout.of([name])) >= self.max_pieces]
             if full:
-                merged = self._store(self._merged(self._scan(layout.of(full))), layout, folder / "merged")
-                layout.pieces |= {name: merged.get(name, []) for name in full}
+                self._merge_newest(full, layout, folder / "merged")
             layout.pieces |= {name: layout.of([name]) + pieces for name, pieces in added.items()}
             folder.mark(_LAYOUT, json.dumps(asdict(layout)))
         return [piece for pieces in added.values() for piece in pieces]
 
+    def _merge_newest(self, partitions: list[str], layout: _Layout, folder: Folder) -> None:
+        settled = {name: self._settled(layout.pieces[name]) for name in partitions}
+        rows = self._scan(piece for name, kept in settled.items() for piece in layout.pieces[name][len(kept) :])
+        complete = one_of(f"string({layout.partition})", (name for name, kept in settled.items() if not kept))
+        merged = self._store(self._merged(rows, complete), layout, folder)
+        layout.pieces |= {name: kept + merged.get(name, []) for name, kept in settled.items()}
+
+    def _settled(self, pieces: list[str]) -> list[str]:
+        """The oldest pieces, as long as each is larger than all after it. The last two are always merged."""
+        sizes = [(self.folder / piece).size() for piece in pieces]
+        return pieces[: next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), -2)]
+
     def _store(self, rows: DataFrame, layout: _Layout, folder: Folder) -> dict[str, list[str]]:
         named = rows.selectExpr("*", f"string({layout.partition}) AS part")
         self._arranged(named).write.partitionBy("part").parquet(folder.path)
@@ -113,7 +126,8 @@ class _Table:
         """Few and large files, in several tasks for a partition that needs them."""
         return rows.hint("rebalance", "part")
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame, complete: str = "true") -> DataFrame:
+        """What stands for the rows of several pieces. ``complete`` holds where a partition has no older piece."""
         return rows
 
 
@@ -205,7 +219,7 @@ class KeyedTable(_Table):
         self.upsert(changes, version)
         return changes
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame, complete: str = "true") -> DataFrame:
         values = ", ".join(column for column in rows.columns if column not in self.key)
         newest = rows.groupBy(self.key).agg(F.expr(f"max_by(struct({values}), version) AS newest"))
-        return newest.select(*self.key, "newest.*").where("NOT deleted")
+        return newest.select(*self.key, "newest.*").where(f"NOT (deleted AND {complete})")

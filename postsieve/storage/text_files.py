@@ -1,44 +1,77 @@
-"""Ordered text and JSON files, written in parallel.
+"""Ordered text files: written in parallel as pieces, and joined into one regular file where that is wanted.
 
-A file is a folder of pieces that, joined in name order, give its content (``cat domains.txt/part-*``).
-The writers take the result of ``number_rows``, whose partitions are already in order, so they shuffle nothing.
+The pieces of a file lie in a folder of its name and give its content in name order (``cat domains.txt/part-*``). The
+writers take rows whose partitions are already in order, as those of ``number_rows`` are, and so shuffle nothing.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
-from postsieve.functions.sql import literal
-from postsieve.scale.ordering import Numbered
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import no_rows
 
 
-def write_lines(ordered: Numbered, line: str, file: Folder) -> None:
-    """Write one line per row."""
-    ordered.rows.selectExpr(line).write.text(file.path)
+class Layout(NamedTuple):
+    """What stands before, between and after the lines of a file, and what it holds if it has none."""
+
+    opening: str = ""
+    separator: str = "\n"
+    closing: str = ""
+    empty: str = ""
+
+
+def write_pieces(lines: DataFrame, folder: Folder, separator: str = "\n") -> None:
+    """Write rows of ``file``, ``position`` and ``line`` to their files in a folder, all in one pass."""
+    with folder.scratch() as drafts:
+        in_order = lines.sortWithinPartitions("file", "position").select("file", "line")
+        in_order.write.partitionBy("file").text(drafts.path, "none", separator)
+        for name in drafts.find("file=*"):
+            (drafts / name).move_to(folder / unquote(name.removeprefix("file=")))
+
+
+def pieces_of(file: Folder) -> list[Folder]:
+    """The pieces of a file in order. A regular file is its own only piece."""
+    if file.is_file():
+        return [file]
+    return [file / name for name in sorted(file.find("part-*"), key=lambda name: (len(name.split("-")[1]), name))]
+
+
+def join_pieces(pieces: Folder, file: Folder, layout: Layout) -> None:
+    """Make a new regular file of pieces in which every line ends in the layout's separator.
 
+    One file has one writer, so this step is serial. It is a plain copy through a small buffer, and parses nothing.
+    """
+    sizes = [(piece, size) for piece in pieces_of(pieces) if (size := piece.size())]
+    with file.creating() as out:
+        out.write((layout.opening if sizes else layout.empty).encode())
+        for piece, size in sizes[:-1]:
+            piece.copy_start(size, out)
+        for piece, size in sizes[-1:]:
+            piece.copy_start(size - len(layout.separator.encode()), out)
+            out.write(layout.closing.encode())
 
-def write_json_array(ordered: Numbered, value: str, file: Folder) -> None:
-    """Write one JSON array with an element per row."""
-    _write_json(ordered, f"array({value})", "[]", file)
 
+@contextmanager
+def replacing(folder: Folder) -> Iterator[Folder]:
+    """Hand out a folder for drafts. If the block ends well, each draft takes the place of its namesake in ``folder``.
 
-def write_json_object(ordered: Numbered, key: str, value: str, file: Folder) -> None:
-    """Write one JSON object with a member per row."""
-    _write_json(ordered, f"map({key}, {value})", "{}", file)
+    No file is touched before all drafts are whole, and a reader sees either the old file or the new one.
+    """
+    with folder.scratch() as drafts:
+        yield drafts
+        for name in drafts.find("*"):
+            (drafts / name).replace(folder / name)
 
 
-def _write_json(ordered: Numbered, singleton: str, brackets: str, file: Folder) -> None:
-    """Render each row as a collection of one; only the first and the last row keep their outer bracket."""
-    if ordered.count == 0:
-        lines = file.spark.sql(f"SELECT {literal(brackets)}")
-    else:
-        opening, closing = map(literal, brackets)
-        lines = ordered.rows.selectExpr("position", f"to_json({singleton}) AS json").selectExpr(
-            f"""concat(if(position = 1, {opening}, ''),
-                       substring(json, 2, length(json) - 2),
-                       if(position = {ordered.count}, {closing}, ','))"""
-        )
-    lines.write.text(file.path)
+def write_file(lines: DataFrame, file: Folder, layout: Layout) -> None:
+    """Save the one column of ordered rows as one regular file, in place of any earlier one."""
+    with Folder.shared(file.spark).scratch() as pieces, replacing(file.parent) as drafts:
+        lines.write.text(pieces.path, "none", layout.separator)
+        join_pieces(pieces, drafts / file.name, layout)
 
 
 def read_lines(file: Folder) -> DataFrame:

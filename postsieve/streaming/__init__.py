@@ -1,10 +1,9 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
-No late row may be dropped, so no watermark could ever expire state. State therefore lives in tables on
-shared storage and not in executors' memory. A batch reads only the days and buckets that it touches, and
-shuffles and writes only its own keys.
+No late row may be dropped, so there is no watermark and state never expires. What a job must remember per key lies in
+Spark's RocksDB state store (see ``state``), in which a batch reads and writes only its own keys. Jobs that look across
+keys keep tables on shared storage instead.
 
-Every job here has ``apply(batch, batch_id)``, which reads its tables as they were before that batch and
-writes one version of each under the batch's number. A batch that is replayed after a failure thus
-computes the same again and supersedes its first attempt: nothing is lost or doubled.
+Every job has ``apply(batch, batch_id)``. A batch that is replayed after a failure finds the state and the tables as
+they were before it, and what it writes again changes nothing: no row is lost or doubled.
 """

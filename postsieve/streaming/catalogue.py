@@ -14,9 +14,10 @@ from postsieve.operators.catalogue import (
 from postsieve.sources.tables import SCHEMAS
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
+from postsieve.streaming.runner import StreamJob
 
 
-class EditCatalogue:
+class EditCatalogue(StreamJob):
     """Applies each edit once, with the effect it would have had in the order of editing, not of arrival.
 
     A catalogue that is not stored yet starts from ``services``, or empty without them.

@@ -6,9 +6,10 @@ from postsieve.operators.dns import ANSWER_SCHEMA, address_checks, judge_routes,
 from postsieve.scale.stages import pin, together
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable
+from postsieve.streaming.runner import StreamJob
 
 
-class TrackMxVerdicts:
+class TrackMxVerdicts(StreamJob):
     """Keeps the current answer for each name, and judges again the hosts that a changed answer bears on."""
 
     source = "dns_lookups"

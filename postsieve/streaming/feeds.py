@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import valid_hosts
-from postsieve.operators.scrape import mark_stops, poll_decisions
 from postsieve.scale.joins import lookup, narrowed
 from postsieve.scale.stages import together
 from postsieve.sources.feeds import Feeds
@@ -13,10 +12,13 @@ from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.suffixes import SuffixRules
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
-from postsieve.storage.tables import KeyedTable, LogTable, bucket_of
+from postsieve.storage.tables import KeyedTable
+from postsieve.streaming.polls import DECISION_SCHEMA, NEWS_SCHEMA, decide_polls, poll_news
+from postsieve.streaming.runner import StreamJob
+from postsieve.streaming.state import Earliest, KeyedState
 
 
-class _PayloadJob:
+class _PayloadJob(StreamJob):
     source = "payloads"
 
     def __init__(self, folder: Folder, tables: Tables):
@@ -26,6 +28,9 @@ class _PayloadJob:
             lambda: Feeds.load(tables["feeds"]), lambda: SuffixRules.load(tables["suffix_rules"])
         )
 
+    def result(self) -> DataFrame:
+        return self.state.table.read()
+
     def _fetches(self, feeds: Feeds, batch: DataFrame) -> Fetches:
         sockets = feeds.of_type("ws")
         if not sockets:
@@ -37,26 +42,17 @@ class _PayloadJob:
 class DecideScrapeStops(_PayloadJob):
     """Keeps the decision on each poll of a rotating site. A late payload may overturn an earlier decision.
 
-    Each payload is parsed once and its hosts are kept; a batch decides again the polls that it touches.
+    Each payload is parsed once, and a batch reads and writes the state of only the polls that occur in it.
     """
 
     def __init__(self, folder: Folder, tables: Tables):
         super().__init__(folder, tables)
-        poll = "feed_id bigint, poll_id bigint"
-        polled = f"{poll}, round_no int, payload_id bigint, hosts array<string>"
-        self.progress = LogTable(folder / "polled", polled, bucket_of(folder.spark, "poll_id"))
-        decision = f"{poll}, stop_reason string, stop_round int, hosts array<string>"
-        self.decisions = KeyedTable(folder / "decisions", decision, ["poll_id", "feed_id"])
+        decisions = KeyedTable(folder / "decisions", DECISION_SCHEMA, ["poll_id", "feed_id"])
+        self.state = KeyedState(folder / "polls", NEWS_SCHEMA, decide_polls, decisions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scraped = self.feeds.scraped()
-        fetches = self._fetches(scraped, batch.where(scraped.condition))
-        new = self.progress.append(valid_hosts(fetches, self.suffixes), batch_id)
-        earlier = self.progress.earlier_rows(new, "poll_id", before=batch_id)
-        self.decisions.upsert(poll_decisions(mark_stops(new.unionByName(earlier))), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.decisions.read()
+        self.state.offer(poll_news(valid_hosts(self._fetches(scraped, batch.where(scraped.condition)), self.suffixes)))
 
 
 class AnnounceNewHosts(_PayloadJob):
@@ -69,7 +65,7 @@ class AnnounceNewHosts(_PayloadJob):
         super().__init__(folder, tables)
         self.newest_release = ReleaseWatch(tables)
         sighting = "host string, first_seen timestamp, payload_id bigint, feed_id bigint"
-        self.hosts = KeyedTable(folder / "new_hosts", sighting, ["host"])
+        self.state = Earliest(folder / "new_hosts", sighting, "host", "first_seen, payload_id")
         unreadable = "payload_id bigint, feed_id bigint, fetched_at timestamp, status string, body binary"
         self.quarantine = KeyedTable(folder / "quarantine", unreadable, ["payload_id"])
 
@@ -82,10 +78,4 @@ class AnnounceNewHosts(_PayloadJob):
             "explode(hosts) AS host", "fetched_at AS first_seen", "payload_id", "feed_id"
         )
         unlisted = lookup(sightings, listed, "host", "left_anti")
-        together(
-            lambda: self.hosts.keep_best(unlisted, "min", "first_seen, payload_id", batch_id),
-            lambda: self.quarantine.upsert(harvest.quarantine(), batch_id),
-        )
-
-    def result(self) -> DataFrame:
-        return self.hosts.read()
+        together(lambda: self.state.offer(unlisted), lambda: self.quarantine.upsert(harvest.quarantine(), batch_id))

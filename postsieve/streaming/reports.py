@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from postsieve.functions.times import utc_week
-from postsieve.operators.reports import read_sections, triage
+from postsieve.operators.reports import sections_of, triage
 from postsieve.scale.joins import lookup
 from postsieve.sources.feeds import Feeds
 from postsieve.sources.releases import ReleaseWatch
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
-from postsieve.storage.tables import KeyedTable, LogTable
+from postsieve.streaming.runner import StreamJob
+from postsieve.streaming.state import BatchLog, Earliest
 
 
-class TriageReports:
+class TriageReports(StreamJob):
     """Appends the verdict on each report once, and keeps the earliest report of each domain.
 
     The two are joined on reading, so a late report that becomes a domain's first rewrites one row, however
@@ -26,17 +26,17 @@ class TriageReports:
         self.newest_release = ReleaseWatch(tables)
         self.feeds = Feeds.load(tables["feeds"])
         report = "report_id bigint, opened_at timestamp, domain string"
-        self.verdicts = LogTable(folder / "verdicts", f"{report}, verdict string", utc_week("opened_at"))
-        self.firsts = KeyedTable(folder / "first_reports", report, ["domain"])
+        self.verdicts = BatchLog(folder / "verdicts", f"{report}, verdict string")
+        self.state = Earliest(folder / "first_reports", report, "domain", "opened_at, report_id")
+
+    def admit(self, stream: DataFrame) -> DataFrame:
+        return sections_of(stream, "opened_at").dropDuplicates(["report_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.verdicts.earlier_rows(batch, "report_id", before=batch_id)
-        unseen = read_sections(batch, "opened_at").join(seen, "report_id", "left_anti")
-        triaged = triage(unseen, self.newest_release(), self.feeds)
-        new = self.verdicts.append(triaged.where("verdict != 'skipped'"), batch_id)
-        self.firsts.keep_best(new, "min", "opened_at, report_id", batch_id)
+        triaged = triage(batch, self.newest_release(), self.feeds)
+        self.state.offer(self.verdicts.append(triaged.where("verdict != 'skipped'"), batch_id))
 
     def result(self) -> DataFrame:
-        firsts = self.firsts.read().selectExpr("domain", "report_id AS first_report_id")
+        firsts = self.state.table.read().selectExpr("domain", "report_id AS first_report_id")
         tied = lookup(self.verdicts.read(), firsts, "domain")
         return tied.select("report_id", "domain", "verdict", "first_report_id")

@@ -1,12 +1,15 @@
 """Feeding a streaming job from a folder of arriving files, or from a stored table."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.sources.tables import SCHEMAS, Tables
-from postsieve.storage.folders import Folder
+from postsieve.storage.folders import Folder, releasing_steps
+from postsieve.streaming.state import ANY_AGE, KeyedState, start_query
 
 BATCH_BYTES = 64 * 2**30
 # The order in which the rows of each streamed table arrived.
@@ -20,30 +23,77 @@ ARRIVAL = {
 _PROGRESS = "progress"
 _FILE_BYTES = 2**27
 _LEAST_FILES = 3
+_AT_ONCE = {"availableNow": True}
+_PROMPTLY = {"processingTime": "100 milliseconds"}
 
 
-class StreamJob(Protocol):
+class StreamJob(ABC):
     source: str
     """The name of the table whose rows the job takes."""
     folder: Folder
     """Where the job keeps its tables and its progress. Starting with the same folder resumes it."""
+    state: KeyedState | None = None
+    """What the job's batches offer rows to, if anything."""
 
+    def admit(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches ``apply`` gets. It may keep state, such as the ids that have come before."""
+        return stream
+
+    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    @abstractmethod
     def result(self) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class Running:
+    """The queries of a started job, in the order in which rows pass them. It is used like one ``StreamingQuery``."""
+
+    queries: list[StreamingQuery]
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        try:
+            self.queries[0].awaitTermination()
+            self.processAllAvailable()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 def arriving_files(spark: SparkSession, table: str, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, in the declared schema of a table."""
-    # By default Spark ignores a file whose time is a week older than the newest, as that of a restored one may be.
-    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, **ANY_AGE).parquet(path)
 
 
-def start(job: StreamJob, stream: DataFrame, **trigger) -> StreamingQuery:
-    """Start or resume a job. By default it works off what has arrived and then ends."""
-    writer = stream.writeStream.foreachBatch(job.apply).option("checkpointLocation", (job.folder / _PROGRESS).path)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def start(job: StreamJob, stream: DataFrame, **trigger) -> Running:
+    """Start or resume a job. By default it works off what has arrived and then ends; await or stop it in any case.
+
+    On a timed trigger the job's state follows its batches on the same trigger, and else each batch waits for it.
+    """
+    trigger = trigger or _AT_ONCE
+    in_step = trigger == _AT_ONCE
+    folding = Running([job.state.start(**(_PROMPTLY if in_step else trigger))] if job.state else [])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with releasing_steps(batch.sparkSession):
+            job.apply(batch, batch_id)
+        # Waiting for a query that has failed raises its error here, and so ends the job.
+        if in_step or not all(query.isActive for query in folding.queries):
+            folding.processAllAvailable()
+
+    with ExitStack() as on_failure:
+        on_failure.callback(folding.stop)
+        reading = start_query(job.admit(stream), apply, job.folder / _PROGRESS, "append", trigger)
+        on_failure.pop_all()
+    return Running([reading, *folding.queries])
 
 
 def backfill(job: StreamJob, tables: Tables, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -13,57 +13,58 @@ from postsieve.scale.stages import pin
 from postsieve.sources.releases import Release
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
+from postsieve.streaming.runner import StreamJob
+from postsieve.streaming.state import BatchLog
 
 NewestRelease = Callable[[], Release]
 """Asked once per batch, so that a new release takes effect without a restart."""
 
+_SIGNUP = "signup_id bigint, site_id bigint, signed_up_at timestamp, host string"
 
-class SignupLog:
-    """A table that takes each ``signup_id`` once, however late it comes again.
 
-    Copies of a sign-up share its day, so a batch is checked only against the days that occur in it.
+class _SignupJob(StreamJob):
+    """Gets each ``signup_id`` once, however late it comes again, with the ``host`` of its address.
+
+    The ids lie in the state store, so a batch is checked without reading what earlier ones wrote.
     """
 
-    def __init__(self, folder: Folder, columns: str):
-        schema = f"signup_id bigint, site_id bigint, signed_up_at timestamp, {columns}"
-        self.table = LogTable(folder, schema, utc_day("signed_up_at"))
+    source = "signups"
+    _columns = ("signup_id", "site_id", "signed_up_at")
+
+    def __init__(self, folder: Folder, newest_release: NewestRelease):
+        self.folder = folder
+        self.newest_release = newest_release
 
-    def admit(self, signups: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append those of the sign-ups, made from a batch, that are new, and return them."""
-        earlier = self.table.earlier_rows(batch, "signup_id", before=batch_id)
-        return self.table.append(signups.distinct().join(earlier, "signup_id", "left_anti"), batch_id)
+    def admit(self, stream: DataFrame) -> DataFrame:
+        return with_host(stream, *self._columns).dropDuplicates(["signup_id"])
 
 
-class ScreenSignups:
+class ScreenSignups(_SignupJob):
     """Appends the verdict on each sign-up exactly once, under the release that is newest when it arrives."""
 
-    source = "signups"
-
     def __init__(self, folder: Folder, newest_release: NewestRelease):
-        self.folder = folder
-        self.newest_release = newest_release
-        self.log = SignupLog(folder / "verdicts", "host string, verdict string, released_at timestamp")
+        super().__init__(folder, newest_release)
+        self.verdicts = BatchLog(folder / "verdicts", f"{_SIGNUP}, verdict string, released_at timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.screen_new(batch, batch_id)
 
     def screen_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         release = self.newest_release()
-        screened = screen(with_host(batch, "signup_id", "site_id", "signed_up_at"), release)
-        return self.log.admit(screened.selectExpr("*", f"{release.released_at} AS released_at"), batch, batch_id)
+        screened = screen(batch, release).selectExpr("*", f"{release.released_at} AS released_at")
+        return self.verdicts.append(screened, batch_id)
 
     def result(self) -> DataFrame:
-        return self.log.table.read()
+        return self.verdicts.read()
 
 
-class CountSignupsHourly:
+class CountSignupsHourly(_SignupJob):
     """Keeps the verdicts counted per UTC hour. A late sign-up corrects its own hour."""
 
-    source = "signups"
     _COUNTED = ("throwaway", "grey", "malformed")
 
     def __init__(self, folder: Folder, newest_release: NewestRelease):
-        self.folder = folder
+        super().__init__(folder, newest_release)
         self.screening = ScreenSignups(folder, newest_release)
         schema = "hour_start timestamp, signups bigint, throwaway bigint, grey bigint, malformed bigint"
         self.hours = KeyedTable(folder / "hours", schema, ["hour_start"])
@@ -82,25 +83,25 @@ class CountSignupsHourly:
         return self.hours.read().selectExpr("*", "throwaway / signups AS throwaway_share")
 
 
-class DetectBursts:
+class DetectBursts(_SignupJob):
     """Keeps the bursts of throwaway sign-ups per client address. A late sign-up may extend or join bursts.
 
     A batch recounts only the stretch of each client's time that its sign-ups can affect.
     """
 
-    source = "signups"
+    _columns = (*_SignupJob._columns, "client_ip")
     # A run too short to be a stored burst lies wholly within this distance of a sign-up that joins it.
     _REACH = f"INTERVAL {(MIN_SIGNUPS - 1) * MAX_PAUSE_S} SECONDS"
 
     def __init__(self, folder: Folder, newest_release: NewestRelease):
-        self.folder = folder
-        self.newest_release = newest_release
-        self.log = SignupLog(folder / "throwaway_signups", "host string, client_ip string")
+        super().__init__(folder, newest_release)
+        self.log = LogTable(folder / "throwaway_signups", f"{_SIGNUP}, client_ip string", utc_day("signed_up_at"))
         self.bursts = KeyedTable(folder / "bursts", BURST_SCHEMA, ["client_ip", "started_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        traceable = with_host(batch.where("client_ip IS NOT NULL"), "signup_id", "site_id", "signed_up_at", "client_ip")
-        new = self.log.admit(throwaway_only(traceable, self.newest_release()), batch, batch_id)
+        # An empty list would let Spark skip the batch, whose ids would then never reach the state.
+        traceable = pin(batch.where("client_ip IS NOT NULL"))
+        new = self.log.append(throwaway_only(traceable, self.newest_release()), batch_id)
         reach = exprs(f"min(signed_up_at) - {self._REACH} AS since", f"max(signed_up_at) + {self._REACH} AS until")
         near_new = new.groupBy("client_ip").agg(*reach)
         affected = pin(
@@ -122,7 +123,7 @@ class DetectBursts:
         stretches = JoinSide.of(spans.groupBy("client_ip").agg(*exprs("min(since) AS since", "max(until) AS until")))
         days = f"explode(sequence(unix_date({utc_day('since')}), unix_date({utc_day('until')}))) AS day"
         midnights = stretches.table.selectExpr(days).selectExpr("timestamp_seconds(day * 86400L) AS signed_up_at")
-        recent = self.log.table.read(before=batch_id + 1, near=midnights)
+        recent = self.log.read(before=batch_id + 1, near=midnights)
         return lookup(recent, stretches, "client_ip", "inner").where("signed_up_at >= since AND signed_up_at <= until")
 
     def result(self) -> DataFrame:

@@ -514,6 +514,25 @@ class Building(Collecting):
     def list_build_from_files(self):
         return self.as_list(self.named - self.hosts_in(self.readable({"whitelist_file", "greylist_file", "sha1"})))
 
+    def plain_files(self) -> dict[str, tuple[int, bytes]]:
+        """The number of entries and the content of each exported file."""
+        verified, files = set(filter(self.takes_mail, self.built)), {}
+        claims = [(src, host) for src, host, _, copies, _ in self.source_map_publish() for _ in range(copies)]
+        strict_claims = [claim for claim in claims if claim[0] != "greylist"] + [("greylist", h) for h in self.grey]
+        for stem, added, mapped in (("domains", set(), claims), ("domains_strict", self.grey, strict_claims)):
+            hashes = {row[0] for row in self.hash_list_build()} | set(map(sha1, added)) - {None}
+            sets = {stem: self.built | added, f"{stem}_sha1": hashes}
+            sets |= {f"{stem}_mx": verified | added} if verified != self.built else {}
+            for name, values in sets.items():
+                files[f"{name}.txt"] = len(values), "\n".join(sorted(values))
+                files[f"{name}.json"] = len(values), json.dumps(sorted(values))
+            files[f"{stem}_source_map.txt"] = len(mapped), "".join(f"{src}:{host}\n" for src, host in sorted(mapped))
+        return {name: (entries, text.encode()) for name, (entries, text) in files.items()}
+
+    def plain_files_export(self):
+        for name, (entries, content) in self.plain_files().items():
+            yield name, entries, len(content), hashlib.sha256(content).hexdigest()
+
     def list_build_incremental(self):
         for host, payloads in self.payloads_by(lambda p, host: host).items():
             if host in self.built:

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -74,3 +75,16 @@ def file_text(path: Path) -> str:
     """The content of a file that was written as ordered pieces."""
     assert path.is_dir(), f"{path} was not written"
     return "".join(piece.read_text() for piece in sorted(path.glob("part-*")))
+
+
+def file_sizes(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_size for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yields a list that afterwards holds the ids of the Spark jobs that the block started."""
+    scheduler, started = spark._jsc.sc().dagScheduler(), []
+    first = scheduler.numTotalJobs()
+    yield started
+    started += range(first, scheduler.numTotalJobs())

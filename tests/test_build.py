@@ -4,7 +4,9 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from postsieve.operators import harvest
 from postsieve.plans import lists, parsing, releases
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
 from postsieve.plans.incremental import HostStore, list_build_incremental
@@ -12,7 +14,7 @@ from postsieve.sources.fetches import read_with_suffixes
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder, Versions
 from tests.support.model import Model, group, sha1
-from tests.support.rows import assert_same_rows, at, file_text, frame, local, tuples, write_tables
+from tests.support.rows import assert_same_rows, at, counting_jobs, file_text, frame, local, tuples, write_tables
 
 BODIES = {
     ("grey", "greylist"): b"grey.test\nboth.test\nunnamed.test",
@@ -95,6 +97,48 @@ def test_nothing_is_written_without_a_change_unless_quiet(spark, data, out):
     assert build_lists(spark, folder, out, BuildOptions(quiet=True)).published
 
 
+def test_only_an_old_list_whose_digest_differs_is_read(spark, data, out):
+    def spoil(name):
+        for piece in (local(Versions(Folder(spark, out)).latest().path) / name).glob("part-*"):
+            piece.write_text("Made-up damage, which fails the file's checksum if it is read.")
+
+    build_lists(spark, data(), out)
+    spoil("domains.txt")
+    one_hash_more = data(payloads=[*TABLES["payloads"], (8, 8, 4, 1, at(), 200, b"a" * 40)])
+    assert tuples(build_lists(spark, one_hash_more, out).summary) == [(2, 4, 0, 0, 0, 1, 0, True)]
+    swapped = data(payloads=[(*row[:-1], row[-1].replace(b"dead", b"daed")) for row in TABLES["payloads"]])
+    assert tuples(build_lists(spark, swapped, out).summary) == [(2, 3, 0, 1, 1, 1, 2, True)]
+    spoil("domains.txt")
+    spoil("domains_sha1.txt")
+    assert tuples(lists.list_publish_if_changed(spark, swapped, out)) == [(2, 3, 1, 0, 0, 0, 0, False)]
+
+
+def test_a_build_takes_few_jobs_however_many_files_it_writes(spark, data_folder):
+    for options in (BuildOptions(quiet=True), BuildOptions(quiet=True, add_grey=True)):
+        with counting_jobs(spark) as started:
+            build_lists(spark, data_folder("sf0.001"), options=options)
+        assert len(started) <= 20
+
+
+@pytest.mark.parametrize("source_map", [False, True])
+def test_a_build_decides_once_where_polls_stop(spark, data, monkeypatch, source_map):
+    passes, mark_stops = spark.sparkContext.accumulator(0), harvest.mark_stops
+    counted = F.udf(lambda used: passes.add(1) or used, "boolean").asNondeterministic()
+    monkeypatch.setattr(harvest, "mark_stops", lambda rows: mark_stops(rows).withColumn("used", counted("used")))
+    folder = data(feeds=[(7, "rotating", "list", None, True)], payloads=[(7, 7, 7, 1, at(), 200, b"a.test")])
+    build_lists(spark, folder, options=BuildOptions(source_map=source_map, add_grey=True))
+    assert passes.value == 1
+
+
+def test_an_export_holds_nothing_but_plain_files_and_a_rerun_replaces_them(spark, data, out):
+    odd_hash = (8, 8, 4, 1, at(), 200, b"a" * 40 + b' "\\\t\x0b\x1f\x7f ')
+    for payloads in ([*TABLES["payloads"], odd_hash], TABLES["payloads"][1:]):
+        model = Model(data(payloads=payloads))
+        assert_same_rows(lists.plain_files_export(spark, model.folder, out), model.plain_files_export())
+        found = {path.name: path.read_bytes() for path in local(out).iterdir()}
+        assert len(found) == 14 and found == {name: content for name, (_, content) in model.plain_files().items()}
+
+
 def test_a_single_feed_is_published_unchanged_and_without_mx_files_if_no_host_failed(spark, data, out):
     same = [(at(), "domains.txt", "live.test"), (at(), "domains_sha1.txt", sha1("live.test"))]
     build = build_lists(
@@ -188,6 +232,20 @@ def test_late_payloads_of_a_loaded_poll_replace_what_it_said(spark, data, out):
     assert stored["domains"] == ["a.test", "b.test", "dead.test", "framed.test", "live.test"]
 
 
+def test_the_host_store_follows_changed_patterns_removed_feeds_and_changed_rules(spark, data, out):
+    page = b"<b>wrong.test</b><i>right.test</i><i>other.zz</i>"
+    payloads = [(1, 1, 1, 1, at(), 200, page), (2, 2, 2, 1, at(), 200, b"gone.test\nother.zz")]
+    payloads.append((3, 3, 3, 1, at(), 200, b"right.test"))
+    reading = {tag: (1, "page", "html", None, None, None, [f"<{tag}>([^<]+)"]) for tag in "bi"}
+    for feeds, rules, hosts in [
+        ([reading["b"], (2, "list", "list"), (3, "allow", "whitelist")], ["test"], ["gone.test", "wrong.test"]),
+        ([reading["i"]], ["test"], ["right.test"]),
+        ([reading["i"]], ["zz"], ["other.zz"]),
+    ]:
+        folder = data(feeds=feeds, payloads=payloads, suffix_rules=enumerate(rules))
+        assert_same_rows(list_build_incremental(spark, folder, out), [(host, at(), at(), 1) for host in hosts])
+
+
 def test_a_long_page_under_a_repeated_group_is_read_whole(spark, data, out):
     hosts = [f"h{n}.test" for n in range(2000)]
     page = "<ul>" + "".join(f"<li>@{host}</li>{' ' * 500}\n" for host in hosts) + "</ul>"
@@ -222,20 +280,28 @@ def test_plain_files_serve_as_the_last_release_under_any_stem(spark, data, out,
     assert not build_lists(spark, data(), str(tmp_path / "elsewhere"), options).published
 
 
-def test_the_archive_goes_by_content_and_completes_a_release_that_was_cut_short(spark, data, out):
-    def stored():
-        return tuples(Tables(spark, out)["published_lines"])
-
-    half = frame("published_lines", [(at(4), "domains.txt", "dead.test")])
-    half.write.parquet(Tables(spark, out).path("published_lines"))
-    first = tuples(releases.release_archive(spark, data(), out))
-    assert_same_rows(stored(), tuples(releases.release_archive(spark, data())))
+def test_the_archive_completes_a_release_that_was_cut_short_from_its_own_files(spark, data, out, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        mark = Folder.mark
+        patch.setattr(releases, "pin", lambda lines: lines.limit(3))
+        patch.setattr(Folder, "mark", lambda folder, *note: 1 / 0 if folder.name == "archived" else mark(folder, *note))
+        releases.release_archive(spark, data(), out)
 
     late = data(payloads=[*TABLES["payloads"], (7, 7, 2, 1, at(1), 200, b"late.test")])
     with pytest.raises(ValueError, match="already has a release"):
         releases.release_archive(spark, late, out, released_at=at(4))
     releases.release_archive(spark, late, out)
-    assert_same_rows(stored(), first + tuples(releases.release_archive(spark, late, released_at=at(4, microseconds=1))))
+    first = tuples(releases.release_archive(spark, data()))
+    second = tuples(releases.release_archive(spark, late, released_at=at(4, microseconds=1)))
+    assert_same_rows(Tables(spark, out)["published_lines"], first + second)
+
+
+def test_a_release_that_the_archive_did_not_begin_is_never_altered(spark, data, out):
+    foreign = [(at(0), "domains.txt", "dead.test")]
+    frame("published_lines", foreign).write.parquet(Tables(spark, out).path("published_lines"))
+    added = tuples(releases.release_archive(spark, data(), out))
+    assert (at(4), "domains.txt", "dead.test") in added
+    assert_same_rows(Tables(spark, out)["published_lines"], foreign + added)
 
 
 def test_an_archived_release_holds_its_files_once_and_passes_the_audit(spark, data, out):

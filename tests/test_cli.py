@@ -5,7 +5,7 @@ import pytest
 
 from postsieve.cli import jobs, main
 from postsieve.storage.tables import current_path, load_table
-from tests.support.rows import at, file_text, local, write_tables
+from tests.support.rows import at, local, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -59,5 +59,14 @@ def test_a_catalogue_document_is_edited(spark, tmp_path):
     (tmp_path / "services.json").write_text('{"Post": {"hosts": ["b.test"], "since": 1999}}')
     folders = ["--data", str(tmp_path / "services.json"), "--out", str(tmp_path / "out")]
     assert main(["edit", "Post", "--host", "a.test", *folders]) == 0
-    saved = file_text(local(current_path(spark, tmp_path / "out")) / "catalogue.json")
+    saved = (local(current_path(spark, tmp_path / "out")) / "catalogue.json").read_text()
     assert json.loads(saved) == {"Post": {"hosts": ["a.test", "b.test"], "since": 1999}}
+
+
+def test_an_edit_in_place_tells_the_error_that_it_brings_in(tmp_path, capsys):
+    document = tmp_path / "services.json"
+    document.write_text('{"Post": {"hosts": ["a.test", "old fault"]}}')
+    assert main(["edit", "Other", "--host", "a.test", "--data", str(document)]) == 1
+    shown = capsys.readouterr().out
+    assert "duplicate" in shown and "old fault" not in shown
+    assert json.loads(document.read_text())["Other"] == {"hosts": ["a.test"]}

@@ -3,12 +3,14 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from postsieve.scale.ordering import number_rows
-from postsieve.storage.folders import Folder, Versions, shared_folder
+from postsieve.plans.file_sets import FileSet
+from postsieve.scale.stages import together, write_out
+from postsieve.storage.folders import Folder, Versions, releasing_steps, shared_folder
 from postsieve.storage.tables import DailyTable, KeyedTable, LogTable, load_table, save_table
-from postsieve.storage.text_files import read_lines, write_json_array, write_json_object, write_lines
-from tests.support.rows import assert_same_rows, at, file_text, frame
+from postsieve.storage.text_files import Layout, read_lines, write_file
+from tests.support.rows import assert_same_rows, at, file_sizes, file_text, frame, local
 
 PAIRS = "key string, value int"
 
@@ -66,6 +68,16 @@ def test_upserts_and_deletes_survive_the_merging_of_pieces(folder):
     assert_same_rows(table.read(before=2, matching=frame("key string", zip("aab"))), [("b", 1)])
 
 
+def test_small_upserts_leave_a_large_piece_alone_and_their_deletes_stand(folder):
+    table, rows = KeyedTable(folder, PAIRS, ["key"], max_pieces=3, buckets=1), [(str(n), n) for n in range(20_000)]
+    table.upsert(frame(PAIRS, rows))
+    (large,) = table.read().inputFiles()
+    for n in range(5):
+        table.upsert(frame(f"{PAIRS}, deleted boolean", [(str(n), None, True), ("7", -n, False)]))
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read(), (dict(rows[5:]) | {"7": -4}).items())
+
+
 def test_a_keyed_read_opens_only_the_buckets_of_its_keys_whoever_wrote_them(folder):
     KeyedTable(folder, PAIRS, ["key"], buckets=20).upsert(frame(PAIRS, [(str(n), n) for n in range(200)]))
     table = KeyedTable(folder, PAIRS, ["key"], buckets=3)
@@ -93,11 +105,37 @@ def test_a_write_replaces_only_its_days(folder):
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_pieces_join_up_to_one_ordered_file(spark, tmp_path, settings, count):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    words, out = sorted(f'{n}"\\é' for n in range(count)), Folder(spark, str(tmp_path))
-    ordered = number_rows(frame("word string", zip(reversed(words))), "word")
-    write_lines(ordered, "word", out / "lines")
-    write_json_array(ordered, "word", out / "array")
-    write_json_object(ordered, "word", "position", out / "object")
-    assert file_text(tmp_path / "lines").splitlines() == json.loads(file_text(tmp_path / "array")) == words
-    assert json.loads(file_text(tmp_path / "object")) == {word: n for n, word in enumerate(words, 1)}
-    assert_same_rows(read_lines(out / "lines").union(read_lines(out / "absent")), zip(words))
+    # Made-up words with every kind of character that JSON escapes.
+    words, out = sorted(f'{n}"\\u001F\t\x1f\0é' for n in range(count)), Folder(spark, str(tmp_path))
+    lists = {"odd name=1%": words, "others": ["a", "b"]}
+    files = FileSet.sort({name: frame("value string", zip(reversed(values))) for name, values in lists.items()})
+    files.write(out / "pieces")
+    files.export(out / "plain")
+    for name, values in lists.items():
+        text, array = (file_text(tmp_path / "pieces" / f"{name}.{ending}") for ending in ("txt", "json"))
+        assert text.split("\n")[:-1] == json.loads(array) == values
+        assert (tmp_path / "plain" / f"{name}.txt").read_text() == "\n".join(values)
+        assert (tmp_path / "plain" / f"{name}.json").read_text() == json.dumps(values, ensure_ascii=False)
+        assert_same_rows(read_lines(out / "pieces" / f"{name}.txt").union(read_lines(out / "absent")), zip(values))
+    assert len(list((tmp_path / "plain").iterdir())) == len(list((tmp_path / "pieces").iterdir())) == 4
+
+
+def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path, layout = tmp_path / "numbers", Layout("<", "|", ">")
+    path.write_text("old")
+    path.chmod(0o640)
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id = 8, raise_error('made-up fault'), string(id))")
+    with pytest.raises(SparkRuntimeException, match="made-up fault"):
+        write_file(failing, Folder(spark, str(path)), layout)
+    with path.open() as reader:
+        write_file(spark.range(4, numPartitions=9).selectExpr("string(id)"), Folder(spark, str(path)), layout)
+        assert reader.read() == "old"
+    assert (path.read_text(), path.stat().st_mode & 0o777, list(tmp_path.iterdir())) == ("<0|1|2|3>", 0o640, [path])
+
+
+def test_the_steps_of_a_block_are_released_and_no_others(spark):
+    kept = write_out(spark.range(3), "kept")
+    before = file_sizes(local(Folder.shared(spark).path))
+    with releasing_steps(spark):
+        assert together(lambda: write_out(spark.range(5), "step").count()) == [5]
+    assert file_sizes(local(Folder.shared(spark).path)) == before and kept.count() == 3

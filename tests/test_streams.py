@@ -8,20 +8,23 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
+from postsieve.operators.scrape import mark_stops, poll_decisions
 from postsieve.sources.releases import Release, ReleaseWatch
 from postsieve.sources.tables import Tables
-from postsieve.storage.folders import Folder, Versions
+from postsieve.storage.folders import Folder
+from postsieve.storage.tables import KeyedTable
 from postsieve.streaming.catalogue import EditCatalogue
 from postsieve.streaming.dns import TrackMxVerdicts
 from postsieve.streaming.feeds import AnnounceNewHosts, DecideScrapeStops
+from postsieve.streaming.polls import DECISION_SCHEMA, NEWS_SCHEMA, decide_polls, poll_news
 from postsieve.streaming.reports import TriageReports
 from postsieve.streaming.runner import arriving_files, backfill, start
 from postsieve.streaming.signups import CountSignupsHourly, DetectBursts, ScreenSignups
+from postsieve.streaming.state import STATE_SETTINGS, Earliest, KeyedState
 from tests.support import awkward
 from tests.support.model import Model
-from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples, write_tables
+from tests.support.rows import arrow_table, assert_same_rows, at, file_sizes, frame, local, tuples, write_tables
 
 
 def on_signups(job):
@@ -130,22 +133,37 @@ def listing(*hosts):
 
 
 def signups_at(*minutes):
-    return frame("signups", [(n, 1, None, at(minutes=n), at(), "u@a.test", "client") for n in minutes])
+    return [(n, 1, None, at(minutes=n), at(), "u@a.test", "client") for n in minutes]
+
+
+def fold_in(state, query, rows) -> dict:
+    """Offer rows to a running fold, and return what its state store did for them."""
+    done = {progress["batchId"] for progress in query.recentProgress if progress["numInputRows"]}
+    state.offer(rows)
+    query.processAllAvailable()
+    batches = [batch for batch in query.recentProgress if batch["numInputRows"] and batch["batchId"] not in done]
+    stores = [batch["stateOperators"][0] for batch in batches]
+    return {
+        "keys": stores[-1]["numRowsTotal"],
+        "updated": sum(store["numRowsUpdated"] for store in stores),
+        "read": sum(store["customMetrics"]["rocksdbTotalBytesRead"] for store in stores),
+        "scanned": sum(store["customMetrics"]["rocksdbTotalBytesReadThroughIterator"] for store in stores),
+    }
 
 
 def test_each_batch_is_screened_with_the_newest_release(spark, tmp_path):
     data = write_tables(tmp_path / "data", published_lines=[(at(0), "domains.txt", "other.test")])
     job = ScreenSignups(Folder(spark, str(tmp_path / "job")), ReleaseWatch(Tables(spark, data)))
-    job.apply(signups_at(1), 0)
+    deliver(job, tmp_path / "inbox", signups_at(1))
     write_tables(tmp_path / "data", published_lines=[(at(7), "domains.txt", "a.test")])
-    job.apply(signups_at(1, 2), 1)
+    deliver(job, tmp_path / "inbox", signups_at(1, 2))
     verdicts = job.result().select("signup_id", "verdict", "released_at")
     assert_same_rows(verdicts, [(1, "unlisted", at(0)), (2, "throwaway", at(7))])
 
 
 def test_batches_are_bounded_by_bytes_and_leave_no_row_out(spark, tmp_path):
     for n in range(6):
-        signups_at(n).write.parquet(str(tmp_path / "signups.parquet"), "append")
+        frame("signups", signups_at(n)).write.parquet(str(tmp_path / "signups.parquet"), "append")
     one_file = max(file.stat().st_size for file in tmp_path.glob("signups.parquet/part-*"))
     job, sizes = ScreenSignups(Folder(spark, str(tmp_path / "job")), listing), []
     job.apply = lambda batch, batch_id: sizes.append(batch.count())
@@ -153,33 +171,90 @@ def test_batches_are_bounded_by_bytes_and_leave_no_row_out(spark, tmp_path):
     assert sizes == [2, 2, 2]
 
 
-def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
-    release, read, parquet = listing("a.test"), [], DataFrameReader.parquet
-    job = ScreenSignups(Folder(spark, str(tmp_path)), lambda: release)
-    job.log.table.max_pieces = 4
-
-    def measured_parquet(reader, *paths):
-        read[-1] += [Folder(spark, path).size() for path in paths]
-        return parquet(reader, *paths)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(DataFrameReader, "parquet", measured_parquet)
-        patch.setattr(Versions, "_listed", lambda versions: pytest.fail("A batch listed all versions."))
-        # Ten batches a day, each of which also repeats a sign-up of the one before.
-        for batch_id in range(40):
-            read.append([])
-            job.apply(signups_at(*range(144 * batch_id, 144 * batch_id + 145, 4)), batch_id)
-    for cost in (len, sum):
-        assert max(map(cost, read[30:])) <= 1.05 * max(map(cost, read[10:20]))
-    assert max(map(len, read)) <= 2 * (job.log.table.max_pieces + 1)
-    assert_same_rows(job.result().select("signup_id"), zip(range(0, 144 * 40 + 1, 4)))
+def test_a_hundred_batches_of_one_day_write_each_verdict_once_and_never_again(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 1})
+    release, inbox, sizes = listing("a.test"), tmp_path / "inbox", []
+    job = ScreenSignups(Folder(spark, str(tmp_path / "job")), lambda: release)
+    inbox.mkdir()
+    for batches in (range(10), range(10, 100)):
+        for batch in batches:
+            # Each batch also repeats a sign-up of the one before, and the very first.
+            ids = [0, *range(1000 * batch, 1000 * batch + 1001)]
+            rows = [(n, n % 50, None, at(seconds=n / 2), at(), f"u@h{n % 700}.test") for n in ids]
+            pq.write_table(arrow_table("signups", rows), inbox / f"{batch}.parquet")
+        start(job, arriving_files(spark, "signups", str(inbox), batch_bytes=1)).awaitTermination()
+        sizes.append(file_sizes(tmp_path / "job" / "verdicts"))
+    assert sizes[0].items() < sizes[1].items() and len(list(tmp_path.glob("job/verdicts/*"))) == 100
+    assert sum(file_sizes(tmp_path / "job").values()) <= 3 * sum(sizes[1].values())
+    assert sorted(pq.read_table(tmp_path / "job" / "verdicts")["signup_id"].to_pylist()) == list(range(100_001))
+
+
+def test_a_batch_reads_as_little_state_when_the_state_has_grown_twenty_fold(spark, tmp_path):
+    def hosts(first, last, step, seen):
+        return spark.range(first, last, step).selectExpr("format_string('h%07d.test', id) AS host", f"{seen} AS seen")
+
+    state, costs = Earliest(Folder(spark, str(tmp_path)), "host string, seen int", "host", "seen"), []
+    query = state.start(processingTime="0 seconds")
+    try:
+        for first, last, late in ((0, 10_000, 3), (10_000, 200_000, 4)):
+            fold_in(state, query, hosts(first, last, 1, seen=5))
+            stored = state.table.folder.size()
+            cost = fold_in(state, query, hosts(0, last, last // 1000, late))
+            costs.append(cost | {"written": state.table.folder.size() - stored})
+    finally:
+        query.stop()
+    small, large = costs
+    assert (small["keys"], large["keys"], large["updated"], large["scanned"]) == (10_000, 200_000, 1000, 0)
+    assert 0 < large["read"] <= small["read"] and large["written"] <= 1.2 * small["written"]
+    assert_same_rows(state.table.read().groupBy("seen").count(), [(3, 1000), (4, 950), (5, 198_050)])
+    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
+
+
+def test_a_batch_touches_only_its_polls_and_late_rounds_end_as_in_one_run(spark, tmp_path):
+    chance = random.Random(1)
+    schema = "feed_id bigint, poll_id bigint, round_no int, payload_id bigint, hosts array<string>"
+    rows = [
+        (n % 2, 2**62 + n % 150, chance.randrange(12), n, chance.choices("abcde", k=chance.choice([0] + [1, 2] * 12)))
+        for n in range(2000)
+    ]
+    last = [row for row in rows[:900] if row[1] < 2**62 + 10]
+    others, folder = [row for row in rows if row not in last], Folder(spark, str(tmp_path))
+    state = KeyedState(folder, NEWS_SCHEMA, decide_polls, KeyedTable(folder / "table", DECISION_SCHEMA, ["poll_id"]))
+    for batch in (others[1000:], others[:1200], last):
+        query = state.start(processingTime="0 seconds")
+        try:
+            cost = fold_in(state, query, poll_news(frame(schema, batch)).coalesce(1))
+        finally:
+            query.stop()
+    assert (cost["keys"], cost["updated"], cost["scanned"]) == (150, 10, 0)
+    expected = tuples(poll_decisions(mark_stops(frame(schema, rows))))
+    assert {row[2] for row in expected} == {"no_hosts", "converged", "open"}
+    assert_same_rows(state.table.read(), expected)
+
+
+def test_a_job_on_a_timer_takes_in_files_as_they_come_and_leaves_no_steps_behind(spark, tmp_path):
+    data = write_tables(tmp_path / "data", feeds=[(1, "list", "list")], suffix_rules=[(1, "test")])
+    job, inbox = AnnounceNewHosts(Folder(spark, str(tmp_path / "job")), Tables(spark, data)), tmp_path / "inbox"
+    inbox.mkdir()
+    steps = file_sizes(local(Folder.shared(spark).path))
+    running = start(job, arriving_files(spark, "payloads", str(inbox)), processingTime="200 milliseconds")
+    try:
+        for day in (5, 2):
+            frame("payloads", [(day, day, 1, 1, at(day), 200, b"a.test")]).write.parquet(str(inbox), "append")
+            running.processAllAvailable()
+            assert tuples(job.result()) == [("a.test", at(day), day, 1)]
+    finally:
+        running.stop()
+    assert not any(query.isActive for query in running.queries)
+    assert file_sizes(local(Folder.shared(spark).path)) == steps
 
 
 def test_late_signups_join_bursts_and_short_runs(spark, tmp_path):
     job = DetectBursts(Folder(spark, str(tmp_path)), partial(listing, "a.test"))
-    job.apply(signups_at(-50, -40, -30, -20, *range(0, 100, 10), *range(110, 200, 10), *range(900, 905)), 0)
+    early = signups_at(-50, -40, -30, -20, *range(0, 100, 10), *range(110, 200, 10), *range(900, 905))
+    deliver(job, tmp_path / "inbox", early)
     assert job.result().count() == 3
-    job.apply(signups_at(-10, 100), 1)
+    deliver(job, tmp_path / "inbox", signups_at(-10, 100))
     bursts = job.result().select("started_at", "ended_at", "signups")
     assert_same_rows(bursts, [(at(minutes=-50), at(minutes=190), 25), (at(minutes=900), at(minutes=904), 5)])
 
