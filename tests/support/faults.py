@@ -5,6 +5,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.storage.folders import shared_folder
+
 
 def lose_shuffle_output(rows: DataFrame) -> DataFrame:
     """Run all but the last stage of a plan, then drop the shuffle files that this stage is about to fetch."""
@@ -21,12 +23,15 @@ def lose_shuffle_output(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession):
-    """Lose shuffle output ahead of every checkpoint. Yields a list that afterwards holds the stages run again."""
+    """Lose shuffle output ahead of every checkpoint and write. Yields a list that then holds the stages run again."""
     context, retried = spark._jsc.sc(), []
     frame_class = type(spark.range(0))
-    checkpoint, first_stage = frame_class.checkpoint, context.dagScheduler().nextStageId()
+    checkpoint, write, first_stage = frame_class.checkpoint, frame_class.write, context.dagScheduler().nextStageId()
+    shared_folder(spark)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(lose_shuffle_output(rows)))
+        # A writer plans anew and would shuffle anew, so it takes the rows from the plan that has lost its files.
+        patch.setattr(frame_class, "write", property(lambda rows: write.fget(rows.checkpoint())))
         yield retried
     context.listenerBus().waitUntilEmpty()
     stage_ids = range(first_stage, context.dagScheduler().nextStageId())
