@@ -86,7 +86,7 @@ class HostStore:
         gone = self.loaded_polls.read().where(f"NOT {fetches.feeds.known().condition}")
         if not gone.isEmpty():
             nothing = Harvest.of(Fetches(fetches.feeds, fetches.payloads.limit(0)), suffixes)
-            self._merge(nothing, pin(gone.selectExpr("*", "digest AS loaded_digest", "true AS deleted")))
+            self._merge(nothing, pin(gone.selectExpr(*POLL, "digest", "digest AS loaded_digest", "true AS deleted")))
 
     def _pending(self, fetches: Fetches, suffixes: Suffixes) -> DataFrame:
         """The polls whose ``digest`` is not the recorded one. Only a socket's body, made of frames, can change."""
