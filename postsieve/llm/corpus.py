@@ -9,9 +9,12 @@ Unless an operator says otherwise:
 - An empty table gives an empty result with the usual columns.
 """
 
-from contextlib import ExitStack
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.id_filter import probably_among
@@ -19,12 +22,15 @@ from postsieve.scale.joins import JoinSide, lookup
 from postsieve.storage.folders import Folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
-_STEP_SETTINGS = {
+# Build the session with these. One that leaves them unset borrows them while any step runs.
+STEP_SETTINGS = {
     # A job then needs the local disk of its largest step, and not that of all its steps.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The JVM and Python each hold several copies of a batch, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = Lock()
 
 
 def words(text: str) -> str:
@@ -74,11 +80,31 @@ def with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write a step's result to the shared folder and read it back, so that a lost executor costs only its tasks."""
+    return stored_in(rows, Folder.for_job(rows.sparkSession, name))
+
+
+def stored_in(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Like ``stored``, into a new folder that was chosen beforehand."""
     spark = rows.sparkSession
-    folder = Folder.for_job(spark, name)
-    with ExitStack() as afterwards:
-        for setting, value in _STEP_SETTINGS.items():
-            afterwards.callback(spark.conf.set, setting, spark.conf.get(setting))
-            spark.conf.set(setting, value)
+    with _step_settings(spark):
         rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """A setting that the session has made stands. Any other is unset again by the last of the steps that overlap."""
+    with _lending:
+        borrowed = [name for name in STEP_SETTINGS if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            spark.conf.set(name, STEP_SETTINGS[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

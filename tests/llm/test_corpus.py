@@ -1,8 +1,9 @@
 import re
+from contextlib import ExitStack
 
 import pytest
 
-from postsieve.llm import id_filter
+from postsieve.llm import corpus, id_filter
 from postsieve.llm.corpus import one_row_per_id, with_copies
 
 
@@ -33,3 +34,13 @@ def test_the_rows_of_a_hot_id_are_thinned_out_before_they_meet(spark, settings):
     found = one_row_per_id(spark.range(3000).selectExpr("if(id < 1000, 0, id) AS doc_id", "string(id) AS text"))
     assert re.search(r"WindowGroupLimit .*, Partial", found._jdf.queryExecution().executedPlan().toString())
     assert sorted(found.collect()) == [(0, "999"), *((n, str(n)) for n in range(1000, 3000))]
+
+
+def test_overlapping_steps_leave_the_session_as_it_was_and_its_own_settings_stand(spark, settings):
+    cleanup, batch_bytes = corpus.STEP_SETTINGS
+    settings({batch_bytes: "1m"})
+    with ExitStack() as second_step:
+        with corpus._step_settings(spark):
+            second_step.enter_context(corpus._step_settings(spark))
+        assert [spark.conf.get(name) for name in corpus.STEP_SETTINGS] == ["true", "1m"]
+    assert (spark.conf.get(cleanup, None), spark.conf.get(batch_bytes)) == (None, "1m")
