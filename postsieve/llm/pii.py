@@ -41,14 +41,15 @@ FORMATS = {
 KINDS = tuple(FORMATS)
 
 # What could be an identifier: seven or more digits in groups, or a name with a digit, "@", "_" or "(at)" in it.
-_GROUPED_DIGITS = r"[+(]{0,2}+[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![A-Za-z@_])"
+# A run of groups ends before one that goes on as a name, such as "5kg". It never fails there, so it is read once.
+_GROUP = r"[0-9]++(?:[.-]{1,2}+[0-9]++)*+(?![A-Za-z@_])"
+_GROUPED_DIGITS = r"[+(]{0,2}+(?=[0-9](?:[ ()./-]{0,2}[0-9]){6})" + _GROUP + r"(?:[ ()./-]{1,2}+" + _GROUP + ")*+"
 _NAME = (
     r"(?=[A-Za-z.%+-]*+(?:[0-9@_]|[(\[]at[)\]]))"
     r"@?[A-Za-z0-9]++(?:(?:[._%+@-]++|[(\[](?:at|dot)[)\]])[A-Za-z0-9]++)*+"
 )
-_CANDIDATE = (rf"(?<![\p{{L}}0-9._%+@-])(?:{_GROUPED_DIGITS}|{_NAME})", "length(value) >= 6")
+_CANDIDATE = rf"(?<![\p{{L}}0-9._%+@-])(?:{_GROUPED_DIGITS}|{_NAME})"
 _ANY_HINT = r"[0-9@_(\[]"
-_CONTEXT_CHARS = 64
 # A pattern's precision is taken at the lower end of its 95 % Wilson interval, so a few lucky hits prove nothing.
 _Z = 1.96
 
@@ -63,17 +64,19 @@ class Findings:
 
 
 def find_personal_data(
-    docs: DataFrame, rounds: int = 3, min_precision: float = 0.55, known: DataFrame | None = None
+    docs: DataFrame, rounds: int = 3, min_precision: float = 0.55, known: DataFrame | None = None, min_chars: int = 6
 ) -> Findings:
     """Find identifiers by format, then run up to ``rounds`` rounds of learning patterns and values from each other.
 
     ``known`` has further seeds as ``value`` and ``kind``; rows with a null are ignored. They are found where they look
-    like an identifier, with six or more characters and a digit, "@" or "_" among them, and no format claims the place.
+    like an identifier, with a digit, "@" or "_" in them, and no format claims the place. A value that is not known
+    needs ``min_chars`` characters, which keeps years and amounts from being taken for identifiers.
     """
     if rounds < 1:
         raise ValueError("At least one round is needed.")
     corpus = texts(docs)
-    mentions = stored(_with_known_kinds(_mentions(corpus), known), "mentions")
+    mentions = _mentions(corpus, min_chars) if known is None else _with_known_kinds(_mentions(corpus, 1), known)
+    mentions = stored(mentions.where(f"kind IS NOT NULL OR length(value) >= {min_chars}"), "mentions")
     learned, patterns = _bootstrap(mentions, rounds, min_precision)
     by_format = mentions.where("kind IS NOT NULL").selectExpr("*", "false AS learned", "1D AS confidence")
     by_context = lookup(mentions.where("kind IS NULL").drop("kind"), learned, "value", "inner")
@@ -103,10 +106,10 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
     return laid_out.selectExpr("doc_id", f"if(gaps IS NULL, text, {redacted}) AS text")
 
 
-def _mentions(corpus: DataFrame) -> DataFrame:
+def _mentions(corpus: DataFrame, min_chars: int) -> DataFrame:
     """Each match of a format with its ``kind``, and each candidate clear of them without, with their ``patterns``."""
     searches = [_matches(literal(kind), *rule) for kind, rule in FORMATS.items()]
-    searches.append(_matches("string(NULL)", *_CANDIDATE))
+    searches.append(_matches("string(NULL)", _CANDIDATE, f"length(value) >= {min_chars}"))
     in_order = "PARTITION BY doc_id ORDER BY start"
     overlaps = (
         f"max(if(kind IS NULL, NULL, end)) OVER ({in_order}) > start "
@@ -121,31 +124,29 @@ def _mentions(corpus: DataFrame) -> DataFrame:
         .selectExpr("*", "end - length(value) AS start")
         .selectExpr("*", f"coalesce({overlaps}, false) AS overlaps")
         .where("kind IS NOT NULL OR NOT overlaps")
-        .selectExpr("doc_id", "kind", "start", "end", "value", f"{_patterns('before', 'after')} AS patterns")
+        .select("doc_id", "kind", "start", "end", "value", "patterns")
     )
 
 
-def _with_known_kinds(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
-    if known is None:
-        return mentions
+def _with_known_kinds(mentions: DataFrame, known: DataFrame) -> DataFrame:
     kinds = known.groupBy("value").agg(F.max("kind").alias("known_kind"))
     return lookup(mentions, kinds, "value").withColumn("kind", F.coalesce("kind", "known_kind")).drop("known_kind")
 
 
 def _matches(kind: str, pattern: str, valid: str) -> str:
     """The matches of a pattern in ``text``. The gaps between them give their places and their contexts."""
-    match = (
-        f"named_struct('kind', {kind}, 'number', n, 'value', value, 'valid', {valid}, "
-        "'advance', length(gaps[n]) + length(value), "
-        f"'before', substring(gaps[n], -{_CONTEXT_CHARS}), 'after', substring(gaps[n + 1], 1, {_CONTEXT_CHARS}))"
+    fields = (
+        f"'kind', {kind}, 'number', n, 'value', value, 'valid', valid, 'advance', length(gaps[n]) + length(value), "
+        f"'patterns', if(valid, {_patterns('gaps[n]', 'gaps[n + 1]')}, NULL)"
     )
+    match = let("valid", valid, f"named_struct({fields})")
     gaps = f"if(size(found) = 0, NULL, split(text, {literal(pattern)}))"
     described = let("gaps", gaps, f"transform(found, (value, n) -> {match})")
     return let("found", f"regexp_extract_all(text, {literal(pattern)}, 0)", described)
 
 
 def _patterns(before: str, after: str) -> str:
-    """The lexical patterns of one mention: up to three words before it, two after it, and one on each side."""
+    """The lexical patterns of one mention: up to three whole words before it, two after it, and one on each side."""
     shapes = (
         "get(prior, 0) || ' _'",
         "get(prior, 1) || ' ' || get(prior, 0) || ' _'",
@@ -153,7 +154,9 @@ def _patterns(before: str, after: str) -> str:
         "get(prior, 0) || ' _ ' || get(later, 0)",
         "'_ ' || get(later, 0) || ' ' || get(later, 1)",
     )
-    prior, later = (rf"regexp_extract_all(lower({side}), r'\p{{L}}+', 0)" for side in (before, after))
+    first_words = r"r'\A(?:\P{L}*+\p{L}++){0,3}+', 0"
+    nearest = f"reverse(regexp_extract(reverse({before}), {first_words}))", f"regexp_extract({after}, {first_words})"
+    prior, later = (rf"regexp_extract_all(lower({side}), r'\p{{L}}+', 0)" for side in nearest)
     return let("prior", f"reverse({prior})", let("later", later, f"array_compact(array({', '.join(shapes)}))"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from postsieve.llm.pii import KINDS, find_personal_data, redact
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose
@@ -52,6 +53,25 @@ def test_very_long_runs_cost_neither_stack_nor_quadratic_time(spark):
     assert spans_of(found[9], learned=False) == [("email", 0, 300_003)]
 
 
+def test_long_tables_of_numbers_that_end_in_a_unit_are_read_once(spark):
+    runs = [f"1{separator}" * 500_000 + "5kg" for separator in " /()"]
+    started = time.monotonic()
+    found = find_personal_data(frame(spark, [(n, f"{run} me@here.example") for n, run in enumerate(runs)]), rounds=1)
+    assert [spans_of(row, learned=False) for row in found.spans.collect()] == [[("email", 1_000_004, 1_000_019)]] * 4
+    assert time.monotonic() - started < 120
+
+
+def test_cues_are_whole_words_however_far_away_and_known_values_may_be_short(spark):
+    cue, padding = "direct" + "dialling" * 10, " " * 100
+    phrases = [f"{cue}{padding}+1 202 555 01{n:02d}" for n in range(30)]
+    phrases += [f"{cue}{padding}(303) 555-0200 24h", f"in{cue}{padding}(303) 555-0201", "badge k7x9q or k7x9z"]
+    known = spark.createDataFrame([("k7x9q", "badge")], "value string, kind string")
+    found = by_id(find_personal_data(frame(spark, list(enumerate(phrases))), rounds=1, known=known).spans)
+    assert [phrases[30][start:end] for _, start, end in spans_of(found[30], learned=True)] == ["(303) 555-0200"]
+    assert found[31].spans == []
+    assert [span[:3] for span in found[32].spans] == [("badge", 6, 11)]
+
+
 def test_contexts_of_seeds_lead_to_unseen_identifiers_round_by_round(spark):
     seeds = [f"call me on +1 202 555 01{n:02d}" for n in range(60)] + [f"write to u{n}@mail.example" for n in range(30)]
     first = [f"call me on (303) 555-02{n:02d}" for n in range(15)] + ["write to ada(at)mail(dot)example"]
