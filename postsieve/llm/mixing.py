@@ -5,8 +5,9 @@ a sampling rate, such that the expected tokens of each domain, the sum of rate x
 Tokens are words. Everything runs on built-in functions.
 
 A document without words has equal posteriors and the rate 0. Labels that are null, name no target or lead to no
-document with words are ignored. A domain without any example is left out, and the other weights are scaled up; if
-no domain has one, all posteriors are equal. Other odd rows are read as ``corpus`` says.
+document with words are ignored. A domain without any example is left out, and the other weights are scaled up. If no
+domain with a weight has one, nothing tells wanted text from other text: all posteriors and all rates are equal, and
+by default the corpus stays whole. Both cases are logged. Other odd rows are read as ``corpus`` says.
 """
 
 import logging
@@ -17,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.sql import exprs, string_array
+from postsieve.functions.sql import exprs, literal, one_of, string_array
 from postsieve.llm.corpus import stored, texts, with_copies, words
 
 log = logging.getLogger(__name__)
@@ -61,11 +62,19 @@ def fit_mixture(
     if not weights or min(weights.values()) < 0 or not sum(weights.values()) or max_rate <= 0:
         raise ValueError("Weights must not be negative or all zero, and max_rate must be positive.")
     corpus = texts(docs)
-    domains, word_weights = _train(corpus, labels, list(weights), examples_per_domain)
+    counts = _count_words(corpus, labels, list(weights), examples_per_domain)
+    sizes = dict(counts.groupBy("domain").sum("count").collect())
+    if unseen := [domain for domain, weight in weights.items() if weight and domain not in sizes]:
+        log.warning("No labelled document shows the domains %s, so their weights are ignored.", ", ".join(unseen))
+    if not any(weights[domain] for domain in sizes):
+        log.warning("No domain with a weight is left, so all documents get the same rate.")
+        counts, sizes, weights = counts.limit(0), dict.fromkeys(weights, 1), dict.fromkeys(weights, 1)
+    domains = [domain for domain in weights if domain in sizes]
+    word_weights = _word_weights(counts, {domain: sizes[domain] for domain in domains})
     members = stored(_posteriors(corpus, word_weights, len(domains)), "posteriors")
     supply = _domain_totals(members.withColumn("rate", F.lit(1.0)), len(domains))
     shares = np.array([weights[domain] for domain in domains], float)
-    shares /= shares.sum() or 1
+    shares /= shares.sum()
     if tokens is None:
         tokens = min([supply.sum(), *(max_rate * supply[shares > 0] / shares[shares > 0])])
     fitted, expected = _fit_rates(members, supply, tokens * shares, max_rate, tolerance, max_steps)
@@ -92,22 +101,25 @@ def _buckets(docs: DataFrame, keep: str) -> DataFrame:
     )
 
 
-def _train(corpus: DataFrame, labels: DataFrame, wanted: list[str], per_domain: int) -> tuple[list[str], DataFrame]:
-    """Multinomial naive Bayes: the domains that it knows, and per ``bucket`` its log-likelihood ratios ``w0``..."""
-    place = f"int(array_position({string_array(wanted)}, string(domain))) - 1 AS domain"
-    known = labels.selectExpr("doc_id", place).where("domain >= 0").join(corpus, "doc_id", "left_semi")
+def _count_words(corpus: DataFrame, labels: DataFrame, wanted: list[str], per_domain: int) -> DataFrame:
+    """The ``count`` of words per ``domain`` and ``bucket`` in the examples."""
+    named = labels.selectExpr("doc_id", "string(domain) AS domain").where(one_of("domain", wanted))
+    known = named.join(corpus, "doc_id", "left_semi")
     # One example from each of a fixed number of hash slots: a bounded sample for which no domain is ever gathered.
     slots = known.groupBy("domain", F.expr(f"pmod(xxhash64(doc_id), {per_domain})"))
     examples = slots.agg(F.expr("min_by(doc_id, xxhash64(doc_id)) AS doc_id")).select("doc_id", "domain")
     sample = corpus.join(F.broadcast(examples), "doc_id")
-    counts = stored(_buckets(sample, "domain").dropna().groupBy("domain", "bucket").count(), "domain_words")
-    sizes = dict(sorted(counts.groupBy("domain").sum("count").collect())) or dict.fromkeys(range(len(wanted)), 1)
+    return stored(_buckets(sample, "domain").dropna().groupBy("domain", "bucket").count(), "domain_words")
+
+
+def _word_weights(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Multinomial naive Bayes: per ``bucket``, each domain's log-likelihood ratio to an unseen word, as ``w0``..."""
     odds = (1 - SMOOTHING) / SMOOTHING * BUCKETS
     ratios = (
-        f"log1p({odds / size!r}D * sum(if(domain = {domain}, count, 0))) AS w{n}"
+        f"log1p({odds / size!r}D * sum(if(domain = {literal(domain)}, count, 0))) AS w{n}"
         for n, (domain, size) in enumerate(sizes.items())
     )
-    return [wanted[domain] for domain in sizes], counts.groupBy("bucket").agg(*exprs(*ratios))
+    return counts.groupBy("bucket").agg(*exprs(*ratios))
 
 
 def _posteriors(corpus: DataFrame, word_weights: DataFrame, n_domains: int) -> DataFrame:

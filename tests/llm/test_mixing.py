@@ -1,9 +1,12 @@
 import random
+from collections import Counter
+from math import log, sqrt
 
 import numpy as np
 import pytest
+import xxhash
 
-from postsieve.llm.mixing import fit_mixture, resample
+from postsieve.llm.mixing import BUCKETS, SMOOTHING, fit_mixture, resample
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame
 
 DOMAINS = ("law", "sport", "code")
@@ -34,6 +37,37 @@ def totals_of(rows, domains) -> np.ndarray:
     return np.array([sum(row.rate * row.n_tokens * row.posteriors[domain] for row in rows) for domain in domains])
 
 
+def buckets_of(text: str) -> list[int]:
+    return [xxhash.xxh64_intdigest(word, seed=42) % BUCKETS for word in text.encode().split()]
+
+
+def slow_posteriors(corpus: dict[int, str], examples: dict[int, str], per_domain: int = 1000) -> dict[int, dict]:
+    """Naive Bayes in plain Python, on the example with the least hash in each slot of each domain."""
+    hashes = {n: xxhash.xxh64_digest(n.to_bytes(8, "little", signed=True), seed=42) for n in examples}
+    by_hash = sorted(((int.from_bytes(digest, signed=True), n) for n, digest in hashes.items()), reverse=True)
+    counts = {domain: Counter() for domain in examples.values()}
+    for (domain, _), doc_id in {(examples[n], number % per_domain): n for number, n in by_hash}.items():
+        counts[domain].update(buckets_of(corpus[doc_id]))
+    sizes = {domain: seen.total() for domain, seen in counts.items()}
+
+    def likelihood(bucket: int, domain: str) -> float:
+        return (1 - SMOOTHING) * counts[domain][bucket] / sizes[domain] + SMOOTHING / BUCKETS
+
+    posteriors = {}
+    for doc_id, buckets in zip(corpus, map(buckets_of, corpus.values())):
+        logs = np.array([sum(log(likelihood(bucket, domain)) for bucket in buckets) for domain in counts])
+        odds = np.exp((logs - logs.max()) / sqrt(len(buckets) or 1))
+        posteriors[doc_id] = dict(zip(counts, odds / odds.sum()))
+    return posteriors
+
+
+def test_posteriors_equal_a_plain_naive_bayes(spark, labels):
+    mixture = fit_mixture(frame(spark, ROWS), labels, dict.fromkeys(DOMAINS, 1), max_steps=0)
+    expected = slow_posteriors(corpus_of(ROWS), {n: domain_of(n) for n in range(300)} | {9001: "code"})
+    for doc_id, row in by_id(mixture.rates).items():
+        assert row.posteriors == pytest.approx(expected[doc_id])
+
+
 def test_held_out_documents_are_classified_and_expected_tokens_meet_the_targets(spark, labels):
     docs = frame(spark, ROWS)
     weights = {"law": 2, "sport": 1, "code": 1, "never labelled": 4}
@@ -66,12 +100,26 @@ def test_unreachable_targets_give_the_least_squares_optimum(spark, labels, caplo
     assert totals_of(rows, DOMAINS) == pytest.approx(list(mixture.expected_tokens.values()))
     assert "closest mix" in caplog.text
 
+    # The loss is convex, so no feasible rates undercut it by more than its tangent plane allows.
+    misses, supply = totals_of(rows, DOMAINS) - 15_000, tokens.sum(axis=0)
+    slopes = 2 * tokens @ (misses / supply)
+    assert slopes @ ([row.rate for row in rows] - (slopes < 0).astype(float)) < 0.01 * sum(misses**2 / supply)
+
 
 def test_without_labels_all_documents_are_treated_alike(spark, labels):
     mixture = fit_mixture(frame(spark, ROWS[:20]), labels.limit(0), {"law": 1, "code": 1})
     assert {(row.posteriors["law"], row.rate, row.copies) for row in mixture.rates.collect()} == {(0.5, 1.0, 1)}
 
 
+@pytest.mark.parametrize("kept_labels", ["false", "domain IS NULL", "domain = 'no such target'", "domain = 'sport'"])
+def test_the_corpus_stays_whole_if_no_wanted_domain_has_an_example(spark, labels, caplog, kept_labels):
+    weights = {"law": 9, "code": 1, "sport": 0}
+    mixture = fit_mixture(frame(spark, ROWS[:50]), labels.where(kept_labels), weights, max_rate=1)
+    assert [row.copies for row in mixture.rates.collect()] == [1] * 50
+    assert "shows the domains law, code" in caplog.text
+    assert "all documents get the same rate" in caplog.text
+
+
 @pytest.mark.parametrize("weights", [{}, {"law": 0}, {"law": 2, "code": -1}])
 def test_senseless_weights_are_refused(spark, labels, weights):
     with pytest.raises(ValueError, match="Weights"):
