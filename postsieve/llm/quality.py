@@ -38,12 +38,11 @@ RATIOS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """The inclusive bounds of one of the ``COUNTS`` or ``RATIOS``, for texts of at least ``from_words`` words."""
+    """The inclusive bounds of one of the ``COUNTS`` or ``RATIOS``. They hold for texts of every length."""
 
     signal: str
     at_least: float | None = None
     at_most: float | None = None
-    from_words: int = 0
 
     def __post_init__(self):
         if self.signal not in (*COUNTS, *RATIOS):
@@ -58,7 +57,7 @@ class Rule:
             value = f"{counts}.{self.signal}"
         bounds = (("<", self.at_least), (">", self.at_most))
         outside = [f"{value} {sign} double({bound!r})" for sign, bound in bounds if bound is not None]
-        return f"({counts}.n_words >= {self.from_words} AND ({' OR '.join(outside) or 'false'}))"
+        return f"({' OR '.join(outside) or 'false'})"
 
 
 BASE_RULES = (Rule("n_words", at_least=20), Rule("repeat_word_ratio", at_most=0.3))
@@ -66,11 +65,11 @@ RULES = (
     *BASE_RULES,
     Rule("mean_word_length", at_least=3, at_most=10),
     Rule("symbol_ratio", at_most=0.1),
-    Rule("stop_word_ratio", at_least=0.04, from_words=50),
+    Rule("stop_word_ratio", at_least=0.04),
     Rule("doubled_word_ratio", at_most=0.3),
     Rule("dup_line_ratio", at_most=0.5),
     Rule("bullet_line_ratio", at_most=0.9),
-    Rule("ellipsis_line_ratio", at_most=0.3, from_words=50),
+    Rule("ellipsis_line_ratio", at_most=0.3),
 )
 
 
