@@ -160,7 +160,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int =
 
     subroots = number_rows(sources.tops().selectExpr("source", "tree_lo AS first_rank", "top AS leaf"), "first_rank")
     one_tree = ("position - 1 AS rank", "0L AS tree_lo", f"{subroots.count}L AS tree_hi")
-    crown = Forest.grow(subroots.rows.selectExpr("* EXCEPT (position)", *one_tree), arity)
+    # Unless they are stored, Spark folds these constant bounds away and leaves a join on them without keys.
+    crown = Forest.grow(stored(subroots.rows.selectExpr("* EXCEPT (position)", *one_tree), "subroots"), arity)
     return Manifest(crown.tops().first().top if subroots.count else None, tuple(fields), sources, crown)
 
 
