@@ -1,240 +1,207 @@
 """Stupid-backoff scores (Brants et al., EMNLP 2007) by joins with hash-partitioned n-gram count tables.
 
-For each order, the corpus is exploded into n-grams, which are summed per hash partition into a count table. To
-score, the exploded n-grams are joined to that table partition by partition, and their counts return to their
-documents to be summed. No task holds more than one partition of a table, and nothing is broadcast or collected.
+For each order, the corpus is exploded into one row per n-gram and grouped into a count table. Every word starts with
+the score of an unknown one, and each known n-gram that ends at it adds its *gain*: its own log ratio less that of the
+shorter n-gram to which it would back off. The gains cancel down to the ratio of the longest known n-gram, so a score
+is a plain sum over the join of a document's n-grams with the tables, and no row has to find its way back to its word.
 
-These relations have a row for nearly every word of the corpus, so they travel column-wise: documents form *blocks*,
-and one Spark row packs a block's distinct n-grams of one partition. A hot n-gram thus leaves each block once.
+The hash partitions of a table are counted and joined one after the other, which bounds the shuffle on disk. The few
+most frequent n-grams are joined by broadcast, so no key of a shuffled join is hot.
 
-Words are split at ASCII white space, with A-Z folded to a-z, and n-grams never cross documents. N-grams are told
-apart by their partition and 48 further bits of their hash. A text without words has the score 0 and no perplexity.
-Other odd rows are read as ``corpus`` says.
+Words are split at ASCII white space, with A-Z folded to a-z, and n-grams never cross documents. Words and n-grams are
+told apart by hashes of 64 bits. A text without words has the score 0 and no perplexity. Other odd rows are read as
+``corpus`` says.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.batches import Batches, binary_column, blocks, bounds_of, bytes_of, groups, lengths_of, map_batches
-from postsieve.llm.corpus import stored, texts
-from postsieve.llm.hashing import window_hashes, word_hashes
+from postsieve.functions.sql import exprs
+from postsieve.llm.batches import Batches, blocks, bounds_of, lengths_of, map_batches
+from postsieve.llm.corpus import stored, stored_in, texts
+from postsieve.llm.hashing import hash_pairs
 from postsieve.scale.joins import union_all
+from postsieve.storage.folders import Folder, releasing_steps
 
 BACKOFF = 0.4
-BLOCK_BYTES = 2**22
-WORDS_PER_PARTITION = 2**19
-_PARTS_PER_TASK = 4
-_BLOCKS_PER_TASK = 2
-_GRAM_BYTES = 6
-_COUNT_BYTES = 6
-_BLOCK = "block bigint, n_words bigint, doc_ids binary, lengths binary, vocabulary binary, words binary"
+# An n-gram is frequent if it ends at more than one in this many words. So no broadcast has as many rows.
+MAX_FREQUENT = 2**20
+BLOCK_BYTES = 2**20
+_ROWS_PER_HASH_TABLE = 2**20
+_SPARK_HASH_SEED = 42
+# Gains are added up as whole numbers of this unit, so that the order of the rows cannot change a score.
+_UNIT = 1e-9
+_COUNTS = ("count", "context", "shorter", "shorter_context")
 
 
 @dataclass(frozen=True)
-class NgramCounts:
-    """A model: ``tables[n - 1]`` has one row per ``part`` with its sorted n-``grams`` and their ``counts``."""
+class CountTable:
+    """The n-grams of one order in a corpus of ``n_words``, in a number of hash partitions."""
 
-    tables: list[DataFrame]
+    rows: DataFrame
+    """One per n-gram: ``w1`` to ``wN``, the ``xxhash64`` of its words, and its ``count``. ``context`` is the count of
+    all but its last word, and ``shorter`` and ``shorter_context`` are the same two without its first word."""
+    n: int
     n_words: int
-    n_parts: int
+    parts: int
 
+    def joined(self, rows: DataFrame, *values: str) -> Iterator[DataFrame]:
+        """The rows whose ``ngram`` is known, with some values of the table: the frequent ones, then part by part."""
+        is_frequent = F.col("count") > self.n_words // MAX_FREQUENT
+        columns = _ngram(_words(self.n)), *values
+        frequent, rare = (self.rows.where(chosen).selectExpr(*columns) for chosen in (is_frequent, ~is_frequent))
+        yield rows.join(F.broadcast(frequent), "ngram").drop("ngram")
 
-def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1) -> NgramCounts:
-    """Count all n-grams of a corpus up to the order, and keep those that occur at least ``min_count`` times."""
-    return _count(_encode(docs), order, min_count)
+        n_rare, tasks = rare.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        method = "shuffle_hash" if n_rare <= self.parts * tasks * _ROWS_PER_HASH_TABLE else "merge"
+        for part in range(self.parts if n_rare else 0):
+            in_part = f"pmod(ngram, {self.parts}) = {part}"
+            asking = rows.where(in_part).join(F.broadcast(frequent), "ngram", "left_anti")
+            yield asking.join(rare.where(in_part).hint(method), "ngram").drop("ngram")
 
 
-def score(docs: DataFrame, model: NgramCounts) -> DataFrame:
+def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, parts: int = 4) -> list[CountTable]:
+    """A model: for each order from 1, the n-grams that occur at least ``min_count`` times in a corpus.
+
+    More ``parts`` need less disk for shuffles and more passes over the words. They change no result.
+    """
+    return _count(_encode(docs, own_orders=0), order, min_count, parts)
+
+
+def score(docs: DataFrame, model: Sequence[CountTable]) -> DataFrame:
     """Score documents with the counts of another corpus.
 
     Per document: ``doc_id``, ``n_words``, ``matches`` (how many words had a longest known n-gram of 0, 1, 2... words),
     the summed ``log10_score`` and the ``perplexity``. An unknown word backs off once more, to 1 / (words + 1).
     """
-    return _score(_encode(docs), model, held_out=False)
+    return _score(_encode(docs, own_orders=0), model, held_out=False)
 
 
-def score_held_out(docs: DataFrame, order: int = 3) -> DataFrame:
+def score_held_out(docs: DataFrame, order: int = 3, parts: int = 4) -> DataFrame:
     """Like ``score``, with each document judged by the counts of all the others, so that none vouches for itself."""
-    encoded = _encode(docs)
+    encoded = _encode(docs, own_orders=order)
     # An n-gram that occurs once is known to no other document, so the tables lose nothing without it.
-    return _score(encoded, _count(encoded, order, min_count=2), held_out=True)
+    return _score(encoded, _count(encoded, order, 2, parts), held_out=True)
 
 
-def _encode(docs: DataFrame) -> DataFrame:
-    corpus = texts(docs).selectExpr("doc_id", "binary(text) AS text")
-    return stored(map_batches(corpus, partial(_encode_blocks, BLOCK_BYTES), _BLOCK), "word_blocks")
+def _words(n: int) -> list[str]:
+    return [f"w{place}" for place in range(1, n + 1)]
 
 
-def _exploded(encoded: DataFrame, n: int, n_parts: int) -> DataFrame:
-    return map_batches(encoded, partial(_explode, n, n_parts), "part bigint, block bigint, grams binary, counts binary")
+def _ngram(words: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(words)}) AS ngram"
 
 
-def _dealt_by_part(rows: DataFrame, n_parts: int) -> DataFrame:
-    """Each task gets the same few partitions of every table, so the number of tasks follows the corpus."""
-    return rows.repartitionById(ceil(n_parts / _PARTS_PER_TASK), F.col("part").cast("int"))
+def _exploded(encoded: DataFrame, n: int, *columns: str) -> DataFrame:
+    """One row per ``ngram`` of each document, with its words. Further columns may use the ``place`` of the last."""
+    places = encoded.where(f"n_words >= {n}").selectExpr("*", f"explode(sequence({n - 1}, n_words - 1)) AS place")
+    words = (f"words[place - {n - number}] AS {word}" for number, word in enumerate(_words(n), 1))
+    return places.selectExpr(*words, *columns).selectExpr("*", _ngram(_words(n)))
 
 
-def _count(encoded: DataFrame, order: int, min_count: int) -> NgramCounts:
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
+def _count(encoded: DataFrame, order: int, min_count: int, parts: int) -> list[CountTable]:
+    if order < 1 or parts < 1:
+        raise ValueError("The order and the number of parts must be at least 1.")
+
+    def counted(n: int, condition: str) -> DataFrame:
+        counts = _exploded(encoded, n).where(condition).groupBy(_words(n)).count()
+        return stored(counts.where(f"count >= {min_count}"), "ngram_counts")
+
     (n_words,) = encoded.selectExpr("coalesce(sum(n_words), 0)").first()
-    n_parts = n_words // WORDS_PER_PARTITION + 1
-    tables = []
-    for n in range(1, order + 1):
-        by_part = _dealt_by_part(_exploded(encoded, n, n_parts).drop("block"), n_parts).sortWithinPartitions("part")
-        summed = map_batches(by_part, partial(_sum_counts, min_count), "part bigint, grams binary, counts binary")
-        tables.append(stored(summed, f"counts_{n}"))
-    return NgramCounts(tables, n_words, n_parts)
-
-
-def _score(encoded: DataFrame, model: NgramCounts, held_out: bool) -> DataFrame:
-    """Both joins are merges of co-partitioned rows, sorted so that the one row of a key precedes its many."""
-    found = []
-    for n, table in enumerate(model.tables, 1):
-        sides = union_all(table, _exploded(encoded, n, model.n_parts).drop("counts"))
-        by_part = _dealt_by_part(sides, model.n_parts).sortWithinPartitions("part", "block")
-        joined = map_batches(by_part, _join_counts, "block bigint, part bigint, counts binary")
-        found.append(stored(joined, f"found_{n}").selectExpr("*", f"{n} AS n"))
-    tasks = max(1, encoded.count() // _BLOCKS_PER_TASK)
-    by_block = union_all(encoded, *found).repartitionByRange(tasks, "block").sortWithinPartitions("block", "n", "part")
-    summing = partial(_sum_scores, len(model.tables), model.n_words, held_out)
-    scores = map_batches(by_block, summing, "doc_id bigint, n_words bigint, matches array<bigint>, log10_score double")
-    return scores.selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
-
-
-def _encode_blocks(size: int, batches: Batches):
-    """A block is named after its first document, and holds its words as places in its own vocabulary of hashes."""
+    of_unknown_word = (f"{n_words}L AS context", "1L AS shorter", f"{n_words + 1}L AS shorter_context")
+    # Single words are mostly summed and joined before any shuffle, so one part holds them.
+    model = [CountTable(counted(1, "true").selectExpr("*", *of_unknown_word), 1, n_words, parts=1)]
+    for n in range(2, order + 1):
+        folder = Folder.for_job(encoded.sparkSession, "ngram_table")
+        with releasing_steps(encoded.sparkSession):
+            counts = union_all(*(counted(n, f"pmod(ngram, {parts}) = {part}") for part in range(parts)))
+            model.append(CountTable(stored_in(_with_lower_counts(counts, model[-1]), folder), n, n_words, parts))
+    return model
+
+
+def _with_lower_counts(counts: DataFrame, lower: CountTable) -> DataFrame:
+    """Tables are far smaller than the exploded corpus, so they are joined with each other in one part."""
+    words, whole = _words(lower.n + 1), replace(lower, parts=1)
+    without_last = counts.selectExpr("*", _ngram(words[:-1]))
+    with_context = stored(union_all(*whole.joined(without_last, "count AS context")), "ngram_contexts")
+    without_first = with_context.selectExpr("*", _ngram(words[1:]))
+    return union_all(*whole.joined(without_first, "count AS shorter", "context AS shorter_context"))
+
+
+def _score(encoded: DataFrame, model: Sequence[CountTable], held_out: bool) -> DataFrame:
+    orders = range(1, len(model) + 1)
+    gains = (part for table in model for part in _gains(encoded, table, held_out))
+    known = ", ".join(f"sum(if(n = {n}, known, 0))" for n in orders)
+    sums = exprs("sum(n_words) AS n_words", "coalesce(sum(gain), 0) AS gain", f"array(sum(n_words), {known}) AS known")
+    backoffs = " + ".join(f"greatest(n_words - {n - 1}, 0)" for n in orders)
+    others = f"{model[0].n_words}L - {'n_words' if held_out else 0}"
+    return (
+        union_all(encoded.select("doc_id", "n_words"), *gains)
+        .groupBy("doc_id")
+        .agg(*sums)
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "transform(known, (words, n) -> words - coalesce(get(known, n + 1), 0)) AS matches",
+            f"gain * {_UNIT}D + ({backoffs}) * log10({BACKOFF}D) - n_words * log10({others} + 1) AS log10_score",
+        )
+        .selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
+    )
+
+
+def _gains(encoded: DataFrame, table: CountTable, held_out: bool) -> Iterator[DataFrame]:
+    """For each part of a table and each document: how many of its n-grams are ``known`` there, and their ``gain``."""
+    own = dict(zip(_COUNTS, _own_counts(table.n))) if held_out else {}
+    ngrams = _exploded(encoded, table.n, "doc_id", *(f"{count} AS own_{name}" for name, count in own.items()))
+    count, context, shorter, shorter_context = (f"double({name} - {f'own_{name}' if own else 0})" for name in _COUNTS)
+    gain = f"log10({count} * {shorter_context} / ({BACKOFF}D * {context} * {shorter}))"
+    sums = exprs("count(*) AS known", f"sum(bigint(rint({gain} / {_UNIT}D))) AS gain")
+    for known in table.joined(ngrams, *_COUNTS):
+        summed = known.where(f"{count} > 0").groupBy("doc_id").agg(*sums)
+        yield stored(summed, "gains").selectExpr("*", f"{table.n} AS n")
+
+
+def _own_counts(n: int) -> tuple[str, str, str, str]:
+    """SQL for a document's own share in the four counts of the n-gram that ends at ``place``."""
+    if n == 1:
+        return "own_1[place]", "n_words", "0", "n_words"
+    shorter_context = "n_words" if n == 2 else f"own_{n - 2}[place - 1]"
+    return f"own_{n}[place]", f"own_{n - 1}[place - 1]", f"own_{n - 1}[place]", shorter_context
+
+
+def _encode(docs: DataFrame, own_orders: int) -> DataFrame:
+    """Each document's hashed ``words`` and, as ``own_N``, how often it has the n-gram that ends at each of them."""
+    corpus = texts(docs).selectExpr("doc_id", "binary(text) AS text")
+    own = (f"own_{n} array<int>" for n in range(1, own_orders + 1))
+    schema = ", ".join(("doc_id bigint, n_words int, words array<bigint>", *own))
+    return stored(map_batches(corpus, partial(_hash_words, BLOCK_BYTES, own_orders), schema), "words")
+
+
+def _hash_words(size: int, own_orders: int, batches: Batches):
     for block in blocks(batches, size):
         split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].cast(pa.binary()).view(pa.string())))
         # White space at either end of a text leaves an empty piece there.
         is_word = lengths_of(split.values) > 0
         coded = split.values.view(pa.binary()).dictionary_encode()
-        vocabulary, words = word_hashes(coded.dictionary.to_numpy(False)), coded.indices.to_numpy()[is_word]
-        doc_ids, lengths = block["doc_id"].to_numpy(), np.diff(bounds_of(is_word)[split.offsets.to_numpy()])
-        yield [doc_ids[0]], [len(words)], *([_compressed(array)] for array in (doc_ids, lengths, vocabulary, words))
-
-
-class _Block:
-    def __init__(self, row: pa.RecordBatch):
-        self.doc_ids, self.lengths, vocabulary, words = (
-            _decompressed(row[name][0].as_py()) for name in ("doc_ids", "lengths", "vocabulary", "words")
-        )
-        self._words = vocabulary.view(np.uint64)[words]
-        self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.place = np.arange(len(words)) - np.repeat(bounds_of(self.lengths)[:-1], self.lengths)
-
-    def grams(self, n: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each word whose ``place`` is at least n - 1."""
-        return window_hashes(self._words, n)[self.place[n - 1 :] >= n - 1]
-
-
-def _parts(grams: np.ndarray, n_parts: int) -> np.ndarray:
-    """Partitions are ranges of the hash, so sorted n-grams are also sorted by partition."""
-    return ((grams >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).view(np.int64)
-
-
-def _explode(n: int, n_parts: int, batches: Batches):
-    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-        grams, counts = np.unique(_Block(row).grams(n), return_counts=True)
-        parts, sizes = np.unique(_parts(grams, n_parts), return_counts=True)
-        block = np.full(len(parts), row["block"][0].as_py())
-        yield parts, block, _packed(grams, _GRAM_BYTES, sizes), _packed(counts, _COUNT_BYTES, sizes)
-
-
-def _sum_counts(min_count: int, batches: Batches):
-    for part, pieces in groups(batches, "part"):
-        grams = counts = np.empty(0, np.int64)
-        for piece in pieces:
-            grams = np.concatenate((grams, _unpacked(piece["grams"], _GRAM_BYTES)))
-            counts = np.concatenate((counts, _unpacked(piece["counts"], _COUNT_BYTES)))
-            order = np.argsort(grams)
-            firsts = np.flatnonzero(_opens_run(grams[order]))
-            grams, counts = grams[order[firsts]], np.add.reduceat(counts[order], firsts)
-        grams, counts = grams[counts >= min_count], counts[counts >= min_count]
-        yield [part], _packed(grams, _GRAM_BYTES, [len(grams)]), _packed(counts, _COUNT_BYTES, [len(grams)])
-
-
-def _join_counts(batches: Batches):
-    """A left join: each pack of n-grams gets their counts in the same order, 0 for those not in the table."""
-    beyond_all = 256**_GRAM_BYTES
-    for _, pieces in groups(batches, "part"):
-        grams, counts = np.array([beyond_all]), np.array([0])
-        for piece in pieces:
-            if piece["block"].null_count:
-                grams = np.append(_unpacked(piece["grams"][:1], _GRAM_BYTES), beyond_all)
-                counts = np.append(_unpacked(piece["counts"][:1], _COUNT_BYTES), 0)
-                piece = piece[1:]
-            wanted = _unpacked(piece["grams"], _GRAM_BYTES)
-            at = np.searchsorted(grams, wanted)
-            found = np.where(grams[at] == wanted, counts[at], 0)
-            yield piece["block"], piece["part"], _packed(found, _COUNT_BYTES, lengths_of(piece["grams"]) // _GRAM_BYTES)
-
-
-def _sum_scores(order: int, n_words: int, held_out: bool, batches: Batches):
-    for _, pieces in groups(batches, "block"):
-        rows = pa.concat_batches(list(pieces))
-        block, found = _Block(rows[:1]), rows[1:]
-        total = (n_words - held_out * block.lengths)[block.document]
-        matched, ratio, context = np.zeros(len(total), np.int64), 1 / (total + 1), total
-        for n in range(1, order + 1):
-            counts = _counts_by_word(block, n, found["counts"].filter(found["n"].to_numpy() == n), held_out)
-            known = np.flatnonzero((counts > 0) & (context > 0))
-            matched[known], ratio[known] = n, counts[known] / context[known]
-            context = np.roll(counts, 1)
-        backoffs = np.minimum(block.place + 1, order) - matched
-        n_docs = len(block.doc_ids)
-        scores = np.bincount(block.document, np.log10(ratio) + backoffs * np.log10(BACKOFF), n_docs).astype(float)
-        matches = np.bincount(block.document * (order + 1) + matched, minlength=n_docs * (order + 1))
-        yield block.doc_ids, block.lengths, matches.reshape(n_docs, -1).tolist(), scores
-
-
-def _counts_by_word(block: _Block, n: int, found: pa.Array, held_out: bool) -> np.ndarray:
-    """The count of the n-gram that ends at each word, or 0. ``found`` has those of the block's sorted n-grams."""
-    grams = block.grams(n)
-    order = np.argsort(grams)
-    gram = np.cumsum(_opens_run(np.sort(grams))) - 1
-    of_gram = _unpacked(found, _COUNT_BYTES)
-    known = np.flatnonzero(of_gram[gram])
-    # Sorted by n-gram and then by word, the occurrences in one document lie side by side.
-    occurrences = np.sort(gram[known] << 32 | np.flatnonzero(block.place >= n - 1)[order[known]])
-    gram, word = occurrences >> 32, occurrences & 0xFFFFFFFF
-    own = np.diff(np.flatnonzero(_opens_run(gram) | _opens_run(block.document[word])), append=len(word))
-    counts = np.zeros(len(block.place), np.int64)
-    counts[word] = np.maximum(of_gram[gram] - held_out * np.repeat(own, own), 0)
-    return counts
-
-
-def _opens_run(values: np.ndarray) -> np.ndarray:
-    opens = np.ones(len(values), bool)
-    opens[1:] = values[1:] != values[:-1]
-    return opens
-
-
-def _packed(values: np.ndarray, width: int, sizes) -> pa.Array:
-    """Binary values that hold ``sizes`` numbers each, by their low ``width`` bytes."""
-    low_bytes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return binary_column(low_bytes.ravel(), bounds_of(sizes) * width)
-
-
-def _unpacked(column: pa.Array, width: int) -> np.ndarray:
-    data = bytes_of(column)
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    return np.ndarray(len(data) // width, "<i8", padded, strides=(width,)) & (256**width - 1)
-
-
-def _compressed(values: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes together, then their second bytes and so on, which compresses well."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _decompressed(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
+        hashes = map(partial(xxhash.xxh64_intdigest, seed=_SPARK_HASH_SEED), coded.dictionary.to_numpy(False))
+        words = np.fromiter(hashes, np.uint64)[coded.indices.to_numpy()[is_word]]
+        bounds = bounds_of(is_word)[split.offsets.to_numpy()].astype(np.int32)
+        per_word = words.view(np.int64), *_repeats_within_documents(words, bounds, own_orders)
+        yield block["doc_id"], np.diff(bounds), *(pa.ListArray.from_arrays(bounds, values) for values in per_word)
+
+
+def _repeats_within_documents(words: np.ndarray, bounds: np.ndarray, orders: int) -> Iterator[np.ndarray]:
+    """Each word is tagged with its document, so an n-gram that reaches back into another equals no true one."""
+    tagged = ngrams = hash_pairs(words, np.repeat(bounds[:-1].astype(np.uint64), np.diff(bounds)))
+    for _ in range(orders):
+        codes = pa.array(ngrams).dictionary_encode().indices.to_numpy()
+        yield np.bincount(codes).astype(np.int32)[codes]
+        ngrams = hash_pairs(np.insert(ngrams, 0, 0)[:-1], tagged)

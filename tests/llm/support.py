@@ -84,6 +84,9 @@ def rows_with_repeats() -> list[tuple]:
     return rows + [(91, prose(5, 50)), *ODD_ROWS]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(result: DataFrame) -> bool:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return any(node in plan for node in ("EvalPython", "InPandas", "InArrow"))
+    return any(node in plan_of(result) for node in ("EvalPython", "InPandas", "InArrow"))

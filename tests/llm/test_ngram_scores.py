@@ -2,9 +2,10 @@ from collections import Counter
 from math import log10
 
 import pytest
+import xxhash
 
 from postsieve.llm import ngram_scores
-from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose
+from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, plan_of, prose
 
 ROWS = [
     *ODD_ROWS,
@@ -35,7 +36,7 @@ def slow_score(text: str, count, order: int) -> tuple[list[int], float]:
 @pytest.fixture
 def many_blocks_and_partitions(monkeypatch, settings):
     monkeypatch.setattr(ngram_scores, "BLOCK_BYTES", 1000)
-    monkeypatch.setattr(ngram_scores, "WORDS_PER_PARTITION", 1000)
+    monkeypatch.setattr(ngram_scores, "MAX_FREQUENT", 1000)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
 
 
@@ -56,8 +57,37 @@ def test_held_out_scores_equal_brute_force(spark, many_blocks_and_partitions, or
 @pytest.mark.parametrize("training", [[], [(n, prose(500 + n, 300, vocabulary=30)) for n in range(20)]])
 def test_scores_by_the_counts_of_another_corpus_equal_brute_force(spark, many_blocks_and_partitions, training):
     counts = sum((ngrams(text, 4) for _, text in training), Counter())
-    model = ngram_scores.count_ngrams(frame(spark, training), order=4)
+    model = ngram_scores.count_ngrams(frame(spark, training), order=4, parts=2)
     found = by_id(ngram_scores.score(frame(spark, ROWS), model))
     for doc_id, text in corpus_of(ROWS).items():
         matches, total = slow_score(text, counts.__getitem__, 4)
         assert (found[doc_id].matches, found[doc_id].log10_score) == (matches, pytest.approx(total))
+
+
+def test_a_count_table_has_one_row_per_ngram_with_the_counts_that_it_backs_off_to(
+    spark, many_blocks_and_partitions, monkeypatch
+):
+    monkeypatch.setattr(ngram_scores, "_ROWS_PER_HASH_TABLE", 1)
+    counts = sum((ngrams(text, 3) for text in corpus_of(ROWS).values()), Counter())
+    unigrams, _, trigrams = ngram_scores.count_ngrams(frame(spark, ROWS), min_count=2, parts=2)
+    assert unigrams.rows.where("w1 = xxhash64('only')").first()["count"] == 50
+
+    def hashed(word: bytes) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(word, seed=42), signed=True)
+
+    assert sorted(trigrams.rows.collect()) == sorted(
+        (*map(hashed, gram), count, counts[gram[:-1]], counts[gram[1:]], counts[gram[1:-1]])
+        for gram, count in counts.items()
+        if len(gram) == 3 and count >= 2
+    )
+
+
+def test_hot_ngrams_are_joined_by_broadcast_and_all_others_by_shuffle(spark, many_blocks_and_partitions, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    (table,) = ngram_scores.count_ngrams(frame(spark, ROWS), order=1)
+    frequent, rare = table.joined(table.rows.selectExpr("xxhash64(w1) AS ngram"), "count")
+    assert "hashpartitioning" not in plan_of(frequent)
+    assert "ShuffledHashJoin" in plan_of(rare)
+    hot, others = ([count for (count,) in rows.collect()] for rows in (frequent, rare))
+    assert max(others) <= table.n_words / 1000 < min(hot)
+    assert sum(hot + others) == table.n_words

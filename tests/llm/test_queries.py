@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -14,7 +14,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from postsieve.llm import queries, statements
+from postsieve.scale.stages import pin
 from tests.llm.support import ODD_ROWS, by_id, corpus_of, frame, prose, without_repeats
+from tests.llm.test_mixing import slow_posteriors
+from tests.llm.test_ngram_scores import ngrams, slow_score
 from tests.llm.test_packing import tokenizer_file
 from tests.llm.test_pii import slow_spans
 from tests.llm.test_quality import counts_of
@@ -53,6 +56,19 @@ def corpus(folder):
     return corpus_of(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
 
 
+@pytest.fixture
+def despite_losses(spark, folder):
+    """Gives the result of a report of which every step lost its shuffle output once."""
+
+    def run(report):
+        with losing_shuffle_output(spark) as retried:
+            result = pin(report(spark, folder))
+        assert retried
+        return result
+
+    return run
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_empty_reports(spark, folder, tmp_path, report):
     for name in ("documents", "labels", "pages"):
@@ -83,8 +99,33 @@ def test_reports_equal_their_sql_even_when_shuffle_output_is_lost(spark, folder,
     assert_same_rows(found, duck.sql(statement).fetchall())
 
 
-def test_personal_data(spark, folder, corpus):
-    found = by_id(queries.personal_data(spark, folder))
+def test_domain_mix(despite_losses, folder, corpus):
+    languages = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    examples = {row["doc_id"]: languages[row["doc_id"]] if row["quality"] else queries.JUNK for row in labels}
+    found, tokens = by_id(despite_losses(queries.domain_mix)), Counter()
+    for doc_id, posteriors in slow_posteriors(corpus, examples).items():
+        row = found[doc_id]
+        assert row.n_tokens == len(corpus[doc_id].encode().split())
+        assert {domain: row[f"p_{domain}"] for domain in posteriors} == pytest.approx(posteriors)
+        tokens.update({domain: row.rate * row.n_tokens * share for domain, share in posteriors.items()})
+    shares = {domain: tokens[domain] / tokens.total() for domain in queries.DOMAIN_WEIGHTS}
+    assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.01)
+
+
+def test_backoff_scores(despite_losses, corpus):
+    own = {doc_id: ngrams(text, 3) for doc_id, text in corpus.items()}
+    everything = Counter()
+    for counts in own.values():
+        everything.update(counts)
+    found = by_id(despite_losses(queries.backoff_scores))
+    for doc_id, text in corpus.items():
+        matches, total = slow_score(text, lambda gram: everything[gram] - own[doc_id][gram], 3)
+        assert found[doc_id][:-1] == (doc_id, own[doc_id][()], *matches, pytest.approx(total))
+
+
+def test_personal_data(despite_losses, corpus):
+    found = by_id(despite_losses(queries.personal_data))
     for doc_id, text in corpus.items():
         spans = slow_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
@@ -92,24 +133,24 @@ def test_personal_data(spark, folder, corpus):
         assert found[doc_id] == (doc_id, *counts, sha256(listed), listed, 0)
 
 
-def test_repeated_bytes(spark, folder, corpus):
+def test_repeated_bytes(despite_losses, corpus):
     encoded = {doc_id: text.encode() for doc_id, text in corpus.items()}
-    assert by_id(queries.repeated_bytes(spark, folder)) == {
+    assert by_id(despite_losses(queries.repeated_bytes)) == {
         doc_id: (doc_id, len(encoded[doc_id]), len(encoded[doc_id]) - len(kept), len(runs), sha256(bytes(kept)))
         for doc_id, (runs, kept) in without_repeats(encoded, 100).items()
     }
 
 
-def test_near_copies(spark, folder, corpus):
+def test_near_copies(despite_losses, corpus):
     expected = {doc_id: (doc_id, f"{own:016x}", first) for doc_id, (own, first) in slow_groups(corpus).items()}
-    assert by_id(queries.near_copies(spark, folder)) == expected
+    assert by_id(despite_losses(queries.near_copies)) == expected
 
 
-def test_packed_pieces(spark, folder, corpus):
+def test_packed_pieces(despite_losses, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     ids = {doc_id: np.array([*tokenizer.encode(text).ids, 0], "<u4") for doc_id, text in corpus.items()}
     fills = defaultdict(int)
-    for piece in queries.packed_pieces(spark, folder).orderBy("sequence_id", "offset").collect():
+    for piece in despite_losses(queries.packed_pieces).orderBy("sequence_id", "offset").collect():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
         assert piece.offset == fills[piece.sequence_id]
         fills[piece.sequence_id] += piece.length
@@ -154,3 +195,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert len(kept[3] & set(german)) >= 19
     assert 10 <= len(kept[3] & set(english)) <= 40
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[3]
+
+
+@pytest.mark.parametrize("language", [None, "it"])
+def test_a_corpus_in_no_weighted_language_is_kept_whole(spark, folder, corpus, caplog, language):
+    docs = queries.documents(spark, folder).withColumn("lang", F.lit(language).cast("string"))
+    assert sorted(row.doc_id for row in corpus_pipeline.mix_domains(spark, docs, folder).collect()) == list(corpus)
+    assert "all documents get the same rate" in caplog.text
