@@ -18,6 +18,7 @@ from postsieve.sources.fetches import Fetches, Pick, read_with_suffixes
 from postsieve.sources.suffixes import Suffixes
 from postsieve.sources.tables import Tables
 
+OUTCOMES = "unknown_feed unknown_type missing undecodable empty bad_pattern unusable no_result fallback ok".split()
 _COUNTED_COLUMNS = ["feed_id", "poll_id", "round_no", "payload_id", "fetched_at", "via", "outcome", "hosts"]
 
 
@@ -47,7 +48,7 @@ class Harvest:
 
     @classmethod
     def store(cls, feeds: Feeds, parsed: DataFrame, scrape: bool = True) -> "Harvest":
-        """Each payload also gets its ``outcome``: ``ok``, or the first reason why its parser gave no host."""
+        """Each payload also gets its ``outcome``, the first of the ``OUTCOMES`` that fits it."""
         outcome = f"""CASE
             WHEN status != 'ok' THEN status
             WHEN {feeds.of_type("html").where(lambda feed: None in feed.chain).condition} THEN 'bad_pattern'

@@ -6,21 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from postsieve.functions.hosts import host_sha1
-from postsieve.functions.sql import exprs
-from postsieve.operators.harvest import Harvest
+from postsieve.functions.sql import exprs, string_array
+from postsieve.operators.harvest import OUTCOMES, Harvest
 from postsieve.operators.lists import HASH_FLAGS, is_listed, set_digest
 from postsieve.scale.joins import union_all
 from postsieve.scale.stages import pin_measured
+from postsieve.sources.feeds import Feeds
 
 LIST_KINDS = ("host", "hash")
 _FLAGS = ("named", "allowed", "grey")
 _PAYLOAD = ("fetched_at", "payload_id", "outcome")
+# A total that held text or a struct would have Spark sort all hosts and hashes, so outcome and order are numbers.
+_BY_TIME_THEN_ID = f"unix_micros(fetched_at) * {2**64}BD + payload_id"
 _FEED_TOTALS = (
-    "max(src) AS src",
     "count(payload_id) AS payloads",
     "count_if(outcome = 'fallback') AS fallbacks",
     "count_if(outcome NOT IN ('ok', 'fallback')) AS failed",
-    "max_by(outcome, struct(fetched_at, payload_id)) AS outcome",
+    f"max_by(array_position({string_array(OUTCOMES)}, outcome), {_BY_TIME_THEN_ID}) AS outcome_no",
     "max(if(outcome = 'ok', fetched_at, NULL)) AS last_ok_at",
 )
 
@@ -29,6 +31,7 @@ _FEED_TOTALS = (
 class Ledger:
     """One stored row per ``kind`` (host, hash or feed) and ``value``."""
 
+    feeds: Feeds
     rows: DataFrame
     digests: Mapping[str, str]
     """For each of the ``LIST_KINDS``, the ``set_digest`` of the values that are listed."""
@@ -47,11 +50,11 @@ class Ledger:
         entries = union_all(
             mentions.groupBy("kind", "value", *payload).agg(*flags).selectExpr(*_PAYLOAD, *_FLAGS, with_hash),
             harvest.feed_hashes().selectExpr("'hash' AS kind", "sha1 AS value", "true AS fed", *unflagged),
-            harvest.feeds.table(counted.sparkSession).selectExpr("'feed' AS kind", "string(feed_id) AS value", "src"),
+            harvest.feeds.table(counted.sparkSession).selectExpr("'feed' AS kind", "string(feed_id) AS value"),
         ).fillna({"fed": False})
         totals = entries.where("value IS NOT NULL").groupBy("value", "kind").agg(*exprs(*HASH_FLAGS, *_FEED_TOTALS))
         digests = {kind: set_digest("value", f"kind = '{kind}' AND {is_listed(keep_grey)}") for kind in LIST_KINDS}
-        return cls(*pin_measured(totals, **digests))
+        return cls(harvest.feeds, *pin_measured(totals, **digests))
 
     def listed(self, kind: str) -> int:
         """How many values of a kind are listed."""
@@ -67,7 +70,7 @@ class Ledger:
 
     def feed_report(self) -> DataFrame:
         """Per feed: its counted ``payloads`` by how they ended, the ``outcome`` of the latest, and ``last_ok_at``."""
-        outcome = "coalesce(outcome, 'not_fetched') AS outcome"
-        return self.rows.where("kind = 'feed'").selectExpr(
-            "try_cast(value AS bigint) AS feed_id", "src", "payloads", "fallbacks", "failed", outcome, "last_ok_at"
-        )
+        outcome = f"coalesce(element_at({string_array(OUTCOMES)}, int(outcome_no)), 'not_fetched') AS outcome"
+        totals = self.rows.where("kind = 'feed'").selectExpr("*", "try_cast(value AS bigint) AS feed_id", outcome)
+        named = self.feeds.with_src(totals)
+        return named.select("feed_id", "src", "payloads", "fallbacks", "failed", "outcome", "last_ok_at")

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from postsieve.operators import harvest
+from postsieve.operators import harvest, ledger
 from postsieve.plans import lists, parsing, releases
 from postsieve.plans.build import BuildOptions, FeedWithoutResult, build_lists
 from postsieve.plans.incremental import HostStore, list_build_incremental
@@ -315,3 +315,10 @@ def test_an_archived_release_holds_its_files_once_and_passes_the_audit(spark, da
         (at(4), "domains_source_map.txt"): sorted(CLAIMS),
     }
     assert releases.release_audit(spark, out).isEmpty()
+
+
+def test_hosts_hashes_and_feeds_are_added_up_without_a_sort(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(ledger, "pin_measured", lambda totals, **digests: (totals, digests))
+    totals = ledger.Ledger.of(harvest.Harvest.read(Tables(spark, data_folder("awkward")))).rows
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
