@@ -28,6 +28,7 @@ from postsieve.plans.catalogue import (
 )
 from postsieve.plans.live import dns_resolve_live, feed_fetch_live
 from postsieve.session import session_builder
+from postsieve.sources.json_objects import NoJsonObject
 from postsieve.sources.tables import SCHEMAS
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import save_table
@@ -55,7 +56,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(jobs().items()):
             print(f"{name:28}{job.__doc__.splitlines()[0].replace('``', '')}")
         return 0
-    return args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    try:
+        return args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    except NoJsonObject as error:
+        log.error("%s Nothing was changed.", error)
+        return 2
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:

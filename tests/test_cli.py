@@ -70,3 +70,10 @@ def test_an_edit_in_place_tells_the_error_that_it_brings_in(tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "duplicate" in shown and "old fault" not in shown
     assert json.loads(document.read_text())["Other"] == {"hosts": ["a.test"]}
+
+
+def test_a_broken_document_is_reported_and_left_alone(tmp_path, caplog):
+    document = tmp_path / "services.json"
+    document.write_text('{"cut": ')
+    assert main(["edit", "Post", "--host", "a.test", "--data", str(document)]) == 2
+    assert document.read_text() == '{"cut": ' and "is no JSON object" in caplog.text
