@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import xxhash
 
+from postsieve.llm.batches import bounds_of
+
 # Odd constants with well-spread bits: those of the SplitMix64 finaliser.
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
@@ -14,6 +16,24 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty span: the sum over its pieces of 8 bytes, each mixed with the length that remains."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def pieces(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        remaining = (end - at).view(np.uint64)
+        mixed = hash_pairs(hash_pairs(eight_from[at] << (64 - 8 * np.minimum(remaining, 8)), remaining), remaining)
+        return mixed ^ (mixed >> 32)
+
+    hashes, long = pieces(starts, ends), np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    bounds = bounds_of(further)
+    at = np.repeat(starts[long] - 8 * bounds[:-1], further) + 8 * np.arange(1, bounds[-1] + 1)
+    hashes[long] += np.add.reduceat(pieces(at, np.repeat(ends[long], further)), bounds[:-1])
+    return hashes
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive values."""
     return _slide(values.astype(np.uint64, copy=False), width, hash_pairs)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.functions.sql import string_array
-from postsieve.llm import exact_dedup, mixing, ngram_scores, packing, pii, quality, simhash
+from postsieve.llm import exact_dedup, mixing, packing, pii, quality, simhash, trigram_scores
 from postsieve.llm.corpus import texts
 from postsieve.llm.line_dedup import remove_common_lines
 from postsieve.llm.merkle import build_manifest
@@ -96,7 +96,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backoff_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well a trigram model of all the other documents predicts each document."""
-    scores = ngram_scores.score_held_out(documents(spark, sf_dir), order=3)
+    scores = trigram_scores.score_held_out(documents(spark, sf_dir))
     matches = (f"matches[{n}] AS n_{name}" for n, name in enumerate(("unknown", "unigrams", "bigrams", "trigrams")))
     return scores.selectExpr("doc_id", "n_words", *matches, "log10_score", "perplexity")
 
