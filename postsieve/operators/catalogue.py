@@ -23,6 +23,11 @@ ENTRY_SCHEMA = (
     f"edits bigint, service_type_stamp {_STAMP}, signup_verification_stamp {_STAMP}"
 )
 _SINGLE_VALUES = {"service_type": SERVICE_TYPES, "signup_verification": VERIFICATIONS}
+_STAMPED = f"struct<stamp: {_STAMP}, value: string>"
+PIECE_SCHEMA = (
+    "service string, field string, name string, copies bigint, edits bigint, "
+    f"service_type {_STAMPED}, signup_verification {_STAMPED}"
+)
 
 
 def service_hosts(services: DataFrame) -> DataFrame:
@@ -98,23 +103,31 @@ def merge_entries(entries: DataFrame) -> DataFrame:
     with a single entry keeps repeated names. Merging is associative and commutative, so entries can be
     merged in any batches, and a service with very many edits is pre-aggregated like any other.
     """
-    # One row per name, and one without a name that carries the rest of the entry.
+    return entries_of_pieces(pieces_of_entries(entries))
+
+
+def pieces_of_entries(entries: DataFrame) -> DataFrame:
+    """Per service, a row for each distinct name, and one of the ``field`` "entry" for the rest, in ``PIECE_SCHEMA``."""
     pieces = """concat(
         array(struct('entry' AS field, string(NULL) AS name)),
         transform(hosts, name -> struct('hosts' AS field, name AS name)),
         transform(mx_hosts, name -> struct('mx_hosts' AS field, name AS name)))"""
     stamped = {name: f"struct({name}_stamp AS stamp, {name} AS value)" for name in _SINGLE_VALUES}
-    per_name = (
+    return (
         entries.selectExpr("* EXCEPT (hosts, mx_hosts)", f"inline({pieces})")
         .groupBy("service", "field", "name")
         .agg(*exprs("count(*) AS copies", "sum(edits) AS edits", *(f"max({v}) AS {k}" for k, v in stamped.items())))
     )
 
+
+def entries_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Put each service together, in one aggregation. It may have many "entry" pieces, but only one for each name."""
+
     def names(field: str) -> str:
         return f"flatten(transform({field}, n -> array_repeat(n.name, if(entries = 1, int(n.copies), 1)))) AS {field}"
 
     return (
-        per_name.groupBy("service")
+        pieces.groupBy("service")
         .agg(
             *exprs(
                 "sum(copies) FILTER (WHERE field = 'entry') AS entries",

@@ -18,7 +18,7 @@ from postsieve.sources.releases import Release
 from postsieve.sources.tables import SCHEMAS, Tables
 from postsieve.storage.folders import Folder, Versions
 from postsieve.storage.tables import no_rows, save_table
-from postsieve.streaming.catalogue import EditCatalogue
+from postsieve.streaming.catalogue import StoredCatalogue
 
 log = logging.getLogger(__name__)
 
@@ -123,8 +123,8 @@ def catalogue_upsert(
     value go to ``rejected_edits``. A missing catalogue is an empty one.
     """
     tables, out = Tables(spark, data_dir), Folder.for_job(spark, "catalogue", out_dir)
-    stored = EditCatalogue(out, tables.or_empty("services"))
-    stored.apply_next(tables["service_edits"] if edits is None else edits)
+    stored = StoredCatalogue(out, tables.or_empty("services"))
+    stored.apply(tables["service_edits"] if edits is None else edits)
     services, _ = together(
         lambda: save_table(stored.result(), out / "services", "json"),
         lambda: save_table(stored.rejected(), out / "rejected_edits"),
@@ -144,7 +144,7 @@ def catalogue_export(
 
     The catalogue is the ``services`` table, or the one that edits have left in the folder ``edited_in``.
     """
-    stored = None if edited_in is None else EditCatalogue(Folder(spark, edited_in))
+    stored = None if edited_in is None else StoredCatalogue(Folder(spark, edited_in))
     services = Tables(spark, data_dir)["services"] if stored is None else stored.result().drop("edits")
     ordered = catalogue_documents.members_of_services(services)
     with Versions(Folder.for_job(spark, "catalogue-document", out_dir)).writing() as folder:

@@ -1,4 +1,9 @@
-"""The stored service catalogue, to which edits are applied in batches."""
+"""The stored service catalogue, edited by batch runs or by a stream.
+
+Both apply each edit once, with the effect it would have had in the order of editing, not of arrival. A catalogue that
+is not stored yet starts from ``services``, or empty without them. Either can read what the other has stored, but each
+remembers the applied edits in its own way, and so refuses to edit the other's folder.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,43 +11,31 @@ from postsieve.functions.times import utc_week
 from postsieve.operators.catalogue import (
     CATALOGUE_COLUMNS,
     ENTRY_SCHEMA,
+    PIECE_SCHEMA,
     check_edits,
     entries_of_edits,
+    entries_of_pieces,
     entries_of_services,
     merge_entries,
+    pieces_of_entries,
 )
 from postsieve.sources.tables import SCHEMAS
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable, LogTable
 from postsieve.streaming.runner import StreamJob
+from postsieve.streaming.state import BatchLog, KeyedState
 
+_CHECKED_EDIT = f"{SCHEMAS['service_edits']}, reason string"
+_STATE = "state"
+_BEFORE_ANY_BATCH = -1
 
-class EditCatalogue(StreamJob):
-    """Applies each edit once, with the effect it would have had in the order of editing, not of arrival.
-
-    A catalogue that is not stored yet starts from ``services``, or empty without them.
-    """
 
-    source = "service_edits"
+class _Catalogue:
+    edits: LogTable | BatchLog
 
-    def __init__(self, folder: Folder, services: DataFrame | None = None):
+    def __init__(self, folder: Folder):
         self.folder = folder
-        self.edits = LogTable(folder / "edits", f"{SCHEMAS['service_edits']}, reason string", utc_week("edited_at"))
-        # Version 0 is the starting catalogue, so batch n writes version n + 1.
         self.entries = KeyedTable(folder / "catalogue", ENTRY_SCHEMA, ["service"])
-        if services is not None and self.entries.versions.latest() is None:
-            self.entries.upsert(entries_of_services(services), 0)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.edits.earlier_rows(batch, "edit_id", before=batch_id)
-        unseen = check_edits(batch).join(seen, "edit_id", "left_anti")
-        accepted = entries_of_edits(self.edits.append(unseen, batch_id))
-        stored = self.entries.read(before=batch_id + 1, matching=accepted.select("service"))
-        self.entries.upsert(merge_entries(accepted.unionByName(stored)), batch_id + 1)
-
-    def apply_next(self, edits: DataFrame) -> None:
-        """Apply edits outside a stream. A batch that was cut short is superseded, so hand its edits in again."""
-        self.apply(edits, max(0, self.entries.versions.next_number() - 1))
 
     def rejected(self) -> DataFrame:
         """The edits that changed nothing, with the ``reason``."""
@@ -50,3 +43,57 @@ class EditCatalogue(StreamJob):
 
     def result(self) -> DataFrame:
         return self.entries.read().select(CATALOGUE_COLUMNS)
+
+
+class StoredCatalogue(_Catalogue):
+    """Each run merges its edits into the stored entries of their services."""
+
+    def __init__(self, folder: Folder, services: DataFrame | None = None):
+        super().__init__(folder)
+        self.edits = LogTable(folder / "edits", _CHECKED_EDIT, utc_week("edited_at"))
+        if services is not None and self.entries.versions.latest() is None:
+            self.entries.upsert(entries_of_services(services), 0)
+
+    def apply(self, edits: DataFrame) -> None:
+        """A run that was cut short is superseded, so hand its edits in again."""
+        if (self.folder / _STATE).exists():
+            raise ValueError(f"The catalogue in {self.folder.path} is edited by a stream.")
+        # Version 0 is the starting catalogue, so run n writes version n + 1.
+        run = max(0, self.entries.versions.next_number() - 1)
+        seen = self.edits.earlier_rows(edits, "edit_id", before=run)
+        unseen = check_edits(edits).join(seen, "edit_id", "left_anti")
+        accepted = entries_of_edits(self.edits.append(unseen, run))
+        stored = self.entries.read(before=run + 1, matching=accepted.select("service"))
+        self.entries.upsert(merge_entries(accepted.unionByName(stored)), run + 1)
+
+
+class EditCatalogue(_Catalogue, StreamJob):
+    """Edit ids, names and entries lie in the state store, so a batch reads and writes only the services it edits."""
+
+    source = "service_edits"
+
+    def __init__(self, folder: Folder, services: DataFrame | None = None):
+        super().__init__(folder)
+        self.edits = BatchLog(folder / "edits", _CHECKED_EDIT)
+        self.state = KeyedState(folder / _STATE, f"{PIECE_SCHEMA}, batch_id bigint", _fold_pieces, self.entries)
+        is_stored = self.entries.versions.latest() is not None
+        if is_stored and not (folder / _STATE).exists():
+            raise ValueError(f"The catalogue in {folder.path} is edited by batch runs.")
+        if services is not None and not is_stored:
+            self._offer(entries_of_services(services), _BEFORE_ANY_BATCH)
+
+    def admit(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["edit_id"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._offer(entries_of_edits(self.edits.append(check_edits(batch), batch_id)), batch_id)
+
+    def _offer(self, entries: DataFrame, batch_id: int) -> None:
+        # The pieces of a service share a file, so that no reader sees half of an edit.
+        self.state.offer(pieces_of_entries(entries).selectExpr("*", f"{batch_id}L AS batch_id").repartition("service"))
+
+
+def _fold_pieces(pieces: DataFrame) -> DataFrame:
+    """A name counts once for all time, and the rest of an entry once per batch, however often that is replayed."""
+    scoped = pieces.selectExpr("*", "if(field = 'entry', batch_id, NULL) AS scope")
+    return entries_of_pieces(scoped.dropDuplicates(["service", "field", "name", "scope"]))

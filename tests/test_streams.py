@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postsieve.operators.catalogue import entries_of_services, pieces_of_entries
 from postsieve.operators.scrape import mark_stops, poll_decisions
 from postsieve.sources.releases import Release, ReleaseWatch
 from postsieve.sources.tables import Tables
 from postsieve.storage.folders import Folder
 from postsieve.storage.tables import KeyedTable
-from postsieve.streaming.catalogue import EditCatalogue
+from postsieve.streaming.catalogue import EditCatalogue, StoredCatalogue
 from postsieve.streaming.dns import TrackMxVerdicts
 from postsieve.streaming.feeds import AnnounceNewHosts, DecideScrapeStops
 from postsieve.streaming.polls import DECISION_SCHEMA, NEWS_SCHEMA, decide_polls, poll_news
@@ -232,6 +233,39 @@ def test_a_batch_touches_only_its_polls_and_late_rounds_end_as_in_one_run(spark,
     assert_same_rows(state.table.read(), expected)
 
 
+def test_a_batch_of_edits_reads_as_little_state_when_the_catalogue_has_grown_twenty_fold(spark, tmp_path):
+    def pieces(first, last, step, host, batch):
+        named = spark.range(first, last, step).selectExpr("format_string('s%07d', id) AS service")
+        values = "string(NULL) AS service_type", "string(NULL) AS signup_verification"
+        services = named.selectExpr("*", f"array('{host}') AS hosts", "array('mx.test') AS mx_hosts", *values)
+        return pieces_of_entries(entries_of_services(services)).selectExpr("*", f"{batch}L AS batch_id").coalesce(1)
+
+    job, costs = EditCatalogue(Folder(spark, str(tmp_path))), []
+    query = job.state.start(processingTime="0 seconds")
+    try:
+        for first, last, host in ((0, 2000, "b.test"), (2000, 40_000, "c.test")):
+            fold_in(job.state, query, pieces(first, last, 1, "a.test", first))
+            costs.append(fold_in(job.state, query, pieces(first, last, (last - first) // 1000, host, first + 1)))
+    finally:
+        query.stop()
+    small, large = costs
+    assert (small["keys"], large["keys"], large["updated"], large["scanned"]) == (2000, 40_000, 1000, 0)
+    assert 0 < large["read"] <= small["read"]
+    hosts = job.result().selectExpr("array_join(concat(hosts, mx_hosts), ' ') AS names").groupBy("names").count()
+    edited = [(f"a.test {host} mx.test", 1000) for host in ("b.test", "c.test")]
+    assert_same_rows(hosts, [("a.test mx.test", 38_000), *edited])
+
+
+def test_a_catalogue_is_read_but_not_edited_by_the_other_kind_of_job(spark, battered, tmp_path):
+    streamed, edits = battered["catalogue"].result(), frame("service_edits", awkward.TABLES["service_edits"])
+    assert_same_rows(StoredCatalogue(streamed.folder).result(), tuples(streamed.result()))
+    with pytest.raises(ValueError, match="edited by a stream"):
+        StoredCatalogue(streamed.folder).apply(edits)
+    StoredCatalogue(Folder(spark, str(tmp_path))).apply(edits)
+    with pytest.raises(ValueError, match="edited by batch runs"):
+        EditCatalogue(Folder(spark, str(tmp_path)))
+
+
 def test_a_job_on_a_timer_takes_in_files_as_they_come_and_leaves_no_steps_behind(spark, tmp_path):
     data = write_tables(tmp_path / "data", feeds=[(1, "list", "list")], suffix_rules=[(1, "test")])
     job, inbox = AnnounceNewHosts(Folder(spark, str(tmp_path / "job")), Tables(spark, data)), tmp_path / "inbox"
