@@ -12,6 +12,7 @@ A null or empty text is one empty line. A document counts once for a key, howeve
 all those lines together. If it loses every line, the empty text is left. Other odd rows are read as ``corpus`` says.
 """
 
+import json
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.sql import exprs
@@ -28,12 +29,15 @@ from postsieve.llm.corpus import stored, texts
 from postsieve.llm.id_filter import probably_among
 from postsieve.llm.perfect_hash import PerfectHash
 from postsieve.scale.joins import lookup, union_all
+from postsieve.storage.folders import Folder, Versions
+from postsieve.storage.tables import current_path
 
 # A shard has about this many keys at most, and each of its copies takes up to twice as many probes.
 SHARD_KEYS = 2**18
 _BLOCK_BYTES = 2**22
 _PROBE = "doc_id bigint, high bigint, low bigint, line_numbers array<int>"
 _SHARD = "shard bigint, bits binary, level_bytes array<int>, fingerprints binary, counts binary, last_ids binary"
+_SUMMARY = "index.json"
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,17 @@ class LineIndex:
     n_shards: int
     min_chars: int
 
+    def save(self, path: str) -> None:
+        """Write the index as the next version in a folder, where it outlives the job that built it."""
+        with Versions(Folder(self.shards.sparkSession, path)).writing() as folder:
+            self.shards.write.parquet((folder / "shards").path)
+            folder.mark(_SUMMARY, json.dumps({"n_shards": self.n_shards, "min_chars": self.min_chars}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LineIndex":
+        folder = Folder(spark, current_path(spark, path))
+        return cls(spark.read.schema(_SHARD).parquet((folder / "shards").path), **json.loads(folder.note(_SUMMARY)))
+
 
 def index_lines(docs: DataFrame, min_chars: int = 40) -> LineIndex:
     """Index a corpus once, to try several thresholds on it or to clean later documents of its boilerplate."""

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from postsieve.llm import line_dedup
-from postsieve.llm.line_dedup import index_lines, remove_common_lines, remove_indexed_lines
+from postsieve.llm.line_dedup import LineIndex, index_lines, remove_common_lines, remove_indexed_lines
 from postsieve.llm.perfect_hash import PerfectHash
+from postsieve.storage.folders import releasing_steps
 from tests.llm.support import ODD_ROWS, corpus_of, frame, prose
 from tests.support.rows import assert_same_rows
 
@@ -79,3 +80,13 @@ def test_an_index_is_compact_and_cleans_other_documents_at_any_threshold(spark):
 def test_an_empty_index_drops_nothing(spark):
     found = remove_indexed_lines(frame(spark, [(1, FOOTER)]), index_lines(frame(spark, [])), min_documents=1)
     assert_same_rows(found, [(1, 1, [], FOOTER)])
+
+
+def test_a_saved_index_cleans_later_documents_after_its_job_is_gone(spark, tmp_path):
+    footer = "A footer of under forty letters"
+    with releasing_steps(spark):
+        corpus = frame(spark, [(n, f"page {n}\n{footer}") for n in range(5)])
+        index_lines(corpus, min_chars=20).save(str(tmp_path))
+    later = frame(spark, [(9, f"{footer.upper()}\nA line that the index has never seen")])
+    (row,) = remove_indexed_lines(later, LineIndex.load(spark, str(tmp_path))).collect()
+    assert row == (9, 2, [0], "A line that the index has never seen")
