@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.hosts import dns_name
 from postsieve.functions.sql import exprs
 from postsieve.operators.catalogue import service_hosts, service_servers
-from postsieve.operators.signups import distinct_hosts, hash_hosts, signups_per_host, with_host
+from postsieve.operators.signups import distinct_hosts, hash_hosts, lookup_host, signups_per_host, with_host
 from postsieve.scale.joins import lookup, union_all
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.stages import pin, pin_measured
@@ -53,7 +53,7 @@ def subdomain_matches(signups: DataFrame, release: Release, suffixes: Suffixes)
         .where("listed_parent != host")
     )
     return (
-        lookup(with_host(signups, "signup_id", "site_id"), matches, "host", "inner")
+        lookup_host(with_host(signups, "signup_id", "site_id"), matches, "inner")
         .distinct()
         .groupBy("host", "listed_parent")
         .agg(*exprs("count(*) AS signups", "count(DISTINCT site_id) AS sites"))
@@ -84,7 +84,7 @@ def heavy_unknown_hosts(signups: DataFrame, services: DataFrame, release: Releas
     Counts are exact. Known hosts, which hold most rows, are dropped before anything is shuffled.
     """
     known = release.verdicts().select("host").union(service_hosts(services).select("host")).distinct()
-    unknown = lookup(with_host(signups, "signup_id").where("host IS NOT NULL"), known, "host", "left_anti")
+    unknown = lookup_host(with_host(signups, "signup_id").where("host IS NOT NULL"), known, "left_anti")
     counts, measured = pin_measured(
         unknown.distinct().groupBy("host").agg(F.expr("count(*) AS signups")), total="sum(signups)"
     )

@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = "64m"
 # What a row and each of its fields take in a hash table, besides the contents of strings and collections.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
+# ``lookup_evenly`` gives a task about this many rows of one key at most. It judges loads by one in so many ids.
+ROWS_PER_SHARE = 2**15
+_IDS_PER_PROBE = 64
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,31 @@ def lookup(rows: DataFrame, table: DataFrame | JoinSide, on: str | Sequence[str]
     return left.join(right.hint("merge"), [*keys, "_extra_key"], how).drop("_extra_key")
 
 
+def lookup_evenly(rows: DataFrame, table: DataFrame | JoinSide, on: str, row_id: str, how: str = "left") -> DataFrame:
+    """The result of ``lookup``, for rows that are expected to have hot keys.
+
+    Adaptive execution splits a partition only from hundreds of compressed megabytes on. Up to there, one task
+    sorts and aggregates all rows of a key. Here a hot key's rows are dealt into shares by ``row_id`` before the
+    shuffle, and each share meets its own copy of the table's rows. The number of shares is estimated in one more
+    pass, and changes no result. A table that fits a broadcast needs none of this; streams and rows without the id
+    are left to ``lookup``.
+    """
+    side = table if isinstance(table, JoinSide) else JoinSide.of(table)
+    if side.fits_broadcast or rows.isStreaming or row_id not in rows.columns:
+        return lookup(rows, side, on, how)
+    probes = rows.where(f"pmod(hash({row_id}), {_IDS_PER_PROBE}) = 0")
+    loads = probes.groupBy(on).agg(F.expr(f"ceil(count(*) * {_IDS_PER_PROBE} / {ROWS_PER_SHARE}) AS _shares"))
+    hot = JoinSide.of(loads.where("_shares > 1"))
+    if not hot.fits_broadcast:
+        return lookup(rows, side, on, how)
+    # A null key matches nothing, so its rows may go anywhere.
+    share = f"if({on} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_shares, 1))) AS _share"
+    dealt = lookup(rows, hot, on).selectExpr("* EXCEPT (_shares)", share)
+    every_share = "explode(sequence(0L, coalesce(_shares, 1) - 1)) AS _share"
+    copies = lookup(side.table, hot, on).selectExpr("* EXCEPT (_shares)", every_share)
+    return lookup(dealt, JoinSide(copies, fits_broadcast=False), [on, "_share"], how).drop("_share")
+
+
 def key_span(batch: DataFrame, key: str) -> Row:
     """The least and the greatest of a batch's numeric keys, and their number."""
     return batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()

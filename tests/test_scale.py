@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from postsieve.operators.harvest import Harvest
 from postsieve.operators.payloads import extract_hosts
 from postsieve.operators.scrape import mark_stops
+from postsieve.operators.signups import clean_addresses, screen, with_host
 from postsieve.operators.source_value import cover_order, trust_scores
 from postsieve.plans import feeds, lists, parsing, releases, reports, signups
 from postsieve.scale.components import label_components
-from postsieve.scale.joins import BROADCAST_SETTING, broadcast_limit, lookup, narrowed
+from postsieve.scale.joins import BROADCAST_SETTING, broadcast_limit, lookup, lookup_evenly, narrowed
 from postsieve.scale.near_matches import one_edit_apart
 from postsieve.scale.ordering import number_rows, running_total
 from postsieve.scale.overlaps import signatures
@@ -87,6 +88,32 @@ def test_a_small_side_is_broadcast_and_a_large_one_gets_its_hot_key_split(spark,
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_dealing_out_hot_keys_changes_no_row(spark, settings, monkeypatch, how):
+    settings({BROADCAST_SETTING: 1000})
+    monkeypatch.setattr("postsieve.scale.joins.ROWS_PER_SHARE", 200)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    rows = spark.range(4000).union(spark.range(100)).selectExpr(key, "nullif(id, 8) AS id")
+    table = spark.range(600).selectExpr("nullif(id % 500, 7) AS key", "id AS value")
+    joined, expected = lookup_evenly(rows, table, "key", "id", how), rows.join(table, "key", how)
+    assert "_share" in plan_of(joined) and joined.columns == expected.columns
+    assert_same_rows(joined, tuples(expected))
+
+
+def test_a_popular_host_is_spread_when_the_list_is_too_large_to_broadcast(spark, as_if_large, settings):
+    settings({BROADCAST_SETTING: 1000})
+    # The addresses are made up for the test: nine in ten are at one provider, and the others on the list.
+    email = "concat('user', id % 1000, '@', if(id % 10 = 0, concat('h', id % 100, '.test'), 'popular.test')) AS email"
+    rows = spark.range(600_000).selectExpr("id AS signup_id", "1L AS site_id", "timestamp(id) AS signed_up_at", email)
+    release = Release(spark.range(100).selectExpr("'domains.txt' AS file_name", "concat('h', id, '.test') AS line"))
+    tasks = screen(with_host(rows, "signup_id"), release).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) < 300_000
+
+    addresses = clean_addresses(rows, release).select("address", "signups")
+    assert re.search(r"SortMergeJoin \[host#\d+, _share#.*LeftAnti", plan_of(addresses))
+    assert_same_rows(addresses, [(f"user{n}@popular.test", 600) for n in range(1000) if n % 10])
+
+
 def test_the_sessions_broadcast_threshold_is_obeyed(spark, settings):
     for setting, limit in {"-1": -1, "10MB": 10 * 2**20, "512b": 512}.items():
         settings({BROADCAST_SETTING: setting})
