@@ -14,9 +14,9 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to the record batches of each partition. It yields columns in the order of the schema."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):

@@ -6,7 +6,8 @@ from one shuffle and joined back to it without another. The trigram that ends wi
 ``w3``; the one that starts with it tells whether the pair is the denominator of ``w4``. A word without a known trigram
 needs one count from the table of single words. A score is the sum of these logarithms per document.
 
-Hot n-grams are counted beforehand and joined by broadcast, and their windows are spread; see ``word_windows``.
+Windows cross the shuffle in packs, and become rows behind it. Hot n-grams are counted beforehand and joined by
+broadcast, and their windows are spread; see ``word_windows``.
 
 The results, and the reading of words and odd rows, are those of ``ngram_scores.score_held_out``. That one takes any
 order and stores its tables, for which it shuffles four rows per word.
@@ -23,16 +24,29 @@ from postsieve.functions.sql import exprs
 from postsieve.llm.batches import Batches, Columns, map_batches
 from postsieve.llm.corpus import stored, texts
 from postsieve.llm.ngram_scores import BACKOFF, MAX_FREQUENT
-from postsieve.llm.word_windows import TALLY_SCHEMA, TEXT, WINDOW_SCHEMA, key_sql, tally, tally_hot, windows
+from postsieve.llm.word_windows import (
+    PACK_WINDOWS,
+    TALLY_SCHEMA,
+    TEXT,
+    W3,
+    WINDOW_COLUMNS,
+    WINDOW_SCHEMA,
+    packs,
+    tally,
+    tally_hot,
+)
 
 BLOCK_BYTES = 2**18
 # An n-gram is hot from about one in this many rows of a partition. Any other has at most twice as many.
 _HOT_SHARE = 8
-# A table has at most half as many rows as its partition. Larger partitions are joined by sorting, which can spill.
+# Up to this size, a partition's keys and its tables are held in memory. Larger ones are counted and joined by steps
+# that can spill.
 _WINDOWS_PER_HASH_JOIN = 2**21
+# The most single words that are joined by broadcast.
+_FREQUENT_WORDS = 2**18
 # Logarithms are added up as whole numbers of this unit, so that the order of the rows cannot change a score.
 _UNIT = 1e-9
-_TABLES = (("w2", "w3"), ("w1", "w2", "w3"), ("w2", "w3", "w4"))
+_TABLES = ("w2w3", "w1w2w3", "w2w3w4")
 _SUMS = ("n_words", "unigrams", "bigrams", "trigrams", "logs")
 
 
@@ -54,7 +68,7 @@ def score_held_out(docs: DataFrame, parts: int = 4) -> DataFrame:
     tallies = stored(_tallied(corpus, partial(tally, 8 * BLOCK_BYTES, rarity)).where("n = 0 OR count > 1"), "tallies")
     (n_words,) = tallies.where("n = 0").selectExpr("coalesce(sum(count), 0)").first()
     words = tallies.where("n = 1").selectExpr("ngram AS word", "count")
-    is_frequent = F.col("count") > n_words // MAX_FREQUENT
+    is_frequent = F.col("count") > _greatest_rare_count(words)
     # These are fewer than ``rarity`` of each order. Their tallies lack the blocks in which they were rare.
     found = tallies.where(f"n > 1 AND count > {n_words // rarity}").select("ngram").collect()
     hot = np.array([ngram for (ngram,) in found], np.int64).view(np.uint64)
@@ -63,8 +77,8 @@ def score_held_out(docs: DataFrame, parts: int = 4) -> DataFrame:
     method = "shuffle_hash" if n_words <= parts * shards * _WINDOWS_PER_HASH_JOIN else "merge"
     sums = corpus.selectExpr("doc_id", "0L AS word", "0 AS own", *(f"0L AS {name}" for name in _SUMS))
     for part in range(parts):
-        exploded = map_batches(corpus, partial(windows, BLOCK_BYTES, hot, part, parts, shards), WINDOW_SCHEMA)
-        counted = _with_counts(_sharded(exploded, shards), hot_counts, method)
+        packed = map_batches(corpus, partial(packs, BLOCK_BYTES, hot, part, parts, shards), WINDOW_SCHEMA)
+        counted = _with_counts(_sharded(packed, shards), hot_counts, method)
         terms = _with_word(_terms(counted), F.broadcast(words.where(is_frequent)))
         sums = sums.union(stored(_summed(terms, "doc_id", "word", "own"), "terms"))
     of_rare_words = _with_word(sums.where("own > 0"), words.where(~is_frequent).hint("merge"))
@@ -75,30 +89,72 @@ def _tallied(corpus: DataFrame, work: Callable[[Batches], Iterable[Columns]]) ->
     return map_batches(corpus, work, TALLY_SCHEMA).groupBy("n", "ngram").agg(F.expr("sum(count) AS count"))
 
 
-def _sharded(exploded: DataFrame, shards: int) -> DataFrame:
+def _greatest_rare_count(words: DataFrame) -> int:
+    """A low count that at most ``_FREQUENT_WORDS`` words exceed, from a histogram of a few hundred bins."""
+    bins = words.groupBy(F.expr("floor(8 * log2(count))")).agg(*exprs("max(count) AS top", "count(*) AS size"))
+    room = _FREQUENT_WORDS
+    for top, size in sorted(bins.select("top", "size").collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return top
+    return 0
+
+
+def _sharded(packed: DataFrame, shards: int) -> DataFrame:
     """One shuffle for all readers.
 
     Spark reuses a shuffle only among readers that take the same rows and columns from it. This filter drops nothing,
     but it names every column, and no other filter may be moved past it.
     """
-    return exploded.repartitionById(shards, "shard").where("spark_partition_id() >= 0 OR hash(*) = 0")
+    return packed.repartitionById(shards, "shard").where("spark_partition_id() >= 0 OR hash(*) = 0")
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """One row per window."""
+    columns = (f"{name}[place] AS {name}" for name in WINDOW_COLUMNS)
+    return packed.selectExpr("*", "posexplode(doc_id) AS (place, _)").selectExpr("shard", *columns)
 
 
 def _with_counts(sharded: DataFrame, hot_counts: DataFrame, method: str) -> DataFrame:
-    """Add how often other documents have the three n-grams of each window, as ``w2w3`` and so on; null for never."""
-    joined, others = sharded, []
-    for words in _TABLES:
-        name = "".join(words)
-        key = F.expr(key_sql(*words)).alias("ngram")
-        table = sharded.where(f"own_{name} > 0").groupBy("shard", key).agg(F.expr(f"count(*) AS all_{name}"))
+    """Each window with how often other documents have its three n-grams, as ``w2w3`` and so on; null for never."""
+    joined = _unpacked(sharded)
+    count_table = _counted_in_memory if method == "shuffle_hash" else _counted
+    for name in _TABLES:
+        # No other document has a trigram without having its pairs.
+        key = "key_w2w3" if name == "w2w3" else f"if(w2w3 IS NULL, NULL, key_{name})"
         joined = (
-            joined.select("*", key)
-            .join(table.where(f"all_{name} > 1").hint(method), ["shard", "ngram"], "left")
+            joined.selectExpr("*", f"{key} AS ngram")
+            .join(count_table(sharded, name).hint(method), ["shard", "ngram"], "left")
             .join(F.broadcast(hot_counts.selectExpr("ngram", f"count AS hot_{name}")), "ngram", "left")
+            .selectExpr("*", f"nullif(coalesce(hot_{name}, all_{name}) - nullif(own_{name}, 0), 0) AS {name}")
             .drop("ngram")
         )
-        others.append(f"nullif(coalesce(hot_{name}, all_{name}) - nullif(own_{name}, 0), 0) AS {name}")
-    return joined.selectExpr("*", *others)
+    return joined.selectExpr("*", W3)
+
+
+def _counted(sharded: DataFrame, name: str) -> DataFrame:
+    """A count table: one row per ``ngram`` that a shard has more than once."""
+    ngrams = sharded.selectExpr("shard", f"explode(key_{name}) AS ngram")
+    return ngrams.groupBy("shard", "ngram").agg(F.expr(f"count(*) AS all_{name}")).where(f"all_{name} > 1")
+
+
+def _counted_in_memory(sharded: DataFrame, name: str) -> DataFrame:
+    """The same table, for shards whose keys fit in memory.
+
+    Most n-grams occur once, and a hash table of them all is slow to fill. So a shard's keys are sorted first, and
+    only those that equal the one before are grouped. They are compared in slices that overlap by one, so that no
+    exploded row refers to a long array.
+    """
+    return (
+        sharded.groupBy("shard")
+        .agg(F.expr(f"sort_array(flatten(collect_list(key_{name}))) AS keys"))
+        .selectExpr("*", f"explode(sequence(1, size(keys), {PACK_WINDOWS})) AS start")
+        .selectExpr("shard", f"slice(keys, start, {PACK_WINDOWS + 1}) AS keys")
+        .selectExpr("*", "posexplode_outer(keys) AS (place, ngram)")
+        .where("ngram = get(keys, place - 1)")
+        .groupBy("shard", "ngram")
+        .agg(F.expr(f"count(*) + 1 AS all_{name}"))
+    )
 
 
 def _terms(counted: DataFrame) -> DataFrame:

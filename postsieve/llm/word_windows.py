@@ -1,16 +1,19 @@
-"""Exploding texts into one row per word with its neighbours, block by block inside a task.
+"""Cutting texts into one window per word, block by block inside a task.
 
 A *window* is ``w1 w2 w3 w4``: a word ``w3``, the two words before it and the one after it. Words are 64-bit hashes,
-and the key of an n-gram is the XOR of its words, each shifted by its distance from the last one. NumPy and Spark
-compute that alike, so no row has to carry a key.
+and the key of an n-gram is the XOR of its words, each shifted by its distance from the last one.
+
+A shuffle costs far more by the row than by the byte. So windows bound for one shard leave a task in *packs*: rows with
+an array for each of their columns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from postsieve.llm.batches import Batches, Columns, blocks, bounds_of, bytes_of, lengths_of, runs_of
 from postsieve.llm.hashing import hash_pairs, span_hashes
@@ -18,21 +21,24 @@ from postsieve.llm.hashing import hash_pairs, span_hashes
 # The texts of a block lie end to end, so each gets a space that ends its last word.
 TEXT = "binary(concat(text, ' ')) AS text"
 TALLY_SCHEMA = "n int NOT NULL, ngram bigint NOT NULL, count bigint NOT NULL"
-# ``own_w2w3`` is how often the window's document has ``w2 w3``. It is 0 for an n-gram that the row does not stand for.
-WINDOW_SCHEMA = ", ".join(
-    f"{column} NOT NULL"
-    for column in (
-        *("shard int", "doc_id bigint", "w1 bigint", "w2 bigint", "w3 bigint", "w4 bigint"),
-        *("own_w2 int", "own_w3 int", "own_w2w3 int", "own_w1w2w3 int", "own_w2w3w4 int"),
-    )
+# ``own_w2w3`` is how often the window's document has ``w2 w3``. It is 0 for an n-gram that it does not stand for.
+WINDOW_COLUMNS = {
+    **dict.fromkeys(("doc_id", "w2", "key_w2w3", "key_w1w2w3", "key_w2w3w4"), LongType()),
+    **dict.fromkeys(("own_w2", "own_w3", "own_w2w3", "own_w1w2w3", "own_w2w3w4"), IntegerType()),
+}
+WINDOW_SCHEMA = StructType(
+    [
+        StructField("shard", IntegerType(), False),
+        *(StructField(name, ArrayType(kind, False), False) for name, kind in WINDOW_COLUMNS.items()),
+    ]
 )
+W3 = "shiftleft(w2, 1) ^ key_w2w3 AS w3"
+# The most windows in a pack, and the most that a task holds back to fill packs.
+PACK_WINDOWS = 2**11
+_HELD_WINDOWS = 2**19
 # Any well-spread number serves for the words before the start and after the end of a text.
 _NO_WORD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def key_sql(*words: str) -> str:
-    """SQL for the key of the n-gram of some columns."""
-    return reduce(lambda key, word: f"shiftleft({key}, 1) ^ {word}", words)
+_SLOT_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def tally(size: int, rarity: int, batches: Batches) -> Iterator[Columns]:
@@ -50,6 +56,17 @@ def tally_hot(size: int, hot: np.ndarray, batches: Batches) -> Iterator[Columns]
             yield _counted(n, keys[_among(keys, hot)], above=0)
 
 
+def packs(size: int, hot: np.ndarray, part: int, parts: int, shards: int, batches: Batches) -> Iterator[Columns]:
+    """The ``windows`` of a part, in rows of ``WINDOW_SCHEMA``."""
+    pieces = windows(size, hot, part, parts, shards, batches)
+    for shard, *columns in _gathered(pieces, min(shards * PACK_WINDOWS // 2, _HELD_WINDOWS)):
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        shard = shard[order]
+        starts = np.union1d(np.flatnonzero(np.diff(shard)) + 1, np.arange(0, len(shard), PACK_WINDOWS))
+        bounds = np.append(starts, len(shard)).astype(np.int32)
+        yield shard[starts], *(pa.ListArray.from_arrays(bounds, column.take(order)) for column in columns)
+
+
 def windows(size: int, hot: np.ndarray, part: int, parts: int, shards: int, batches: Batches) -> Iterator[Columns]:
     """The windows whose middle pair ``w2 w3`` hashes to a part, each with its ``shard`` in that part.
 
@@ -58,7 +75,7 @@ def windows(size: int, hot: np.ndarray, part: int, parts: int, shards: int, batc
     """
     for text in _hashed(batches, size):
         at = np.flatnonzero((_key(text.w2, text.w3) >> 1).astype(np.uint32) % parts == part)
-        doc_id, w1, w2, w3, w4 = words = [column[at] for column in (text.doc_id, text.w1, text.w2, text.w3, text.w4)]
+        doc_id, w1, w2, w3, w4 = (column[at] for column in (text.doc_id, text.w1, text.w2, text.w3, text.w4))
         pair, ending, starting = _key(w2, w3), _key(w1, w2, w3), _key(w2, w3, w4)
         own_word = _repeats(text.w3 ^ text.doc_id)
         own_pair = _repeats(pair ^ doc_id) * (w2 != _NO_WORD)
@@ -69,19 +86,34 @@ def windows(size: int, hot: np.ndarray, part: int, parts: int, shards: int, batc
         cut, second = np.flatnonzero(is_cut), np.flatnonzero(is_cut & (own_starting > 0))
         routes = pair.copy()
         routes[cut] = text.scattered(ending[cut], at[cut], hot)
-        signed, zeros = [column.view(np.int64) for column in words], np.zeros(len(second), np.int32)
+        # A trigram that a row does not stand for gets the key 0, so that it is not counted twice.
+        zeros = np.zeros(len(second), np.int32)
         yield (
             _shards(routes, shards),
-            *signed,
+            *(column.view(np.int64) for column in (doc_id, w2, pair, ending, starting * ~is_cut)),
             *(own_word[at - 1], own_word[at], own_pair, own_ending, own_starting * ~is_cut),
         )
         yield (
             _shards(text.scattered(starting[second], at[second], hot), shards),
-            *(column[second] for column in signed),
+            *(column[second].view(np.int64) for column in (doc_id, w2, pair, ending * ~is_cut, starting)),
             *(zeros, zeros, own_pair[second], zeros, own_starting[second]),
         )
 
 
+def _gathered(pieces: Iterable[Columns], at_least: int) -> Iterator[list[np.ndarray]]:
+    """Join consecutive pieces until they have a number of rows."""
+    held, n_rows = [], 0
+    for piece in pieces:
+        if len(piece[0]):
+            held.append(piece)
+            n_rows += len(piece[0])
+        if n_rows >= at_least:
+            yield [np.concatenate(column) for column in zip(*held)]
+            held, n_rows = [], 0
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
 class _Text:
     """The windows of a block, as one array for each of their columns."""
 
@@ -136,6 +168,13 @@ def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
-    """How often the key at each place occurs."""
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes).astype(np.int32)[codes]
+    """How often the key at each place occurs. Equal keys meet in a slot; the few that lose theirs are sorted."""
+    bits = len(keys).bit_length() + 2
+    slots = ((keys * _SLOT_MULTIPLIER) >> (64 - bits)).view(np.int64)
+    table = np.empty(2**bits, np.int32)
+    table[slots] = np.arange(len(keys), dtype=np.int32)
+    codes = table.take(slots).astype(np.intp)
+    lost = np.flatnonzero(keys.take(codes) != keys)
+    _, firsts, inverse = np.unique(keys[lost], return_index=True, return_inverse=True)
+    codes[lost] = lost[firsts][inverse]
+    return np.bincount(codes).astype(np.int32).take(codes)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from postsieve.llm import trigram_scores
+from postsieve.llm import trigram_scores, word_windows
 from postsieve.llm.batches import bounds_of
 from postsieve.llm.hashing import span_hashes
 from tests.llm.support import by_id, corpus_of, frame, prose
@@ -24,7 +24,7 @@ HOT_ROWS = [
 
 @pytest.fixture
 def shuffles(monkeypatch):
-    """The exploded windows of each part."""
+    """The packs of windows of each part."""
     seen, sharded = [], trigram_scores._sharded
     monkeypatch.setattr(trigram_scores, "_sharded", lambda rows, shards: seen.append(rows) or sharded(rows, shards))
     return seen
@@ -48,6 +48,33 @@ def test_scores_equal_brute_force_and_no_partition_is_hot(spark, monkeypatch, sh
 
     sizes = [count for _, count in shuffles[0].groupBy("shard").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * np.median(sizes)
+    windows = [count for _, count in trigram_scores._unpacked(shuffles[0]).groupBy("shard").count().collect()]
+    assert len(windows) == 8 and max(windows) < 1.5 * np.median(windows)
+
+
+def test_windows_are_shuffled_in_bounded_packs_and_rare_words_score_alike(spark, monkeypatch, shuffles):
+    rows = [(n, prose(n, 300)) for n in range(100)] + [(100, prose(100, 40_000))]
+    scores = by_id(trigram_scores.score_held_out(frame(spark, rows), parts=1))
+    n_packs, longest = shuffles[0].selectExpr("count(*)", "max(size(doc_id))").first()
+    assert sum(row.n_words for row in scores.values()) == 70_000
+    assert n_packs < 700 and longest <= word_windows.PACK_WINDOWS
+
+    monkeypatch.setattr(trigram_scores, "_FREQUENT_WORDS", 10)
+    assert by_id(trigram_scores.score_held_out(frame(spark, rows), parts=1)) == scores
+
+
+@pytest.mark.parametrize("count_table", [trigram_scores._counted, trigram_scores._counted_in_memory])
+def test_a_count_table_has_just_the_repeated_ngrams_of_each_shard(spark, monkeypatch, count_table):
+    monkeypatch.setattr(trigram_scores, "PACK_WINDOWS", 3)
+    packs = [(0, [5, -1, 7, 5, 2]), (0, [5] * 7 + [7, 9]), (1, [5]), (2, [1, 2, 3, 3]), (3, [4, 4, 4])]
+    table = count_table(spark.createDataFrame(packs, "shard int, key_w2w3 array<bigint>"), "w2w3")
+    assert sorted(table.collect()) == [(0, 5, 9), (0, 7, 2), (2, 3, 2), (3, 4, 3)]
+
+
+@given(st.lists(st.integers(0, 2**64 - 1)), st.integers(0, 3))
+def test_repeats_equal_plain_counts(keys, copies):
+    keys = keys + keys[::2] * copies
+    assert word_windows._repeats(np.array(keys, np.uint64)).tolist() == [keys.count(key) for key in keys]
 
 
 def test_texts_without_any_word_score_zero(spark):
